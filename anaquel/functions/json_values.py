@@ -13,17 +13,23 @@ from anaquel.model.rules import Kind
 
 
 def parse_object(json_text: str) -> str:
-    """A strict JSON object without repeated keys as a variant; null for any other text.
+    """A strict JSON object without repeated keys as a variant; null for any other text."""
+    return f"if(startswith({text.stripped(json_text)}, '{{'), {_parse_strictly(json_text)}, NULL)"
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of a list that ends in the text's hash: only if nothing follows is the hash the second one.
-    """
+
+def parse_list(json_text: str) -> str:
+    """The elements of a strict JSON array without repeated keys; null for any other text."""
+    return as_elements(_parse_strictly(json_text))
+
+
+def _parse_strictly(json_text: str) -> str:
+    """Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
+    first element of a list that ends in the text's hash: only if nothing follows is the hash the second one."""
     seal = f"xxhash64({json_text})"
-    is_object = f"startswith({text.stripped(json_text)}, '{{')"
     return let(
         "sealed",
         f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))",
-        f"if({is_object} AND try_variant_get(sealed, '$[1]', 'bigint') = {seal}, variant_get(sealed, '$[0]'), NULL)",
+        f"if(try_variant_get(sealed, '$[1]', 'bigint') = {seal}, variant_get(sealed, '$[0]'), NULL)",
     )
 
 

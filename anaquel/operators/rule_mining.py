@@ -24,8 +24,11 @@ from anaquel.operators.validation import parse
 from anaquel.scratch import checkpoint, materialize
 
 # A field is declared from this share of its parents, and required from that one.
-DECLARED_SHARE = 0.05
-REQUIRED_SHARE = 0.93
+DECLARED_SHARE = 0.1
+REQUIRED_SHARE = 0.9
+
+# A reading with less than this share of a field's values is taken for a fault.
+COMMON_SHARE = 0.05
 
 # A format, pattern, enumeration or bound is proposed if it holds for this share of at least so many values.
 RULE_SHARE = 0.85
@@ -35,6 +38,7 @@ MIN_VALUES = 30
 WHOLE_SHARE = 0.93
 
 MAX_ENUM_VALUES = 6
+MAX_SCALE = 100
 _MIN_READING_SHARE = 0.002
 _MAX_CODE_LENGTH = 32
 
@@ -148,7 +152,7 @@ def _text_rules(place: _Place, count: int) -> dict:
         return {}
     if found := _covering(place.readings["format"], count, 1):
         return {"kind": _FORMAT_KINDS[found[0]]} if found[0] in _FORMAT_KINDS else {"pattern": _FORMATS[found[0]]}
-    if found := _covering(place.readings["text"], count, MAX_ENUM_VALUES):
+    if len(found := _covering(place.readings["text"], count, MAX_ENUM_VALUES)) > 1:
         return {"enum": tuple(sorted(found))}
     masks = _covering(place.readings["mask"], count, 2)
     if masks and all("9" in mask for mask in masks):
@@ -161,10 +165,12 @@ def _number_rules(name: str, place: _Place, count: int) -> dict:
     if is_whole and name.startswith("id_"):
         return {"kind": Kind.LONG}
     ceilings = Counter({float(reading): n_values for reading, n_values in place.readings["ceiling"].items()})
-    fits_int = all(ceiling <= 10**9 for ceiling, n_values in ceilings.items() if n_values >= DECLARED_SHARE * count)
+    fits_int = all(ceiling <= 10**9 for ceiling, n_values in ceilings.items() if n_values >= COMMON_SHARE * count)
     rules = {"kind": (Kind.INT if fits_int else Kind.LONG) if is_whole else Kind.NUMBER}
-    if count >= MIN_VALUES and ceilings.pop(-1, 0) < DECLARED_SHARE * count:
-        rules |= {"minimum": 0, "maximum": _cliff(ceilings, count) if fits_int else None}
+    if count >= MIN_VALUES and ceilings.pop(-1, 0) < COMMON_SHARE * count:
+        # Percentages and scores have a top of their scale. Amounts only have a largest value so far.
+        top = _cliff(ceilings, count) if fits_int else None
+        rules |= {"minimum": 0, "maximum": top if top and top <= MAX_SCALE else None}
     return rules
 
 
@@ -175,7 +181,7 @@ def _list_rules(place: _Place, count: int) -> dict:
     if count >= MIN_VALUES and items and items.kind is not Kind.OBJECT:
         sizes = Counter({int(reading): n_values for reading, n_values in place.readings["size"].items()})
         distinct = place.readings["distinct"]
-        rules["min_items"] = 1 if sizes[0] < DECLARED_SHARE * count else None
+        rules["min_items"] = 1 if sizes[0] < COMMON_SHARE * count else None
         rules["max_items"] = _cliff(sizes, count)
         rules["distinct_items"] = True if _covering(distinct, distinct.total(), 1) == ["true"] else None
     return rules
@@ -183,13 +189,13 @@ def _list_rules(place: _Place, count: int) -> dict:
 
 def _covering(readings: Counter, count: int, at_most: int) -> list[str]:
     """Up to `at_most` readings, each of them common, that together cover nearly all values; else none."""
-    common = {reading: n for reading, n in readings.most_common(at_most) if n >= DECLARED_SHARE * count}
+    common = {reading: n for reading, n in readings.most_common(at_most) if n >= COMMON_SHARE * count}
     return list(common) if sum(common.values()) >= RULE_SHARE * count else []
 
 
 def _cliff(steps: Counter, count: int) -> int | None:
     """The highest common step, if the values drop off sharply after it. A tail that thins out has no bound."""
-    highest = max((step for step, n_values in steps.items() if n_values >= DECLARED_SHARE * count), default=None)
+    highest = max((step for step, n_values in steps.items() if n_values >= COMMON_SHARE * count), default=None)
     if highest is None:
         return None
     beyond = sum(n_values for step, n_values in steps.items() if step > highest)

@@ -7,11 +7,11 @@ by key. The winners come from an aggregation, which combines on the map side, an
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from anaquel.functions import json_values
 from anaquel.functions.sql import switch
 from anaquel.model.rules import Shape
+from anaquel.operators.reports import summarize
 from anaquel.operators.validation import is_labelled, once, validate_arrivals
 from anaquel.scratch import checkpoint
 
@@ -22,7 +22,7 @@ def first_per_key(rows: DataFrame, key: str, order_by: str, latest: bool = False
     """Per key, the whole row with the lowest `order_by`, or with the highest if `latest`."""
     others = ", ".join(column for column in rows.columns if column != key)
     pick = f"{'max_by' if latest else 'min_by'}(struct({others}), {order_by}) AS _picked"
-    return rows.groupBy(key).agg(F.expr(pick)).selectExpr(key, "_picked.*")
+    return summarize(rows, [key], pick).selectExpr(key, "_picked.*")
 
 
 def judge(validated: DataFrame, shape: Shape, order_by: Sequence[str] = ()) -> DataFrame:
@@ -34,12 +34,9 @@ def judge(validated: DataFrame, shape: Shape, order_by: Sequence[str] = ()) -> D
         return validated.selectExpr("*", "if(size(violations) > 0, 'invalid', 'accepted') AS status")
 
     numbered = checkpoint(validated.selectExpr("*", "monotonically_increasing_id() AS _row"))
-    winners = (
-        numbered.where("size(violations) = 0")
-        .groupBy(shape.unique_key)
-        .agg(F.expr(f"min_by(_row, struct({', '.join([*order_by, '_row'])})) AS _row"))
-        .selectExpr("_row", "true AS _wins")
-    )
+    first = f"min_by(_row, struct({', '.join([*order_by, '_row'])})) AS _row"
+    firsts = summarize(numbered.where("size(violations) = 0"), [shape.unique_key], first)
+    winners = firsts.selectExpr("_row", "true AS _wins")
     status = "CASE WHEN size(violations) > 0 THEN 'invalid' WHEN _wins THEN 'accepted' ELSE 'duplicate' END"
     return numbered.join(winners, "_row", "left").selectExpr(*validated.columns, f"{status} AS status")
 
@@ -54,16 +51,15 @@ def claim_keys(arrivals: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     return validate_arrivals(arrivals, shapes).selectExpr(*ARRIVAL_COLUMNS, "violations", claimed)
 
 
-def judge_arrivals(arrivals: DataFrame, shapes: Sequence[Shape], held: DataFrame | None = None) -> DataFrame:
-    """Distinct arrivals with ``violations``, ``unique_key`` and ``status``.
+def judge_claims(claims: DataFrame, shapes: Sequence[Shape], holders: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of `claim_keys` with ``status``: unknown_collection, invalid, duplicate or accepted.
 
-    The status is unknown_collection, invalid, duplicate or accepted. `held` has the ``coleccion`` and
-    ``unique_key`` of the documents that are stored already; they keep their keys.
+    `holders` are the stored documents that have keys; see `first_claims`. With unique keys, `claims` are read
+    twice, so checkpoint them.
     """
-    claims = claim_keys(arrivals, shapes)
     if any(shape.unique_key for shape in shapes):
-        claims = checkpoint(claims)
-        decided = once(claims).join(_winners(claims, held), "id_llegada", "left")
+        winners = first_claims(claims, holders).selectExpr("id_llegada", "true AS _wins")
+        decided = once(claims).join(winners, "id_llegada", "left")
     else:
         decided = once(claims).selectExpr("*", "true AS _wins")
     status = f"""CASE WHEN ({is_labelled(shapes)}) IS NOT TRUE THEN 'unknown_collection'
@@ -73,15 +69,21 @@ def judge_arrivals(arrivals: DataFrame, shapes: Sequence[Shape], held: DataFrame
     return decided.selectExpr(*claims.columns, f"{status} AS status")
 
 
+def first_claims(claims: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+    """The ``coleccion``, ``unique_key`` and ``id_llegada`` of the claims that are first for their key.
+
+    `holders` have the same columns. One without an arrival id is earlier than any claim. One that arrived after
+    the claim, and was merely loaded before it, loses the key and is named in the further column ``displaced``.
+    """
+    key = ["coleccion", "unique_key"]
+    firsts = summarize(claims.where("unique_key IS NOT NULL"), key, "min(id_llegada) AS id_llegada")
+    if holders is None:
+        return firsts
+    # Narrowing the stored keys first lets a small load be broadcast to them rather than shuffle them all.
+    rivals = holders.join(firsts, key, "semi").selectExpr(*key, "id_llegada AS displaced", "true AS _held")
+    return firsts.join(rivals, key, "left").where("_held IS NULL OR id_llegada < displaced").drop("_held")
+
+
 def _key_text(shape: Shape) -> str:
     value = json_values.at_path("document", shape.unique_key, shape.field(shape.unique_key).sql_type())
     return f"coalesce(to_json(cast({value} AS variant)), 'null')"
-
-
-def _winners(claims: DataFrame, held: DataFrame | None) -> DataFrame:
-    key = ["coleccion", "unique_key"]
-    firsts = claims.where("unique_key IS NOT NULL").groupBy(*key).agg(F.expr("min(id_llegada) AS id_llegada"))
-    if held is not None:
-        # Narrowing the stored keys first lets a small load be broadcast to them rather than shuffle them all.
-        firsts = firsts.join(held.join(firsts, key, "semi"), key, "anti")
-    return firsts.selectExpr("id_llegada", "true AS _wins")

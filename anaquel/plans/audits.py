@@ -5,16 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.functions import text
+from anaquel.functions.sql import literals
 from anaquel.functions.violations import typed_violations
 from anaquel.model import shapes
 from anaquel.model.references import REFERENCES, Reference
 from anaquel.model.rules import Shape
 from anaquel.operators.references import orphans
-from anaquel.operators.reports import stack, summarize
+from anaquel.operators.reports import stack, summarize, text_table
 from anaquel.operators.skew import join_lookup
+from anaquel.operators.spelling import accent_dictionary
 from anaquel.operators.uniqueness import first_per_key
 from anaquel.operators.validation import valid_documents
-from anaquel.sources.extracts import Extracts, without_copies
+from anaquel.scratch import materialize
+from anaquel.sources.extracts import SCHEMAS, TABLES_WITH_COPIES, Extracts, without_copies
 
 # The source columns that become unique keys.
 _UNIQUE_COLUMNS = {
@@ -35,6 +38,43 @@ _CHANGED_CUSTOMER_FIELDS = {
 
 _TEXT_TABLES = ("clientes", "proveedores", "direcciones", "direcciones_proveedores", "productos")
 
+# The columns that hold names of people and places, which recur often enough to correct one another.
+_NAME_COLUMNS = {
+    "clientes": ("nombre", "apellido_paterno", "apellido_materno"),
+    "proveedores": ("nombre_proveedor", "apellido_paterno", "apellido_materno"),
+    "direcciones": ("estado", "municipio", "localidad"),
+    "direcciones_proveedores": ("estado", "municipio", "localidad"),
+}
+
+
+def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scan every source table for what the other jobs rely on: declared columns, and ids that identify rows.
+
+    ``n_copies`` counts rows that repeat another whole, which only some tables may have. ``n_conflicts`` counts
+    further, different rows under one id, which none may.
+    """
+    source = Extracts(spark, source_dir)
+    source.check(SCHEMAS)
+
+    def fingerprints(table: str) -> DataFrame:
+        rows = source.read(table)
+        return rows.selectExpr(
+            f"'{table}' AS table_name", f"{rows.columns[0]} AS id", "unhex(md5(to_json(struct(*)))) AS content"
+        )
+
+    different = summarize(stack(map(fingerprints, SCHEMAS)), ["table_name", "id", "content"], "count(*) AS n")
+    counts = summarize(
+        different,
+        ["table_name"],
+        "sum(n) AS n_rows",
+        "sum(if(id IS NULL, n, 0)) AS n_without_id",
+        "sum(if(id IS NULL, 0, n - 1)) AS n_copies",
+        "count(id) - count(DISTINCT id) AS n_conflicts",
+    )
+    tables = text_table(spark, ["table_name"], [[table] for table in SCHEMAS])
+    sound = f"n_without_id + n_conflicts = 0 AND (n_copies = 0 OR table_name IN ({literals(sorted(TABLES_WITH_COPIES))}))"
+    return tables.join(counts, "table_name", "left").fillna(0).selectExpr("*", f"{sound} AS sound")
+
 
 def check_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find orders whose net total is not the gross total less the discount, or that lack one of the three."""
@@ -171,3 +211,23 @@ def profile_damaged_text(spark: SparkSession, source_dir: str) -> DataFrame:
         return totals.selectExpr(f"'{table}' AS table_name", "inline(columns)")
 
     return stack(map(profile, _TEXT_TABLES))
+
+
+def suggest_accent_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each name that lost its accents to question marks, suggest the spelling that intact rows use most.
+
+    ``confidence`` is that spelling's share of those that fit. Both are null if none does. Nothing is changed.
+    """
+    source = Extracts(spark, source_dir)
+
+    def cells(table: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = source.read_distinct(table)
+        named = rows.selectExpr(f"'{table}' AS table_name", f"{rows.columns[0]} AS source_id", *columns)
+        return named.unpivot(["table_name", "source_id"], list(columns), "column_name", "value")
+
+    names = stack(cells(table, columns) for table, columns in _NAME_COLUMNS.items())
+    damaged = names.where(f"contains(value, '?') AND {text.matches('value', text.LOST_ACCENT)}")
+    keyed = damaged.selectExpr("*", f"{text.stripped('value')} AS damaged")
+    return join_lookup(keyed, materialize(accent_dictionary(names)), "damaged").selectExpr(
+        "table_name", "source_id", "column_name", "value AS damaged_value", "intact AS suggestion", "share AS confidence"
+    )

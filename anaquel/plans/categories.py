@@ -18,9 +18,7 @@ _MAX_WEIGHTS = 2**22
 _MAX_FEATURES = 2**13
 _MAX_CATEGORIES = 2**14
 
-# A name says what a product is, while a description also lists what goes with it.
-_NAME_WEIGHT = 2
-_SMOOTHING = 0.05
+_SMOOTHING = 0.3
 
 
 def learn_product_category(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
@@ -44,7 +42,8 @@ def learn_product_category(spark: SparkSession, source_dir: str, target: Databas
 def classify(products: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``predicted_category`` from ``words``, by a naive Bayes model of the examples' ``id_categoria``.
 
-    The model is sums of word counts, so it takes one pass and doesn't depend on the partitioning.
+    The model is sums of word counts, so it takes one pass and doesn't depend on the partitioning. Its
+    complement form (Rennie et al., 2003) keeps a few large categories from swallowing the small ones.
     """
     categories = examples.select("id_categoria").distinct().take(_MAX_CATEGORIES + 1)
     if len(categories) > _MAX_CATEGORIES:
@@ -57,14 +56,15 @@ def classify(products: DataFrame, examples: DataFrame) -> DataFrame:
         inputCol="words", outputCol="features", numFeatures=min(_MAX_FEATURES, _MAX_WEIGHTS // len(categories))
     )
     labelled = examples.selectExpr("words", f"double(array_position({ids}, id_categoria) - 1) AS label")
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(labelled))
+    model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(hashing.transform(labelled))
     predicted = model.transform(hashing.transform(products))
     return predicted.selectExpr(*products.columns, f"{ids}[int(prediction)] AS predicted_category")
 
 
 def _words() -> str:
+    """A product's words. A Spanish name starts with what the thing is, so its first word counts three times."""
     name, description = (
         f"regexp_extract_all(coalesce({text.folded(column)}, ''), '[a-z?]+', 0)"
         for column in ("nombre_producto", "descripcion")
     )
-    return f"concat(flatten(array_repeat({name}, {_NAME_WEIGHT})), array_distinct({description}))"
+    return f"concat(flatten(array_repeat(slice({name}, 1, 1), 2)), {name}, array_distinct({description}))"

@@ -18,6 +18,13 @@ def export(database: Database, name: str, rows: DataFrame) -> DataFrame:
     return database.save(f"{name}_json", rows, file_format="json")
 
 
+def export_arrays(database: Database, name: str, rows: DataFrame) -> str:
+    """Write `rows`, unique id first, as array files to a new folder in that of `database`, and return its path."""
+    folder = f"{database.location}/{name}-arrays-{uuid.uuid4().hex}"
+    json_files.write_arrays(rows, folder, order_by=rows.columns[0])
+    return folder
+
+
 def export_customers(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Export customers, joined with their addresses and logins, as nested documents."""
     tables = map(Extracts(spark, source_dir).read, ("clientes", "direcciones", "autenticaciones"))
@@ -54,14 +61,76 @@ def export_suppliers_referenced(spark: SparkSession, source_dir: str, target: Da
     )
 
 
-def export_order_array_files(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
-    """Export orders as files that each hold one JSON array, the input of one bulk insert.
+def export_categories(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export product categories with their id and name."""
+    rows = documents.flat(Extracts(spark, source_dir).read("categorias"))
+    return export(target or Database.scratch(spark), "categorias", rows)
+
+
+def export_customer_addresses(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export customer addresses without their customer key."""
+    rows = documents.customer_addresses(Extracts(spark, source_dir).read("direcciones"))
+    return export(target or Database.scratch(spark), "direcciones_cliente", rows)
+
+
+def export_supplier_addresses(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export supplier addresses without their supplier key, and with the id named like that of other addresses."""
+    rows = documents.supplier_addresses(Extracts(spark, source_dir).read("direcciones_proveedores"))
+    return export(target or Database.scratch(spark), "direcciones_proveedores", rows)
+
+
+def export_products(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export products with all their columns."""
+    rows = documents.flat(Extracts(spark, source_dir).read("productos"))
+    return export(target or Database.scratch(spark), "productos", rows)
+
+
+def export_purchases(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export purchases with their date, price and supplier."""
+    rows = documents.flat(Extracts(spark, source_dir).read("compras"))
+    return export(target or Database.scratch(spark), "compras", rows)
+
+
+def export_orders(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export orders, with the delivery estimate under the name that their collection gives it."""
+    rows = documents.orders(Extracts(spark, source_dir).read("pedidos"))
+    return export(target or Database.scratch(spark), "pedidos", rows)
 
-    Every run writes a new folder in the database's folder.
-    """
-    folder = f"{(target or Database.scratch(spark)).location}/pedidos-arrays-{uuid.uuid4().hex}"
+
+def export_returns(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export returns with their date, quantity, type and order."""
+    rows = documents.flat(Extracts(spark, source_dir).read("devoluciones"))
+    return export(target or Database.scratch(spark), "devoluciones", rows)
+
+
+def export_return_types(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export return types with their id and description."""
+    rows = documents.flat(Extracts(spark, source_dir).read("tipos_devolucion"))
+    return export(target or Database.scratch(spark), "tipos_devolucion", rows)
+
+
+def export_reviews(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export reviews. Quotes, line breaks and emoji in their text survive."""
+    rows = documents.flat(Extracts(spark, source_dir).read("resenas"))
+    return export(target or Database.scratch(spark), "resenas", rows)
+
+
+def export_discounts(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export discounts with their percentage and period."""
+    rows = documents.flat(Extracts(spark, source_dir).read("descuentos"))
+    return export(target or Database.scratch(spark), "descuentos", rows)
+
+
+def export_margins(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export profit margins with their id and percentage."""
+    rows = documents.flat(Extracts(spark, source_dir).read("margenes_ganancia"))
+    return export(target or Database.scratch(spark), "margen_ganancia", rows)
+
+
+def export_order_array_files(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export orders as files that each hold one JSON array, the input of one bulk insert."""
     orders = documents.orders(Extracts(spark, source_dir).read("pedidos"))
-    json_files.write_arrays(orders, folder, order_by="id_pedido")
+    folder = export_arrays(target or Database.scratch(spark), "pedidos", orders)
     written = json_files.read_arrays(spark, folder, orders.schema)
     return written.selectExpr("id_pedido", "file_name", "pos", *orders.columns[1:])
 

@@ -18,6 +18,7 @@ from anaquel.operators.validation import (
     message_of,
     once,
     parse,
+    rule_outcomes,
     validate_arrivals,
     with_computed,
 )
@@ -38,6 +39,11 @@ def violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.selectExpr("coleccion", *PATH_AND_RULE, "n_documents", "first_arrival", f"{message} AS message")
 
 
+def rule_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List every declared rule with the documents that break it, so that rules which never fail show up too."""
+    return rule_outcomes(_labelled_feed(spark, source_dir), ALL_SHAPES)
+
+
 def undeclared_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the fields that documents carry but no rule declares, and that therefore load unchecked."""
     paths = switch("label", {shape.name: undeclared_paths(shape.fields, "document") for shape in ALL_SHAPES})

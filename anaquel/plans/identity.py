@@ -53,7 +53,9 @@ def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     on a normalised key, so the matches are found by grouping, and no pairs of customers are compared.
     """
     people = _without_placeholders(materialize(_normalised(spread(restore_accents(customers, _NAME_PARTS)))))
-    name, full_name = _key(*_NAME_PARTS[:2]), _key(*_NAME_PARTS)
+    # First name and first surname suffice. Whoever lacks one of them is compared by the parts that are there.
+    as_given = f"concat_ws(' ', {', '.join(_NAME_PARTS)})"
+    name, full_name = f"coalesce({_key(*_NAME_PARTS[:2])}, {as_given})", _key(*_NAME_PARTS)
     # A mailbox without digits is usually just the name again.
     mailbox = "regexp_substr(correo, '^[^@]*[0-9][^@]*')"
     clues = [
@@ -70,7 +72,7 @@ def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
 
     postal_code = f"ltrim('0', {text.folded('codigo_postal')})"
     homes = addresses.selectExpr("id_cliente", f"{_key(text.folded('calle'), postal_code)} AS home")
-    names = people.selectExpr("id_cliente", f"{name} AS short_name", f"concat_ws(' ', {', '.join(_NAME_PARTS)}) AS name")
+    names = people.selectExpr("id_cliente", f"{name} AS short_name", f"{as_given} AS name")
     by_home = join_lookup(homes, names, "id_cliente", "inner").selectExpr(
         "id_cliente AS holder", "'name+address' AS clue", f"{_key('short_name', 'home')} AS value"
     )

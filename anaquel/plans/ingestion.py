@@ -6,9 +6,11 @@ from anaquel.functions import json_values
 from anaquel.model import shapes
 from anaquel.model.rules import Kind, Shape
 from anaquel.operators.ordered_inserts import with_stops
+from anaquel.operators.skew import spread
 from anaquel.operators.validation import VIOLATIONS_AS_TEXT, arrivals_for, declared_fields, once, read_strictly
 from anaquel.plans import documents
-from anaquel.sources import collections
+from anaquel.plans.exports import export_arrays
+from anaquel.sources import collections, json_files
 from anaquel.sources.collections import Collection
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
@@ -20,7 +22,7 @@ _BULK_STATUS = "if(status = 'accepted', 'stored', status) AS status"
 def ingest_all_collections(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Route the mixed feed to all 20 collections in one pass, each with its own rules and unique key."""
     inbox = Inbox(target or Database.scratch(spark), shapes.ALL_SHAPES, keep_unknown=True)
-    inbox.insert(_feed(spark, source_dir))
+    inbox.insert(spread(_feed(spark, source_dir)))
     return _report(inbox, "coleccion")
 
 
@@ -91,6 +93,22 @@ def insert_ordered_unique(spark: SparkSession, source_dir: str, target: Database
     return inbox.verdicts_with_holders().selectExpr("id_llegada", "id_lote", _BULK_STATUS, "held_by")
 
 
+def insert_exported_orders(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export the orders as array files and insert each file as one ordered batch, as a load by hand would.
+
+    One row per order, with its file's number and whether it was stored, was invalid or was skipped behind an
+    invalid one. It shows how much of an uncleaned table such a load leaves out.
+    """
+    database = target or Database.scratch(spark)
+    folder = export_arrays(database, "pedidos", documents.orders(Extracts(spark, source_dir).read("pedidos")))
+    collections.drop(database, "pedidos_from_files")
+    inbox = Inbox(database, [shapes.ORDERS], names={shapes.ORDERS.name: "pedidos_from_files"})
+    inbox.insert_ordered(json_files.read_arrays_as_arrivals(spark, folder, shapes.ORDERS.name))
+    return inbox.verdicts().selectExpr(
+        "bigint(get_json_object(documento, '$.id_pedido')) AS id_pedido", "id_lote AS file_no", _BULK_STATUS
+    )
+
+
 def append_against_stored(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Fill the supplier addresses from their table, then append the arriving ones whose id is still free."""
     source, shape = Extracts(spark, source_dir), shapes.SUPPLIER_ADDRESSES

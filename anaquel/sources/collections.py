@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from anaquel.functions.sql import literal, switch
+from anaquel.functions.sql import literal, literals, switch
 from anaquel.model.rules import Shape
 from anaquel.operators.validation import message_of
 from anaquel.sources.database import Database
@@ -22,6 +22,9 @@ from anaquel.sources.database import Database
 # The table that all collections of raw documents share, one partition each.
 ARRIVALS_TABLE = "arrival_verdicts"
 
+# That table is only appended to. A row with this status takes back the acceptance of the arrival with its id.
+DISPLACED = "displaced"
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -72,7 +75,11 @@ class Collection:
 
     def bind(self, columns: str) -> None:
         """Enter the collection in the catalog, as `columns` of its accepted rows."""
-        rows = f"{self.database.qualified(self.table)} WHERE {self._own_rows} AND status = 'accepted'"
+        table = self.database.qualified(self.table)
+        rows = f"{table} WHERE {self._own_rows} AND status = 'accepted'"
+        if self.table == ARRIVALS_TABLE and self.shape.unique_key:
+            displaced = f"SELECT id_llegada FROM {table} WHERE {self._own_rows} AND status = '{DISPLACED}'"
+            rows = f"(SELECT * FROM {rows}) ANTI JOIN ({displaced}) USING (id_llegada)"
         properties = {
             "anaquel.shape": self.shape.name,
             "anaquel.validator": json.dumps(self.shape.to_validator()),
@@ -87,7 +94,9 @@ class Collection:
 
     def verdicts(self) -> DataFrame:
         """All documents that were offered, each with its ``status`` and ``violations``."""
-        return self.database.read(self.table).where(self._own_rows)
+        if self.table == ARRIVALS_TABLE:
+            return arrival_verdicts(self.database, [self.name])
+        return self.database.read(self.table)
 
     def quarantine(self) -> DataFrame:
         """The documents that were not accepted, with ``reasons`` in words that never show a value."""
@@ -105,6 +114,17 @@ class Collection:
         return f"target = {literal(self.name)}" if self.table == ARRIVALS_TABLE else "true"
 
 
+def arrival_verdicts(database: Database, targets: Sequence[str]) -> DataFrame:
+    """The raw documents offered to the collections `targets`, each once and with its present status."""
+    rows = database.read(ARRIVALS_TABLE).where(f"target IN ({literals(targets)})")
+    displaced = rows.where(f"status = '{DISPLACED}'")
+    if not displaced.inputFiles():
+        return rows
+    taken_back = displaced.selectExpr("target", "id_llegada", "'duplicate' AS _corrected")
+    corrected = rows.where(f"status != '{DISPLACED}'").join(taken_back, ["target", "id_llegada"], "left")
+    return corrected.selectExpr(*rows.drop("status").columns, "coalesce(_corrected, status) AS status")
+
+
 def publish(database: Database, name: str, shape: Shape, judged: DataFrame) -> Collection:
     """Make judged typed documents the whole content of a collection and its quarantine."""
     collection = Collection.create(database, name, shape, judged.schema)
@@ -121,7 +141,10 @@ def drop(database: Database, name: str) -> None:
     if spark.catalog.getTable(table).tableType != "MANAGED":
         raise PermissionError(f"the catalog does not own the files of {name}, so dropping it would leave them")
     if collection.table == ARRIVALS_TABLE:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (target = {literal(name)})")
+        # Not every catalog drops partitions by a part of their name, so each is named in full.
+        own = f"target = {literal(name)}"
+        for (partition,) in spark.sql(f"SHOW PARTITIONS {table} PARTITION ({own})").collect():
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({own}, status = {literal(partition.rpartition('=')[2])})")
     else:
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"DROP VIEW {database.qualified(_view(name))}")

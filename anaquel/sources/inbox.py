@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from anaquel.concurrency import map_concurrently
-from anaquel.functions.sql import literal, literals, switch
+from anaquel.functions.sql import literal, switch
 from anaquel.model.rules import Shape
 from anaquel.operators.ordered_inserts import judge_in_order
+from anaquel.operators.reports import stack
 from anaquel.operators.skew import join_lookup
-from anaquel.operators.uniqueness import ARRIVAL_COLUMNS, claim_keys, judge_arrivals
+from anaquel.operators.uniqueness import ARRIVAL_COLUMNS, claim_keys, first_claims, judge_claims
 from anaquel.operators.validation import arrivals_for
-from anaquel.sources.collections import ARRIVALS_TABLE, Collection
+from anaquel.scratch import checkpoint
+from anaquel.sources.collections import ARRIVALS_TABLE, DISPLACED, Collection, arrival_verdicts
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
 
@@ -52,19 +54,33 @@ class Inbox:
     def verdicts(self) -> DataFrame:
         """Every document that was offered, with its ``target`` collection, ``status`` and ``violations``."""
         targets = [collection.name for collection in self.collections] + [UNKNOWN] * self.keep_unknown
-        return self.database.read(ARRIVALS_TABLE).where(f"target IN ({literals(targets)})")
+        return arrival_verdicts(self.database, targets)
 
     def insert(self, arrivals: DataFrame) -> None:
-        """Store every valid arrival whose key is free, and quarantine the others."""
-        new, earlier = self._unseen(arrivals)
-        held = None if earlier is None else _holders(earlier).select("coleccion", "unique_key")
-        self._append(judge_arrivals(new, self.shapes, held))
+        """Store the valid arrivals that are first for their key, and quarantine the others.
+
+        The outcome doesn't depend on how a feed is cut into loads, or on their order: if a key's holder turns out
+        to have arrived after a document that is loaded only now, the holder moves to the quarantine.
+        """
+        own = arrivals if self.keep_unknown else arrivals_for(arrivals, self.shapes)
+        earlier = _unless_empty(self.verdicts())
+        overlap = _overlap(own, earlier)
+        claims = claim_keys(_unseen(own, overlap), self.shapes)
+        if any(shape.unique_key for shape in self.shapes):
+            claims = checkpoint(claims)
+            if overlap is not None:
+                # Taking back comes first, so that no failure can leave a key with two holders.
+                self._take_back(claims, _holders(overlap))
+        self._append(judge_claims(claims, self.shapes, None if earlier is None else _holders(earlier)))
 
     def insert_ordered(self, arrivals: DataFrame) -> None:
-        """Like `insert`, but each collection's part of a batch stops at its first bad document."""
+        """Insert so that each collection's part of a batch stops at its first bad document.
+
+        Loads must come in the order of arrival: what an earlier one decided stands.
+        """
         for collection in self.collections:
-            new, earlier = self._unseen(arrivals_for(arrivals, [collection.shape]))
-            self._append(judge_in_order(new, collection.shape, None if earlier is None else collection.verdicts()))
+            own, earlier = arrivals_for(arrivals, [collection.shape]), _unless_empty(collection.verdicts())
+            self._append(judge_in_order(_unseen(own, _overlap(own, earlier)), collection.shape, earlier))
 
     def fill(self, shape: Shape, documents: DataFrame) -> None:
         """Give a collection with a unique key its first content, from typed documents that have no arrival id.
@@ -91,18 +107,13 @@ class Inbox:
         holders = _holders(verdicts).selectExpr("_claim", "id_llegada AS held_by")
         duplicates = join_lookup(verdicts.where("status = 'duplicate'"), holders, "_claim")
         others = verdicts.where("status != 'duplicate' AND id_llegada IS NOT NULL")
-        return duplicates.unionByName(others, allowMissingColumns=True).drop("_claim")
+        return stack([duplicates, others]).drop("_claim")
 
-    def _unseen(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The arrivals for this inbox that have no verdict yet, and the verdicts so far if there are any."""
-        own = arrivals if self.keep_unknown else arrivals_for(arrivals, self.shapes)
-        earlier = self.verdicts()
-        if earlier.isEmpty():
-            return own, None
-        # Ids rise with time, so the load's own range lets Parquet skip nearly all of the history.
-        first, last = own.selectExpr("coalesce(min(id_llegada), 0)", "coalesce(max(id_llegada), 0)").first()
-        seen = earlier.where(f"id_llegada >= {first} AND id_llegada <= {last}").select("id_llegada")
-        return join_lookup(own, seen, "id_llegada", "anti"), earlier
+    def _take_back(self, claims: DataFrame, holders: DataFrame) -> None:
+        """Mark the holders that lose their key to one of `claims`."""
+        lost = first_claims(claims, holders).where("displaced IS NOT NULL")
+        marks = lost.selectExpr("displaced AS id_llegada", "coleccion", f"'{DISPLACED}' AS status")
+        self._append(stack([marks, claims.limit(0)]))
 
     def _append(self, judged: DataFrame) -> None:
         targets = {collection.shape.name: literal(collection.name) for collection in self.collections}
@@ -121,3 +132,20 @@ def _bind(collection: Collection) -> None:
 
 def _holders(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("status = 'accepted' AND unique_key IS NOT NULL")
+
+
+def _unless_empty(stored: DataFrame) -> DataFrame | None:
+    return None if stored.isEmpty() else stored
+
+
+def _overlap(load: DataFrame, earlier: DataFrame | None) -> DataFrame | None:
+    """The `earlier` verdicts that did not arrive before all of `load`, if there are any.
+
+    Ids rise with time, so Parquet's statistics rule out nearly all of the history, and usually all of it.
+    """
+    first = None if earlier is None else load.selectExpr("min(id_llegada)").first()[0]
+    return None if first is None else _unless_empty(earlier.where(f"id_llegada >= {first}"))
+
+
+def _unseen(load: DataFrame, overlap: DataFrame | None) -> DataFrame:
+    return load if overlap is None else join_lookup(load, overlap.select("id_llegada"), "id_llegada", "anti")

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from anaquel.functions import json_values
+from anaquel.functions.sql import literal
+from anaquel.operators.skew import number_within
+
 DOCUMENTS_PER_FILE = 10_000
 
 _STRICT = {"mode": "FAILFAST"}
@@ -42,3 +46,25 @@ def read_arrays(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     files = spark.read.text(folder, wholetext=True)
     exploded = files.select("_metadata.file_name", F.posexplode(F.from_json("value", ArrayType(schema), _STRICT)))
     return exploded.selectExpr("file_name", "pos", "col.*")
+
+
+def read_arrays_as_arrivals(spark: SparkSession, folder: str, label: str, first_batch: int = 0) -> DataFrame:
+    """Read untrusted array files as arrivals for the shape `label`: one batch per file, in the order of their paths.
+
+    Batches are numbered from `first_batch`, and an arrival's id is made of its batch and its place, so reading a
+    folder again gives the same ids. A file that is not one strict JSON array arrives as one unreadable document.
+    """
+    files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS path", "value")
+    paths = spark.read.format("binaryFile").load(folder).selectExpr("0 AS folder", "_metadata.file_path AS path")
+    batches = number_within(paths, "folder", ["path"], "place").selectExpr("path", f"{first_batch} + place AS id_lote")
+    documents = f"transform({json_values.parse_list('value')}, item -> to_json(item))"
+    exploded = files.join(batches, "path").selectExpr(
+        "id_lote", f"posexplode(coalesce({documents}, array(concat('unreadable file ', path)))) AS (pos, documento)"
+    )
+    return exploded.selectExpr(
+        "shiftleft(id_lote, 32) + pos AS id_llegada",
+        "id_lote",
+        f"{literal(label)} AS coleccion",
+        "cast(NULL AS timestamp_ntz) AS enviado",
+        "documento",
+    )
