@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--database", help="target database; by default a fresh one in the shared checkpoint folder")
-    run.add_argument("--location", help="folder of the target database, if it is not in the warehouse")
+    run.add_argument("--location", help="folder to keep the target database in, instead of the warehouse")
     run.add_argument("--refresh", action="store_true", help="ignore recorded progress and load everything again")
     run.add_argument("--report", help="new folder for the whole report as Parquet; by default its start is printed")
     run.add_argument("--master", help="Spark master, when not run through spark-submit")

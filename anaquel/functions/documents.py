@@ -44,7 +44,7 @@ def day_text(date: str) -> str:
 
 def month_text(date: str) -> str:
     """A date's month as yyyy-MM text, or ``none`` for a missing date."""
-    return f"coalesce(date_format({date}, 'yyyy-MM'), 'none')"
+    return f"coalesce(substring_index({day_text(date)}, '-', if(year({date}) < 0, 3, 2)), 'none')"
 
 
 def object_id(entity: str, source_id: str) -> str:

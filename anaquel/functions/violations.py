@@ -185,6 +185,8 @@ def _of_list(field: Field, value: _Value, path: str, otherwise: str) -> str:
         if field.distinct_items:
             entries.append(_entry(f"size(array_distinct({comparable})) < size({items})", path, "repeat"))
         if field.items:
+            # A typed null means absence elsewhere, but an element can't be absent.
+            entries.append(_entry(f"exists({items}, item -> item IS NULL)", path, "type"))
             lists.append(f"flatten(transform({items}, item -> {_of_members((field.items,), [item], path)}))")
         return _joined(entries, lists)
 

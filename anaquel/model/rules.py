@@ -119,6 +119,8 @@ class Field:
         properties, needed = validator.get("properties", {}), validator.get("required", ())
         if untyped := set(needed) - set(properties):
             raise ValueError(f"required fields without a type: {sorted(untyped)}")
+        if not all(isinstance(value, str) for value in validator.get("enum", ())):
+            raise ValueError("only strings can be enumerated")
         type_name = validator.get("bsonType")
         return cls(
             name=name,

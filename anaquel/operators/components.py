@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.operators.skew import join_lookup
-from anaquel.scratch import checkpoint
+from anaquel.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -19,14 +19,12 @@ def link_holders(holdings: DataFrame, max_holders: int) -> DataFrame:
     That connects the same groups as all pairs would. Values with more than `max_holders` holders link nothing.
     One row more than that is enough to recognise them, and Spark applies such a limit before the shuffle too.
     """
-    ranked = holdings.selectExpr("*", "row_number() OVER (PARTITION BY clue, value ORDER BY holder) AS place")
-    shared = (
-        ranked.where(f"place <= {max_holders + 1}")
-        .groupBy("clue", "value")
-        .agg(F.expr("collect_list(holder) AS holders"))
-        .where(f"size(holders) > 1 AND size(holders) <= {max_holders}")
+    per_value = "PARTITION BY clue, value"
+    ranked = holdings.selectExpr("*", f"row_number() OVER ({per_value} ORDER BY holder) AS place")
+    linked = ranked.where(f"place <= {max_holders + 1}").selectExpr(
+        f"min(holder) OVER ({per_value}) AS a", "holder AS b", "clue", f"max(place) OVER ({per_value}) AS n_holders"
     )
-    return shared.selectExpr("array_min(holders) AS a", "explode(holders) AS b", "clue").where("a != b")
+    return linked.where(f"a != b AND n_holders <= {max_holders}").drop("n_holders")
 
 
 def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -37,15 +35,15 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     with the lowest hash. Each pass removes a constant share of the nodes, however long the chains are. Once
     at most `links_per_task` links are left, one task finishes them.
     """
-    links, merges = checkpoint(links.select("a", "b").where("a != b")), []
+    links, merges = materialize(links.select("a", "b").where("a != b")), []
     while links.count() > links_per_task:
-        merges.append(checkpoint(_merge_into_neighbours(links, seed=len(merges))))
-        links = checkpoint(_relink(links, merges[-1]))
+        merges.append(materialize(_merge_into_neighbours(links, seed=len(merges))))
+        links = materialize(_relink(links, merges[-1]))
 
-    labels = checkpoint(_label_remainder(links))
+    labels = materialize(_label_remainder(links))
     for merge in reversed(merges):
         labelled = join_lookup(merge, labels.selectExpr("node AS label", "label AS final"), "label")
-        labels = checkpoint(labelled.selectExpr("node", "coalesce(final, label) AS label"))
+        labels = materialize(labelled.selectExpr("node", "coalesce(final, label) AS label"))
 
     groups = labels.groupBy("label").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     return join_lookup(labels, groups, "label").drop("label")

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from anaquel.operators.reports import stack, summarize
 from anaquel.operators.skew import join_lookup, number_within
-from anaquel.scratch import checkpoint, materialize
+from anaquel.scratch import materialize
 
 PAGE_SIZE = 10_000
 
@@ -35,11 +35,9 @@ class Children:
 def embed_one(parents: DataFrame, key: str, children: Children) -> DataFrame:
     """Every parent with its first child as an object, null if it has none, and their number in ``n_<name>``."""
     name = children.name
-    first = children.rows.groupBy(key).agg(
-        F.expr(f"min_by({children.element(key)}, struct({', '.join(children.order_by)})) AS {name}"),
-        F.expr(f"count(*) AS n_{name}"),
-    )
-    return parents.join(first, key, "left").fillna({f"n_{name}": 0})
+    first = f"min_by({children.element(key)}, struct({', '.join(children.order_by)})) AS {name}"
+    picked = summarize(children.rows, [key], first, f"count(*) AS n_{name}")
+    return parents.join(picked, key, "left").fillna({f"n_{name}": 0})
 
 
 def embed_top(parents: DataFrame, key: str, children: Children, limit: int) -> DataFrame:
@@ -49,13 +47,9 @@ def embed_top(parents: DataFrame, key: str, children: Children, limit: int) -> D
     """
     name = children.name
     falling = ", ".join(f"{expression} DESC" for expression in children.order_by)
-    lists = (
-        children.rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {falling}) AS _place")
-        .where(f"_place <= {limit}")
-        .groupBy(key)
-        .agg(F.expr(f"reverse({children.ordered_list(key)}) AS {name}"))
-    )
-    counts = children.rows.groupBy(key).agg(F.expr(f"count(*) AS n_{name}"))
+    ranked = children.rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {falling}) AS _place")
+    lists = summarize(ranked.where(f"_place <= {limit}"), [key], f"reverse({children.ordered_list(key)}) AS {name}")
+    counts = summarize(children.rows, [key], f"count(*) AS n_{name}")
     return (
         parents.join(lists, key, "left")
         .join(counts, key, "left")
@@ -70,31 +64,25 @@ def embed_many(parents: DataFrame, key: str, lists: Sequence[Children], page_siz
     no list is cut: a parent with more than `page_size` children of a kind continues in further rows that
     repeat its own columns. ``page`` counts a parent's rows from 0.
     """
-    paged = [(children.name, *_paginate(children, key, page_size)) for children in lists]
-
-    documents, lengths = parents, {}
-    for name, _, long_lists in paged:
-        if long_lists is not None:
-            documents = documents.join(long_lists.withColumnRenamed("count", f"n_{name}"), key, "left")
-            lengths[name] = f"n_{name}"
-    if lengths:
-        last_page = f"(greatest(1, {', '.join(lengths.values())}) - 1) div {page_size}"
-        documents = documents.selectExpr("*", f"explode(sequence(0, {last_page})) AS page")
+    lengths = _long_list_lengths(lists, key, page_size)
+    if lengths is None:
+        documents = parents.selectExpr("*", "0L AS page", *(f"bigint(NULL) AS n_{one.name}" for one in lists))
     else:
-        documents = documents.selectExpr("*", "0L AS page")
+        last_page = f"(greatest(1, {', '.join(f'n_{one.name}' for one in lists)}) - 1) div {page_size}"
+        documents = parents.join(lengths, key, "left").selectExpr("*", f"explode(sequence(0, {last_page})) AS page")
 
     columns = [*parents.columns, "page"]
-    for name, pages, _ in paged:
-        documents = documents.join(pages, [key, "page"], "left")
-        columns.append(f"coalesce({name}, array()) AS {name}")
-        columns.append(f"coalesce({lengths.get(name, 'NULL')}, array_size({name}), 0L) AS n_{name}")
+    for children in lists:
+        name = children.name
+        documents = documents.join(_pages(children, key, page_size, lengths), [key, "page"], "left")
+        columns += [f"coalesce({name}, array()) AS {name}", f"coalesce(n_{name}, array_size({name}), 0) AS n_{name}"]
     return documents.selectExpr(*columns)
 
 
 def share_violations(validated: DataFrame, key: str, name: str) -> DataFrame:
     """Give all rows of a parent whose list `name` has several pages the violations of them all."""
     of_pages = validated.where(f"n_{name} > size({name})").selectExpr(key, "explode(violations) AS violation")
-    shared = materialize(of_pages.groupBy(key).agg(F.expr("sort_array(collect_set(violation)) AS _shared")))
+    shared = materialize(summarize(of_pages, [key], "sort_array(collect_set(violation)) AS _shared"))
     return join_lookup(validated, shared, key).selectExpr(
         "* EXCEPT (violations, _shared)", "coalesce(_shared, violations) AS violations"
     )
@@ -102,8 +90,7 @@ def share_violations(validated: DataFrame, key: str, name: str) -> DataFrame:
 
 def bucket(children: Children, key: str, size: int) -> DataFrame:
     """One row of key, ``page`` and list for each run of `size` children of a key."""
-    pages, _ = _paginate(children, key, size)
-    return pages
+    return _pages(children, key, size, _long_list_lengths([children], key, size))
 
 
 def extract(documents: DataFrame, name: str, *keep: str) -> DataFrame:
@@ -118,19 +105,22 @@ def extract_outer(documents: DataFrame, name: str, *keep: str) -> DataFrame:
     return exploded.selectExpr(*exploded.columns[:-2], "coalesce(pos, -1) AS pos", "_element.*")
 
 
-def _paginate(children: Children, key: str, size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The pages of every key, and the ``count`` of children of the keys that need several, if any do.
+def _long_list_lengths(lists: Sequence[Children], key: str, size: int) -> DataFrame | None:
+    """The lengths ``n_<name>`` of all lists of those keys that need several pages, if any do."""
+    members = stack(children.rows.selectExpr(key, f"1 AS n_{children.name}") for children in lists)
+    names = members.columns[1:]
+    counts = summarize(members.where(f"{key} IS NOT NULL"), [key], *(f"count({name}) AS {name}" for name in names))
+    lengths = materialize(counts.where(" OR ".join(f"{name} > {size}" for name in names)))
+    return None if lengths.isEmpty() else lengths
 
-    Short lists go straight to their one page. Only the rows of long ones are ranked, in parallel slices.
-    """
+
+def _pages(children: Children, key: str, size: int, lengths: DataFrame | None) -> DataFrame:
+    """Short lists go straight to their one page. Only the rows of long ones are ranked, in parallel slices."""
     rows = children.rows.where(f"{key} IS NOT NULL")
-    long_lists = checkpoint(rows.groupBy(key).count().where(f"count > {size}"))
-    if long_lists.isEmpty():
-        long_lists, placed = None, rows.selectExpr("*", "0L AS page")
-    else:
-        long_keys = long_lists.select(key)
-        short = join_lookup(rows, long_keys, key, "anti").selectExpr("*", "0L AS page")
+    placed = rows.selectExpr("*", "0L AS page")
+    if lengths is not None:
+        long_keys = lengths.where(f"n_{children.name} > {size}").selectExpr(key)
         ranked = number_within(join_lookup(rows, long_keys, key, "semi"), key, children.order_by, "_place")
-        placed = short.union(ranked.selectExpr(*rows.columns, f"_place div {size} AS page"))
-    pages = placed.groupBy(key, "page").agg(F.expr(f"{children.ordered_list(key)} AS {children.name}"))
-    return pages, long_lists
+        long = ranked.selectExpr(*rows.columns, f"_place div {size} AS page")
+        placed = join_lookup(placed, long_keys, key, "anti").union(long)
+    return summarize(placed, [key, "page"], f"{children.ordered_list(key)} AS {children.name}")

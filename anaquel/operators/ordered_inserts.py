@@ -14,7 +14,7 @@ from anaquel.model.rules import Shape
 from anaquel.operators.skew import join_lookup
 from anaquel.operators.uniqueness import claim_keys
 from anaquel.operators.validation import arrivals_for, once
-from anaquel.scratch import checkpoint
+from anaquel.scratch import materialize
 
 CLAIMS_PER_SLICE = 500_000
 
@@ -30,7 +30,7 @@ def judge_in_order(
     those before it are accepted. `earlier` holds the verdicts of previous loads: their keys stay taken and
     their stopped batches stay stopped.
     """
-    claims = checkpoint(once(claim_keys(arrivals_for(arrivals, [shape]), [shape])).selectExpr("*", _BATCH))
+    claims = materialize(once(claim_keys(arrivals_for(arrivals, [shape]), [shape])).selectExpr("*", _BATCH))
     failures = claims.where("size(violations) > 0").select("batch", "id_llegada")
     if earlier is not None:
         held = earlier.where("status = 'accepted' AND unique_key IS NOT NULL").select("unique_key")
@@ -62,7 +62,7 @@ def _contested(claims: DataFrame, failures: DataFrame) -> DataFrame:
     valid = claims.where("unique_key IS NOT NULL").select("id_llegada", "batch", "unique_key")
     shared = valid.groupBy("unique_key").count().where("count > 1").select("unique_key")
     contested = _with_stops(join_lookup(valid, shared, "unique_key", "semi"), failures)
-    return checkpoint(contested.where("stopped_at IS NULL OR id_llegada < stopped_at").drop("stopped_at"))
+    return materialize(contested.where("stopped_at IS NULL OR id_llegada < stopped_at").drop("stopped_at"))
 
 
 def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
@@ -76,13 +76,13 @@ def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
     n_slices = max(1, math.ceil(contested.count() / claims_per_slice))
     if n_slices > 1:
         sliced = contested.repartitionByRange(n_slices, "id_llegada")
-        sliced = checkpoint(sliced.selectExpr("*", "spark_partition_id() AS slice"))
+        sliced = materialize(sliced.selectExpr("*", "spark_partition_id() AS slice"))
     else:
         sliced = contested.selectExpr("*", "0 AS slice")
 
     replayed = _replay(sliced.selectExpr("*", "false AS key_taken", "false AS batch_stopped"))
     for _ in range(n_slices - 1):
-        informed = checkpoint(
+        informed = materialize(
             replayed.join(_happened_before(replayed, "unique_key", "accepted", "taken"), ["unique_key", "slice"])
             .join(_happened_before(replayed, "batch", "duplicate", "stopped"), ["batch", "slice"])
         )
@@ -117,4 +117,4 @@ def _replay(claims: DataFrame) -> DataFrame:
         return rows.assign(outcome=outcomes)
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in [*claims.dtypes, ("outcome", "string")])
-    return checkpoint(claims.groupBy("slice").applyInPandas(replay_slice, schema))
+    return materialize(claims.groupBy("slice").applyInPandas(replay_slice, schema))

@@ -39,7 +39,7 @@ WHOLE_SHARE = 0.93
 
 MAX_ENUM_VALUES = 6
 MAX_SCALE = 100
-_MIN_READING_SHARE = 0.002
+_MAX_LIST_SIZE = 100
 _MAX_CODE_LENGTH = 32
 
 _FORMATS = {"day": shapes.DAY, "phone": shapes.PHONE, "email": shapes.EMAIL, "tax_id": shapes.TAX_ID}
@@ -74,9 +74,11 @@ def profile_paths(arrivals: DataFrame) -> DataFrame:
     counted = checkpoint(counted.selectExpr("*", "to_json(array(coleccion, parent, path)) AS place"))
     places = summarize(counted.where("trait = 'kind'"), ["coleccion", "place"], "sum(n_values) AS n_place")
     roots = counted.where("path = '$'").selectExpr("coleccion", "n_values AS n_documents")
-    common = join_lookup(places, roots, "coleccion").where(f"n_place >= {_MIN_READING_SHARE} * n_documents")
+    common = join_lookup(places, roots, "coleccion").where(f"n_place >= {DECLARED_SHARE**2:.4f} * n_documents")
     kept = join_lookup(counted, materialize(common.select("place", "n_place")), "place", "inner")
-    return kept.where(f"trait = 'kind' OR n_values >= {_MIN_READING_SHARE} * n_place").drop("place", "n_place")
+    # Texts and masks are the traits with unbounded readings. Their field's type has at least half of the values.
+    is_common = f"trait NOT IN ('text', 'mask') OR n_values >= {COMMON_SHARE / 2} * n_place"
+    return kept.where(is_common).drop("place", "n_place")
 
 
 def _traits() -> dict[str, str]:
@@ -91,7 +93,7 @@ def _traits() -> dict[str, str]:
         "text": f"if({is_code}, text, NULL)",
         "mask": f"if({is_code}, {mask}, NULL)",
         "ceiling": "CASE WHEN number < 0 THEN -1 WHEN number <= 1 THEN 1 ELSE pow(10, ceil(log10(number))) END",
-        "size": "array_size(items)",
+        "size": f"if(array_size(items) > {_MAX_LIST_SIZE}, {_MAX_LIST_SIZE + 1}, array_size(items))",
         "distinct": "if(array_size(items) > 1, size(array_distinct(items)) = size(items), NULL)",
     }
 
@@ -169,8 +171,7 @@ def _number_rules(name: str, place: _Place, count: int) -> dict:
     rules = {"kind": (Kind.INT if fits_int else Kind.LONG) if is_whole else Kind.NUMBER}
     if count >= MIN_VALUES and ceilings.pop(-1, 0) < COMMON_SHARE * count:
         # Percentages and scores have a top of their scale. Amounts only have a largest value so far.
-        top = _cliff(ceilings, count) if fits_int else None
-        rules |= {"minimum": 0, "maximum": top if top and top <= MAX_SCALE else None}
+        rules |= {"minimum": 0, "maximum": _cliff(ceilings, count, MAX_SCALE)}
     return rules
 
 
@@ -182,7 +183,7 @@ def _list_rules(place: _Place, count: int) -> dict:
         sizes = Counter({int(reading): n_values for reading, n_values in place.readings["size"].items()})
         distinct = place.readings["distinct"]
         rules["min_items"] = 1 if sizes[0] < COMMON_SHARE * count else None
-        rules["max_items"] = _cliff(sizes, count)
+        rules["max_items"] = _cliff(sizes, count, _MAX_LIST_SIZE)
         rules["distinct_items"] = True if _covering(distinct, distinct.total(), 1) == ["true"] else None
     return rules
 
@@ -193,10 +194,10 @@ def _covering(readings: Counter, count: int, at_most: int) -> list[str]:
     return list(common) if sum(common.values()) >= RULE_SHARE * count else []
 
 
-def _cliff(steps: Counter, count: int) -> int | None:
+def _cliff(steps: Counter, count: int, at_most: int) -> int | None:
     """The highest common step, if the values drop off sharply after it. A tail that thins out has no bound."""
     highest = max((step for step, n_values in steps.items() if n_values >= COMMON_SHARE * count), default=None)
-    if highest is None:
+    if highest is None or highest > at_most:
         return None
     beyond = sum(n_values for step, n_values in steps.items() if step > highest)
     return int(highest) if beyond <= min(steps[highest] / 3, (1 - RULE_SHARE) * count) else None

@@ -13,6 +13,9 @@ from anaquel.scratch import checkpoint
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 100
 
+# Salts are hashed to partitions, so a few partitions fill evenly only if there are many more salts.
+_MIN_SALTS = 256
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core work ahead of a costly projection. A scan with enough splits is left unshuffled."""
@@ -82,7 +85,7 @@ def _salt(
     if not hot:
         return tables, []
     salt = f"_salt{position}"
-    ways = _sql_conf(tables[position]).numShufflePartitions()
+    ways = max(_sql_conf(tables[position]).numShufflePartitions(), _MIN_SALTS)
     is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
 
     # Ids tell different rows apart and the partition tells copies apart; both are the same on a retry.

@@ -13,7 +13,7 @@ from anaquel.functions.sql import switch
 from anaquel.model.rules import Shape
 from anaquel.operators.reports import summarize
 from anaquel.operators.validation import is_labelled, once, validate_arrivals
-from anaquel.scratch import checkpoint
+from anaquel.scratch import materialize
 
 ARRIVAL_COLUMNS = ("id_llegada", "id_lote", "coleccion", "enviado", "documento")
 
@@ -33,7 +33,7 @@ def judge(validated: DataFrame, shape: Shape, order_by: Sequence[str] = ()) -> D
     if shape.unique_key is None:
         return validated.selectExpr("*", "if(size(violations) > 0, 'invalid', 'accepted') AS status")
 
-    numbered = checkpoint(validated.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    numbered = materialize(validated.selectExpr("*", "monotonically_increasing_id() AS _row"))
     first = f"min_by(_row, struct({', '.join([*order_by, '_row'])})) AS _row"
     firsts = summarize(numbered.where("size(violations) = 0"), [shape.unique_key], first)
     winners = firsts.selectExpr("_row", "true AS _wins")
@@ -55,7 +55,7 @@ def judge_claims(claims: DataFrame, shapes: Sequence[Shape], holders: DataFrame
     """The distinct rows of `claim_keys` with ``status``: unknown_collection, invalid, duplicate or accepted.
 
     `holders` are the stored documents that have keys; see `first_claims`. With unique keys, `claims` are read
-    twice, so checkpoint them.
+    twice, so materialize them.
     """
     if any(shape.unique_key for shape in shapes):
         winners = first_claims(claims, holders).selectExpr("id_llegada", "true AS _wins")

@@ -9,13 +9,18 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: str) -> Dat
     `stored` has the columns of `changes` and ``action``, which becomes inserted or replaced where a change
     applies. A change applies only if its `version` is above the stored one, so merging twice, or merging an
     old change late, alters nothing.
+
+    A full outer join would shuffle all stored rows. These joins let Spark broadcast the changes if they are few.
     """
-    paired = stored.selectExpr("*", "true AS _exists").join(
-        changes.selectExpr(key, "struct(*) AS _change"), key, "full"
-    )
+
+    def changed(action: str) -> dict[str, str]:
+        values = {name: f"cast(_change.{name} AS {kind})" for name, kind in stored.dtypes}
+        return values | {"action": f"'{action}'"}
+
+    keyed = changes.selectExpr(key, "struct(*) AS _change")
     applies = f"_change IS NOT NULL AND ({version} IS NULL OR _change.{version} > {version})"
-    new_values = {name: f"_change.{name}" for name in changes.columns}
-    new_values["action"] = "if(_exists, 'replaced', 'inserted')"
-    return paired.selectExpr(
-        *(f"if({applies}, cast({new_values[name]} AS {kind}), {name}) AS {name}" for name, kind in stored.dtypes)
+    existing = stored.join(keyed, key, "left").selectExpr(
+        *(f"if({applies}, {value}, {name}) AS {name}" for name, value in changed("replaced").items())
     )
+    new = keyed.join(stored.select(key).join(keyed, key, "semi"), key, "anti")
+    return existing.union(new.selectExpr(*changed("inserted").values()))

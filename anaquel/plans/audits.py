@@ -58,9 +58,8 @@ def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def fingerprints(table: str) -> DataFrame:
         rows = source.read(table)
-        return rows.selectExpr(
-            f"'{table}' AS table_name", f"{rows.columns[0]} AS id", "unhex(md5(to_json(struct(*)))) AS content"
-        )
+        content = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
+        return rows.selectExpr(f"'{table}' AS table_name", f"{rows.columns[0]} AS id", f"xxhash64({content}) AS content")
 
     different = summarize(stack(map(fingerprints, SCHEMAS)), ["table_name", "id", "content"], "count(*) AS n")
     counts = summarize(

@@ -58,12 +58,8 @@ def load_orders_by_month(
     replaces its months' partitions whole and then records them, so a half-written month is simply redone.
     `stop_after` ends the run after that many steps, for a load that must fit a maintenance window.
     """
-
-    def judged(rows: DataFrame) -> DataFrame:
-        return judge(validate(documents.orders(rows), shapes.ORDERS), shapes.ORDERS)
-
     dated = orders.selectExpr("*", f"{month_text('fecha_pedido')} AS mes")
-    collection = Collection.create(database, "pedidos_monthly", shapes.ORDERS, judged(dated).schema, ["mes"])
+    collection = Collection.create(database, "pedidos_monthly", shapes.ORDERS, documents.orders(dated).schema, ["mes"])
     progress = Progress(database, collection.name)
 
     per_month = summarize(dated, ["mes"], "string(min(fecha_pedido))", "string(max(fecha_pedido))")
@@ -74,8 +70,9 @@ def load_orders_by_month(
         # The condition on the date is the one that Parquet can skip by.
         bounds = ", ".join(f"DATE '{day}'" for month in months for day in days[month] if day) or "NULL, NULL"
         in_range = f"fecha_pedido IS NULL OR fecha_pedido >= least({bounds}) AND fecha_pedido <= greatest({bounds})"
-        rows = judged(dated.where(in_range).where(f"mes IN ({literals(months)})"))
-        database.overwrite(collection.table, rows.hint("rebalance", "mes", "status"))
+        rows = documents.orders(dated.where(in_range).where(f"mes IN ({literals(months)})"))
+        judged = judge(validate(rows, shapes.ORDERS), shapes.ORDERS)
+        database.overwrite(collection.table, judged.hint("rebalance", "mes", "status"))
         progress.record(months)
     return collection
 

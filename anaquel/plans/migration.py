@@ -57,6 +57,11 @@ class Migration:
         exported = export(database, self.name, self.read(source))
         return publish(database, self.name, self.shape, self.judge(exported))
 
+    def reopen(self, source: Extracts, database: Database) -> Collection:
+        """The collection of an earlier run. A catalog without a metastore has to be told of it again."""
+        known = Collection.find(database, self.name)
+        return known or Collection.create(database, self.name, self.shape, self.read(source).schema)
+
 
 MIGRATIONS = {
     migration.name: migration
@@ -108,7 +113,7 @@ def migrate_database(
 
     def migrate_and_count(migration: Migration) -> DataFrame:
         if migration.name in finished:
-            collection = Collection.open(database, migration.name)
+            collection = migration.reopen(source, database)
         else:
             collection = migration.run(source, database)
             progress.record([migration.name])

@@ -21,11 +21,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/anaquel-{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -35,9 +30,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet files.
 
-    Unlike a checkpoint, the files can be read column by column, and they tell the planner the true size of
-    something it could only guess, so that it broadcasts them only if they really are small.
+    Unlike a checkpoint, the files can be read column by column, and they tell the planner their true size, so
+    that it broadcasts them only if they really are small. A checkpoint keeps the planner's guess, which a loop
+    of joins would multiply without end.
     """
-    folder = new_folder(rows.sparkSession)
+    folder = f"{shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from anaquel.functions.sql import literal, literals, switch
 from anaquel.model.rules import Shape
@@ -58,10 +58,14 @@ class Collection:
     def create(
         cls, database: Database, name: str, shape: Shape, schema: StructType, partition_by: Sequence[str] = ()
     ) -> Collection:
-        """A collection of typed documents. `schema` is that of judged rows, with ``violations`` and ``status``."""
+        """A collection of typed documents with the columns of `schema`, unless it exists.
+
+        With `partition_by`, overwriting its table replaces only the partitions that are written.
+        """
         collection = cls(database, name, shape, f"{_view(name)}_verdicts")
         is_new = collection.check_name()
-        database.create(collection.table, schema, (*partition_by, "status"), by_partition=bool(partition_by))
+        judged = StructType([*schema]).add("violations", ArrayType(StringType())).add("status", StringType())
+        database.create(collection.table, judged, (*partition_by, "status"), by_partition=bool(partition_by))
         if is_new:
             collection.bind("* EXCEPT (violations, status)")
         return collection
@@ -104,6 +108,9 @@ class Collection:
             "duplicate": f"array({literal(f'{self.shape.unique_key} is taken by an earlier document')})",
             "skipped": "array('an earlier document stopped its batch')",
             "held_back": "array('it refers to a document that was not loaded')",
+            "no_id": "array('it does not say which document it changes')",
+            "unknown_order": "array('its order does not exist')",
+            "unknown_type": "array('its return type does not exist')",
         }
         messages = f"transform(violations, violation -> {message_of('violation', self.shape)})"
         rejected = self.verdicts().where("status != 'accepted'")
@@ -127,7 +134,7 @@ def arrival_verdicts(database: Database, targets: Sequence[str]) -> DataFrame:
 
 def publish(database: Database, name: str, shape: Shape, judged: DataFrame) -> Collection:
     """Make judged typed documents the whole content of a collection and its quarantine."""
-    collection = Collection.create(database, name, shape, judged.schema)
+    collection = Collection.create(database, name, shape, judged.drop("violations", "status").schema)
     database.overwrite(collection.table, judged)
     return collection
 

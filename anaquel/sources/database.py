@@ -10,26 +10,32 @@ import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from anaquel.functions.sql import identifier, literal, literals
-from anaquel.scratch import new_folder
+from anaquel.scratch import shared_folder
+
+_FOLDER_SUFFIX = ".anaquel"
+_OPTIONS = {"parquet": [], "json": ["ignoreNullFields 'true'", "mode 'FAILFAST'"]}
 
 
 class Database:
-    """The database `name`, which is created if needed: at `location`, or else in the warehouse folder."""
+    """The database `name`, which is created if needed.
+
+    It lies in the folder ``<name>.anaquel`` inside `parent`, or else where the catalog puts new databases.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, parent: str | None = None):
         self.spark, self.name = spark, name
-        place = f" LOCATION {literal(location)}" if location else ""
+        place = " LOCATION " + literal(f"{parent}/{name}{_FOLDER_SUFFIX}") if parent else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{place}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
         """A new, empty database in the cluster's shared folder, for trial runs."""
-        return cls(spark, f"anaquel_{uuid.uuid4().hex}", new_folder(spark))
+        return cls(spark, f"trial_{uuid.uuid4().hex}", shared_folder(spark))
 
     @property
     def location(self) -> str:
@@ -63,19 +69,17 @@ class Database:
         """Make sure that `table` exists. With `by_partition`, `overwrite` replaces only the partitions written."""
         if not self.exists(table):
             columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-            definition = (
-                f"CREATE TABLE {self.qualified(table)} ({columns}) USING {file_format} OPTIONS ("
-                f"partitionOverwriteMode '{'dynamic' if by_partition else 'static'}'"
-                + (", ignoreNullFields 'true', mode 'FAILFAST')" if file_format == "json" else ")")
-                + (f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
-            )
+            options = [f"partitionOverwriteMode '{'dynamic' if by_partition else 'static'}'", *_OPTIONS[file_format]]
+            definition = f"CREATE TABLE {self.qualified(table)} ({columns}) USING {file_format}"
+            definition += f" OPTIONS ({', '.join(options)})"
+            definition += f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
             try:
                 self.spark.sql(definition)
                 return
             except SparkRuntimeException as error:
                 if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                     raise
-                self._attach(table, definition, StructType.fromDDL(columns), file_format)
+                self._attach(table, definition)
         if partition_by:
             # A job that stopped may have written files that the catalog never heard of.
             self.spark.catalog.recoverPartitions(self.qualified(table))
@@ -118,18 +122,11 @@ class Database:
             # A stream's batches come from a session of their own, with its own cache of file listings.
             self.spark.catalog.refreshTable(self.qualified(table))
 
-    def _attach(self, table: str, definition: str, schema: StructType, file_format: str) -> None:
+    def _attach(self, table: str, definition: str) -> None:
         """Take up the files of an earlier application, whose catalog ended with it for lack of a metastore."""
         folder = f"{self.location}/{table}"
-        try:
-            found = set(self.spark.read.format(file_format).load(folder).columns)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            found = set()
-        declared = set(schema.names)
-        if not (found <= declared if file_format == "json" or not found else found == declared):
-            raise FileExistsError(f"{folder} holds files that are not those of table {table}")
+        if not self.location.endswith(f"/{self.name}{_FOLDER_SUFFIX}"):
+            raise FileExistsError(f"{folder} holds files that are not known to be those of table {table}")
         self.spark.sql(f"{definition} LOCATION {literal(folder)}")
 
 

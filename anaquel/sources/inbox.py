@@ -12,7 +12,7 @@ from anaquel.operators.reports import stack
 from anaquel.operators.skew import join_lookup
 from anaquel.operators.uniqueness import ARRIVAL_COLUMNS, claim_keys, first_claims, judge_claims
 from anaquel.operators.validation import arrivals_for
-from anaquel.scratch import checkpoint
+from anaquel.scratch import materialize
 from anaquel.sources.collections import ARRIVALS_TABLE, DISPLACED, Collection, arrival_verdicts
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
@@ -67,7 +67,7 @@ class Inbox:
         overlap = _overlap(own, earlier)
         claims = claim_keys(_unseen(own, overlap), self.shapes)
         if any(shape.unique_key for shape in self.shapes):
-            claims = checkpoint(claims)
+            claims = materialize(claims)
             if overlap is not None:
                 # Taking back comes first, so that no failure can leave a key with two holders.
                 self._take_back(claims, _holders(overlap))

@@ -6,10 +6,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from anaquel.functions import json_values
 from anaquel.functions.sql import literal
+from anaquel.operators.reports import summarize
 from anaquel.operators.skew import number_within
+from anaquel.scratch import materialize
 
 DOCUMENTS_PER_FILE = 10_000
 
+_TASKS_PER_FOLDER = 16
+# The low 33 bits of a monotonically increasing id count a task's rows.
+_ROW_BITS = 2**33 - 1
 _STRICT = {"mode": "FAILFAST"}
 
 
@@ -29,16 +34,18 @@ def write_arrays(documents: DataFrame, folder: str, order_by: str, per_file: int
     """Write files to a new folder that each hold one JSON array of at most `per_file` documents, in order.
 
     Each task cuts its own sorted rows into runs, so no global numbering is needed. `order_by` must be unique:
-    then a retried task cuts the same runs.
+    then a retried task cuts the same runs. The files lie in subfolders, which keeps any one listing short and
+    stops Spark from writing an empty file for a task without rows.
     """
     numbered = documents.sortWithinPartitions(order_by).selectExpr(
-        "struct(*) AS document", "monotonically_increasing_id() AS place"
+        "struct(*) AS document", "spark_partition_id() AS task", f"monotonically_increasing_id() & {_ROW_BITS} AS place"
     )
     in_order = "sort_array(collect_list(struct(place, document))).document"
-    arrays = numbered.groupBy(F.expr(f"place div {per_file}")).agg(
-        F.expr(f"to_json({in_order}, map('ignoreNullFields', 'true')) AS value")
+    arrays = summarize(
+        numbered, ["task", f"place div {per_file}"], f"to_json({in_order}, map('ignoreNullFields', 'true')) AS value"
     )
-    arrays.select("value").write.option("maxRecordsPerFile", 1).text(folder)
+    shelved = arrays.selectExpr("value", f"task div {_TASKS_PER_FOLDER} AS shelf")
+    shelved.write.partitionBy("shelf").option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_arrays(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -58,7 +65,7 @@ def read_arrays_as_arrivals(spark: SparkSession, folder: str, label: str, first_
     paths = spark.read.format("binaryFile").load(folder).selectExpr("0 AS folder", "_metadata.file_path AS path")
     batches = number_within(paths, "folder", ["path"], "place").selectExpr("path", f"{first_batch} + place AS id_lote")
     documents = f"transform({json_values.parse_list('value')}, item -> to_json(item))"
-    exploded = files.join(batches, "path").selectExpr(
+    exploded = files.join(materialize(batches), "path").selectExpr(
         "id_lote", f"posexplode(coalesce({documents}, array(concat('unreadable file ', path)))) AS (pos, documento)"
     )
     return exploded.selectExpr(

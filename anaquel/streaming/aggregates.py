@@ -4,7 +4,7 @@ The ``start_*`` functions take any stream of arrivals. The ``stream_*`` jobs bac
 feed and report on the final tables.
 
 Every aggregate here is commutative, so neither the order of the stream nor its batch cuts matter. Arrivals
-count however late they are, so there is no watermark and the state only grows: on a cluster, keep it in RocksDB.
+count however late they are, so there is no watermark, and the state is kept in RocksDB.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,10 +1,14 @@
 """The feed of arrivals as a stream, and how a stream over it is started, stopped and backfilled."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from anaquel.operators.skew import hot_keys, spread
+from anaquel.operators.validation import once
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
 
@@ -12,6 +16,14 @@ from anaquel.sources.extracts import SCHEMAS
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of arrivals that land in `folder`, oldest first, by the feed's declared schema."""
@@ -23,13 +35,26 @@ def start(
     rows: DataFrame, database: Database, name: str, write_batch: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Start the stream `name`, or resume it. Its progress and state are kept beside the tables that it fills."""
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{database.location}/_streams/{name}")
-        .foreachBatch(write_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    with _state_on_disk(rows.sparkSession):
+        return writer.start(checkpointLocation=f"{database.location}/_streams/{name}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts now keep its state in RocksDB, unless the session has made its own choice.
+
+    No state here ever expires, so it would outgrow the executors' heaps. A stream copies the settings on starting.
+    """
+    with _STARTING:
+        unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _ROCKSDB[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def backfill(
@@ -51,7 +76,10 @@ def backfill(
     shares = ", ".join(str(part / deliveries) for part in range(1, deliveries + 1))
     quantiles = arrivals.selectExpr(f"percentile_approx(id_llegada, array({shares}), 1000)").first()[0]
     cuts = sorted(set((quantiles or [])[:-1]))
+    if hot_keys(arrivals, "id_llegada"):
+        # A stream drops copies only after its shuffle, so a flood of one arrival would all go to one task.
+        arrivals = once(arrivals)
     for after, through in zip([None, *cuts], [*cuts, None]):
-        delivery = arrivals if after is None else arrivals.where(f"id_llegada > {after}")
-        database.append(landing, delivery if through is None else delivery.where(f"id_llegada <= {through}"))
+        bounds = [f"id_llegada {test} {cut}" for test, cut in ((">", after), ("<=", through)) if cut is not None]
+        database.append(landing, spread(arrivals.where(" AND ".join(bounds) or "true")))
         start_stream(feed).awaitTermination()

@@ -72,8 +72,8 @@ def start_return_resolution(
     """
     validated = validate_arrivals(arrivals_for(feed, [shapes.RETURNS]), [shapes.RETURNS])
     returns = once(validated.selectExpr("id_llegada", *declared_fields(shapes.RETURNS), "documento", "violations"))
-    schema = StructType([*returns.schema]).add("pedido", orders.schema).add("tipo_devolucion", return_types.schema)
-    schema = schema.add("batch", "long").add("status", "string")
+    schema = StructType([*returns.drop("violations").schema])
+    schema = schema.add("pedido", orders.schema).add("tipo_devolucion", return_types.schema).add("batch", "long")
     collection = Collection.create(database, RESOLVED_RETURNS, shapes.RETURNS, schema, ["batch"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
