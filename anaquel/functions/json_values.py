@@ -12,25 +12,25 @@ from anaquel.functions.sql import let, literal, literals
 from anaquel.model.rules import Kind
 
 
-def parse_object(json_text: str) -> str:
-    """A strict JSON object without repeated keys as a variant; null for any other text."""
-    return f"if(startswith({text.stripped(json_text)}, '{{'), {_parse_strictly(json_text)}, NULL)"
+def parse_sealed(json_text: str) -> str:
+    """The first step of strict parsing, whose result `unseal` takes.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
+    first element of a list that ends in the text's hash: only if nothing follows is the hash the second one.
+    """
+    return f"try_parse_json(concat('[', {json_text}, ',', xxhash64({json_text}), ']'))"
+
+
+def unseal(sealed: str, json_text: str, opening: str) -> str:
+    """The text as a variant if it is one strict JSON value that starts with `opening` and repeats no key."""
+    starts = " OR ".join(f"startswith({one}, {literal(opening)})" for one in (json_text, text.stripped(json_text)))
+    intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({json_text})"
+    return f"if(({starts}) AND {intact}, variant_get({sealed}, '$[0]'), NULL)"
 
 
 def parse_list(json_text: str) -> str:
-    """The elements of a strict JSON array without repeated keys; null for any other text."""
-    return as_elements(_parse_strictly(json_text))
-
-
-def _parse_strictly(json_text: str) -> str:
-    """Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of a list that ends in the text's hash: only if nothing follows is the hash the second one."""
-    seal = f"xxhash64({json_text})"
-    return let(
-        "sealed",
-        f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))",
-        f"if(try_variant_get(sealed, '$[1]', 'bigint') = {seal}, variant_get(sealed, '$[0]'), NULL)",
-    )
+    """The elements of a strict JSON array; null for any other text."""
+    return as_elements(let("sealed", parse_sealed(json_text), unseal("sealed", json_text, "[")))
 
 
 def at_path(value: str, path: str, sql_type: str = "variant") -> str:
@@ -90,49 +90,45 @@ def read_as(value: str, kind: Kind, sql_type: str) -> str:
     return f"if({has_kind(value, kind)}, try_cast({value} AS {sql_type}), NULL)"
 
 
-def json_type(value: str) -> str:
-    """One of object, array, string, integer (any whole number), fraction, boolean and null."""
+def json_type(value: str, stored_as: str) -> str:
+    """One of object, array, string, integer (any whole number), fraction, boolean and null.
+
+    `stored_as` is the value's ``schema_of_variant``. A variant drops trailing zeros, so 7.00 has scale 0.
+    """
     number = f"try_cast({value} AS double)"
-    return let(
-        "stored_as",
-        f"schema_of_variant({value})",
-        f"""CASE WHEN stored_as = 'STRING' THEN 'string'
-                 WHEN stored_as = 'BIGINT' OR stored_as LIKE 'DECIMAL(%,0)' THEN 'integer'
-                 WHEN stored_as LIKE 'OBJECT%' THEN 'object'
-                 WHEN stored_as LIKE 'ARRAY%' THEN 'array'
-                 WHEN stored_as = 'BOOLEAN' THEN 'boolean'
-                 WHEN stored_as = 'VOID' THEN 'null'
-                 WHEN stored_as = 'DOUBLE' AND rint({number}) = {number} THEN 'integer'
-                 ELSE 'fraction' END""",
-    )
+    return f"""CASE WHEN {stored_as} = 'STRING' THEN 'string'
+                    WHEN {stored_as} = 'BIGINT' OR {stored_as} LIKE 'DECIMAL(%,0)' THEN 'integer'
+                    WHEN {stored_as} LIKE 'OBJECT%' THEN 'object'
+                    WHEN {stored_as} LIKE 'ARRAY%' THEN 'array'
+                    WHEN {stored_as} = 'BOOLEAN' THEN 'boolean'
+                    WHEN {stored_as} = 'VOID' THEN 'null'
+                    WHEN {stored_as} = 'DOUBLE' AND rint({number}) = {number} THEN 'integer'
+                    ELSE 'fraction' END"""
 
 
 def all_values(document: str, json_text: str) -> str:
-    """Every value below the root, at any depth, as a list of ``(parent, path, kind, value)``.
+    """Every value below the root, at any depth, as a list of ``(parent, path, stored_as, value)``.
 
     Paths join keys with dots and add ``[]`` for a list element; the parent of a top-level value is null. The
     document is opened one level per step, and the number of opening brackets in its text bounds the steps.
     """
 
     def node(parent: str, path: str, value: str) -> str:
-        return f"named_struct('parent', {parent}, 'path', {path}, 'kind', {json_type(value)}, 'value', {value})"
+        return f"struct({parent} AS parent, {path} AS path, schema_of_variant({value}) AS stored_as, {value} AS value)"
 
-    top_level = node("cast(NULL AS string)", "entry.key", "entry.value")
+    top_level = node("string(NULL)", "entry.key", "entry.value")
     member = node("box.path", "concat(box.path, '.', entry.key)", "entry.value")
     element = node("box.path", "concat(box.path, '[]')", "item")
     next_level = f"""flatten(transform(
-        filter(walk.level, box -> box.kind IN ('object', 'array')),
-        box -> if(box.kind = 'object',
+        filter(walk.level, box -> endswith(box.stored_as, '>')),
+        box -> if(startswith(box.stored_as, 'OBJECT'),
                   transform(map_entries({as_members("box.value")}), entry -> {member}),
                   transform({as_elements("box.value")}, item -> {element}))))"""
+    no_values = "cast(array() AS array<struct<parent: string, path: string, stored_as: string, value: variant>>)"
     brackets = f"octet_length({json_text}) - octet_length(replace(replace({json_text}, '{{'), '['))"
-    return let(
-        "top",
-        f"transform(map_entries({as_members(document)}), entry -> {top_level})",
-        f"""aggregate(
-            array_repeat(0, {brackets}),
-            named_struct('above', slice(top, 1, 0), 'level', top),
-            (walk, step) -> if(size(walk.level) = 0, walk,
-                               named_struct('above', concat(walk.above, walk.level), 'level', {next_level})),
-            walk -> walk.above)""",
-    )
+    return f"""aggregate(
+        if({document} IS NULL, NULL, array_repeat(0, {brackets} - 1)),
+        struct({no_values} AS above, transform(map_entries({as_members(document)}), entry -> {top_level}) AS level),
+        (walk, step) -> if(size(walk.level) = 0, walk,
+                           struct(concat(walk.above, walk.level) AS above, {next_level} AS level)),
+        walk -> concat(walk.above, walk.level))"""

@@ -54,3 +54,11 @@ def folded(text: str) -> str:
     """`text` as people would compare it: lower case, without accents, with plain digits and single spaces."""
     plain = f"translate(lower({text}), 'áéíóúüñ０１２３４５６７８９', 'aeiouun0123456789')"
     return stripped(replaced(replaced(plain, r"\p{M}"), r"[\s\p{Z}]+", " "))
+
+
+def as_pronounced(folded_text: str) -> str:
+    """A folded Spanish name with one spelling per sound, so that Ynez and Inés, or Bázquez and Vásquez, agree."""
+    spelled = folded_text
+    for letters, sound in (("(?<!c)h", ""), ("ll", "y"), ("c(?=[ei])", "s"), ("g(?=[ei])", "j"), ("qu", "k")):
+        spelled = replaced(spelled, letters, sound)
+    return f"translate({spelled}, 'cvyz', 'kbis')"

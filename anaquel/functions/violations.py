@@ -7,13 +7,13 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
 from anaquel.functions import json_values, text
-from anaquel.functions.sql import identifier, let, literal, literals
+from anaquel.functions.sql import identifier, let, literal, literals, switch
 from anaquel.model.rules import UNREADABLE, Field, Kind, Shape
 
 NO_VIOLATIONS = "cast(array() AS array<string>)"
@@ -21,7 +21,29 @@ NO_VIOLATIONS = "cast(array() AS array<string>)"
 
 def json_violations(shape: Shape, document: str) -> str:
     """The sorted, distinct violations of a parsed JSON document, which is null if it was unreadable."""
-    return _tidy(_of_object(shape.fields, _JsonValue(document), "", literal(UNREADABLE)))
+    return _tidy(_of_document(shape, document))
+
+
+def routed_violations(shapes: Sequence[Shape], label: str, document: str) -> str:
+    """Like `json_violations`, for the shape that `label` names. Any other label gives none."""
+    return _tidy(switch(label, {shape.name: _of_document(shape, document) for shape in shapes}, NO_VIOLATIONS))
+
+
+def declared_members(fields: tuple[Field, ...], value: str) -> str:
+    """A struct of the variants that a JSON object holds for `fields`, taken out in one pass; null for no object.
+
+    The struct's fields are then named by position, because Spark's names ignore case and JSON's don't.
+    """
+    by_name = ", ".join(f"{identifier(field.name)}: variant" for field in fields)
+    by_position = ", ".join(f"m{position}: variant" for position in range(len(fields)))
+    return f"cast(try_cast({value} AS struct<{by_name}>) AS struct<{by_position}>)"
+
+
+def member_violations(shape: Shape, members: str) -> str:
+    """Like `json_violations`, from a column of `declared_members`. The top level then needs no lambda, so Spark
+    generates code for its checks."""
+    found = _tidy(_of_members(shape.fields, _JsonValue(members).members(shape.fields), ""))
+    return f"if({members} IS NULL, array({literal(UNREADABLE)}), {found})"
 
 
 def typed_violations(shape: Shape, schema: T.StructType) -> str:
@@ -58,6 +80,10 @@ class _JsonValue:
     sql: str
     depth: int = 0
 
+    def members(self, fields: tuple[Field, ...]) -> list[_Value]:
+        """The values in a struct of `declared_members`."""
+        return [_JsonValue(f"{self.sql}.m{position}", self.depth) for position in range(len(fields))]
+
     def has_kind(self, kind: Kind) -> str:
         return json_values.has_kind(self.sql, kind)
 
@@ -68,16 +94,9 @@ class _JsonValue:
         return json_values.read_as(self.sql, Kind.NUMBER, sql_type)
 
     def if_object(self, fields: tuple[Field, ...], then: Callable[[list[_Value]], str], otherwise: str) -> str:
-        """One cast takes out all declared members. They are then named by position, as names ignore case."""
-        by_name = ", ".join(f"{identifier(field.name)}: variant" for field in fields)
-        by_position = ", ".join(f"m{position}: variant" for position in range(len(fields)))
-        box = f"box{self.depth}"
-        members = [_JsonValue(f"{box}.m{position}", self.depth + 1) for position in range(len(fields))]
-        return let(
-            box,
-            f"cast(try_cast({self.sql} AS struct<{by_name}>) AS struct<{by_position}>)",
-            f"if({box} IS NULL, {otherwise}, {then(members)})",
-        )
+        box = _JsonValue(f"box{self.depth}", self.depth + 1)
+        found = then(box.members(fields))
+        return let(box.sql, declared_members(fields, self.sql), f"if({box.sql} IS NULL, {otherwise}, {found})")
 
     def if_list(self, then: Callable[[str, str, _Value], str], otherwise: str) -> str:
         items = f"items{self.depth}"
@@ -157,6 +176,10 @@ def _joined(entries: list[str], lists: list[str]) -> str:
     return f"concat({', '.join(parts)})" if len(parts) > 1 else parts[0]
 
 
+def _of_document(shape: Shape, document: str) -> str:
+    return _of_object(shape.fields, _JsonValue(document), "", literal(UNREADABLE))
+
+
 def _of_members(fields: tuple[Field, ...], values: list[_Value], prefix: str) -> str:
     entries, lists = [], []
     for field, value in zip(fields, values):

@@ -5,12 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup
 from anaquel.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 100_000
 
 
 def link_holders(holdings: DataFrame, max_holders: int) -> DataFrame:
@@ -19,8 +19,9 @@ def link_holders(holdings: DataFrame, max_holders: int) -> DataFrame:
     That connects the same groups as all pairs would. Values with more than `max_holders` holders link nothing.
     One row more than that is enough to recognise them, and Spark applies such a limit before the shuffle too.
     """
-    per_value = "PARTITION BY clue, value"
-    ranked = holdings.selectExpr("*", f"row_number() OVER ({per_value} ORDER BY holder) AS place")
+    # The hash decides nothing. It leads the key because sorting by it is cheaper than by similar texts.
+    hashed, per_value = holdings.selectExpr("*", "xxhash64(clue, value) AS hash"), "PARTITION BY hash, clue, value"
+    ranked = hashed.selectExpr("*", f"row_number() OVER ({per_value} ORDER BY holder) AS place")
     linked = ranked.where(f"place <= {max_holders + 1}").selectExpr(
         f"min(holder) OVER ({per_value}) AS a", "holder AS b", "clue", f"max(place) OVER ({per_value}) AS n_holders"
     )
@@ -35,7 +36,7 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     with the lowest hash. Each pass removes a constant share of the nodes, however long the chains are. Once
     at most `links_per_task` links are left, one task finishes them.
     """
-    links, merges = materialize(links.select("a", "b").where("a != b")), []
+    links, merges = materialize(links.select("a", "b").where("a != b").distinct()), []
     while links.count() > links_per_task:
         merges.append(materialize(_merge_into_neighbours(links, seed=len(merges))))
         links = materialize(_relink(links, merges[-1]))
@@ -45,14 +46,14 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         labelled = join_lookup(merge, labels.selectExpr("node AS label", "label AS final"), "label")
         labels = materialize(labelled.selectExpr("node", "coalesce(final, label) AS label"))
 
-    groups = labels.groupBy("label").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = summarize(labels, ["label"], "min(node) AS group_id", "count(*) AS group_size")
     return join_lookup(labels, groups, "label").drop("label")
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
     lowest_hash = f"min_by(neighbour, struct(xxhash64({seed}, neighbour), neighbour)) AS label"
-    return neighbours.groupBy("node").agg(F.expr(lowest_hash))
+    return summarize(neighbours, ["node"], lowest_hash)
 
 
 def _relink(links: DataFrame, merge: DataFrame) -> DataFrame:

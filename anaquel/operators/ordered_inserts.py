@@ -8,15 +8,15 @@ import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from anaquel.model.rules import Shape
+from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup
 from anaquel.operators.uniqueness import claim_keys
 from anaquel.operators.validation import arrivals_for, once
 from anaquel.scratch import materialize
 
-CLAIMS_PER_SLICE = 500_000
+CLAIMS_PER_SLICE = 200_000
 
 _BATCH = "coalesce(concat('batch ', id_lote), concat('single ', id_llegada)) AS batch"
 
@@ -54,7 +54,7 @@ def with_stops(verdicts: DataFrame) -> DataFrame:
 
 
 def _with_stops(rows: DataFrame, failures: DataFrame) -> DataFrame:
-    return join_lookup(rows, failures.groupBy("batch").agg(F.expr("min(id_llegada) AS stopped_at")), "batch")
+    return join_lookup(rows, summarize(failures, ["batch"], "min(id_llegada) AS stopped_at"), "batch")
 
 
 def _contested(claims: DataFrame, failures: DataFrame) -> DataFrame:
@@ -82,10 +82,9 @@ def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
 
     replayed = _replay(sliced.selectExpr("*", "false AS key_taken", "false AS batch_stopped"))
     for _ in range(n_slices - 1):
-        informed = materialize(
-            replayed.join(_happened_before(replayed, "unique_key", "accepted", "taken"), ["unique_key", "slice"])
-            .join(_happened_before(replayed, "batch", "duplicate", "stopped"), ["batch", "slice"])
-        )
+        taken = _happened_before(replayed, "unique_key", "accepted", "taken")
+        stopped = _happened_before(replayed, "batch", "duplicate", "stopped")
+        informed = materialize(replayed.join(taken, ["unique_key", "slice"]).join(stopped, ["batch", "slice"]))
         if informed.where("key_taken != taken OR batch_stopped != stopped").isEmpty():
             break
         replayed = _replay(informed.selectExpr(*sliced.columns, "taken AS key_taken", "stopped AS batch_stopped"))
@@ -95,7 +94,7 @@ def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
 def _happened_before(replayed: DataFrame, subject: str, outcome: str, name: str) -> DataFrame:
     """Per key or batch and slice, whether it had `outcome` in an earlier slice."""
     earlier_slices = f"PARTITION BY {subject} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    per_slice = replayed.groupBy(subject, "slice").agg(F.expr(f"bool_or(outcome = '{outcome}') AS happened"))
+    per_slice = summarize(replayed, [subject, "slice"], f"bool_or(outcome = '{outcome}') AS happened")
     return per_slice.selectExpr(subject, "slice", f"coalesce(max(happened) OVER ({earlier_slices}), false) AS {name}")
 
 

@@ -20,8 +20,8 @@ from anaquel.model import shapes
 from anaquel.model.rules import Field, Kind, Shape
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup
-from anaquel.operators.validation import parse
-from anaquel.scratch import checkpoint, materialize
+from anaquel.operators.validation import parse, with_computed
+from anaquel.scratch import materialize
 
 # A field is declared from this share of its parents, and required from that one.
 DECLARED_SHARE = 0.1
@@ -52,9 +52,11 @@ def profile_paths(arrivals: DataFrame) -> DataFrame:
 
     The root has the path ``$``; the paths below it start with ``$.``.
     """
-    root = "array(named_struct('parent', NULL, 'path', NULL, 'kind', 'object', 'value', NULL))"
+    root = "array(struct(NULL AS parent, NULL AS path, 'OBJECT' AS stored_as, NULL AS value))"
     readable = parse(arrivals).where("document IS NOT NULL")
-    nodes = readable.selectExpr("coleccion", f"inline(concat({root}, {json_values.all_values('document', 'documento')}))")
+    listed = with_computed(readable, "nodes", f"concat({root}, {json_values.all_values('document', 'documento')})")
+    nodes = listed.selectExpr("coleccion", "inline(nodes)")
+    nodes = nodes.selectExpr("*", f"{json_values.json_type('value', 'stored_as')} AS kind")
     values = nodes.selectExpr(
         "coleccion",
         "if(path IS NULL, '', concat_ws('.', '$', parent)) AS parent",
@@ -64,14 +66,15 @@ def profile_paths(arrivals: DataFrame) -> DataFrame:
         "if(kind IN ('integer', 'fraction'), try_cast(value AS double), NULL) AS number",
         f"if(kind = 'array', transform({json_values.as_elements('value')}, item -> to_json(item)), NULL) AS items",
     )
-    traits = _traits()
-    readings = ", ".join(f"'{trait}', string({reading})" for trait, reading in traits.items())
-    observed = values.selectExpr(
-        "coleccion", "parent", "path", f"stack({len(traits)}, {readings}) AS (trait, reading)"
-    ).where("reading IS NOT NULL")
-
-    counted = summarize(observed, observed.columns, "count(*) AS n_values")
-    counted = checkpoint(counted.selectExpr("*", "to_json(array(coleccion, parent, path)) AS place"))
+    formatted = values.selectExpr("*", f"{_format()} AS format")
+    place, traits = ["coleccion", "parent", "path"], _traits()
+    # Values that agree in all traits are counted together first, which leaves few rows to unpivot.
+    readings = (f"string({reading}) AS `{trait}`" for trait, reading in traits.items())
+    alike = summarize(formatted, [*place, *readings], "count(*) AS n")
+    observed = alike.unpivot([*place, "n"], list(traits), "trait", "reading").where("reading IS NOT NULL")
+
+    counted = summarize(observed, [*place, "trait", "reading"], "sum(n) AS n_values")
+    counted = materialize(counted.selectExpr("*", "to_json(array(coleccion, parent, path)) AS place"))
     places = summarize(counted.where("trait = 'kind'"), ["coleccion", "place"], "sum(n_values) AS n_place")
     roots = counted.where("path = '$'").selectExpr("coleccion", "n_values AS n_documents")
     common = join_lookup(places, roots, "coleccion").where(f"n_place >= {DECLARED_SHARE**2:.4f} * n_documents")
@@ -81,15 +84,20 @@ def profile_paths(arrivals: DataFrame) -> DataFrame:
     return kept.where(is_common).drop("place", "n_place")
 
 
-def _traits() -> dict[str, str]:
+def _format() -> str:
     tests = {"instant": text.is_instant("text"), "object_id": text.is_object_id("text")}
     tests |= {name: text.matches("text", pattern) for name, pattern in _FORMATS.items()}
+    return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items()) + " END"
+
+
+def _traits() -> dict[str, str]:
+    """What is observed of each value. A short text of no known format may be an enumerated word or a code."""
     digits, capitals = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     mask = f"translate(text, '{digits}{capitals}{capitals.lower()}', '{'9' * 10}{'A' * 26}{'a' * 26}')"
-    is_code = f"length(text) <= {_MAX_CODE_LENGTH}"
+    is_code = f"format IS NULL AND length(text) <= {_MAX_CODE_LENGTH}"
     return {
         "kind": "kind",
-        "format": "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items()) + " END",
+        "format": "format",
         "text": f"if({is_code}, text, NULL)",
         "mask": f"if({is_code}, {mask}, NULL)",
         "ceiling": "CASE WHEN number < 0 THEN -1 WHEN number <= 1 THEN 1 ELSE pow(10, ceil(log10(number))) END",

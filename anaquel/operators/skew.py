@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from anaquel.functions.sql import identifier
+from anaquel.operators.reports import summarize
 from anaquel.scratch import checkpoint
 
 # A key is hot from 1% of the rows, so there are at most 100 such keys. Adaptive execution splits milder skew.
@@ -16,12 +18,14 @@ MIN_HOT_ROWS = 100
 # Salts are hashed to partitions, so a few partitions fill evenly only if there are many more salts.
 _MIN_SALTS = 256
 
+# Below this, Parquet files tend to have fewer row groups than there are cores.
+_BYTES_PER_CORE = 16 * 2**20
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core work ahead of a costly projection. A scan with enough splits is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    split_bytes = _sql_conf(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * split_bytes // 8 else rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -40,8 +44,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     added = [] if how in ("semi", "anti") else [column for column in lookup.columns if column != key]
-    tables, salts = ([rows, lookup], []) if _is_broadcast(lookup) else _salt([rows, lookup], 0, key)
-    return tables[0].join(tables[1], [key, *salts], how).selectExpr(*rows.columns, *added)
+    hot = [] if _is_broadcast(lookup) else hot_keys(rows, key)
+    if hot:
+        joined = _scatter(rows, key, hot, "_salt").join(_copy(lookup, key, hot, "_salt"), [key, "_salt"], how)
+    else:
+        joined = rows.join(lookup, key, how)
+    return joined.selectExpr(*map(identifier, [*rows.columns, *added]))
 
 
 def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
@@ -50,10 +58,13 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -
     Such a chain of joins shares one shuffle, which adaptive execution won't split, so hot keys are salted.
     """
     tables, salts = [parents, *children], []
-    if not all(map(_is_broadcast, tables)):
-        for position in range(1, len(tables)):
-            tables, salt = _salt(tables, position, key, hot=hot_keys(children[position - 1], key))
-            salts += salt
+    shuffled = not all(map(_is_broadcast, tables))
+    for position, child in enumerate(children, 1):
+        if shuffled and (hot := hot_keys(child, key)):
+            salts.append(f"_salt{position}")
+            tables = [
+                (_scatter if at == position else _copy)(table, key, hot, salts[-1]) for at, table in enumerate(tables)
+            ]
     return reduce(lambda joined, table: joined.join(table, [key, *salts]), tables).drop(*salts)
 
 
@@ -69,35 +80,28 @@ def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     )
-    shifts = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.expr("count(*) AS _rows"), F.expr("min(_row) AS _first"))
-        .selectExpr(key, "_slice", f"sum(_rows) OVER (PARTITION BY {key} ORDER BY _slice) - _rows - _first AS _shift")
+    shifts = summarize(sliced, [key, "_slice"], "count(*) AS _rows", "min(_row) AS _first").selectExpr(
+        key, "_slice", f"sum(_rows) OVER (PARTITION BY {key} ORDER BY _slice) - _rows - _first AS _shift"
     )
     return sliced.join(shifts, [key, "_slice"]).selectExpr(*rows.columns, f"_row + _shift AS {name}")
 
 
-def _salt(
-    tables: list[DataFrame], position: int, key: str, hot: list | None = None
-) -> tuple[list[DataFrame], list[str]]:
-    """Scatter the hot keys of one table and copy their rows in the others. Also returns the columns added."""
-    hot = hot_keys(tables[position], key) if hot is None else hot
-    if not hot:
-        return tables, []
-    salt = f"_salt{position}"
-    ways = max(_sql_conf(tables[position]).numShufflePartitions(), _MIN_SALTS)
-    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-
+def _scatter(rows: DataFrame, key: str, hot: list, salt: str) -> DataFrame:
+    """Give each row of a hot key one of the salts, and all other rows salt 0."""
     # Ids tell different rows apart and the partition tells copies apart; both are the same on a retry.
-    ids = [column.name for column in tables[position].schema if isinstance(column.dataType, IntegralType)]
-    one_way = F.expr(f"int(pmod(xxhash64({', '.join([*ids, 'spark_partition_id()'])}), {ways}))")
-    scatter = F.when(is_hot, one_way).otherwise(0)
-    copy = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    salted = [
-        table.withColumn(salt, scatter) if at == position else table.dropna(subset=[key]).withColumn(salt, copy)
-        for at, table in enumerate(tables)
-    ]
-    return salted, [salt]
+    ids = [identifier(column.name) for column in rows.schema if isinstance(column.dataType, IntegralType)]
+    chosen = F.expr(f"int(pmod(xxhash64({', '.join([*ids, 'spark_partition_id()'])}), {_n_salts(rows)}))")
+    return rows.withColumn(salt, F.when(F.isnull(key) | F.col(key).isin(hot), chosen).otherwise(0))
+
+
+def _copy(rows: DataFrame, key: str, hot: list, salt: str) -> DataFrame:
+    """Repeat each row of a hot key with every salt, and give all other rows salt 0."""
+    last_salt = F.when(F.col(key).isin(hot), _n_salts(rows) - 1).otherwise(0)
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return max(_sql_conf(rows).numShufflePartitions(), _MIN_SALTS)
 
 
 def _is_broadcast(rows: DataFrame) -> bool:

@@ -10,8 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from anaquel.functions import json_values
-from anaquel.functions.sql import identifier, let, literals, switch
-from anaquel.functions.violations import NO_VIOLATIONS, json_violations, typed_violations
+from anaquel.functions.sql import identifier, literals, switch
+from anaquel.functions.violations import (
+    NO_VIOLATIONS,
+    declared_members,
+    member_violations,
+    routed_violations,
+    typed_violations,
+)
 from anaquel.model.rules import Shape
 from anaquel.operators.reports import summarize, text_table
 
@@ -47,15 +53,18 @@ def parse(arrivals: DataFrame) -> DataFrame:
     """Add ``document``, the text as a variant, or null if it is not a strict JSON object."""
     if "document" in arrivals.columns:
         return arrivals
-    return with_computed(arrivals, "document", json_values.parse_object("documento"))
+    sealed = with_computed(arrivals, "_sealed", json_values.parse_sealed("documento"))
+    return with_computed(sealed, "document", json_values.unseal("_sealed", "documento", "{"), using="_sealed")
 
 
 def validate_arrivals(arrivals: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """Add ``document`` and its ``violations`` of the shape that its label names; none for other labels."""
-    checks = {shape.name: json_violations(shape, "document") for shape in shapes}
-    # One enclosing lambda spares Spark from generating and compiling code for every shape.
-    by_label = let("label", "coleccion", switch("label", checks, NO_VIOLATIONS))
-    return with_computed(parse(arrivals), "violations", by_label)
+    if len(shapes) != 1:
+        return with_computed(parse(arrivals), "violations", routed_violations(shapes, "coleccion", "document"))
+    (shape,) = shapes
+    opened = with_computed(parse(arrivals), "_members", declared_members(shape.fields, "document"))
+    found = switch("coleccion", {shape.name: member_violations(shape, "_members")}, NO_VIOLATIONS)
+    return with_computed(opened, "violations", found, using="_members")
 
 
 def valid_documents(arrivals: DataFrame, shape: Shape, numbers: str = "double", distinct: bool = True) -> DataFrame:
@@ -134,10 +143,11 @@ def rule_outcomes(arrivals: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     )
 
 
-def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column that is computed once per row.
+def with_computed(rows: DataFrame, name: str, expression: str, using: str | None = None) -> DataFrame:
+    """Add a costly column that is computed once per row, and drop the helper column `using`.
 
     Catalyst copies a projected expression into each filter that uses it. It can't do that to the output of a
     generator, while filters on the other columns still pass through to the scan.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    computed = rows.selectExpr(f"* EXCEPT ({using})" if using else "*", f"{expression} AS _computed")
+    return computed.selectExpr("* EXCEPT (_computed)", f"explode(array(_computed)) AS {name}")

@@ -58,8 +58,8 @@ def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def fingerprints(table: str) -> DataFrame:
         rows = source.read(table)
-        content = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
-        return rows.selectExpr(f"'{table}' AS table_name", f"{rows.columns[0]} AS id", f"xxhash64({content}) AS content")
+        cells = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
+        return rows.selectExpr(f"'{table}' AS table_name", f"{rows.columns[0]} AS id", f"xxhash64({cells}) AS content")
 
     different = summarize(stack(map(fingerprints, SCHEMAS)), ["table_name", "id", "content"], "count(*) AS n")
     counts = summarize(
@@ -71,7 +71,8 @@ def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         "count(id) - count(DISTINCT id) AS n_conflicts",
     )
     tables = text_table(spark, ["table_name"], [[table] for table in SCHEMAS])
-    sound = f"n_without_id + n_conflicts = 0 AND (n_copies = 0 OR table_name IN ({literals(sorted(TABLES_WITH_COPIES))}))"
+    may_have_copies = f"table_name IN ({literals(sorted(TABLES_WITH_COPIES))})"
+    sound = f"n_without_id = 0 AND n_conflicts = 0 AND (n_copies = 0 OR {may_have_copies})"
     return tables.join(counts, "table_name", "left").fillna(0).selectExpr("*", f"{sound} AS sound")
 
 
@@ -227,6 +228,5 @@ def suggest_accent_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     names = stack(cells(table, columns) for table, columns in _NAME_COLUMNS.items())
     damaged = names.where(f"contains(value, '?') AND {text.matches('value', text.LOST_ACCENT)}")
     keyed = damaged.selectExpr("*", f"{text.stripped('value')} AS damaged")
-    return join_lookup(keyed, materialize(accent_dictionary(names)), "damaged").selectExpr(
-        "table_name", "source_id", "column_name", "value AS damaged_value", "intact AS suggestion", "share AS confidence"
-    )
+    suggested = join_lookup(keyed, materialize(accent_dictionary(names)), "damaged").drop("damaged")
+    return suggested.withColumnsRenamed({"value": "damaged_value", "intact": "suggestion", "share": "confidence"})

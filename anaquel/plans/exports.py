@@ -20,7 +20,7 @@ def export(database: Database, name: str, rows: DataFrame) -> DataFrame:
 
 def export_arrays(database: Database, name: str, rows: DataFrame) -> str:
     """Write `rows`, unique id first, as array files to a new folder in that of `database`, and return its path."""
-    folder = f"{database.location}/{name}-arrays-{uuid.uuid4().hex}"
+    folder = f"{database.location}/{name}_arrays_{uuid.uuid4().hex}"
     json_files.write_arrays(rows, folder, order_by=rows.columns[0])
     return folder
 

@@ -46,9 +46,9 @@ def rule_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def undeclared_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the fields that documents carry but no rule declares, and that therefore load unchecked."""
-    paths = switch("label", {shape.name: undeclared_paths(shape.fields, "document") for shape in ALL_SHAPES})
+    paths = switch("coleccion", {shape.name: undeclared_paths(shape.fields, "document") for shape in ALL_SHAPES})
     parsed = parse(_labelled_feed(spark, source_dir))
-    carriers = with_computed(parsed, "paths", let("label", "coleccion", paths)).where("size(paths) > 0")
+    carriers = with_computed(parsed, "paths", paths).where("size(paths) > 0")
     judged = validate_arrivals(carriers, ALL_SHAPES).selectExpr(
         "id_llegada", "coleccion", "paths", "size(violations) = 0 AS is_valid"
     )
@@ -61,16 +61,26 @@ def field_type_census(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A document's paths take more room than its text, so here redeliveries are dropped first.
     """
-    arrivals = spread(once(Extracts(spark, source_dir).read("llegadas")))
-    values = json_values.all_values("document", "documento")
-    sorted_paths = f"sort_array(transform({values}, node -> struct(node.path AS path, node.kind AS kind)))"
-    first_marked = let(
-        "found",
-        sorted_paths,
-        "transform(found, (one, place) -> struct(one.path, one.kind, NOT one <=> get(found, place - 1) AS is_first))",
+    arrivals = parse(spread(once(Extracts(spark, source_dir).read("llegadas"))))
+    kind = json_values.json_type("node.value", "node.stored_as")
+    entries = f"transform({json_values.all_values('document', 'documento')}, node -> concat({kind}, ' ', node.path))"
+    # A document lists its entries twice, once without repeats, so both counts are plain sums.
+    lists = with_computed(arrivals, "entries", entries).selectExpr(
+        "coleccion", "stack(2, false, entries, true, array_distinct(entries)) AS (is_distinct, listed)"
+    )
+    counted = summarize(
+        lists.selectExpr("coleccion", "is_distinct", "explode(listed) AS entry"),
+        ["coalesce(coleccion, '') AS coleccion", "entry"],
+        "count_if(NOT is_distinct) AS n_values",
+        "count_if(is_distinct) AS n_documents",
+    )
+    return counted.selectExpr(
+        "coleccion",
+        "substring(entry, instr(entry, ' ') + 1) AS path",
+        "substring_index(entry, ' ', 1) AS kind",
+        "n_values",
+        "n_documents",
     )
-    found = parse(arrivals).selectExpr("coalesce(coleccion, '') AS coleccion", f"inline({first_marked})")
-    return summarize(found, ["coleccion", "path", "kind"], "count(*) AS n_values", "count_if(is_first) AS n_documents")
 
 
 def route_unlabelled_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from anaquel.operators.components import connected_groups, link_holders
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup, spread
 from anaquel.operators.spelling import restore_accents
-from anaquel.scratch import checkpoint, materialize
+from anaquel.scratch import materialize
 from anaquel.sources.extracts import Extracts
 
 # A contact value that more customers than this share is a placeholder, and identifies nobody.
@@ -38,7 +38,7 @@ def match_similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find customers who are probably one person although their names and contact data are written differently.
 
     One row per matched customer: ``person_id`` (the lowest id among the person's registrations),
-    ``n_registrations``, the ``name`` as it was compared, and ``matched_on``, the clues that linked this one.
+    ``n_registrations``, the ``name`` with its accents, and ``matched_on``, the clues that linked this one.
     """
     source = Extracts(spark, source_dir)
     return match_people(source.read("clientes"), source.read("direcciones"))
@@ -47,58 +47,63 @@ def match_similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """The matching behind `match_similar_customers`.
 
-    A name alone is no evidence, nor is one shared contact value, as households share them. Two customers match
-    if they agree on a clue: a name with a contact value or an address, two contact values whatever the names,
-    or a full name with a phone that is one digit off or a mailbox at another provider. Every clue is an equality
-    on a normalised key, so the matches are found by grouping, and no pairs of customers are compared.
+    Two customers match if they agree on a clue, and matches chain. Every clue is an equality on a normalised
+    key, so the matches are found by grouping, and no pairs of customers are compared.
     """
-    people = _without_placeholders(materialize(_normalised(spread(restore_accents(customers, _NAME_PARTS)))))
-    # First name and first surname suffice. Whoever lacks one of them is compared by the parts that are there.
-    as_given = f"concat_ws(' ', {', '.join(_NAME_PARTS)})"
-    name, full_name = f"coalesce({_key(*_NAME_PARTS[:2])}, {as_given})", _key(*_NAME_PARTS)
-    # A mailbox without digits is usually just the name again.
-    mailbox = "regexp_substr(correo, '^[^@]*[0-9][^@]*')"
-    clues = [
-        *((f"name+{contact}", _key(name, contact)) for contact in _CONTACTS),
-        *((f"{one}+{other}", _key(one, other)) for one, other in combinations(_CONTACTS, 2)),
-        ("name+mailbox", _key(full_name, mailbox)),
-        *(
-            ("name+near_telefono", _key(full_name, f"overlay(telefono PLACING '_' FROM {place + 1})"))
-            for place in range(_PHONE_DIGITS)
-        ),
-    ]
+    people = _without_placeholders(materialize(_normalised(restore_accents(spread(customers), _NAME_PARTS))))
+    clues = _clues()
     keys = ", ".join(f"'{clue}', {key}" for clue, key in clues)
     by_contact = people.selectExpr("id_cliente AS holder", f"stack({len(clues)}, {keys}) AS (clue, value)")
 
     postal_code = f"ltrim('0', {text.folded('codigo_postal')})"
     homes = addresses.selectExpr("id_cliente", f"{_key(text.folded('calle'), postal_code)} AS home")
-    names = people.selectExpr("id_cliente", f"{name} AS short_name", f"{as_given} AS name")
-    by_home = join_lookup(homes, names, "id_cliente", "inner").selectExpr(
+    by_home = join_lookup(homes, people.select("id_cliente", "short_name"), "id_cliente", "inner").selectExpr(
         "id_cliente AS holder", "'name+address' AS clue", f"{_key('short_name', 'home')} AS value"
     )
 
     holdings = by_contact.union(by_home.distinct()).where("value IS NOT NULL")
-    links = checkpoint(link_holders(holdings, MAX_HOLDERS))
+    links = materialize(link_holders(holdings, MAX_HOLDERS))
     evidence = summarize(
         links.selectExpr("explode(array(a, b)) AS id_cliente", "clue"),
         ["id_cliente"],
         "array_join(sort_array(collect_set(clue)), ',') AS matched_on",
     )
     persons = connected_groups(links).toDF("id_cliente", "person_id", "n_registrations")
-    return persons.join(names.drop("short_name"), "id_cliente").join(evidence, "id_cliente")
+    return persons.join(people.select("id_cliente", "name"), "id_cliente").join(evidence, "id_cliente")
+
+
+def _clues() -> list[tuple[str, str]]:
+    """The named keys on which customers match, besides a name with an address.
+
+    A name alone is no evidence, nor is one contact value, as households share them.
+    """
+    # A mailbox without digits is usually just the name again.
+    mailbox = "regexp_substr(correo, '^[^@]*[0-9][^@]*')"
+    near_phones = (f"overlay(telefono PLACING '_' FROM {place + 1})" for place in range(_PHONE_DIGITS))
+    return [
+        *((f"name+{contact}", _key("short_name", contact)) for contact in _CONTACTS),
+        *((f"{one}+{other}", _key(one, other)) for one, other in combinations(_CONTACTS, 2)),
+        ("name+mailbox", _key("full_name", mailbox)),
+        *(("name+near_telefono", _key("full_name", phone)) for phone in near_phones),
+    ]
 
 
 def _normalised(customers: DataFrame) -> DataFrame:
     """Names and contact values in the form in which they are compared, or null if too little is left of them."""
     digits = text.replaced(text.folded("telefono"), r"(ext|x).*|\D")
     email = text.replaced(text.folded("correo"), r"\s|\+[^@]*(?=@)|[._-](?=[^@]*@)|\.+\z")
-    return customers.selectExpr(
+    as_given = f"concat_ws(' ', {', '.join(_NAME_PARTS)})"
+    cleaned = customers.selectExpr(
         "id_cliente",
-        *(f"nullif({text.folded(part)}, '') AS {part}" for part in _NAME_PARTS),
+        f"{as_given} AS name",
+        *(f"nullif({text.as_pronounced(text.folded(part))}, '') AS {part}" for part in _NAME_PARTS),
         f"regexp_substr({email}, '^[^@]+@[^@]+$') AS correo",
         f"regexp_substr({digits}, '[0-9]{{{_PHONE_DIGITS}}}$') AS telefono",
         f"regexp_substr({text.without(text.folded('rfc'), ' -')}, '^.{{10,}}$') AS rfc",
     )
+    # First name and first surname suffice. Whoever lacks one of them is compared by the parts that are there.
+    short_name = f"coalesce({_key(*_NAME_PARTS[:2])}, {as_given}) AS short_name"
+    return cleaned.selectExpr("id_cliente", "name", short_name, f"{_key(*_NAME_PARTS)} AS full_name", *_CONTACTS)
 
 
 def _without_placeholders(people: DataFrame) -> DataFrame:

@@ -97,12 +97,12 @@ def insert_exported_orders(spark: SparkSession, source_dir: str, target: Databas
     """Export the orders as array files and insert each file as one ordered batch, as a load by hand would.
 
     One row per order, with its file's number and whether it was stored, was invalid or was skipped behind an
-    invalid one. It shows how much of an uncleaned table such a load leaves out.
+    invalid one. It shows how much of an uncleaned table such a load leaves out. Every run has a folder and a
+    collection of its own.
     """
     database = target or Database.scratch(spark)
     folder = export_arrays(database, "pedidos", documents.orders(Extracts(spark, source_dir).read("pedidos")))
-    collections.drop(database, "pedidos_from_files")
-    inbox = Inbox(database, [shapes.ORDERS], names={shapes.ORDERS.name: "pedidos_from_files"})
+    inbox = Inbox(database, [shapes.ORDERS], names={shapes.ORDERS.name: folder.rpartition("/")[2]})
     inbox.insert_ordered(json_files.read_arrays_as_arrivals(spark, folder, shapes.ORDERS.name))
     return inbox.verdicts().selectExpr(
         "bigint(get_json_object(documento, '$.id_pedido')) AS id_pedido", "id_lote AS file_no", _BULK_STATUS
@@ -143,7 +143,10 @@ def read_collection(spark: SparkSession, source_dir: str, target: Database | Non
 def recreate_collection(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Move the collection ``clientes`` from its first rules to its second: load, drop, create and load again."""
     database = target or Database.scratch(spark)
-    for shape in (shapes.CUSTOMERS_V1, shapes.CUSTOMERS_V2):
+    versions = (shapes.CUSTOMERS_V1, shapes.CUSTOMERS_V2)
+    if (existing := Collection.find(database, "clientes")) and existing.shape not in versions:
+        raise ValueError(f"clientes holds {existing.shape.name} documents, which this job would not load again")
+    for shape in versions:
         collections.drop(database, "clientes")
         Inbox(database, [shape], names={shape.name: "clientes"}).insert(_feed(spark, source_dir))
     return _read_fields(database, "clientes").drop("document")

@@ -6,7 +6,8 @@ WITH checked AS (
 )
 SELECT * EXCLUDE (violations),
        CASE WHEN violations <> '' THEN 'invalid'
-            WHEN row_number() OVER (PARTITION BY violations, nombre_categoria ORDER BY id_categoria) > 1 THEN 'duplicate'
+            WHEN row_number() OVER (PARTITION BY violations, nombre_categoria ORDER BY id_categoria) > 1
+            THEN 'duplicate'
             ELSE 'accepted' END AS status,
        violations
 FROM checked

@@ -7,7 +7,8 @@ WITH unmatched (reference_name, child_id, missing_id) AS (
     WHERE id_cliente NOT IN (SELECT id_cliente FROM clientes)
     UNION SELECT 'resenas.id_cliente', id_resena, id_cliente FROM resenas
     WHERE id_cliente NOT IN (SELECT id_cliente FROM clientes)
-    UNION SELECT 'direcciones_proveedores.id_proveedor', id_direccion_proveedor, id_proveedor FROM direcciones_proveedores
+    UNION SELECT 'direcciones_proveedores.id_proveedor', id_direccion_proveedor, id_proveedor
+    FROM direcciones_proveedores
     WHERE id_proveedor NOT IN (SELECT id_proveedor FROM proveedores)
     UNION SELECT 'compras.id_proveedor', id_compra, id_proveedor FROM compras
     WHERE id_proveedor NOT IN (SELECT id_proveedor FROM proveedores)

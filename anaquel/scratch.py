@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Only a single-machine session may go without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="anaquel-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="anaquel-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return f"{folder.rstrip('/')}/{context.applicationId}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

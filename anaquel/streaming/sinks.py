@@ -21,11 +21,31 @@ def start_upserts(
     updates = f"{name}_updates"
     database.create(updates, StructType([*results.schema]).add("batch", "long"), ["batch"], by_partition=True)
     if not database.exists(name):
-        age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch DESC) AS age"
-        latest = f"SELECT * EXCEPT (batch, age) FROM (SELECT *, {age} FROM {database.qualified(updates)}) WHERE age = 1"
-        database.define_view(name, latest, {"anaquel.table": updates})
+        _show_latest(database, name, database.qualified(updates), key)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         database.overwrite(updates, changed.selectExpr("*", f"{batch_id}L AS batch"))
 
     return start(results, database, name, write_batch, trigger)
+
+
+def compact(database: Database, name: str) -> None:
+    """Fold the batches behind the view `name` into one partition, to keep reading it cheap. Stop the stream first.
+
+    The folded rows get a negative batch number, which ranks below every real one. The view then moves on to them,
+    the newest batch, which the stream may run again, and those to come. The older partitions are left unread.
+    """
+    updates = f"{name}_updates"
+    table = database.qualified(updates)
+    partitions = database.spark.sql(f"SHOW PARTITIONS {table}").collect()
+    if batches := [int(row.partition.partition("=")[2]) for row in partitions]:
+        folded = min(0, *batches) - 1
+        database.overwrite(updates, database.read(name).selectExpr("*", f"{folded}L AS batch"))
+        key = database.properties(name)["anaquel.key"].split(",")
+        _show_latest(database, name, f"{table} WHERE batch = {folded} OR batch >= {max(batches)}", key)
+
+
+def _show_latest(database: Database, name: str, updates: str, key: Sequence[str]) -> None:
+    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch DESC) AS age"
+    latest = f"SELECT * EXCEPT (batch, age) FROM (SELECT *, {age} FROM {updates}) WHERE age = 1"
+    database.define_view(name, latest, {"anaquel.key": ",".join(key)})

@@ -50,6 +50,7 @@ def test_variants_of_one_person_match_and_look_alikes_do_not(spark):
         (*name, None, "ines.o77@other.test", None),
         ("Ynez", "Olmeño", None, "5510000001", "ines.o77@example.test", None),
         (*name, None, None, None),
+        ("Ynez", "Holmiño", "Tarbeles", None, None, "OLTI900101AAA"),
     ]
     look_alikes = [
         (*name, "3329876543", "ines@example.test", "OLTI550505BBB"),
@@ -59,7 +60,7 @@ def test_variants_of_one_person_match_and_look_alikes_do_not(spark):
         *[(f"Filler {n}", "Other", None, "0000000000", "none@example.test", None) for n in range(25)],
     ]
     rows = [(number, *person, None) for number, person in enumerate(variants + look_alikes)]
-    homes = [(1, 0, None, None, None, "Calle Ñandú 5", "01234", None), (2, 7, *[None] * 3, "CALLE NANDU  5", "1234", None)]
+    homes = [(1, 0, *[None] * 3, "Calle Ñandú 5", "01234", None), (2, 7, *[None] * 3, "CALLE NANDU  5", "1234", None)]
     matched = identity.match_people(
         spark.createDataFrame(rows, SCHEMAS["clientes"]), spark.createDataFrame(homes, SCHEMAS["direcciones"])
     )

@@ -14,8 +14,10 @@ from anaquel.sources.database import Database, Progress
 from anaquel.sources.extracts import Extracts, SourceSchemaError
 from anaquel.sources.inbox import Inbox
 from anaquel.streaming import aggregates, ingestion
-from anaquel.streaming.feed import read_feed
+from anaquel.streaming.feed import backfill, read_feed
+from anaquel.streaming.sinks import compact
 from tests.support.datasets import assert_same_rows, grouped
+from tests.support.frames import column
 
 
 class Stop(Exception):
@@ -88,7 +90,7 @@ def test_a_failed_merge_leaves_the_orders_readable_and_merging_again_changes_not
     assert_same_rows(database.read(maintenance.CURRENT_ORDERS).collect(), merged)
     assert_same_rows(maintenance.upsert_orders(small.spark, str(small.folder), database).collect(), merged)
     unusable = [one.id for one in small.sent("pedidos.v3") if one.violations or one["id_pedido"] is None]
-    assert sorted(row.id_llegada for row in Collection.open(database, "pedidos_changes").quarantine().collect()) == unusable
+    assert column(Collection.open(database, "pedidos_changes").quarantine(), "id_llegada") == unusable
 
 
 def _stream_roughly(data, folder, monkeypatch, start):
@@ -125,9 +127,24 @@ def test_aggregating_stream_survives_disorder_failure_and_redelivery(odd, tmp_pa
     assert_same_rows(merged.collect(), [(order, len(found), found[-1].id) for order, found in orders.items()])
 
 
+def test_compacting_between_runs_of_a_stream_changes_nothing(small, database):
+    name, feed = aggregates.MERGED_ORDERS, Extracts(small.spark, str(small.folder)).read("llegadas")
+
+    def compact_then_start(stream):
+        if database.exists(name):
+            compact(database, name)
+        return aggregates.start_delivery_merging(stream, database)
+
+    backfill(feed, database, name, compact_then_start, deliveries=4)
+    orders = grouped(small.valid("pedidos.v2"), lambda one: one["id_pedido"])
+    merged = database.read(name).select("id_pedido", "n_arrivals")
+    assert_same_rows(merged.collect(), [(order, len(found)) for order, found in orders.items()])
+    assert {file.split("/")[-2] for file in merged.inputFiles()} == {"batch=-3", "batch=2", "batch=3"}
+
+
 def test_resolving_stream_survives_disorder_failure_and_redelivery(odd, tmp_path, monkeypatch):
     database = Database.scratch(odd.spark)
     tables = [Extracts(odd.spark, str(odd.folder)).read(name) for name in ("pedidos", "tipos_devolucion")]
     _stream_roughly(odd, tmp_path, monkeypatch, lambda feed: ingestion.start_return_resolution(feed, database, *tables))
     verdicts = Collection.open(database, ingestion.RESOLVED_RETURNS).verdicts()
-    assert sorted(row.id_llegada for row in verdicts.collect()) == [one.id for one in odd.sent("devoluciones.v3")]
+    assert column(verdicts, "id_llegada") == [one.id for one in odd.sent("devoluciones.v3")]

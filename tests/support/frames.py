@@ -13,7 +13,8 @@ def arrivals(spark, label: str, documents, batches=None, ids=None) -> DataFrame:
     """Arrivals for `label`, numbered from 1 unless `ids` are given. A document that is not text is written as JSON."""
     texts = [one if one is None or isinstance(one, str) else json.dumps(one) for one in documents]
     columns = ids or range(1, len(texts) + 1), batches or [None] * len(texts), texts
-    return spark.createDataFrame([(n, batch, label, None, text) for n, batch, text in zip(*columns)], SCHEMAS["llegadas"])
+    rows = [(number, batch, label, None, text) for number, batch, text in zip(*columns)]
+    return spark.createDataFrame(rows, SCHEMAS["llegadas"])
 
 
 def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:

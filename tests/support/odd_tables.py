@@ -68,7 +68,7 @@ STRAYS = [
     '{"a": {"b": [[{"c": [1.5, null, {"d": {"e": [[[true]]]}}]}]]}, "a.b": [], "": 0}',
 ]
 EXTRA_KEYS = ["extra", "Correo", "direcciones", "a.b", "ñ", "😀", "～", "it's", "[]", ""]
-UNREADABLE = [None, "", "null", "[{}]", '"text"', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": {"b": 1, "\\u0062": 2}}']
+UNREADABLE = [None, "", "null", "[{}]", '"a"', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": {"b": 1, "\\u0062": 2}}']
 
 
 def write_odd_tables(folder: Path, schemas: dict[str, pa.Schema], seed: int = 7) -> None:
@@ -156,7 +156,8 @@ class _Builder:
         if isinstance(shape, list):
             return "[" + ", ".join(self.value(shape[0], name, damage) for _ in range(chance.randrange(4))) + "]"
         if shape is rules.TEXT:
-            return json.dumps(chance.choice(TEXTS_BY_FIELD.get(name, NAMES + PROSE[:7])), ensure_ascii=chance.random() < 0.5)
+            text = chance.choice(TEXTS_BY_FIELD.get(name, NAMES + PROSE[:7]))
+            return json.dumps(text, ensure_ascii=chance.random() < 0.5)
         if callable(shape):
             return chance.choice(FITTING[shape])
         members = {key: chance.choice(STRAYS) for key in EXTRA_KEYS if chance.random() < 0.02}

@@ -22,7 +22,9 @@ def test_run_writes_to_the_given_database_and_report_folder(small, tmp_path):
     assert list((tmp_path / "from_cli.anaquel" / "margen_ganancia_json").glob("*.json"))
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["check_order_totals", "--database", "x"], ["export_orders", "--refresh"]])
+@pytest.mark.parametrize(
+    "arguments", [["no_such_job"], ["check_order_totals", "--database", "x"], ["export_orders", "--refresh"]]
+)
 def test_options_that_do_not_apply_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--source", "anywhere"])

@@ -27,7 +27,8 @@ def test_long_lists_continue_on_further_pages_and_never_multiply(large_spark):
         _children(large_spark, "right", {0: 3, 1: 1, 2: 6}),
     ]
     embedded = embed_many(large_spark.range(4).toDF("parent"), "parent", lists, page_size=3)
-    assert sorted(embedded.selectExpr("parent", "page", "left.number", "n_left", "right.number", "n_right").collect()) == [
+    pages = embedded.selectExpr("parent", "page", "left.number", "n_left", "right.number", "n_right")
+    assert sorted(pages.collect()) == [
         (0, 0, [0, 1], 2, [0, 1, 2], 3),
         (1, 0, [0, 1, 2], 7, [0], 1),
         (1, 1, [3, 4, 5], 7, [], 1),

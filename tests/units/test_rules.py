@@ -165,7 +165,7 @@ def test_awkward_field_names(spark):
 
 _KEYS = st.sampled_from("contacto telefono correo nombre_cliente primer_nombre id_cliente rfc autenticaciones".split())
 _LEAVES = st.none() | st.booleans() | st.integers() | st.text(max_size=4) | st.sampled_from(["5500000001", 7.5])
-_VALUES = st.recursive(_LEAVES, lambda inner: st.lists(_LEAVES, max_size=4) | st.dictionaries(_KEYS, inner), max_leaves=8)
+_VALUES = st.recursive(_LEAVES | st.lists(_LEAVES, max_size=4), lambda inner: st.dictionaries(_KEYS, inner))
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
