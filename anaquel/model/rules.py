@@ -70,6 +70,11 @@ class Field:
     fields: tuple[Field, ...] = ()
     items: Field | None = None
 
+    def __post_init__(self) -> None:
+        fitting = {Kind.LIST: {"size", "repeat"}, Kind.OBJECT: set()}.get(self.kind, {"pattern", "enum", "range"})
+        if misplaced := self.demands().keys() - fitting - {"type", "required"}:
+            raise ValueError(f"{self.name or 'an element'} is {self.kind.value}, so it can't have {sorted(misplaced)}")
+
     def sql_type(self, numbers: str = "double") -> str:
         """The Spark type that holds a valid value, with free numbers read as `numbers`."""
         if self.kind is Kind.LIST:
@@ -145,6 +150,10 @@ class Shape:
     fields: tuple[Field, ...]
     unique_key: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.unique_key and self.field(self.unique_key).kind in (Kind.OBJECT, Kind.LIST):
+            raise ValueError(f"the unique key {self.unique_key} must be a single value")
+
     @property
     def collection(self) -> str:
         """The name without its version."""

@@ -1,6 +1,7 @@
 """Joins and rankings that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,39 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that hold 1% or more of `rows`: one pass with a fixed-size sketch."""
-    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a column that hold 1% or more of a table's rows, known by their hashes. Null can be one."""
+
+    key: str
+    sql_type: str
+    hashes: tuple[int, ...]
+    n_salts: int
+
+    @property
+    def condition(self) -> str:
+        return f"xxhash64(try_cast({self.key} AS {self.sql_type})) IN ({', '.join(map(str, self.hashes))})"
+
+    def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row of a hot key one of the salts, and all other rows salt 0."""
+        # Ids tell different rows apart and the partition tells copies apart; both are the same on a retry.
+        ids = [identifier(column.name) for column in rows.schema if isinstance(column.dataType, IntegralType)]
+        chosen = f"int(pmod(xxhash64({', '.join([*ids, 'spark_partition_id()'])}), {self.n_salts}))"
+        return rows.selectExpr("*", f"if({self.condition}, {chosen}, 0) AS {salt}")
+
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row of a hot key with every salt, and give all other rows salt 0."""
+        last_salt = f"if({self.key} IS NOT NULL AND {self.condition}, {self.n_salts - 1}, 0)"
+        return rows.selectExpr("*", f"explode(sequence(0, {last_salt})) AS {salt}")
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
+    """The hot values of `key`, if it has any. Finding them takes one pass with a sketch of fixed size."""
+    sketch = f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
     total, top = rows.selectExpr("count(*)", sketch).first()
-    return [entry["item"] for entry in top if entry["count"] >= max(MIN_HOT_ROWS, total / MAX_HOT_KEYS)]
+    hashes = tuple(entry["item"] for entry in top if entry["count"] >= max(MIN_HOT_ROWS, total / MAX_HOT_KEYS))
+    n_salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    return HotKeys(key, dict(rows.dtypes)[key], hashes, n_salts) if hashes else None
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -44,9 +73,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     added = [] if how in ("semi", "anti") else [column for column in lookup.columns if column != key]
-    hot = [] if _is_broadcast(lookup) else hot_keys(rows, key)
-    if hot:
-        joined = _scatter(rows, key, hot, "_salt").join(_copy(lookup, key, hot, "_salt"), [key, "_salt"], how)
+    if not _is_broadcast(lookup) and (hot := hot_keys(rows, key)):
+        joined = hot.scatter(rows, "_salt").join(hot.copy(lookup, "_salt"), [key, "_salt"], how)
     else:
         joined = rows.join(lookup, key, how)
     return joined.selectExpr(*map(identifier, [*rows.columns, *added]))
@@ -63,7 +91,8 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -
         if shuffled and (hot := hot_keys(child, key)):
             salts.append(f"_salt{position}")
             tables = [
-                (_scatter if at == position else _copy)(table, key, hot, salts[-1]) for at, table in enumerate(tables)
+                hot.scatter(table, salts[-1]) if at == position else hot.copy(table, salts[-1])
+                for at, table in enumerate(tables)
             ]
     return reduce(lambda joined, table: joined.join(table, [key, *salts]), tables).drop(*salts)
 
@@ -86,32 +115,11 @@ def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str)
     return sliced.join(shifts, [key, "_slice"]).selectExpr(*rows.columns, f"_row + _shift AS {name}")
 
 
-def _scatter(rows: DataFrame, key: str, hot: list, salt: str) -> DataFrame:
-    """Give each row of a hot key one of the salts, and all other rows salt 0."""
-    # Ids tell different rows apart and the partition tells copies apart; both are the same on a retry.
-    ids = [identifier(column.name) for column in rows.schema if isinstance(column.dataType, IntegralType)]
-    chosen = F.expr(f"int(pmod(xxhash64({', '.join([*ids, 'spark_partition_id()'])}), {_n_salts(rows)}))")
-    return rows.withColumn(salt, F.when(F.isnull(key) | F.col(key).isin(hot), chosen).otherwise(0))
-
-
-def _copy(rows: DataFrame, key: str, hot: list, salt: str) -> DataFrame:
-    """Repeat each row of a hot key with every salt, and give all other rows salt 0."""
-    last_salt = F.when(F.col(key).isin(hot), _n_salts(rows) - 1).otherwise(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
-
-
-def _n_salts(rows: DataFrame) -> int:
-    return max(_sql_conf(rows).numShufflePartitions(), _MIN_SALTS)
-
-
 def _is_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= _sql_conf(rows).autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which it derives from file sizes. PySpark has no accessor for it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _sql_conf(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()

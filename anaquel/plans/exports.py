@@ -18,13 +18,6 @@ def export(database: Database, name: str, rows: DataFrame) -> DataFrame:
     return database.save(f"{name}_json", rows, file_format="json")
 
 
-def export_arrays(database: Database, name: str, rows: DataFrame) -> str:
-    """Write `rows`, unique id first, as array files to a new folder in that of `database`, and return its path."""
-    folder = f"{database.location}/{name}_arrays_{uuid.uuid4().hex}"
-    json_files.write_arrays(rows, folder, order_by=rows.columns[0])
-    return folder
-
-
 def export_customers(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Export customers, joined with their addresses and logins, as nested documents."""
     tables = map(Extracts(spark, source_dir).read, ("clientes", "direcciones", "autenticaciones"))
@@ -128,9 +121,13 @@ def export_margins(spark: SparkSession, source_dir: str, target: Database | None
 
 
 def export_order_array_files(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
-    """Export orders as files that each hold one JSON array, the input of one bulk insert."""
+    """Export orders as files that each hold one JSON array, the input of one bulk insert.
+
+    Every run writes a new folder in that of the database.
+    """
     orders = documents.orders(Extracts(spark, source_dir).read("pedidos"))
-    folder = export_arrays(target or Database.scratch(spark), "pedidos", orders)
+    folder = f"{(target or Database.scratch(spark)).location}/pedidos_arrays_{uuid.uuid4().hex}"
+    json_files.write_arrays(orders, folder, order_by="id_pedido")
     written = json_files.read_arrays(spark, folder, orders.schema)
     return written.selectExpr("id_pedido", "file_name", "pos", *orders.columns[1:])
 

@@ -64,7 +64,7 @@ def load_orders_by_month(
 
     per_month = summarize(dated, ["mes"], "string(min(fecha_pedido))", "string(max(fecha_pedido))")
     days = {month: (first, last) for month, first, last in per_month.collect()}
-    pending, per_step = sorted(set(days) - progress.finished()), max(1, math.ceil(len(days) / steps))
+    pending, per_step = sorted(set(days) - progress.finished), max(1, math.ceil(len(days) / steps))
     for start in range(0, len(pending), per_step)[:stop_after]:
         months = pending[start : start + per_step]
         # The condition on the date is the one that Parquet can skip by.

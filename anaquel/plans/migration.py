@@ -109,10 +109,9 @@ def migrate_database(
     progress = Progress(database, "migration")
     if refresh:
         progress.reset()
-    finished = progress.finished()
 
     def migrate_and_count(migration: Migration) -> DataFrame:
-        if migration.name in finished:
+        if migration.name in progress.finished:
             collection = migration.reopen(source, database)
         else:
             collection = migration.run(source, database)

@@ -2,12 +2,11 @@
 
 A load writes all its documents once, into a table partitioned by ``status``, so that a collection and its
 quarantine always come from the same verdicts. The collection itself is a view of the accepted partition, with
-its rules in the view's properties; plain SQL can read it by name.
+its rules in the view's comment; plain SQL can read it by name.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,8 +18,8 @@ from anaquel.model.rules import Shape
 from anaquel.operators.validation import message_of
 from anaquel.sources.database import Database
 
-# The table that all collections of raw documents share, one partition each.
-ARRIVALS_TABLE = "arrival_verdicts"
+# The table that all collections of raw documents share.
+ARRIVALS_TABLE = "arrivals"
 
 # That table is only appended to. A row with this status takes back the acceptance of the arrival with its id.
 DISPLACED = "displaced"
@@ -28,69 +27,63 @@ DISPLACED = "displaced"
 
 @dataclass(frozen=True)
 class Collection:
-    """A collection of `database`, whose accepted and quarantined documents lie in `table`."""
+    """A collection of typed documents, which has a table of its own."""
 
     database: Database
     name: str
     shape: Shape
-    table: str
 
-    @classmethod
-    def find(cls, database: Database, name: str) -> Collection | None:
+    @staticmethod
+    def find(database: Database, name: str) -> Collection | None:
         """The collection called `name`, with the rules that it is bound to, or None."""
         if not database.exists(_view(name)):
             return None
-        bound = database.properties(_view(name))
-        if "anaquel.shape" not in bound:
-            raise ValueError(f"{database.name}.{_view(name)} exists but is not a collection")
-        validator = json.loads(bound["anaquel.validator"])
-        shape = Shape.from_validator(bound["anaquel.shape"], validator, bound["anaquel.unique"] or None)
-        return cls(database, name, shape, bound["anaquel.table"])
-
-    @classmethod
-    def open(cls, database: Database, name: str) -> Collection:
-        collection = cls.find(database, name)
+        bound = database.details(_view(name))
+        if bound.get("collection") != name:
+            raise ValueError(f"{database.name}.{_view(name)} exists but is not a collection called {name}")
+        shape = Shape.from_validator(bound["shape"], bound["validator"], bound["unique_key"])
+        return (RawCollection if bound["table"] == ARRIVALS_TABLE else Collection)(database, name, shape)
+
+    @staticmethod
+    def open(database: Database, name: str) -> Collection:
+        collection = Collection.find(database, name)
         if collection is None:
             raise LookupError(f"there is no collection {name} in {database.name}")
         return collection
 
-    @classmethod
+    @staticmethod
     def create(
-        cls, database: Database, name: str, shape: Shape, schema: StructType, partition_by: Sequence[str] = ()
+        database: Database, name: str, shape: Shape, schema: StructType, partition_by: Sequence[str] = ()
     ) -> Collection:
         """A collection of typed documents with the columns of `schema`, unless it exists.
 
         With `partition_by`, overwriting its table replaces only the partitions that are written.
         """
-        collection = cls(database, name, shape, f"{_view(name)}_verdicts")
-        is_new = collection.check_name()
+        collection = Collection(database, name, shape)
         judged = StructType([*schema]).add("violations", ArrayType(StringType())).add("status", StringType())
         database.create(collection.table, judged, (*partition_by, "status"), by_partition=bool(partition_by))
-        if is_new:
-            collection.bind("* EXCEPT (violations, status)")
+        collection.bind()
         return collection
 
-    def check_name(self) -> bool:
-        """Whether the name is still free. Raises if it belongs to a collection with other rules or storage."""
+    @property
+    def table(self) -> str:
+        """The table of its accepted and its quarantined documents."""
+        return f"{_view(self.name)}_verdicts"
+
+    def bind(self) -> None:
+        """Enter the collection in the catalog if it is new. Raises if its name has other rules or storage."""
         existing = Collection.find(self.database, self.name)
-        if existing not in (None, self):
+        if existing is None:
+            details = {
+                "collection": self.name,
+                "table": self.table,
+                "shape": self.shape.name,
+                "unique_key": self.shape.unique_key,
+                "validator": self.shape.to_validator(),
+            }
+            self.database.define_view(_view(self.name), self._accepted(self.database.qualified(self.table)), details)
+        elif existing != self:
             raise ValueError(f"collection {self.name} exists as {existing.shape.name} in {existing.table}")
-        return existing is None
-
-    def bind(self, columns: str) -> None:
-        """Enter the collection in the catalog, as `columns` of its accepted rows."""
-        table = self.database.qualified(self.table)
-        rows = f"{table} WHERE {self._own_rows} AND status = 'accepted'"
-        if self.table == ARRIVALS_TABLE and self.shape.unique_key:
-            displaced = f"SELECT id_llegada FROM {table} WHERE {self._own_rows} AND status = '{DISPLACED}'"
-            rows = f"(SELECT * FROM {rows}) ANTI JOIN ({displaced}) USING (id_llegada)"
-        properties = {
-            "anaquel.shape": self.shape.name,
-            "anaquel.validator": json.dumps(self.shape.to_validator()),
-            "anaquel.unique": self.shape.unique_key or "",
-            "anaquel.table": self.table,
-        }
-        self.database.define_view(_view(self.name), f"SELECT {columns} FROM {rows}", properties)
 
     def documents(self) -> DataFrame:
         """The accepted documents."""
@@ -98,27 +91,48 @@ class Collection:
 
     def verdicts(self) -> DataFrame:
         """All documents that were offered, each with its ``status`` and ``violations``."""
-        if self.table == ARRIVALS_TABLE:
-            return arrival_verdicts(self.database, [self.name])
         return self.database.read(self.table)
 
     def quarantine(self) -> DataFrame:
         """The documents that were not accepted, with ``reasons`` in words that never show a value."""
-        other_reasons = {
+        explained = {
+            "invalid": f"transform(violations, violation -> {message_of('violation', self.shape)})",
             "duplicate": f"array({literal(f'{self.shape.unique_key} is taken by an earlier document')})",
-            "skipped": "array('an earlier document stopped its batch')",
-            "held_back": "array('it refers to a document that was not loaded')",
-            "no_id": "array('it does not say which document it changes')",
-            "unknown_order": "array('its order does not exist')",
-            "unknown_type": "array('its return type does not exist')",
         }
-        messages = f"transform(violations, violation -> {message_of('violation', self.shape)})"
-        rejected = self.verdicts().where("status != 'accepted'")
-        return rejected.selectExpr("*", f"{switch('status', other_reasons, messages)} AS reasons")
+        reasons = switch("status", explained, "array(replace(status, '_', ' '))")
+        return self.verdicts().where("status != 'accepted'").selectExpr("*", f"{reasons} AS reasons")
+
+    def _accepted(self, table: str) -> str:
+        return f"SELECT * EXCEPT (violations, status) FROM {table} WHERE status = 'accepted'"
+
+    def _drop_rows(self, table: str) -> None:
+        self.database.spark.sql(f"DROP TABLE {table}")
+
+
+class RawCollection(Collection):
+    """A collection of raw documents: the partition of `ARRIVALS_TABLE` whose ``target`` is its name."""
 
     @property
-    def _own_rows(self) -> str:
-        return f"target = {literal(self.name)}" if self.table == ARRIVALS_TABLE else "true"
+    def table(self) -> str:
+        return ARRIVALS_TABLE
+
+    def verdicts(self) -> DataFrame:
+        return arrival_verdicts(self.database, [self.name])
+
+    def _accepted(self, table: str) -> str:
+        with_status = f"FROM {table} WHERE target = {literal(self.name)} AND status ="
+        columns = "id_llegada, id_lote, enviado, documento, try_parse_json(documento) AS document"
+        accepted = f"SELECT {columns} {with_status} 'accepted'"
+        if self.shape.unique_key is None:
+            return accepted
+        displaced = f"SELECT id_llegada {with_status} '{DISPLACED}'"
+        return f"SELECT * FROM ({accepted}) ANTI JOIN ({displaced}) USING (id_llegada)"
+
+    def _drop_rows(self, table: str) -> None:
+        # Not every catalog drops partitions by a part of their name, so each is named in full.
+        spark, own = self.database.spark, f"target = {literal(self.name)}"
+        for (partition,) in spark.sql(f"SHOW PARTITIONS {table} PARTITION ({own})").collect():
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({own}, status = {literal(partition.rpartition('=')[2])})")
 
 
 def arrival_verdicts(database: Database, targets: Sequence[str]) -> DataFrame:
@@ -144,17 +158,13 @@ def drop(database: Database, name: str) -> None:
     collection = Collection.find(database, name)
     if collection is None:
         return
-    spark, table = database.spark, database.qualified(collection.table)
-    if spark.catalog.getTable(table).tableType != "MANAGED":
-        raise PermissionError(f"the catalog does not own the files of {name}, so dropping it would leave them")
-    if collection.table == ARRIVALS_TABLE:
-        # Not every catalog drops partitions by a part of their name, so each is named in full.
-        own = f"target = {literal(name)}"
-        for (partition,) in spark.sql(f"SHOW PARTITIONS {table} PARTITION ({own})").collect():
-            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({own}, status = {literal(partition.rpartition('=')[2])})")
-    else:
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"DROP VIEW {database.qualified(_view(name))}")
+    # The name goes last, so that a drop that stops half-way can be repeated.
+    if database.exists(collection.table):
+        table = database.qualified(collection.table)
+        if database.spark.catalog.getTable(table).tableType != "MANAGED":
+            raise PermissionError(f"the catalog does not own the files of {name}, so dropping it would leave them")
+        collection._drop_rows(table)
+    database.spark.sql(f"DROP VIEW {database.qualified(_view(name))}")
 
 
 def _view(name: str) -> str:

@@ -6,9 +6,11 @@ overwritten directly, and a folder that holds someone else's files is never take
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from anaquel.functions.sql import identifier, literal, literals
 from anaquel.scratch import shared_folder
 
 _FOLDER_SUFFIX = ".anaquel"
+_NOTE = "anaquel: "
 _OPTIONS = {"parquet": [], "json": ["ignoreNullFields 'true'", "mode 'FAILFAST'"]}
 
 
@@ -50,8 +53,10 @@ class Database:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+    def details(self, view: str) -> dict[str, Any]:
+        """What `define_view` noted about a view; nothing for any other table or view."""
+        comment = self.spark.catalog.getTable(self.qualified(view)).description or ""
+        return json.loads(comment.removeprefix(_NOTE)) if comment.startswith(_NOTE) else {}
 
     def folder(self, table: str) -> str:
         """Where a table's files are."""
@@ -103,15 +108,16 @@ class Database:
 
         Two tables take turns. Readers see the one in use until the other is complete and the view moves to it.
         """
-        in_use = self.properties(view).get("anaquel.table") if self.exists(view) else None
+        in_use = self.details(view).get("table") if self.exists(view) else None
         spare = f"{view}_b" if in_use == f"{view}_a" else f"{view}_a"
         self.save(spare, rows)
-        self.define_view(view, f"SELECT * FROM {self.qualified(spare)}", {"anaquel.table": spare})
+        self.define_view(view, f"SELECT * FROM {self.qualified(spare)}", {"table": spare})
         return self.read(view)
 
-    def define_view(self, view: str, query: str, properties: Mapping[str, str]) -> None:
-        pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} TBLPROPERTIES ({pairs}) AS {query}")
+    def define_view(self, view: str, query: str, details: Mapping[str, Any]) -> None:
+        """The details go in the comment, as Spark redacts any table property that mentions a password or a URL."""
+        comment = literal(_NOTE + json.dumps(details))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {comment} AS {query}")
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         columns = self.read(table).columns
@@ -131,20 +137,29 @@ class Database:
 
 
 class Progress:
-    """The steps of a job that are finished, kept in a table so that a restart can skip them."""
+    """The steps of a job that are finished, kept in a table so that a restart can skip them.
+
+    The table is a log. Starting afresh begins a new ``generation`` in it, and only the latest one counts.
+    """
 
     def __init__(self, database: Database, job: str):
         self._database, self._table = database, f"{job}_progress"
         self._writing = threading.Lock()
-        database.create(self._table, "step string, finished_at timestamp")
-
-    def finished(self) -> set[str]:
-        return {row.step for row in self._database.read(self._table).select("step").collect()}
+        database.create(self._table, "generation int, step string, finished_at timestamp")
+        log = database.read(self._table).selectExpr("generation", "step").collect()
+        self._generation = max((row.generation for row in log), default=0)
+        self.finished = {row.step for row in log if row.generation == self._generation and row.step is not None}
 
-    def record(self, steps: Iterable[str]) -> None:
-        rows = f"SELECT explode(array({literals(steps)})) AS step, current_timestamp() AS finished_at"
-        with self._writing:
-            self._database.append(self._table, self._database.spark.sql(rows))
+    def record(self, steps: Sequence[str]) -> None:
+        self._log(f"explode(array({literals(steps)}))")
+        self.finished.update(steps)
 
     def reset(self) -> None:
-        self._database.overwrite(self._table, self._database.read(self._table).limit(0))
+        self._generation += 1
+        self._log("string(NULL)")
+        self.finished.clear()
+
+    def _log(self, step: str) -> None:
+        entry = f"SELECT {self._generation} AS generation, {step} AS step, current_timestamp() AS finished_at"
+        with self._writing:
+            self._database.append(self._table, self._database.spark.sql(entry))

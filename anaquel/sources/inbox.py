@@ -13,7 +13,7 @@ from anaquel.operators.skew import join_lookup
 from anaquel.operators.uniqueness import ARRIVAL_COLUMNS, claim_keys, first_claims, judge_claims
 from anaquel.operators.validation import arrivals_for
 from anaquel.scratch import materialize
-from anaquel.sources.collections import ARRIVALS_TABLE, DISPLACED, Collection, arrival_verdicts
+from anaquel.sources.collections import ARRIVALS_TABLE, DISPLACED, RawCollection, arrival_verdicts
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
 
@@ -45,11 +45,10 @@ class Inbox:
         keep_unknown: bool = False,
     ):
         self.database, self.shapes, self.keep_unknown = database, shapes, keep_unknown
-        self.collections = [
-            Collection(database, (names or {}).get(shape.name, shape.name), shape, ARRIVALS_TABLE) for shape in shapes
-        ]
+        names = names or {}
+        self.collections = [RawCollection(database, names.get(shape.name, shape.name), shape) for shape in shapes]
         database.create(ARRIVALS_TABLE, _SCHEMA, ("target", "status"))
-        map_concurrently(database.spark, _bind, self.collections)
+        map_concurrently(database.spark, RawCollection.bind, self.collections)
 
     def verdicts(self) -> DataFrame:
         """Every document that was offered, with its ``target`` collection, ``status`` and ``violations``."""
@@ -125,11 +124,6 @@ class Inbox:
         self.database.append(ARRIVALS_TABLE, rows)
 
 
-def _bind(collection: Collection) -> None:
-    if collection.check_name():
-        collection.bind("id_llegada, id_lote, enviado, documento, try_parse_json(documento) AS document")
-
-
 def _holders(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("status = 'accepted' AND unique_key IS NOT NULL")
 

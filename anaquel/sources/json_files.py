@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from anaquel.functions import json_values
+from anaquel.functions import json_values, text
 from anaquel.functions.sql import literal
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import number_within
@@ -68,9 +68,27 @@ def read_arrays_as_arrivals(spark: SparkSession, folder: str, label: str, first_
     exploded = files.join(materialize(batches), "path").selectExpr(
         "id_lote", f"posexplode(coalesce({documents}, array(concat('unreadable file ', path)))) AS (pos, documento)"
     )
-    return exploded.selectExpr(
-        "shiftleft(id_lote, 32) + pos AS id_llegada",
-        "id_lote",
+    return _as_arrivals(exploded, "shiftleft(id_lote, 32) + pos", "id_lote", label)
+
+
+def read_lines_as_arrivals(spark: SparkSession, folder: str, label: str, first_id: int = 0) -> DataFrame:
+    """Read untrusted JSON Lines as single inserts for the shape `label`, each line as it was written.
+
+    The lines that are not blank are numbered from `first_id`, in the order of their files' paths.
+    """
+    lines = spark.read.text(folder).where(f"{text.stripped('value')} != ''")
+    placed = lines.selectExpr(
+        "0 AS folder",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value AS documento",
+    )
+    return _as_arrivals(number_within(placed, "folder", ["place"], "line"), f"{first_id} + line", "NULL", label)
+
+
+def _as_arrivals(documents: DataFrame, arrival: str, batch: str, label: str) -> DataFrame:
+    return documents.selectExpr(
+        f"{arrival} AS id_llegada",
+        f"bigint({batch}) AS id_lote",
         f"{literal(label)} AS coleccion",
         "cast(NULL AS timestamp_ntz) AS enviado",
         "documento",

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.operators.lookups import by_dates
+from anaquel.operators.reports import summarize
 from anaquel.sources.database import Database
 
+MAX_FOLDERS = 1_000
+
 
 def store_partitioned(database: Database, table: str, rows: DataFrame, column: str) -> DataFrame:
-    """One folder per value, for a column with few values. A large value is written by several tasks."""
+    """One folder per value of `column`, or a clustered layout if it has too many. A large value gets many files."""
+    if rows.selectExpr(f"approx_count_distinct({column}, 0.1)").first()[0] > MAX_FOLDERS:
+        return store_clustered(database, table, rows, [column])
     return database.save(table, rows.hint("rebalance", column), partition_by=[column])
 
 
@@ -46,13 +51,12 @@ def file_spans(stored: DataFrame, key: str) -> DataFrame:
 
     Files are numbered from 0 in key order, and ``n_stored`` counts the rows in all of them.
     """
-    task = "int(split_part(_metadata.file_name, '-', 2)) AS task"
-    per_file = stored.selectExpr(key, task, "_metadata.file_name").groupBy(key, "task", "file_name").count()
-    files = (
-        per_file.groupBy("task", "file_name")
-        .agg(F.expr("sum(count) AS n_rows"))
-        .selectExpr("sort_array(collect_list(struct(task, file_name))).file_name AS names", "sum(n_rows) AS n_stored")
-        .selectExpr("posexplode(names) AS (file_no, file_name)", "n_stored")
+    per_file = stored.selectExpr(key, "_metadata.file_name").groupBy(key, "file_name").count()
+    # Names start with the number of the task that wrote the file, in five digits or more.
+    in_order = "sort_array(collect_list(struct(int(split_part(file_name, '-', 2)), file_name))).file_name"
+    listing = summarize(per_file, ["file_name"], "sum(count) AS n_rows").selectExpr(
+        f"{in_order} AS names", "sum(n_rows) AS n_stored"
     )
+    files = listing.selectExpr("posexplode(names) AS (file_no, file_name)", "n_stored")
     aggregates = ("sum(count) AS n_rows", "min(file_no) AS first_file", "max(file_no) AS last_file")
-    return per_file.join(files, "file_name").groupBy(key, "n_stored").agg(*map(F.expr, aggregates))
+    return summarize(per_file.join(files, "file_name"), [key, "n_stored"], *aggregates)

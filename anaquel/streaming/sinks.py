@@ -41,11 +41,11 @@ def compact(database: Database, name: str) -> None:
     if batches := [int(row.partition.partition("=")[2]) for row in partitions]:
         folded = min(0, *batches) - 1
         database.overwrite(updates, database.read(name).selectExpr("*", f"{folded}L AS batch"))
-        key = database.properties(name)["anaquel.key"].split(",")
+        key = database.details(name)["key"]
         _show_latest(database, name, f"{table} WHERE batch = {folded} OR batch >= {max(batches)}", key)
 
 
 def _show_latest(database: Database, name: str, updates: str, key: Sequence[str]) -> None:
     age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch DESC) AS age"
     latest = f"SELECT * EXCEPT (batch, age) FROM (SELECT *, {age} FROM {updates}) WHERE age = 1"
-    database.define_view(name, latest, {"anaquel.key": ",".join(key)})
+    database.define_view(name, latest, {"key": list(key)})

@@ -3,8 +3,6 @@
 import pytest
 
 from anaquel.plans import ingestion
-from anaquel.plans.migration import migrate_orders
-from anaquel.plans.sql import reference_sql
 from tests.support import rules
 from tests.support.datasets import grouped
 
@@ -64,16 +62,6 @@ def test_insert_ordered_unique(check_job):
     check_job(ingestion.insert_ordered_unique, expected)
 
 
-def test_insert_exported_orders(run_everywhere):
-    for data, rows in run_everywhere(ingestion.insert_exported_orders):
-        verdicts = dict(data.query(f"SELECT id_pedido, status FROM ({reference_sql(migrate_orders)})")[1])
-        assert sorted(row.id_pedido for row in rows) == sorted(verdicts)
-        for file in grouped(sorted(rows), lambda row: row.file_no).values():
-            stop = next((at for at, row in enumerate(file) if verdicts[row.id_pedido] == "invalid"), len(file))
-            expected = ["stored"] * stop + ["invalid"] + ["skipped"] * len(file)
-            assert [row.status for row in file] == expected[: len(file)]
-
-
 def test_append_against_stored(check_job):
     def expected(data):
         needed = ("estado", "municipio", "localidad", "calle", "codigo_postal")

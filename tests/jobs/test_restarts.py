@@ -55,6 +55,16 @@ def test_migration_redoes_only_unfinished_collections(small, database, monkeypat
         assert sorted(redone) == ["clientes", "pedidos"]
 
 
+def test_progress_can_be_reset(database):
+    progress = Progress(database, "test")
+    progress.record(["a", "b"])
+    assert Progress(database, "test").finished == {"a", "b"}
+    progress.reset()
+    assert progress.finished == Progress(database, "test").finished == set()
+    progress.record(["b"])
+    assert progress.finished == Progress(database, "test").finished == {"b"}
+
+
 def test_migration_refuses_a_source_with_other_columns(empty, database, tmp_path):
     shutil.copytree(empty.folder, tmp_path, dirs_exist_ok=True)
     pq.write_table(pq.read_table(tmp_path / "compras.parquet").drop(["id_proveedor"]), tmp_path / "compras.parquet")

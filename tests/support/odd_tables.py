@@ -28,7 +28,7 @@ STATES = ["Valdemira", "Río Zafiro", "R?o Zafiro", "VALDEMIRA"]
 TOWNS = ["Villa Lumbre", "Villa Lumbre ", "Otra"]
 LIST_TEXTS = ["Caja golpeada", "Sonido personal", "sonido personal", "urgente", ""]
 MONEY = ["0", "7", "100", "100", "-3", "2147483647", "-2147483648"] * 3 + ["7.50", "2147483648", "9999999999999999.99"]
-DAYS = ["1900-01-01", "2023-01-31", "2024-02-29", "2024-11-14", "2024-11-15", "2024-12-14", "2024-12-15", "2099-12-31"]
+DAYS = "0001-01-01 1582-10-10 1900-01-01 2024-02-29 2024-11-14 2024-11-15 2024-12-14 2024-12-15 9999-12-31".split()
 
 # JSON texts for values that fit each rule, and for values that may fit none.
 NUMBERS = ["7", "7.00", "12.5", "0.005", "-2.675", "1e2", "2147483648", "12345678901234567890", "99.999", "7.001"]

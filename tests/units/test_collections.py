@@ -5,12 +5,15 @@ import json
 import pytest
 
 from anaquel.model import shapes
+from anaquel.model.rules import Shape, required
 from anaquel.model.shapes import CATEGORIES, MARGINS
 from anaquel.operators.uniqueness import judge
 from anaquel.operators.validation import validate
-from anaquel.sources import collections
+from anaquel.plans import documents
+from anaquel.sources import collections, json_files
 from anaquel.sources.collections import Collection, publish
 from anaquel.sources.database import Database
+from anaquel.sources.extracts import Extracts
 from anaquel.sources.inbox import Inbox
 from tests.support.frames import arrivals, column
 
@@ -42,6 +45,12 @@ def test_publishing_again_replaces_the_collection_and_its_quarantine(database):
     assert collection.quarantine().isEmpty()
 
 
+def test_rules_come_back_from_the_catalog_whatever_they_mention(database):
+    shape = Shape("secrets", (required("password"), required("url", pattern=r"^it's \d{2}$")), unique_key="url")
+    Inbox(database, [shape])
+    assert Collection.open(database, "secrets").shape == shape
+
+
 def test_a_name_cannot_be_bound_to_other_rules(database):
     Inbox(database, [CATEGORIES], names={CATEGORIES.name: "things"})
     with pytest.raises(ValueError, match="exists as categorias.v3"):
@@ -80,6 +89,16 @@ def test_storing_alters_nothing(spark, database):
     assert stored.selectExpr("documento", "string(document:nombre_categoria)").collect() == [(text, "é")]
 
 
+def test_exported_array_files_get_the_verdicts_of_the_typed_rows(odd, tmp_path):
+    orders = documents.orders(Extracts(odd.spark, str(odd.folder)).read("pedidos"))
+    json_files.write_arrays(orders, str(tmp_path / "out"), "id_pedido", per_file=300)
+    inbox = Inbox(Database.scratch(odd.spark), [shapes.ORDERS])
+    inbox.insert(json_files.read_arrays_as_arrivals(odd.spark, str(tmp_path / "out"), shapes.ORDERS.name))
+
+    from_files = column(inbox.verdicts(), "violations", "bigint(get_json_object(documento, '$.id_pedido'))")
+    assert from_files == column(validate(orders, shapes.ORDERS), "violations", "id_pedido")
+
+
 def test_reasons_never_show_values(spark, database):
     inbox = Inbox(database, [shapes.LOGINS_V2])
     document = {"usuario": "ana", "contrasena": ["made-up-secret"], "id_cliente": "made-up-secret"}

@@ -43,6 +43,12 @@ def test_adjoining_date_ranges_share_no_row_and_miss_none(spark, database):
     assert sum(parts, []) == list(range(90))
 
 
+def test_a_column_with_many_values_is_clustered_instead_of_partitioned(spark, database):
+    stored = layouts.store_partitioned(database, "rows", spark.range(5_000).selectExpr("id", "-id AS code"), "code")
+    assert len(stored.inputFiles()) < 10
+    assert column(lookups.by_values(stored, "code", [-2, -3]), "id") == [2, 3]
+
+
 def test_a_frequent_value_is_cut_into_several_files(spark, database):
     rows = spark.range(6_000).selectExpr("id", "if(id % 2 = 0, 50, id % 100) AS key")
     stored = layouts.store_clustered(database, "rows", rows, ["key"], files=6)

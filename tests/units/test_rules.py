@@ -204,6 +204,7 @@ def test_shape_survives_being_written_as_a_validator(shape):
         {"bsonType": "object", "required": ["untyped"]},
         {"bsonType": "object", "properties": {"x": {"bsonType": "binData"}}},
         {"bsonType": "object", "properties": {"x": {"bsonType": "int", "enum": [1, 2]}}},
+        {"bsonType": "object", "properties": {"x": {"bsonType": "array", "pattern": "a"}}},
     ],
 )
 def test_a_validator_that_cannot_be_enforced_is_refused(validator):

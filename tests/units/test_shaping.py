@@ -71,3 +71,13 @@ def test_untrusted_array_files_become_batches_in_path_order(spark, tmp_path):
     *documents, broken = column(read, "documento", "id_llegada")
     assert documents == ['{"a":"é"}', '{"a":1}', "7"]
     assert broken.endswith("c.json")
+
+
+def test_untrusted_lines_keep_their_text_and_order_across_splits(spark, tmp_path):
+    lines = [f'{{"n": {number}}}' for number in range(300)] + ["cut off {"]
+    (tmp_path / "a.json").write_text("\n".join(lines[:100]) + "\n\n")
+    (tmp_path / "b.json").write_text("\n".join(lines[100:]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    read = json_files.read_lines_as_arrivals(session, str(tmp_path), "test", first_id=10)
+    assert sorted(read.select("id_llegada", "documento").collect()) == list(enumerate(lines, 10))

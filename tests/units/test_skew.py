@@ -26,8 +26,14 @@ def _parents(session):
 
 
 def test_hot_keys_include_null(session):
-    assert set(hot_keys(_children(session), "key")) == {7, None}
-    assert hot_keys(_children(session), "child") == []
+    children = _children(session)
+    assert {row.key for row in children.where(hot_keys(children, "key").condition).collect()} == {7, None}
+    assert hot_keys(children, "child") is None
+
+
+def test_hot_keys_are_recognised_in_a_lookup_of_another_type(session):
+    children, parents = _children(session), _parents(session).selectExpr("int(key) AS key", "value")
+    assert join_lookup(children, parents, "key", "inner").count() == children.join(parents, "key").count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
