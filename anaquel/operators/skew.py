@@ -29,6 +29,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """How many partitions of about `bytes_each` a scanned table fills, and at least one per core."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // bytes_each)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a column that hold 1% or more of a table's rows, known by their hashes. Null can be one."""

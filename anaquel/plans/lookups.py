@@ -12,6 +12,7 @@ from anaquel.model import shapes
 from anaquel.operators import lookups
 from anaquel.operators.lookups import Request
 from anaquel.operators.reports import stack
+from anaquel.operators.skew import partitions_for
 from anaquel.operators.validation import valid_documents
 from anaquel.plans import documents
 from anaquel.scratch import checkpoint
@@ -162,10 +163,10 @@ def write_clustered_reviews(
 ) -> DataFrame:
     """Store the reviews in customer order and in product order, and report which files hold each key.
 
-    Each layout has up to `files` files, by default one per shuffle partition.
+    Each layout has up to `files` files, by default of about 256 MB each.
     """
     reviews, database = Extracts(spark, source_dir).read("resenas"), target or Database.scratch(spark)
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = files or partitions_for(reviews, 256 * 2**20)
 
     def layout(key: str) -> DataFrame:
         stored = layouts.store_clustered(database, f"resenas_by_{key}", reviews, [key], files)

@@ -9,13 +9,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anaquel.session import is_single_machine
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Only a single-machine session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="anaquel-")
     if context.getCheckpointDir() is None:

@@ -1,4 +1,4 @@
-"""The Spark session for the command line and for tests. The jobs themselves run on any session."""
+"""The Spark session for the command line and for tests. The jobs themselves run on any classic session."""
 
 from collections.abc import Mapping
 
@@ -15,4 +15,24 @@ DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `DEFAULTS` and `settings`. Under spark-submit, leave `master` out."""
     builder = SparkSession.builder.appName("anaquel").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_unless_chosen(spark, single_machine_settings(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, as Spark's 200 are mostly overhead on one machine. Nothing on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session has no value of its own for, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -1,14 +1,14 @@
 """The feed of arrivals as a stream, and how a stream over it is started, stopped and backfilled."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from anaquel.operators.skew import hot_keys, spread
 from anaquel.operators.validation import once
+from anaquel.session import set_unless_chosen, single_machine_settings
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
 
@@ -16,6 +16,7 @@ from anaquel.sources.extracts import SCHEMAS
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# No state here ever expires, so it would outgrow the executors' heaps.
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,25 +36,15 @@ def start(
     rows: DataFrame, database: Database, name: str, write_batch: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Start the stream `name`, or resume it. Its progress and state are kept beside the tables that it fills."""
+    spark = rows.sparkSession
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
-        return writer.start(checkpointLocation=f"{database.location}/_streams/{name}")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts now keep its state in RocksDB, unless the session has made its own choice.
-
-    No state here ever expires, so it would outgrow the executors' heaps. A stream copies the settings on starting.
-    """
+    # A stream copies the session's settings as it starts, so they can be put back at once.
     with _STARTING:
-        unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _ROCKSDB[key])
+        borrowed = set_unless_chosen(spark, _ROCKSDB | single_machine_settings(spark))
         try:
-            yield
+            return writer.start(checkpointLocation=f"{database.location}/_streams/{name}")
         finally:
-            for key in unset:
+            for key in borrowed:
                 spark.conf.unset(key)
 
 
