@@ -11,6 +11,10 @@ from anaquel.functions import text
 from anaquel.functions.sql import let, literal, literals
 from anaquel.model.rules import Kind
 
+# Spark's variant functions recurse, so one document of nearly 1,000 levels would overflow an executor's stack.
+MAX_DEPTH = 300
+_READER_MAX_DEPTH = 1_000
+
 
 def parse_sealed(json_text: str) -> str:
     """The first step of strict parsing, whose result `unseal` takes.
@@ -18,7 +22,26 @@ def parse_sealed(json_text: str) -> str:
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
     first element of a list that ends in the text's hash: only if nothing follows is the hash the second one.
     """
-    return f"try_parse_json(concat('[', {json_text}, ',', xxhash64({json_text}), ']'))"
+    sealed = f"concat('[', {json_text}, ',', xxhash64({json_text}), ']')"
+    return f"if({_nests_at_most(json_text, MAX_DEPTH)}, try_parse_json({sealed}), NULL)"
+
+
+def _nests_at_most(json_text: str, depth: int) -> str:
+    """Whether the text nests at most `depth` levels.
+
+    Only a text with more brackets than that needs a closer look. It is skimmed inside just enough further lists
+    that the JSON reader, which doesn't recurse, hits its own limit if the text is deeper.
+    """
+    padding = _READER_MAX_DEPTH - depth
+    padded = f"concat(repeat('[', {padding}), {json_text}, repeat(']', {padding}))"
+    return (
+        f"(octet_length({json_text}) <= {2 * depth} OR {_opening_brackets(json_text)} <= {depth}"
+        f" OR json_array_length({padded}) IS NOT NULL)"
+    )
+
+
+def _opening_brackets(json_text: str) -> str:
+    return f"octet_length({json_text}) - octet_length(replace(replace({json_text}, '{{'), '['))"
 
 
 def unseal(sealed: str, json_text: str, opening: str) -> str:
@@ -110,7 +133,8 @@ def all_values(document: str, json_text: str) -> str:
     """Every value below the root, at any depth, as a list of ``(parent, path, stored_as, value)``.
 
     Paths join keys with dots and add ``[]`` for a list element; the parent of a top-level value is null. The
-    document is opened one level per step, and the number of opening brackets in its text bounds the steps.
+    document is opened one level per step. Even an idle step copies all that was found, so the number of steps is
+    bounded as closely as the text cheaply allows.
     """
 
     def node(parent: str, path: str, value: str) -> str:
@@ -125,9 +149,10 @@ def all_values(document: str, json_text: str) -> str:
                   transform(map_entries({as_members("box.value")}), entry -> {member}),
                   transform({as_elements("box.value")}, item -> {element}))))"""
     no_values = "cast(array() AS array<struct<parent: string, path: string, stored_as: string, value: variant>>)"
-    brackets = f"octet_length({json_text}) - octet_length(replace(replace({json_text}, '{{'), '['))"
+    tiers = " ".join(f"WHEN {_nests_at_most(json_text, depth)} THEN {depth}" for depth in (6, 24))
+    levels = f"least({_opening_brackets(json_text)}, CASE {tiers} ELSE {MAX_DEPTH} END)"
     return f"""aggregate(
-        if({document} IS NULL, NULL, array_repeat(0, {brackets} - 1)),
+        if({document} IS NULL, NULL, array_repeat(0, {levels} - 1)),
         struct({no_values} AS above, transform(map_entries({as_members(document)}), entry -> {top_level}) AS level),
         (walk, step) -> if(size(walk.level) = 0, walk,
                            struct(concat(walk.above, walk.level) AS above, {next_level} AS level)),

@@ -107,7 +107,7 @@ def stream_pair_logins(spark: SparkSession, source_dir: str, target: Database |
 def start_delivery_merging(feed: DataFrame, database: Database, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep one document per order: its latest values, and all distinct delivery dates that were ever sent.
 
-    The list holds days, so the calendar bounds it, however often an order is sent.
+    The list holds distinct days, so it grows with the calendar and not with how often an order is sent.
     """
     values = ("fecha_pedido", "total_pedido", "total_descuento")
     sent = valid_documents(feed, shapes.ORDERS_V2, distinct=False)

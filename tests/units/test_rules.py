@@ -3,9 +3,10 @@
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from anaquel.functions.json_values import MAX_DEPTH, all_values
 from anaquel.model import shapes
 from anaquel.model.rules import Field, Kind, Shape, objects, optional, required
 from anaquel.operators.validation import parse, split, validate, validate_arrivals
@@ -146,7 +147,7 @@ def test_typed_values(spark, field, value, expected):
 
 
 def test_only_one_strict_object_is_readable(spark):
-    readable = ["{}", ' \r\n{"a": [1, {"a": 2}]}\t', '{"a": 1, "A": 2}', '{"a":' * 300 + "1" + "}" * 300]
+    readable = ["{}", ' \r\n{"a": [1, {"a": 2}]}\t', '{"a": 1, "A": 2}']
     unreadable = [
         *[None, "", "null", "7", "[{}]", "{", "{a: 1}", "{'a': 1}", '{"a": 01}', '{"a": NaN}', '{"a": 1,}'],
         *["{} x", "{}{}", "{},", "{}]", "{},1]", "{}}", "/**/{}", "\ufeff{}", '{"a": "\t"}'],
@@ -156,6 +157,20 @@ def test_only_one_strict_object_is_readable(spark):
     assert column(parsed, "documento", "id_llegada") == readable
 
 
+def test_a_document_too_deep_to_check_is_unreadable_rather_than_fatal(spark):
+    nested = ['{"x":' * depth + "1" + "}" * depth for depth in (MAX_DEPTH, MAX_DEPTH + 1, 990, 5_000)]
+    wide = json.dumps({"x": "[{" * 2_000, "list": [{}] * 2_000})
+    validated = validate_arrivals(arrivals(spark, "test", [wide, *nested]), [Shape("test", (required("x"),))])
+    assert column(validated, "violations", "id_llegada") == [[], ["x:type"], *[["$:parse"]] * 3]
+
+
+def test_all_values_are_found_at_any_depth_and_in_long_lists(spark):
+    depths = [1, 6, 7, 24, 25, MAX_DEPTH]
+    documents = ['{"x":' * depth + "1" + "}" * depth for depth in depths] + [{"x": [{"y": [1]}] * 10_000}]
+    counts = column(parse(arrivals(spark, "test", documents)), f"size({all_values('document', 'documento')})")
+    assert counts == [*depths, 30_001]
+
+
 def test_awkward_field_names(spark):
     names = ["a", "A", "a.b", "it's", "back`tick", "back\\slash", "año"]
     shape = Shape("test", tuple(map(required, names)))
@@ -165,10 +180,19 @@ def test_awkward_field_names(spark):
 
 _KEYS = st.sampled_from("contacto telefono correo nombre_cliente primer_nombre id_cliente rfc autenticaciones".split())
 _LEAVES = st.none() | st.booleans() | st.integers() | st.text(max_size=4) | st.sampled_from(["5500000001", 7.5])
-_VALUES = st.recursive(_LEAVES | st.lists(_LEAVES, max_size=4), lambda inner: st.dictionaries(_KEYS, inner))
+_VALUES = st.recursive(
+    _LEAVES, lambda inner: st.lists(_LEAVES, max_size=4) | st.dictionaries(_KEYS, inner), max_leaves=8
+)
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+# An example costs a Spark job, so each is a whole batch of documents, and is meant to be large.
+@settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.data_too_large, HealthCheck.too_slow],
+)
 @given(st.lists(st.dictionaries(_KEYS, _VALUES), min_size=5, max_size=25))
 def test_any_document_gets_the_violations_that_plain_python_finds(spark, documents):
     validated = validate_arrivals(arrivals(spark, "clientes.v3", documents), [shapes.CUSTOMERS])
