@@ -142,4 +142,8 @@ def _overlap(load: DataFrame, earlier: DataFrame | None) -> DataFrame | None:
 
 
 def _unseen(load: DataFrame, overlap: DataFrame | None) -> DataFrame:
-    return load if overlap is None else join_lookup(load, overlap.select("id_llegada"), "id_llegada", "anti")
+    if overlap is None:
+        return load
+    # Narrowing the stored ids first keeps one stale redelivery from shuffling all that came after it.
+    seen = overlap.select("id_llegada").join(load.select("id_llegada").distinct(), "id_llegada", "semi")
+    return join_lookup(load, materialize(seen), "id_llegada", "anti")
