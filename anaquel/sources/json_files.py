@@ -49,17 +49,21 @@ def write_arrays(documents: DataFrame, folder: str, order_by: str, per_file: int
 
 
 def read_arrays(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read trusted array files by a declared schema, with each document's ``file_name`` and place ``pos``."""
+    """Read trusted array files by a declared schema, with each document's ``file_name`` and place ``pos``.
+
+    The name includes the file's subfolder, as Spark uses the same names in each.
+    """
     files = spark.read.text(folder, wholetext=True)
-    exploded = files.select("_metadata.file_name", F.posexplode(F.from_json("value", ArrayType(schema), _STRICT)))
-    return exploded.selectExpr("file_name", "pos", "col.*")
+    exploded = files.select("_metadata.file_path", F.posexplode(F.from_json("value", ArrayType(schema), _STRICT)))
+    return exploded.selectExpr("substring_index(file_path, '/', -2) AS file_name", "pos", "col.*")
 
 
 def read_arrays_as_arrivals(spark: SparkSession, folder: str, label: str, first_batch: int = 0) -> DataFrame:
     """Read untrusted array files as arrivals for the shape `label`: one batch per file, in the order of their paths.
 
     Batches are numbered from `first_batch`, and an arrival's id is made of its batch and its place, so reading a
-    folder again gives the same ids. A file that is not one strict JSON array arrives as one unreadable document.
+    folder again gives the same ids. Another folder for the same collection needs a higher `first_batch`, or it is
+    taken for a redelivery. A file that is not one strict JSON array arrives as one unreadable document.
     """
     files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS path", "value")
     paths = spark.read.format("binaryFile").load(folder).selectExpr("0 AS folder", "_metadata.file_path AS path")
@@ -74,7 +78,8 @@ def read_arrays_as_arrivals(spark: SparkSession, folder: str, label: str, first_
 def read_lines_as_arrivals(spark: SparkSession, folder: str, label: str, first_id: int = 0) -> DataFrame:
     """Read untrusted JSON Lines as single inserts for the shape `label`, each line as it was written.
 
-    The lines that are not blank are numbered from `first_id`, in the order of their files' paths.
+    The lines that are not blank are numbered from `first_id`, in the order of their files' paths. Another folder
+    for the same collection needs a higher `first_id`, or it is taken for a redelivery.
     """
     lines = spark.read.text(folder).where(f"{text.stripped('value')} != ''")
     placed = lines.selectExpr(

@@ -52,6 +52,12 @@ def test_array_files_are_bounded_and_each_parses_on_its_own(spark, tmp_path):
     assert sorted(read.select(rows.columns).collect()) == sorted(rows.collect())
 
 
+def test_array_files_of_many_tasks_have_different_names(spark, tmp_path):
+    rows = spark.range(0, 40, numPartitions=40)
+    json_files.write_arrays(rows, str(tmp_path / "out"), "id")
+    assert len(set(column(json_files.read_arrays(spark, str(tmp_path / "out"), rows.schema), "file_name"))) == 40
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_no_array_file_is_empty(large_spark, tmp_path, n_rows):
     session = large_spark.newSession()
