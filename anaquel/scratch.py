@@ -25,19 +25,24 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/{context.applicationId}"
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet files.
 
     Unlike a checkpoint, the files can be read column by column, and they tell the planner their true size, so
     that it broadcasts them only if they really are small. A checkpoint keeps the planner's guess, which a loop
     of joins would multiply without end.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    folder = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
