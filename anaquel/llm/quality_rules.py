@@ -102,9 +102,11 @@ def profile_rules(docs: DataFrame, rules: Rules = RULES, sample_size: int = SAMP
     verdicts = ", ".join(f"if(rule{n}, {literal(name)}, NULL)" for n, name in enumerate(rules))
     times = ", ".join(f"clock{n + 1} - clock{n}" for n in range(len(steps)))
     trial = f"named_struct('rejecting', array_compact(array({verdicts})), 'times', array({times}))"
-    for n, (name, value) in reversed(list(enumerate(steps.items(), 1))):
-        trial = let(name, value, let(f"clock{n}", _CLOCK, trial))
-    trials = sample.selectExpr(f"{let('clock0', _CLOCK, trial)} AS trial").select("trial.*")
+    timed = {"clock0": _CLOCK}
+    for n, (name, value) in enumerate(steps.items(), 1):
+        timed |= {name: value, f"clock{n}": _CLOCK}
+    trial = _in_turn(timed, trial, "struct<rejecting: array<string>, times: array<bigint>>")
+    trials = sample.selectExpr(f"{trial} AS trial").select("trial.*")
 
     totals = ", ".join(f"sum(times[{n}])" for n in range(len(steps)))
     outcomes = summarize(trials, ["rejecting"], "count(*) AS n_docs", f"array({totals}) AS times").collect()
@@ -125,7 +127,7 @@ def filter_by_rules(docs: DataFrame, profile: Profile | None = None) -> DataFram
 
 
 def judge_quality(docs: DataFrame, measures: Sequence[str] = (), profile: Profile | None = None) -> DataFrame:
-    """For each row: ``doc_id``, the `measures` asked for, ``kept`` as `filter_by_rules` decides, and
+    """For each row: ``doc_id``, the counts that `measures` names, ``kept`` as `filter_by_rules` decides, and
     ``rejected_by``, the rule at which the cascade stopped. That name depends on the order; nothing else does."""
     rules = list((profile or profile_rules(docs)).best_order(measures).items())
 
@@ -134,7 +136,8 @@ def judge_quality(docs: DataFrame, measures: Sequence[str] = (), profile: Profil
         return f"named_struct({', '.join(fields)})"
 
     texts = spread(docs.select("doc_id", "text"))
-    judged = texts.selectExpr("doc_id", f"inline(array({_binding(measures, set(), verdict)}))")
+    result = f"struct<{''.join(f'{name}: bigint, ' for name in measures)}rejected_by: string>"
+    judged = texts.selectExpr("doc_id", f"inline(array({_binding(measures, set(), verdict, result)}))")
     return judged.selectExpr("*", "rejected_by IS NULL AS kept")
 
 
@@ -146,13 +149,17 @@ def _cascade(rules: list[tuple[str, str]], bound: set[str]) -> str:
     return _binding([condition], bound, lambda bound: f"if({condition}, {literal(name)}, {_cascade(later, bound)})")
 
 
-def _binding(users: Iterable[str], bound: set[str], body: Callable[[set[str]], str]) -> str:
+def _binding(users: Iterable[str], bound: set[str], body: Callable[[set[str]], str], sql_type: str = "string") -> str:
     """`body`, with the measures that the expressions in `users` need beyond those already `bound`."""
-    missing = [name for name in _needed(*users) if name not in bound]
-    expression = body(bound.union(missing))
-    for name in reversed(missing):
-        expression = let(name, MEASURES[name], expression)
-    return expression
+    missing = {name: MEASURES[name] for name in _needed(*users) if name not in bound}
+    return _in_turn(missing, body(bound.union(missing)), sql_type)
+
+
+def _in_turn(values: Mapping[str, str], body: str, sql_type: str) -> str:
+    """Like nested `let`, but with the type stated: inferring it takes Spark twice as long with every level."""
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array({value}), CAST(NULL AS {sql_type}), (unused, {name}) -> {body})"
+    return body
 
 
 def _needed(*expressions: str) -> list[str]:
