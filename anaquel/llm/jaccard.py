@@ -231,6 +231,9 @@ def _compare_tiles(pairs: DataFrame, tiles: DataFrame, min_percent: int) -> Data
     def answers(left: _Tile, right: _Tile) -> np.ndarray:
         overlaps = _derive_overlaps(left, right)
         linked = (100 + min_percent) * overlaps >= min_percent * (left.sizes[:, None] + right.sizes)
+        if left is right:
+            # A set's own shingles are not in the tile, so it might seem not to link with itself.
+            np.fill_diagonal(linked, True)
         left_roots, right_roots = _spanning_forest(linked)
         found = np.stack([left.set_ids, left.set_ids[left_roots], linked @ right.weights])
         if left is right:
