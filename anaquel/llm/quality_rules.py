@@ -56,7 +56,7 @@ RULES = {
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "repeated_lines": "2 * n_dup_lines > size(text_lines)",
     "stuttering": "2 * n_echoes > n_words",
-    "symbols": "10 * n_symbols > length(body)",
+    "symbols": "4 * n_symbols > n_words",
     "shouting": "5 * n_capitals > 2 * length(body)",
     "odd_word_length": "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words",
 }
