@@ -18,7 +18,7 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, payload_bytes, payload_digest,
-       if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+       if(payload_bytes >= 1000 AND page_id IS DISTINCT FROM last_id, 'revisit', 'response') AS record_type,
        if(record_type = 'revisit', last_id, NULL) AS refers_to
 FROM payloads
 """
