@@ -7,7 +7,7 @@ Indexes, shards and archives go to a fresh place in the shared folder unless a `
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.llm import archives, packing, shards
-from anaquel.llm.corpus import join_narrow, read_table
+from anaquel.llm.corpus import join_narrow, read_table, settle
 from anaquel.llm.digest_index import DigestIndex
 from anaquel.llm.jaccard import link_documents
 from anaquel.llm.language_models import score_documents, train_models
@@ -33,8 +33,9 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_cross_entropy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score how much more each document is like those labelled as good than like the corpus as a whole."""
     docs = read_table(spark, source_dir, "documents")
-    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id")
-    return score_documents(docs, train_models(join_narrow(docs.select("doc_id", "text"), good, "doc_id", "semi"), docs))
+    good = read_table(spark, source_dir, "labels").where("quality = 1").selectExpr("doc_id", "true AS in_target")
+    marked = join_narrow(docs.select("doc_id", "text"), settle(good.distinct()), "doc_id", "left")
+    return score_documents(docs, train_models(marked))
 
 
 def cut_shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two bigram models are built in the same way over one vocabulary, the words that the target has at least twice: one
-from the target texts, one from the background. Both use absolute discounting, interpolated with add-one unigrams:
+Two bigram models are built in the same way over one vocabulary, the target's common words: one from the target
+texts, one from the whole corpus. Both use absolute discounting, interpolated with add-one unigrams:
 
     p(w | v) = (count(v, w) - discount) / count(v) + backoff(v) * p(w)
 
@@ -9,11 +9,10 @@ The first term counts for pairs of known words seen at least twice; the rest of
 other words are one unknown word, which predicts by the unigrams alone. A boundary token ends each text and is the
 context of its first word.
 
-In logarithms that is a sum of one term per token and one per known pair, so a model is a table of losses by n-gram
-and scoring is a join with it. Counts cover every text, and the table is never collected.
+In logarithms that is one term per token and one per known pair. The terms of words are broadcast. Those of pairs
+grow with the corpus, so they stay in a table that scoring joins with.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,69 +24,71 @@ from pyspark.sql import DataFrame
 from anaquel.llm.arrays import Batches, Words, text_slices
 from anaquel.llm.corpus import settle
 from anaquel.operators.reports import summarize
-from anaquel.operators.skew import join_lookup, spread
+from anaquel.operators.skew import spread
 
 DISCOUNT = 0.75
 MIN_COUNT = 2
+VOCABULARY_SIZE = 2**17
 
-# This many of the most frequent n-grams are scored where the text lies; 24 bytes each. The others are joined.
-MAX_BROADCAST_NGRAMS = 2**20
+# This many of the commonest pairs are scored where the text lies, so no hot pair reaches the join. 24 bytes each.
+MAX_BROADCAST_PAIRS = 2**19
 
 _MODELS = "target", "background"
-_NO_CONTEXT = 0
 _BOUNDARY = 0x5DEECE66D1CE4E5B
-_NGRAM = "shiftleft(previous, 1) ^ word AS ngram"
-_BYTES_COUNTED_AT_ONCE = 4 * 2**20
+_BYTES_COUNTED_AT_ONCE = 16 * 2**20
+
+# A pair is its context's number in the vocabulary, shifted, and its word's. Unknown words have the number 0, and
+# a word counted alone has the context 0.
+_SHIFT = 32
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Per model, the loss in bits of an unknown word, and the table of what each ``ngram`` adds to that.
-
-    `frequent` repeats the rows of the commonest n-grams, with zeros for those that neither model knows.
-    """
+    """The `vocabulary` as word hashes, each model's loss in bits by word number, and the table of what each
+    ``pair`` adds to that. `common_pairs` is the bounded part of the table that is broadcast."""
 
-    unknown_losses: dict[str, float]
-    losses: DataFrame
-    frequent: DataFrame
+    vocabulary: np.ndarray
+    word_losses: np.ndarray
+    pair_losses: DataFrame
+    common_pairs: DataFrame
 
 
 def train_models(
-    target: DataFrame,
-    background: DataFrame,
-    discount: float = DISCOUNT,
-    min_count: int = MIN_COUNT,
-    max_broadcast: int = MAX_BROADCAST_NGRAMS,
+    corpus: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, max_broadcast: int = MAX_BROADCAST_PAIRS
 ) -> ModelPair:
-    """Build both models from every ``text``, with A to Z as lower case. Repeated rows count repeatedly, and a null
-    or empty text is one boundary token. An empty target leaves no vocabulary, so that every score is 0."""
-    in_target = _count_ngrams(target, min_count).selectExpr("previous", "word", "n AS target", "0 AS background")
-    in_background = _count_ngrams(background, min_count).selectExpr("previous", "word", "0 AS target", "n AS background")
-    counts = settle(summarize(in_target.union(in_background), ["previous", "word"], *_each("sum({m}) AS {m}")))
-
-    unigrams, known = counts.where(f"previous = {_NO_CONTEXT}"), f"target >= {min_count}"
-    totals = unigrams.selectExpr(
-        *_each(f"coalesce(sum({{m}}), 0) + count_if({known}) + 1 AS all_{{m}}"),
-        *_each(f"coalesce(sum({{m}}) FILTER (WHERE NOT {known}), 0) + 1 AS unknown_{{m}}"),
-    ).first()
-    unknown_losses = {model: math.log2(totals[f"all_{model}"] / totals[f"unknown_{model}"]) for model in _MODELS}
-    chances = [f"({model} + 1) / {totals[f'all_{model}']}D AS p_{model}" for model in _MODELS]
-    vocabulary = unigrams.where(known).selectExpr("word", *_each("{m} AS n_{m}"), *chances)
-
-    pairs = counts.where(f"previous != {_NO_CONTEXT}")
-    pairs = pairs.selectExpr("previous", "word", *_each(f"greatest({{m}} - {discount}D, 0) AS mass_{{m}}"))
-    pairs = settle(join_lookup(pairs, settle(vocabulary.select("word", *_each("p_{m}"))), "word", "inner"))
-    spent = summarize(pairs, ["previous AS word"], *_each("sum(mass_{m}) AS spent_{m}"))
-    backoffs = _each("1 - coalesce(try_divide(spent_{m}, n_{m}), 0) AS backoff_{m}")
-    words = settle(vocabulary.join(spent, "word", "left").selectExpr(*vocabulary.columns, *backoffs))
-
-    word_losses = [f"-log2(p_{model} * backoff_{model}) - {unknown_losses[model]}D AS {model}" for model in _MODELS]
-    contexts = words.selectExpr("word AS previous", *_each("n_{m} * backoff_{m} AS rest_{m}"))
-    pair_losses = _each("-log2(1 + coalesce(try_divide(mass_{m}, rest_{m} * p_{m}), 0)) AS {m}")
-    of_pairs = join_lookup(pairs, contexts, "previous", "inner").selectExpr(_NGRAM, *pair_losses)
-    losses = settle(words.selectExpr("word AS ngram", *word_losses).union(of_pairs))
-    frequent = _most_frequent(counts, max_broadcast).hint("shuffle_hash").join(losses, "ngram", "left")
-    return ModelPair(unknown_losses, losses, settle(frequent.fillna(0.0, list(_MODELS))))
+    """Build the background model from every ``text``, and the target model from those that are ``in_target``.
+
+    A to Z count as lower case. The vocabulary is the words that the target has twice or more, or as often as it
+    takes to leave at most `vocabulary_size`. Repeated rows count repeatedly, a null or empty text is one boundary
+    token, and a null ``in_target`` is false. An empty target leaves no vocabulary, so that every score is 0.
+    """
+    corpus = corpus.selectExpr("text", "in_target IS TRUE AS in_target")
+    vocabulary = _choose_vocabulary(corpus.where("in_target"), vocabulary_size)
+    counts = _count_ngrams(corpus, vocabulary)
+    pairs = counts.where(f"pair >= {2**_SHIFT}")
+
+    def by_word(rows: DataFrame) -> np.ndarray:
+        table, values = rows.toArrow(), np.zeros((len(_MODELS), len(vocabulary) + 1))
+        values[:, table[0].to_numpy()] = [table[model].to_numpy() for model in _MODELS]
+        return values
+
+    seen = by_word(counts.where(f"pair < {2**_SHIFT}"))
+    discounted = (f"sum(greatest({model} - {DISCOUNT}D, 0)) AS {model}" for model in _MODELS)
+    unspent = seen - by_word(summarize(pairs, [f"shiftright(pair, {_SHIFT})"], *discounted))
+    chances = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
+    backoffs = np.divide(unspent, seen, out=np.ones_like(seen), where=seen > 0)
+    of_words = corpus.sparkSession.sparkContext.broadcast((unspent, chances))
+
+    def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
+        unspent, chances = of_words.value
+        for batch in batches:
+            contexts, words = np.divmod(batch["pair"].to_numpy(), 2**_SHIFT)
+            masses = np.maximum(np.stack([batch[model].to_numpy() for model in _MODELS]) - DISCOUNT, 0)
+            losses = -np.log2(1 + masses / (unspent[:, contexts] * chances[:, words]))
+            yield pa.record_batch({"pair": batch["pair"], "n": batch["background"], **dict(zip(_MODELS, losses))})
+
+    losses = settle(pairs.mapInArrow(weigh, "pair bigint, n bigint, target double, background double"))
+    return ModelPair(vocabulary, -np.log2(chances * backoffs), losses.drop("n"), _commonest(losses, max_broadcast))
 
 
 def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
@@ -97,73 +98,95 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     A null or empty text is scored by its boundary token. Rows that repeat both id and text give one row; a null id
     is an id like any other. An empty table gives an empty one.
     """
-    table = models.frequent.toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast({name: table[name].to_numpy() for name in table.column_names})
+    common = [column.to_numpy() for column in models.common_pairs.toArrow().columns]
+    shared = docs.sparkSession.sparkContext.broadcast((models.vocabulary, models.word_losses, *common))
 
-    def score_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
-        """A row for each rarer n-gram, and one per text with the sums over its frequent ones."""
-        index = pd.Index(frequent.value["ngram"])
+    def score_in_place(batches: Batches) -> Iterator[pa.RecordBatch]:
+        """A row per text with the ``sums`` over its words and common pairs, and one for each of its other pairs."""
+        vocabulary, word_losses, common, *pair_losses = shared.value
+        vocabulary, common = pd.Index(vocabulary), pd.Index(common)
         for batch in text_slices(batches):
-            previous, tokens, n_tokens = _tokens(batch["text"])
-            ngrams = np.concatenate([tokens, (previous << 1) ^ tokens])
-            rows = np.tile(np.repeat(np.arange(len(batch)), n_tokens), 2)
-            places = index.get_indexer(ngrams)
+            rows, words, pair_rows, pairs = _ngrams(batch["text"], vocabulary)
+            places = common.get_indexer(pairs)
             found = places >= 0
-            sums = [np.bincount(rows[found], frequent.value[model][places[found]], len(batch)) for model in _MODELS]
-            sums = pa.StructArray.from_arrays([n_tokens, *np.array(sums, np.float64)], ["n_tokens", *_MODELS])
-            keys = batch.select(["doc_id", "text_hash"])
-            yield keys.append_column("ngram", batch["text_hash"]).append_column("sums", sums)
-            rare = keys.take(rows[~found]).append_column("ngram", pa.array(ngrams[~found]))
+            sums = [
+                np.bincount(rows, of_words[words]) + np.bincount(pair_rows[found], of_pairs[places[found]], len(batch))
+                for of_words, of_pairs in zip(word_losses, pair_losses)
+            ]
+            sums = pa.StructArray.from_arrays([np.bincount(rows), *sums], ["n_tokens", *_MODELS])
+            keys = batch.drop_columns("text")
+            no_pair = pa.array(keys["text_hash"].to_numpy() | np.int64(-(2**63)))
+            yield keys.append_column("pair", no_pair).append_column("sums", sums)
+            rare = keys.take(pair_rows[~found]).append_column("pair", pa.array(pairs[~found]))
             yield rare.append_column("sums", pa.nulls(len(rare), sums.type))
 
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     texts = texts.selectExpr("doc_id", "xxhash64(doc_id, coalesce(text, '')) AS text_hash", "text")
-    schema = "doc_id bigint, text_hash bigint, ngram bigint, sums struct<n_tokens: bigint, target: double, background: double>"
-    terms = texts.mapInArrow(score_frequent, schema).join(models.losses.hint("shuffle_hash"), "ngram", "left")
-    totals = summarize(
-        terms.where("sums IS NOT NULL OR target IS NOT NULL"),
-        ["doc_id", "text_hash"],
-        "max(sums.n_tokens) AS n_tokens",
-        *_each("sum(coalesce(sums.{m}, {m})) / sum(sums.n_tokens) AS {m}"),
-    )
+    sums = "sums struct<n_tokens: bigint, target: double, background: double>"
+    terms = texts.mapInArrow(score_in_place, f"doc_id bigint, text_hash bigint, pair bigint, {sums}")
+    terms = terms.join(models.pair_losses.hint("shuffle_hash"), "pair", "left")
     # Rounding hides the order in which the terms were added.
-    losses = [f"round({model} + {models.unknown_losses[model]}D, 8) AS {model}_loss" for model in _MODELS]
-    scored = totals.selectExpr("doc_id", "n_tokens", *losses)
-    return scored.selectExpr("*", "round(target_loss - background_loss, 8) AS score")
+    losses = (f"round(sum(coalesce(sums.{one}, {one})) / sum(sums.n_tokens), 8) AS {one}_loss" for one in _MODELS)
+    known = terms.where("sums IS NOT NULL OR target IS NOT NULL")
+    scored = summarize(known, ["doc_id", "text_hash"], "max(sums.n_tokens) AS n_tokens", *losses)
+    return scored.selectExpr("* EXCEPT (text_hash)", "round(target_loss - background_loss, 8) AS score")
+
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each token."""
+    words = Words(texts, lower=True)
+    hashes = np.insert(words.hashes.view(np.int64), words.offsets[1:], _BOUNDARY)
+    return np.repeat(np.arange(len(texts)), words.counts + 1), hashes
 
-def _each(template: str) -> list[str]:
-    return [template.format(m=model) for model in _MODELS]
 
+def _ngrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the number of each token, then the text and the number of each pair of known words."""
+    rows, hashes = _tokens(texts)
+    words = vocabulary.get_indexer(hashes).astype(np.int64) + 1
+    contexts = np.roll(words, 1)
+    known = (contexts > 0) & (words > 0)
+    return rows, words, rows[known], (contexts[known] << _SHIFT) | words[known]
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's context, the tokens of all texts in a row, and how many each text has."""
-    words = Words(texts, lower=True)
-    tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], _BOUNDARY)
-    return np.roll(tokens, 1), tokens, words.counts + 1
+
+def _choose_vocabulary(target: DataFrame, size: int) -> np.ndarray:
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _BYTES_COUNTED_AT_ONCE):
+            hashes = np.concatenate([_tokens(part["text"])[1] for part in text_slices([batch])])
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
+
+    partial = spread(target.select("text")).mapInArrow(count, "word bigint, n bigint")
+    counts = settle(summarize(partial, ["word"], "sum(n) AS n").where(f"n >= {MIN_COUNT}"))
+    return np.sort(_commonest(counts, size).toArrow()["word"].to_numpy())
 
 
-def _count_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
-    """``n`` for every ``word`` alone, and after each ``previous`` that it follows at least `min_count` times."""
+def _count_ngrams(corpus: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each model's count of every word, and of every pair that it has `MIN_COUNT` times, in one pass."""
+    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(shared.value)
         for batch in text_slices(batches, _BYTES_COUNTED_AT_ONCE):
-            codes, words = pd.factorize(_tokens(batch["text"])[1])
-            yield pa.record_batch({"previous": np.full(len(words), _NO_CONTEXT), "word": words, "n": np.bincount(codes)})
-            pairs, counts = np.unique((np.roll(codes, 1) << 32) | codes, return_counts=True)
-            yield pa.record_batch({"previous": words[pairs >> 32], "word": words[pairs & (2**32 - 1)], "n": counts})
-
-    partial = spread(docs.select("text")).mapInArrow(count, "previous bigint, word bigint, n bigint")
-    counts = summarize(partial, ["previous", "word"], "sum(n) AS n")
-    return settle(counts.where(f"previous = {_NO_CONTEXT} OR n >= {min_count}"))
-
-
-def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
-    """The background's commonest n-grams, cut off by a histogram of their counts so that nothing is sorted."""
-    levelled = counts.where("background > 0").selectExpr(_NGRAM, "int(4 * log2(background)) AS level")
-    lowest, taken = 2**31 - 1, 0
-    for level, n_ngrams in sorted(levelled.groupBy("level").count().collect(), reverse=True):
-        if (taken := taken + n_ngrams) > at_most:
+            marked = []
+            for part in text_slices([batch]):
+                in_target = np.asarray(part["in_target"])
+                rows, words, pair_rows, pairs = _ngrams(part["text"], index)
+                marked += [2 * words + in_target[rows], 2 * pairs + in_target[pair_rows]]
+            ngrams, in_target = np.divmod(np.sort(np.concatenate(marked)), 2)
+            firsts = np.flatnonzero(np.diff(ngrams, prepend=-1))
+            counts = np.add.reduceat(in_target, firsts), np.diff(firsts, append=len(ngrams))
+            yield pa.record_batch([ngrams[firsts], *counts], ["pair", *_MODELS])
+
+    # The tasks have combined their counts already, so Spark need not try again before the shuffle.
+    partial = spread(corpus).mapInArrow(count, "pair bigint, target bigint, background bigint").repartition("pair")
+    kept = (f"if(pair < {2**_SHIFT} OR sum({model}) >= {MIN_COUNT}, sum({model}), 0) AS {model}" for model in _MODELS)
+    return settle(summarize(partial, ["pair"], *kept).where("background > 0"))
+
+
+def _commonest(counted: DataFrame, at_most: int) -> DataFrame:
+    """The rows with the highest ``n``, cut off by a histogram so that nothing is sorted and ties stay together."""
+    level, lowest, taken = "int(16 * log2(n))", 2**31 - 1, 0
+    for value, n_rows in sorted(summarize(counted, [level], "count(*)").collect(), reverse=True):
+        if (taken := taken + n_rows) > at_most:
             break
-        lowest = level
-    return levelled.where(f"level >= {lowest}").select("ngram")
+        lowest = value
+    return counted.where(f"{level} >= {lowest}").drop("n")

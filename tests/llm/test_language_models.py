@@ -7,7 +7,7 @@ import pytest
 
 from anaquel.llm import jobs
 from anaquel.llm.language_models import DISCOUNT, score_documents, train_models
-from tests.llm.samples import ODD_ROWS, numbered, prose, words_of
+from tests.llm.samples import ODD_ROWS, words_of
 
 BOUNDARY, UNKNOWN = " boundary", " unknown"
 
@@ -39,9 +39,9 @@ class Model:
         return -math.fsum(math.log2(self.chance(*pair)) for pair in pairs_of(text)) / len(pairs_of(text))
 
 
-def assert_scores(scored, target, rows):
+def assert_scores(scored, target, rows, size=None):
     counts = Counter(word for _, text, _ in target for _, word in pairs_of(text))
-    vocabulary = {word for word, n in counts.items() if n >= 2}
+    vocabulary = {word for word, n in counts.most_common(size) if n >= 2}
     models = Model(target, vocabulary), Model(rows, vocabulary)
     assert sum(models[1].chance(BOUNDARY, word) for word in [*vocabulary, UNKNOWN]) == pytest.approx(1)
     distinct = {(doc_id, text or "") for doc_id, text, _ in rows}
@@ -58,15 +58,14 @@ def test_corpus_agrees_with_the_formula_and_junk_scores_worse(spark, corpus_dir,
     assert good < junk
 
 
-def test_odd_rows_with_nearly_all_ngrams_joined(make_docs):
-    target = numbered([prose(1, 80), prose(1, 60).upper(), prose(4, 3000), None])
-    docs = make_docs(ODD_ROWS)
-    models = train_models(make_docs(target), docs, max_broadcast=50)
-    assert 0 < models.frequent.count() <= 50
-    assert_scores(score_documents(docs, models).collect(), target, ODD_ROWS)
+def test_odd_rows_with_a_small_vocabulary_and_nearly_all_pairs_joined(odd_docs):
+    models = train_models(odd_docs.selectExpr("*", "doc_id % 2 = 0 AS in_target"), vocabulary_size=500, max_broadcast=50)
+    assert 0 < models.common_pairs.count() <= 50 and 100 < len(models.vocabulary) <= 500
+    target = [row for row in ODD_ROWS if row[0] is not None and row[0] % 2 == 0]
+    assert_scores(score_documents(odd_docs, models).collect(), target, ODD_ROWS, len(models.vocabulary))
 
 
 def test_empty_tables(no_docs, odd_docs):
-    models = train_models(no_docs, no_docs)
+    models = train_models(no_docs.selectExpr("*", "true AS in_target"))
     assert {row.score for row in score_documents(odd_docs, models).collect()} == {0}
     assert score_documents(no_docs, models).isEmpty()
