@@ -5,8 +5,8 @@ lowest hash is its minimiser. The choice depends on the window's words alone, so
 suffix at the same place in it, and only about one suffix in thirteen is kept. Those suffixes are sorted, neighbours
 are compared, and the matches are extended to the right and to the left.
 
-The array is partitioned by seed. A seed too frequent for one task has its windows grouped by their own hash
-instead, which gives the same answer.
+The array is range-partitioned and read in batches, so even the commonest passage is spread over many tasks. The
+few windows whose neighbours run over a batch's edge are settled by one more grouping on their own hash.
 """
 
 from collections.abc import Iterator
@@ -18,18 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.llm.arrays import Batches, Words, binary_column, column_bytes, list_column, offsets_of, text_slices
+from anaquel.llm.arrays import Batches, Words, binary_column, column_bytes, list_column, mix, offsets_of, text_slices
 from anaquel.llm.corpus import ROW_KEY, ROW_KEY_FIELD, join_narrow, settle
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup, spread
 
 MIN_WORDS = 50
-MAX_SUFFIXES_PER_SEED = 1_000
 
-_MATCH_SCHEMA = f"{ROW_KEY_FIELD}, start bigint, end bigint, is_copy boolean"
 
-
-def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, max_per_seed: int = MAX_SUFFIXES_PER_SEED) -> DataFrame:
+def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each document that shares a run of at least `min_words` words with another one.
 
     The document with the smallest id keeps such a run and the others lose it. Columns: ``doc_id``, ``n_words``,
@@ -41,8 +38,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, max_per_seed: int
     """
     minimisers = _Minimisers(min_words)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").selectExpr(ROW_KEY, "text")
-    candidates = settle(_with_shared_seeds(texts, minimisers, max_per_seed))
-    matches = settle(_match_neighbours(candidates, minimisers)).union(_match_windows(candidates, minimisers))
+    candidates = settle(_with_shared_seeds(texts, minimisers))
+    matches = _settle_across_batches(settle(_match_neighbours(candidates, minimisers)))
     per_text = summarize(matches, ["row_key"], "collect_list(struct(start, end, is_copy)) AS matches")
     schema = (
         "doc_id bigint, n_words bigint, n_shared_words bigint, n_removed_words bigint,"
@@ -72,8 +69,9 @@ class _Minimisers:
     def seed_words(self) -> int:
         return self.min_words - self.flank
 
-    def of_windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For every window: its text, its first word, and its minimiser's first word and hash."""
+    def suffixes(self, words: Words) -> tuple[np.ndarray, ...]:
+        """For every suffix that is kept: its text, its first word, its seed's hash, and how many words its windows
+        reach to the left of the seed and to the right."""
         positions = np.arange(max(len(words.hashes) - self.seed_words + 1, 0))
         seeds = words.hash_runs(positions, self.seed_words)
         # With the position in the low bits, the minimum is the leftmost of the lowest seeds.
@@ -82,143 +80,137 @@ class _Minimisers:
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         rows, firsts = words.windows(self.min_words)
         chosen = (lowest[firsts] & np.uint64(2**32 - 1)).astype(np.int64)
-        return rows, firsts, chosen, seeds[chosen].view(np.int64)
-
-    def suffixes(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every suffix that is kept: its text, its first word and its seed's hash."""
-        rows, _, chosen, seeds = self.of_windows(words)
-        is_new = np.diff(chosen, prepend=-1) != 0
-        return rows[is_new], chosen[is_new], seeds[is_new]
+        first_windows = np.flatnonzero(np.diff(chosen, prepend=-1))
+        last_windows = np.flatnonzero(np.diff(chosen, append=-1))
+        kept = chosen[first_windows]
+        reaches = kept - firsts[first_windows], self.flank - kept + firsts[last_windows]
+        return rows[first_windows], kept, seeds[kept].view(np.int64), *reaches
 
 
-def _with_shared_seeds(texts: DataFrame, minimisers: _Minimisers, max_per_seed: int) -> DataFrame:
-    """The texts that have seeds in common with another document, and those as ``seeds`` and ``frequent_seeds``."""
+def _with_shared_seeds(texts: DataFrame, minimisers: _Minimisers) -> DataFrame:
+    """The texts that have seeds in common with another document, and those as ``seeds``."""
 
     def list_seeds(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, _, seeds = minimisers.suffixes(Words(batch["text"]))
+            rows, _, seeds, *_ = minimisers.suffixes(Words(batch["text"]))
             found = pa.table({"doc_id": batch["doc_id"].take(rows), "seed": seeds})
-            counted = found.group_by(["doc_id", "seed"], use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select(["doc_id", "seed", "count_all"]).to_batches()
+            yield from found.group_by(["doc_id", "seed"], use_threads=False).aggregate([]).to_batches()
 
     named = texts.selectExpr("row_key.doc_id", "row_key", "text")
-    seeds = spread(named.drop("row_key")).mapInArrow(list_seeds, "doc_id bigint, seed bigint, count_all bigint")
-    seeds = settle(seeds)
-    totals = summarize(seeds, ["seed"], f"sum(count_all) > {max_per_seed} AS frequent", "min(doc_id) < max(doc_id) AS shared")
-    shared = join_lookup(seeds, settle(totals.where("shared").drop("shared")), "seed", "inner")
-    lists = "collect_set(if(frequent, NULL, seed)) AS seeds", "collect_set(if(frequent, seed, NULL)) AS frequent_seeds"
-    per_document = settle(summarize(shared, ["doc_id"], *lists))
+    seeds = settle(spread(named.drop("row_key")).mapInArrow(list_seeds, "doc_id bigint, seed bigint"))
+    holders = summarize(seeds, ["seed"], "min(doc_id) < max(doc_id) AS several")
+    shared = join_lookup(seeds, settle(holders.where("several").select("seed")), "seed", "semi")
+    per_document = settle(summarize(shared, ["doc_id"], "collect_set(seed) AS seeds"))
     chosen = join_narrow(named, per_document.select("doc_id"), "doc_id", "semi").dropDuplicates(["doc_id", "row_key"])
     return chosen.join(per_document, "doc_id").drop("doc_id")
 
 
 def _match_neighbours(candidates: DataFrame, minimisers: _Minimisers) -> DataFrame:
-    """Sort the kept suffixes, each with the words that its windows can reach, and extend the matches."""
-    flank = minimisers.flank
+    """Sort the kept suffixes, each with the words that its windows reach, and extend the matches."""
+    steps = np.arange(minimisers.flank)
 
     def list_suffixes(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words(batch["text"])
-            rows, firsts, seeds = minimisers.suffixes(words)
-            wanted = np.isin(seeds, batch["seeds"].flatten().to_numpy())
-            rows, firsts, seeds = rows[wanted], firsts[wanted], seeds[wanted]
-            # Beside an equal seed, 31 bits tell words apart. Zero marks a place outside the text.
+            suffixes = minimisers.suffixes(words)
+            wanted = np.isin(suffixes[2], batch["seeds"].flatten().to_numpy())
+            rows, firsts, seeds, n_before, n_after = (values[wanted] for values in suffixes)
+            # Beside an equal seed, 31 bits tell words apart. Zero marks a place that no window reaches.
             letters = words.hashes.astype(np.uint32) | np.uint32(1)
 
-            def letters_at(steps: np.ndarray) -> pa.Array:
-                places = firsts[:, None] + steps
-                inside = (places >= words.offsets[rows, None]) & (places < words.offsets[rows + 1, None])
-                return binary_column((letters.take(places, mode="clip") * inside).ravel(), np.arange(len(rows) + 1) * flank)
+            def context(offsets: np.ndarray, lengths: np.ndarray) -> pa.Array:
+                reached = letters.take(firsts[:, None] + offsets, mode="clip") * (steps < lengths[:, None])
+                return binary_column(reached.ravel(), np.arange(len(rows) + 1) * len(steps))
 
             yield pa.record_batch(
                 {
                     "seed": seeds,
-                    "after": letters_at(minimisers.seed_words + np.arange(flank)),
-                    "before": letters_at(-1 - np.arange(flank)),
+                    "after": context(minimisers.seed_words + steps, n_after),
+                    "before": context(-1 - steps, n_before),
                     "row_key": batch["row_key"].take(rows),
                     "position": firsts - words.offsets[rows],
                 }
             )
 
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for suffixes in _whole_seeds(batches):
-            yield from _extend_matches(suffixes, minimisers)
+        for batch in batches:
+            yield from _extend_matches(batch, minimisers)
 
     schema = f"seed bigint, after binary, before binary, {ROW_KEY_FIELD}, position bigint"
-    suffixes = candidates.where("size(seeds) > 0").drop("frequent_seeds").mapInArrow(list_suffixes, schema)
-    return suffixes.repartition("seed").sortWithinPartitions("seed", "after").mapInArrow(compare, _MATCH_SCHEMA)
-
-
-def _whole_seeds(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, in batches that end where a seed does."""
-    waiting = []
-    for batch in batches:
-        batch = pa.concat_batches([*waiting, batch])
-        seeds = batch["seed"].to_numpy()
-        last_seed = np.searchsorted(seeds, seeds[-1])
-        waiting = [batch.slice(last_seed)]
-        if last_seed:
-            yield batch.slice(0, last_seed)
-    yield from waiting
+    suffix_array = candidates.mapInArrow(list_suffixes, schema).orderBy("seed", "after", "before", "row_key.doc_id")
+    schema = f"{ROW_KEY_FIELD}, start bigint, end bigint, is_copy boolean, content bigint, last_holder bigint"
+    return suffix_array.mapInArrow(compare, schema)
 
 
 def _extend_matches(suffixes: pa.RecordBatch, minimisers: _Minimisers) -> Iterator[pa.RecordBatch]:
-    """For each suffix, the words around it that any other document has, and those that an earlier one has.
+    """For each suffix, the words around it that a later document has, and those that an earlier one has.
 
     Suffixes that agree for some words to the right are neighbours in the suffix array. Those that agree to the left
     are neighbours when sorted by the words before them. A window repeats where both hold, so one occurrence that
     sorts between two others and matches less does not hide their match.
+
+    A window that is no copy here, but may have neighbours in another batch, is also given alone, with a hash of its
+    ``content`` and the highest id that has it here.
     """
     n, flank = len(suffixes), minimisers.flank
-    seeds, doc_ids = suffixes["seed"].to_numpy(), suffixes["row_key"].field("doc_id").to_numpy()
+    seeds, positions = suffixes["seed"].to_numpy(), suffixes["position"].to_numpy()
+    doc_ids = suffixes["row_key"].field("doc_id").to_numpy()
+    before, after = (column_bytes(suffixes[side])[0].view(np.uint32).reshape(n, flank) for side in ("before", "after"))
     by_before = pc.sort_indices(suffixes, [("seed", "ascending"), ("before", "ascending")]).to_numpy()
 
-    def common_with_previous(side: pa.Array) -> np.ndarray:
-        letters = column_bytes(side)[0].view(np.uint32).reshape(n, flank)
+    def common_with_previous(letters: np.ndarray) -> np.ndarray:
         agree = np.logical_and.accumulate((letters[1:] == letters[:-1]) & (letters[1:] != 0), axis=1)
         return np.concatenate([[-1], np.where(seeds[1:] == seeds[:-1], agree.sum(axis=1), -1)])
 
-    to_right = common_with_previous(suffixes["after"])
-    to_left = common_with_previous(suffixes["before"].take(by_before))
+    def matches(rows: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, is_copy: bool, **window) -> pa.RecordBatch:
+        columns = {
+            "row_key": suffixes["row_key"].take(rows),
+            "start": positions[rows] - n_left,
+            "end": positions[rows] + minimisers.seed_words + n_right,
+            "is_copy": np.full(len(rows), is_copy),
+            **dict.fromkeys(["content", "last_holder"], pa.nulls(len(rows), pa.int64())),
+        }
+        return pa.record_batch(columns | window)
+
+    to_right, to_left = common_with_previous(after), common_with_previous(before[by_before])
+    n_before, n_after = np.count_nonzero(before, axis=1), np.count_nonzero(after, axis=1)
     shared, copied = np.zeros((2, n, flank + 1), bool)
-    for n_left in range(flank + 1):
-        windows = np.cumsum(to_right < flank - n_left) * (n + 1)
+    for n_left, n_right in enumerate(range(flank, -1, -1)):
+        runs = np.cumsum(to_right < n_right)
+        windows = runs * (n + 1)
         windows[by_before] += np.cumsum(to_left < n_left)
-        order = np.argsort(windows, kind="stable")
-        is_new = np.diff(windows[order], prepend=-1) != 0
-        starts, classes = np.flatnonzero(is_new), np.cumsum(is_new) - 1
-        lowest = np.minimum.reduceat(doc_ids[order], starts)[classes]
-        shared[order, n_left] = lowest < np.maximum.reduceat(doc_ids[order], starts)[classes]
-        copied[order, n_left] = lowest < doc_ids[order]
+        lowest, highest = _extremes(doc_ids, windows)
+        shared[:, n_left], copied[:, n_left] = lowest < highest, lowest < doc_ids
+
+        at_edge = (runs == runs[0]) | (runs == runs[-1])
+        rows = np.flatnonzero(at_edge & (lowest == doc_ids) & (n_before >= n_left) & (n_after >= n_right))
+        letters = np.hstack([before[rows, :n_left], seeds[rows, None].view(np.uint64), after[rows, :n_right]])
+        content = mix(letters + mix(np.arange(flank + 1, dtype=np.uint64))).sum(axis=1).view(np.int64)
+        yield matches(rows, n_left, n_right, False, content=content, last_holder=highest[rows])
 
     # All windows of a suffix hold its seed, so together they are one range.
-    positions = suffixes["position"].to_numpy()
     for is_copy, repeats in ((False, shared & ~copied), (True, copied)):
-        start = positions - flank + repeats[:, ::-1].argmax(axis=1)
-        end = positions - repeats.argmax(axis=1) + minimisers.min_words
-        matches = {"row_key": suffixes["row_key"], "start": start, "end": end, "is_copy": np.full(n, is_copy)}
-        yield pa.record_batch(matches).filter(repeats.any(axis=1))
-
-
-def _match_windows(candidates: DataFrame, minimisers: _Minimisers) -> DataFrame:
-    """The repeated windows around frequent seeds. Partial aggregation shrinks even the commonest one."""
-
-    def list_windows(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words(batch["text"])
-            rows, firsts, _, seeds = minimisers.of_windows(words)
-            wanted = np.isin(seeds, batch["frequent_seeds"].flatten().to_numpy())
-            rows, firsts = rows[wanted], firsts[wanted]
-            hashes = words.hash_runs(firsts, minimisers.min_words).view(np.int64)
-            starts = firsts - words.offsets[rows]
-            yield pa.record_batch({"row_key": batch["row_key"].take(rows), "start": starts, "content": hashes})
-
-    texts = candidates.where("size(frequent_seeds) > 0").drop("seeds")
-    windows = settle(texts.mapInArrow(list_windows, f"{ROW_KEY_FIELD}, start bigint, content bigint"))
-    holders = summarize(windows, ["content"], "min(row_key.doc_id) AS lowest", "max(row_key.doc_id) AS highest")
-    repeated = join_lookup(windows, settle(holders.where("lowest < highest")), "content", "inner")
-    end = f"start + {minimisers.min_words} AS end"
-    return repeated.selectExpr("row_key", "start", end, "lowest < row_key.doc_id AS is_copy")
+        rows = np.flatnonzero(repeats.any(axis=1))
+        yield matches(rows, flank - repeats[rows, ::-1].argmax(axis=1), flank - repeats[rows].argmax(axis=1), is_copy)
+
+
+def _extremes(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each of `values`, the lowest and the highest in its group."""
+    order = np.argsort(groups, kind="stable")
+    is_new = np.diff(groups[order], prepend=-1) != 0
+    starts, numbers = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+    extremes = np.empty((2, len(values)), values.dtype)
+    extremes[:, order] = [pick.reduceat(values[order], starts)[numbers] for pick in (np.minimum, np.maximum)]
+    return extremes
+
+
+def _settle_across_batches(found: DataFrame) -> DataFrame:
+    """The matches in `found`, and those that its windows with a ``content`` make with each other."""
+    windows = found.where("content IS NOT NULL")
+    holders = summarize(windows, ["content"], "min(row_key.doc_id) AS lowest", "max(last_holder) AS highest")
+    repeated = windows.join(holders.where("lowest < highest"), "content")
+    across = repeated.selectExpr("row_key", "start", "end", "lowest < row_key.doc_id AS is_copy")
+    return found.where("content IS NULL").select(across.columns).union(across)
 
 
 def _cut_copies(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -33,23 +33,33 @@ def comparable(found):
         yield *row[:4], tuple(at for span in row.removed for at in range(*span)), tuple(words_of(row.text))
 
 
+@pytest.fixture
+def rows_per_batch(large_spark):
+    """Sets how much of the suffix array a task sees at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    yield lambda n_rows: large_spark.conf.set(setting, n_rows)
+    large_spark.conf.unset(setting)
+
+
 def test_corpus_agrees_with_brute_force(spark, corpus_dir, corpus):
     assert_same_rows(comparable(jobs.cut_shared_passages(spark, corpus_dir)), brute_force(corpus))
 
 
-def test_odd_rows_and_passages_around_the_minimum_length(make_docs):
+def test_odd_rows_and_passages_around_the_minimum_length(make_docs, rows_per_batch):
+    rows_per_batch(150)
     passage = prose(100, 70).split()
     texts = [f"{prose(n, n % 7)} {' '.join(passage[n % 23 : 70 - n % 5])} {prose(-n, n % 3)}" for n in range(200, 500)]
     texts += [f"{edge} {prose(n, n)} {edge}" for n in (49, 50, 51) for edge in ("left", "right")]
     rows = ODD_ROWS + [(100 + n, text, "web") for n, text in enumerate([*texts, "a " * 200, "a " * 60, "b " * 200])]
-    assert_same_rows(comparable(find_repeats(make_docs(rows), max_per_seed=150)), brute_force(rows))
+    assert_same_rows(comparable(find_repeats(make_docs(rows))), brute_force(rows))
 
 
-@pytest.mark.parametrize(("width", "max_per_seed"), [(12, 10_000), (13, 40)])
-def test_texts_of_two_words_where_neighbours_mislead(make_docs, width, max_per_seed):
+@pytest.mark.parametrize(("width", "n_rows"), [(12, 10_000), (13, 40)])
+def test_texts_of_two_words_where_neighbours_mislead(make_docs, rows_per_batch, width, n_rows):
+    rows_per_batch(n_rows)
     chance = random.Random(width)
     rows = numbered(" ".join(chance.choices("ab", k=chance.randint(5, 40))) for _ in range(200))
-    assert_same_rows(comparable(find_repeats(make_docs(rows), width, max_per_seed)), brute_force(rows, width))
+    assert_same_rows(comparable(find_repeats(make_docs(rows), width)), brute_force(rows, width))
 
 
 def test_later_copies_are_cut_and_all_else_stays(make_docs):
