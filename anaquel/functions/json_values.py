@@ -11,8 +11,12 @@ from anaquel.functions import text
 from anaquel.functions.sql import let, literal, literals
 from anaquel.model.rules import Kind
 
-# Spark's variant functions recurse, so one document of nearly 1,000 levels would overflow an executor's stack.
+# What a variant holds exactly; `anaquel.functions.unusual_json` reads the texts that go beyond it. Spark's variant
+# functions recurse, so one document of nearly 1,000 levels would overflow an executor's stack.
 MAX_DEPTH = 300
+MAX_DIGITS = 38
+MAX_KEY_LENGTH = 50_000
+MAX_STRING_LENGTH = 20_000_000
 _READER_MAX_DEPTH = 1_000
 
 
@@ -26,6 +30,18 @@ def parse_sealed(json_text: str) -> str:
     return f"if({_nests_at_most(json_text, MAX_DEPTH)}, try_parse_json({sealed}), NULL)"
 
 
+def parse_roughly(json_text: str) -> str:
+    """A text known to be JSON, for plain SQL to look at: null if no variant can hold it, and perhaps rounded."""
+    return f"if({_nests_at_most(json_text, MAX_DEPTH)}, try_parse_json({json_text}), NULL)"
+
+
+def is_unusual(json_text: str, sealed: str) -> str:
+    """Whether `sealed`, from `parse_sealed`, may have rounded a number of the text or failed only for its size."""
+    rounded = text.matches(json_text, rf"[:,\[]\s*+-?(?:[0-9.]{{{MAX_DIGITS + 1}}}|[0-9.]++[eE])")
+    large = f"octet_length({json_text}) > {MAX_KEY_LENGTH} OR {_opening_brackets(json_text)} > {MAX_DEPTH}"
+    return f"({rounded} OR {sealed} IS NULL AND ({large}))"
+
+
 def _nests_at_most(json_text: str, depth: int) -> str:
     """Whether the text nests at most `depth` levels.
 
@@ -44,18 +60,13 @@ def _opening_brackets(json_text: str) -> str:
     return f"octet_length({json_text}) - octet_length(replace(replace({json_text}, '{{'), '['))"
 
 
-def unseal(sealed: str, json_text: str, opening: str) -> str:
-    """The text as a variant if it is one strict JSON value that starts with `opening` and repeats no key."""
-    starts = " OR ".join(f"startswith({one}, {literal(opening)})" for one in (json_text, text.stripped(json_text)))
+def unseal(sealed: str, json_text: str) -> str:
+    """The text as a variant if it is one strict JSON object that repeats no key."""
+    starts = " OR ".join(f"startswith({one}, '{{')" for one in (json_text, text.stripped(json_text)))
     intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({json_text})"
     return f"if(({starts}) AND {intact}, variant_get({sealed}, '$[0]'), NULL)"
 
 
-def parse_list(json_text: str) -> str:
-    """The elements of a strict JSON array; null for any other text."""
-    return as_elements(let("sealed", parse_sealed(json_text), unseal("sealed", json_text, "[")))
-
-
 def at_path(value: str, path: str, sql_type: str = "variant") -> str:
     """What lies at a dotted path below `value`, cast to `sql_type`; null if a step is missing."""
     return f"try_variant_get({value}, {literal('$.' + path)}, {literal(sql_type)})"
@@ -101,7 +112,7 @@ def has_kind(value: str, kind: Kind) -> str:
 
 
 def _is_whole_within(value: str, sql_type: str) -> str:
-    # A variant prints 7.00 as 7 and quotes strings. Only numbers with an exponent are kept as doubles.
+    # A variant prints 7.00 as 7 and quotes strings. Doubles come from typed columns, or are far out of range.
     return (
         f"(try_cast(to_json({value}) AS {sql_type}) IS NOT NULL OR schema_of_variant({value}) = 'DOUBLE'"
         f" AND try_cast({value} AS {sql_type}) <=> try_cast({value} AS double))"

@@ -17,6 +17,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def constant(value: str | int | float) -> str:
+    """A value from the data or from a caller. Text is written as bytes, in which Spark substitutes no variables."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
+
+
 def identifier(name: str) -> str:
     """`name` as a quoted column, field or table name."""
     return "`" + name.replace("`", "``") + "`"

@@ -225,7 +225,8 @@ def _scalar_checks(field: Field, value: _Value) -> dict[str, str]:
         checks["enum"] = f"{value.as_text()} NOT IN ({literals(field.enum)})"
     if (field.minimum, field.maximum) != (None, None):
         # A double reaches any size; a decimal sees a hair's breadth beyond the bound.
-        readings = (value.as_number("double"), value.as_number("decimal(38, 19)"))
+        n_digits = max(len(str(abs(int(bound or 0)))) for bound in (field.minimum, field.maximum))
+        readings = (value.as_number("double"), value.as_number(f"decimal(38, {max(38 - n_digits, 0)})"))
         checks["range"] = " OR ".join(_outside(number, field.minimum, field.maximum) for number in readings)
     return checks
 

@@ -1,7 +1,7 @@
 """Declarations of what a document must look like.
 
 A `Shape` is plain data. `anaquel.functions.violations` turns it into a Spark expression, and a collection
-keeps it in the catalog as a JSON Schema validator.
+keeps it in its database as a JSON Schema validator.
 """
 
 from __future__ import annotations
@@ -49,13 +49,18 @@ _KEYWORDS = {
     "minItems": "min_items",
     "maxItems": "max_items",
     "uniqueItems": "distinct_items",
+    "title": "title",
+    "description": "description",
 }
-_OTHER_KEYWORDS = {"bsonType", "required", "properties", "items", "enum", "title", "description"}
+_OTHER_KEYWORDS = {"bsonType", "required", "properties", "items", "enum"}
 
 
 @dataclass(frozen=True)
 class Field:
-    """The rules for one value. The elements of a list are described by a field without a name."""
+    """The rules for one value. The elements of a list are described by a field without a name.
+
+    `title` and `description` check nothing; they are the author's words for explaining a rejection.
+    """
 
     name: str = ""
     kind: Kind = Kind.TEXT
@@ -69,6 +74,8 @@ class Field:
     distinct_items: bool | None = None
     fields: tuple[Field, ...] = ()
     items: Field | None = None
+    title: str | None = None
+    description: str | None = None
 
     def __post_init__(self) -> None:
         fitting = {Kind.LIST: {"size", "repeat"}, Kind.OBJECT: set()}.get(self.kind, {"pattern", "enum", "range"})
@@ -138,34 +145,64 @@ class Field:
         )
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A way in which documents are searched: by the values at the dotted `paths`, together.
+
+    With `within`, the path of a list, every element has a key of its own, and the paths lead from the element;
+    the empty path is the element itself. Where a value is absent there is no key.
+    """
+
+    name: str
+    paths: tuple[str, ...]
+    within: str | None = None
+
+
 @dataclass(frozen=True)
 class Shape:
     """One version of a collection's rules, named like ``clientes.v3``.
 
     Shapes are open: a document may carry fields that are not declared. `unique_key` is the dotted path of a
-    value that only one stored document may have; lacking it counts as one such value.
+    value that only one stored document may have; lacking it counts as one such value. Every load lays the
+    documents out for the `lookups`.
     """
 
     name: str
     fields: tuple[Field, ...]
     unique_key: str | None = None
+    lookups: tuple[Lookup, ...] = ()
 
     def __post_init__(self) -> None:
-        if self.unique_key and self.field(self.unique_key).kind in (Kind.OBJECT, Kind.LIST):
-            raise ValueError(f"the unique key {self.unique_key} must be a single value")
+        keys = [field for lookup in self.lookups for field in self.key_fields(lookup)]
+        for field in [*keys, *map(self.field, filter(None, [self.unique_key]))]:
+            if field.kind in (Kind.OBJECT, Kind.LIST):
+                raise ValueError(f"the key {field.name} must be a single value")
 
     @property
     def collection(self) -> str:
         """The name without its version."""
         return self.name.partition(".")[0]
 
-    def field(self, path: str) -> Field:
-        """The field at a dotted path through nested objects."""
-        found = Field(kind=Kind.OBJECT, fields=self.fields)
-        for name in path.split("."):
+    def field(self, path: str, within: str | None = None) -> Field:
+        """The field at a dotted path through nested objects, from the root or from an element of a list."""
+        found = self.field(within).items if within else Field(kind=Kind.OBJECT, fields=self.fields)
+        for name in filter(None, path.split(".")):
             found = {field.name: field for field in found.fields}[name]
         return found
 
+    def lookup(self, name: str) -> Lookup:
+        for lookup in self.lookups:
+            if lookup.name == name:
+                return lookup
+        raise LookupError(f"{self.name} declares no lookup {name}")
+
+    def key_fields(self, lookup: Lookup) -> list[Field]:
+        return [self.field(path, lookup.within) for path in lookup.paths]
+
+    def annotations(self) -> dict[str, tuple[str | None, str | None]]:
+        """The title and the description for every path. A title also covers all that lies inside its field."""
+        return dict(_annotations(self.fields, "", None))
+
     def messages(self) -> dict[str, str]:
         """A message for every possible ``path:rule``. They are made from the rules, never from values."""
         return {UNREADABLE: "must be one JSON object without repeated keys", **dict(_messages(self.fields, ""))}
@@ -175,9 +212,11 @@ class Shape:
         return Field(kind=Kind.OBJECT, fields=self.fields).to_validator()
 
     @classmethod
-    def from_validator(cls, name: str, validator: Mapping[str, Any], unique_key: str | None = None) -> Shape:
+    def from_validator(
+        cls, name: str, validator: Mapping[str, Any], unique_key: str | None = None, lookups: tuple[Lookup, ...] = ()
+    ) -> Shape:
         """The shape of a JSON Schema validator, given bare or under a ``$jsonSchema`` key."""
-        return cls(name, Field.from_validator(validator.get("$jsonSchema", validator)).fields, unique_key)
+        return cls(name, Field.from_validator(validator.get("$jsonSchema", validator)).fields, unique_key, lookups)
 
 
 def required(name: str, kind: Kind = Kind.TEXT, **rules: Any) -> Field:
@@ -195,6 +234,21 @@ def objects(*fields: Field) -> Field:
     return Field(kind=Kind.OBJECT, fields=fields)
 
 
+def by_each(*paths: str) -> tuple[Lookup, ...]:
+    """A lookup for each of `paths`, named after it."""
+    return tuple(Lookup(path, (path,)) for path in paths)
+
+
+def _annotations(fields: tuple[Field, ...], prefix: str, outer_title: str | None) -> Iterator[tuple[str, tuple]]:
+    for field in fields:
+        path, title, description = prefix + field.name, field.title, field.description
+        while field.items:
+            field = field.items
+            title, description = title or field.title, description or field.description
+        yield path, (title or outer_title, description)
+        yield from _annotations(field.fields, f"{path}.", title or outer_title)
+
+
 def _span(low: float | None, high: float | None) -> str:
     if low is None:
         return f"at most {high}"

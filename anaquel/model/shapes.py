@@ -4,7 +4,7 @@ Version 1 validates contact cards, version 2 embeds children in their parents, a
 model that the relational tables migrate to. Ids are 64-bit; amounts and quantities of version 3 are 32-bit.
 """
 
-from anaquel.model.rules import Field, Kind, Shape, objects, optional, required
+from anaquel.model.rules import Field, Kind, Lookup, Shape, by_each, objects, optional, required
 
 # Formats of contact data and calendar days. A tax id is a Mexican RFC.
 PHONE = r"^(\+\d{1,3}[- ]?)?\d{10}$"
@@ -26,7 +26,7 @@ _PHONE_LIST = {
 }
 _PERCENTAGE = {"kind": Kind.INT, "minimum": 0, "maximum": 100}
 _NAME_V1 = (required("primerNombre"), required("apellidoPaterno"), required("apellidoMaterno"))
-_NAME_V3 = (required("primer_nombre"), required("apellido_paterno"))
+_NAME_V3 = (required("primer_nombre"), required("apellido_paterno"), required("apellido_materno"))
 _CONTACT = (required("telefono", **_PHONE_LIST), required("correo", pattern=EMAIL))
 _SUPPLIER_ADDRESS = (
     required("estado"),
@@ -96,6 +96,7 @@ ORDERS_V2 = Shape(
         optional("total_descuento", Kind.NUMBER),
         required("tiempos_entrega", Kind.LIST, items=objects(required("tiempo_llegada", pattern=DAY))),
     ),
+    lookups=by_each("fecha_pedido"),
 )
 
 PURCHASE_LINES_V2 = Shape(
@@ -147,18 +148,44 @@ CATEGORIES = Shape(
     unique_key="nombre_categoria",
 )
 
+# The titles and descriptions are the store's own wording for its customer fields.
 CUSTOMERS = Shape(
     "clientes.v3",
     (
-        optional("id_cliente", Kind.LONG),
-        required("nombre_cliente", Kind.OBJECT, fields=(*_NAME_V3, optional("apellido_materno"))),
-        required("contacto", Kind.OBJECT, fields=_CONTACT),
-        optional("rfc", pattern=TAX_ID),
-        optional("nombre_empresa"),
-        optional("id_direccion", Kind.LONG),
-        optional("autenticaciones", Kind.OBJECT, fields=(required("usuario"), required("contrasena"))),
+        optional("id_cliente", Kind.LONG, description="ID único del cliente"),
+        required(
+            "nombre_cliente",
+            Kind.OBJECT,
+            title="Validación del objeto nombre_cliente",
+            fields=(
+                required("primer_nombre", description="Nombre del cliente"),
+                required("apellido_paterno", description="Apellido paterno del cliente"),
+                optional("apellido_materno", description="Apellido materno del cliente"),
+            ),
+        ),
+        required(
+            "contacto",
+            Kind.OBJECT,
+            title="Validación del objeto contacto",
+            fields=(
+                required("telefono", **_PHONE_LIST, description="Teléfono de contacto del cliente"),
+                required("correo", pattern=EMAIL, description="Correo electrónico del cliente"),
+            ),
+        ),
+        optional("rfc", pattern=TAX_ID, description="RFC del cliente"),
+        optional("nombre_empresa", description="Nombre de la empresa del cliente"),
+        optional("id_direccion", Kind.LONG, description="Referencia al ID de la dirección del cliente"),
+        optional(
+            "autenticaciones",
+            Kind.OBJECT,
+            fields=(
+                required("usuario", description="Nombre de usuario"),
+                required("contrasena", description="Contraseña encriptada"),
+            ),
+        ),
     ),
     unique_key="contacto.correo",
+    lookups=(Lookup("name", ("nombre_cliente.primer_nombre", "nombre_cliente.apellido_paterno")),),
 )
 
 PURCHASES = Shape(
@@ -169,6 +196,7 @@ PURCHASES = Shape(
         required("precio_compra", Kind.INT),
         required("id_proveedor", Kind.LONG),
     ),
+    lookups=by_each("id_proveedor"),
 )
 
 DISCOUNTS = Shape(
@@ -180,6 +208,7 @@ DISCOUNTS = Shape(
         required("fecha_inicio"),
         required("fecha_fin"),
     ),
+    lookups=by_each("fecha_inicio", "fecha_fin"),
 )
 
 RETURNS = Shape(
@@ -191,6 +220,7 @@ RETURNS = Shape(
         required("id_tipo_devolucion", Kind.LONG),
         required("id_pedido", Kind.LONG),
     ),
+    lookups=by_each("id_pedido", "id_tipo_devolucion"),
 )
 
 CUSTOMER_ADDRESSES = Shape(
@@ -210,9 +240,14 @@ SUPPLIER_ADDRESSES = Shape(
     "direcciones_proveedores.v3",
     (required("id_direccion", Kind.LONG), *_SUPPLIER_ADDRESS),
     unique_key="id_direccion",
+    lookups=(Lookup("place", ("estado", "municipio")),),
 )
 
-MARGINS = Shape("margen_ganancia.v3", (optional("id_margen", Kind.LONG), required("porcentaje", **_PERCENTAGE)))
+MARGINS = Shape(
+    "margen_ganancia.v3",
+    (optional("id_margen", Kind.LONG), required("porcentaje", **_PERCENTAGE)),
+    lookups=by_each("id_margen"),
+)
 
 ORDERS = Shape(
     "pedidos.v3",
@@ -226,6 +261,7 @@ ORDERS = Shape(
         required("id_tiempos_entrega", Kind.LONG),
         optional("id_cliente", Kind.LONG),
     ),
+    lookups=by_each("id_estado_pedido", "id_tiempos_entrega"),
 )
 
 PRODUCTS = Shape(
@@ -240,13 +276,14 @@ PRODUCTS = Shape(
         optional("estado_producto", enum=PRODUCT_STATES),
         required("id_categoria", Kind.LONG),
     ),
+    lookups=by_each("id_categoria"),
 )
 
 SUPPLIERS = Shape(
     "proveedores.v3",
     (
         optional("id_proveedor", Kind.OBJECT_ID),
-        required("nombre_proveedor", Kind.OBJECT, fields=(*_NAME_V3, required("apellido_materno"))),
+        required("nombre_proveedor", Kind.OBJECT, fields=_NAME_V3),
         required("contacto", Kind.OBJECT, fields=_CONTACT),
         required(
             "direcciones",
@@ -254,6 +291,11 @@ SUPPLIERS = Shape(
             items=objects(optional("id_direcciones", Kind.OBJECT_ID), required("pais"), *_SUPPLIER_ADDRESS),
         ),
     ),
+    lookups=(
+        Lookup("phone", ("",), within="contacto.telefono"),
+        Lookup("address_id", ("id_direcciones",), within="direcciones"),
+        Lookup("place", ("estado", "municipio", "pais"), within="direcciones"),
+    ),
 )
 
 REVIEWS = Shape(
@@ -265,6 +307,7 @@ REVIEWS = Shape(
         required("id_cliente", Kind.LONG),
         required("id_producto", Kind.LONG),
     ),
+    lookups=by_each("id_cliente", "id_producto"),
 )
 
 RETURN_TYPES = Shape(

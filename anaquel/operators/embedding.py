@@ -5,16 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from anaquel.operators.reports import stack, summarize
-from anaquel.operators.skew import join_lookup, number_within
+from anaquel.operators.reports import summarize
+from anaquel.operators.skew import join_lookup, keys_to_salt, number_within
 from anaquel.scratch import materialize
 
+# Longer lists are sorted and gathered by many tasks, in pages of this size. It never shows in a document.
 PAGE_SIZE = 10_000
 
 
 @dataclass(frozen=True)
 class Children:
-    """Rows to embed under `name`. They hold the parent's key; all their other columns go into the document.
+    """Rows to embed under `name`. All columns but the parent's key and the `hidden` ones go into the document.
 
     `order_by` lists SQL expressions, rising with nulls first, that tell any two children of a parent apart.
     """
@@ -22,9 +23,10 @@ class Children:
     name: str
     rows: DataFrame
     order_by: Sequence[str]
+    hidden: Sequence[str] = ()
 
     def element(self, key: str) -> str:
-        return f"struct({', '.join(column for column in self.rows.columns if column != key)})"
+        return f"struct({', '.join(column for column in self.rows.columns if column not in (key, *self.hidden))})"
 
     def ordered_list(self, key: str) -> str:
         """The aggregate that gathers a bounded group of these rows as a list in order."""
@@ -58,39 +60,31 @@ def embed_top(parents: DataFrame, key: str, children: Children, limit: int) -> D
 
 
 def embed_many(parents: DataFrame, key: str, lists: Sequence[Children], page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every parent with all its children of each kind as an ordered list, and their number in ``n_<name>``.
+    """One row per parent, with all its children of each kind as an ordered list.
 
-    The lists are gathered separately, so they don't multiply. No row could hold a third of a large table, and
-    no list is cut: a parent with more than `page_size` children of a kind continues in further rows that
-    repeat its own columns. ``page`` counts a parent's rows from 0.
+    The lists are gathered separately, so they don't multiply. A long one is built in parallel pages, which are
+    only put end to end. For lists that may outgrow a row, see `anaquel.sources.long_lists`.
     """
-    lengths = _long_list_lengths(lists, key, page_size)
-    if lengths is None:
-        documents = parents.selectExpr("*", "0L AS page", *(f"bigint(NULL) AS n_{one.name}" for one in lists))
-    else:
-        last_page = f"(greatest(1, {', '.join(f'n_{one.name}' for one in lists)}) - 1) div {page_size}"
-        documents = parents.join(lengths, key, "left").selectExpr("*", f"explode(sequence(0, {last_page})) AS page")
-
-    columns = [*parents.columns, "page"]
     for children in lists:
         name = children.name
-        documents = documents.join(_pages(children, key, page_size, lengths), [key, "page"], "left")
-        columns += [f"coalesce({name}, array()) AS {name}", f"coalesce(n_{name}, array_size({name}), 0) AS n_{name}"]
-    return documents.selectExpr(*columns)
-
-
-def share_violations(validated: DataFrame, key: str, name: str) -> DataFrame:
-    """Give all rows of a parent whose list `name` has several pages the violations of them all."""
-    of_pages = validated.where(f"n_{name} > size({name})").selectExpr(key, "explode(violations) AS violation")
-    shared = materialize(summarize(of_pages, [key], "sort_array(collect_set(violation)) AS _shared"))
-    return join_lookup(validated, shared, key).selectExpr(
-        "* EXCEPT (violations, _shared)", "coalesce(_shared, violations) AS violations"
-    )
+        gathered, pages = _gather(children, key, page_size)
+        if pages is not None:
+            gathered = gathered.union(summarize(pages, [key], f"{joined_pages(name)} AS {name}"))
+        whole = f"coalesce({name}, array()) AS {name}"
+        parents = parents.join(gathered, key, "left").selectExpr(*parents.columns, whole)
+    return parents
 
 
 def bucket(children: Children, key: str, size: int) -> DataFrame:
     """One row of key, ``page`` and list for each run of `size` children of a key."""
-    return _pages(children, key, size, _long_list_lengths([children], key, size))
+    short, pages = _gather(children, key, size)
+    short = short.selectExpr(key, "0L AS page", children.name)
+    return short if pages is None else short.union(pages)
+
+
+def joined_pages(name: str) -> str:
+    """The aggregate that puts a key's rows from `bucket` together as one list."""
+    return f"flatten(sort_array(collect_list(struct(page, {name}))).{name})"
 
 
 def extract(documents: DataFrame, name: str, *keep: str) -> DataFrame:
@@ -105,22 +99,13 @@ def extract_outer(documents: DataFrame, name: str, *keep: str) -> DataFrame:
     return exploded.selectExpr(*exploded.columns[:-2], "coalesce(pos, -1) AS pos", "_element.*")
 
 
-def _long_list_lengths(lists: Sequence[Children], key: str, size: int) -> DataFrame | None:
-    """The lengths ``n_<name>`` of all lists of those keys that need several pages, if any do."""
-    members = stack(children.rows.selectExpr(key, f"1 AS n_{children.name}") for children in lists)
-    names = members.columns[1:]
-    counts = summarize(members.where(f"{key} IS NOT NULL"), [key], *(f"count({name}) AS {name}" for name in names))
-    lengths = materialize(counts.where(" OR ".join(f"{name} > {size}" for name in names)))
-    return None if lengths.isEmpty() else lengths
-
-
-def _pages(children: Children, key: str, size: int, lengths: DataFrame | None) -> DataFrame:
-    """Short lists go straight to their one page. Only the rows of long ones are ranked, in parallel slices."""
-    rows = children.rows.where(f"{key} IS NOT NULL")
-    placed = rows.selectExpr("*", "0L AS page")
-    if lengths is not None:
-        long_keys = lengths.where(f"n_{children.name} > {size}").selectExpr(key)
-        ranked = number_within(join_lookup(rows, long_keys, key, "semi"), key, children.order_by, "_place")
-        long = ranked.selectExpr(*rows.columns, f"_place div {size} AS page")
-        placed = join_lookup(placed, long_keys, key, "anti").union(long)
-    return summarize(placed, [key, "page"], f"{children.ordered_list(key)} AS {children.name}")
+def _gather(children: Children, key: str, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The lists of up to `size` children, and the pages of longer ones, if any. Only these are ranked, in slices."""
+    rows, as_list = children.rows.where(f"{key} IS NOT NULL"), f"{children.ordered_list(key)} AS {children.name}"
+    long_keys = materialize(rows.groupBy(key).count().where(f"count > {size}").select(key))
+    if long_keys.isEmpty():
+        return summarize(rows, [key], as_list), None
+    hot = keys_to_salt(rows, {key: long_keys})[key]
+    short, long = (join_lookup(rows, long_keys, key, how, hot) for how in ("anti", "semi"))
+    ranked = number_within(long, key, children.order_by, "_place")
+    return summarize(short, [key], as_list), summarize(ranked, [key, f"_place div {size} AS page"], as_list)

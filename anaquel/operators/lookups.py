@@ -10,12 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.sql import literal
+from anaquel.functions.sql import constant
 from anaquel.operators.skew import join_lookup
 from anaquel.scratch import materialize
 
-# The text wanted at each of some dotted paths. A path that is left out may hold anything, null included.
-Request = Mapping[str, str]
+MAX_PUSHED_KEYS = 1_000
+
+# The value wanted at each of some dotted paths. A path that is left out may hold anything, null included.
+Request = Mapping[str, str | int | float]
 
 
 def by_values(documents: DataFrame, path: str, values: Sequence) -> DataFrame:
@@ -28,6 +30,21 @@ def by_keys(documents: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return join_lookup(documents.where(f"{key} IS NOT NULL"), wanted.toDF(key).distinct(), key, "semi")
 
 
+def skip_to(stored: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """At least the `stored` rows whose `key`, a text or a whole number, is in the one-column table `wanted`.
+
+    A join reads all of a table, whatever its order. This is the filter to put before it so that Parquet can skip:
+    the keys themselves if they are few, and else their range.
+    """
+    wanted = wanted.toDF(key).where(f"{key} IS NOT NULL")
+    n_keys, *span = wanted.selectExpr(f"approx_count_distinct({key}, 0.2)", f"min({key})", f"max({key})").first()
+    if span[0] is None:
+        return stored.where("false")
+    if n_keys > MAX_PUSHED_KEYS or span[0] == span[1]:
+        return stored.where(f"{key} >= {constant(span[0])} AND {key} <= {constant(span[1])}")
+    return stored.where(f"{key} IN ({', '.join(constant(value) for (value,) in wanted.distinct().collect())})")
+
+
 def by_dates(documents: DataFrame, path: str, start: datetime.date, end: datetime.date) -> DataFrame:
     """The documents dated from `start`, included, to `end`, excluded, so that adjoining ranges share none."""
     return documents.where(f"{path} >= DATE '{start}' AND {path} < DATE '{end}'")
@@ -41,28 +58,10 @@ def by_requests(documents: DataFrame, requests: Sequence[Request]) -> DataFrame:
     return matching.selectExpr(f"explode(array_remove(array({numbers}), 0)) AS request_no", "*")
 
 
-def by_element_requests(documents: DataFrame, path: str, requests: Sequence[Request]) -> DataFrame:
-    """Like `by_requests` for the objects in a list. All parts of a request must hold on the same element.
-
-    ``places`` lists the positions of the elements that match.
-    """
-    places = ", ".join(
-        f"array_remove(transform({path}, (item, place) -> if({_condition(request, 'item.')}, place, -1)), -1)"
-        for request in requests
-    )
-    answered = documents.selectExpr(f"posexplode(array({places})) AS (_request, places)", "*")
-    return answered.where("size(places) > 0").selectExpr("_request + 1 AS request_no", "places", *documents.columns)
-
-
-def by_element_keys(documents: DataFrame, values: str, name: str, wanted: DataFrame, *details: str) -> DataFrame:
-    """One row per document and value of its list `values` that is in the one-column table `wanted`.
-
-    The value is added as `name`, and its first place in the list as ``pos``. `details` are expressions on
-    ``pos``; they are evaluated before the join, so that whole lists need not go through it.
-    """
-    elements = documents.selectExpr("*", f"posexplode({values}) AS (pos, {name})")
-    firsts = elements.where(f"array_position({values}, {name}) = pos + 1")
-    return by_keys(firsts.selectExpr("*", *details), name, wanted)
+def matching(documents: DataFrame, requests: Sequence[Request], within: str | None = None) -> DataFrame:
+    """The documents that meet any of `requests`. With `within`, one element of that list must meet all its parts."""
+    condition = " OR ".join(_condition(request, "item" if within else "") for request in requests) or "false"
+    return documents.where(f"exists({within}, item -> {condition})" if within else condition)
 
 
 def active_on(rows: DataFrame, day: str, periods: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -82,5 +81,6 @@ def _month_number(date: str) -> str:
     return f"year({date}) * 12 + month({date})"
 
 
-def _condition(request: Request, prefix: str = "") -> str:
-    return "(" + " AND ".join(f"{prefix}{path} = {literal(text)}" for path, text in request.items()) + ")"
+def _condition(request: Request, root: str = "") -> str:
+    tests = (f"{'.'.join(filter(None, (root, path)))} = {constant(value)}" for path, value in request.items())
+    return f"({' AND '.join(tests)})"

@@ -1,31 +1,58 @@
 """Following references. A target's id column has the name of the column that points to it, and is unique."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from anaquel.operators.skew import join_lookup
+from anaquel.operators.skew import HotKeys, is_broadcast, join_lookup, keys_to_salt
+from anaquel.scratch import materialize
 
 
-def resolve(rows: DataFrame, key: str, target: DataFrame, name: str, via: str | None = None) -> DataFrame:
-    """Add the target row as the object `name`, which is null for a null or unknown reference.
+class Link(NamedTuple):
+    """The column `key` points to the row of `target` that is to become the object `name`.
 
-    With `via`, the reference is a field of that object, which an earlier step resolved.
+    With `via`, the reference is a field of that object, which an earlier link resolves.
     """
-    referring = rows.selectExpr("*", f"{via}.{key} AS _reference" if via else f"{key} AS _reference")
-    targets = target.selectExpr(f"{key} AS _reference", f"struct(*) AS {name}")
-    return join_lookup(referring, targets, "_reference").drop("_reference")
 
+    key: str
+    target: DataFrame
+    name: str
+    via: str | None = None
 
-def orphans(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:
+
+def resolve(rows: DataFrame, *links: Link) -> DataFrame:
+    """Add each link's target row as an object, which is null for a null or unknown reference.
+
+    The hot values of all direct references are found in one pass. If a further one needs that too, the rows are
+    stored first, so that no join runs twice.
+    """
+    direct = [link for link in links if link.via not in {other.name for other in links}]
+    further = [link for link in links if link not in direct]
+    keys = [f"_to_{link.name}" for link in direct]
+    references = (f"{link.via}.{link.key}" if link.via else link.key for link in direct)
+    targets = {
+        key: link.target.selectExpr(f"{link.key} AS {key}", f"struct(*) AS {link.name}")
+        for key, link in zip(keys, direct)
+    }
+    rows = rows.selectExpr("*", *(f"{reference} AS {key}" for reference, key in zip(references, keys)))
+    for key, hot in keys_to_salt(rows, targets).items():
+        rows = join_lookup(rows, targets[key], key, hot=hot).drop(key)
+    if not further:
+        return rows
+    return resolve(rows if all(is_broadcast(link.target) for link in further) else materialize(rows), *further)
+
+
+def orphans(rows: DataFrame, key: str, target: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows whose reference points to nothing. A null reference points nowhere, and is no orphan."""
-    return join_lookup(rows.where(f"{key} IS NOT NULL"), target.select(key), key, "anti")
+    return join_lookup(rows.where(f"{key} IS NOT NULL"), target.select(key), key, "anti", hot)
 
 
 def mark_broken(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``broken``: the sorted names of those references, the keys of `targets`, that point to nothing."""
+    lookups = {key: targets[key].selectExpr(key, f"true AS _has_{key}") for key in sorted(targets)}
     marked, faults = rows, []
-    for key in sorted(targets):
-        marked = join_lookup(marked, targets[key].selectExpr(key, f"true AS _has_{key}"), key)
+    for key, hot in keys_to_salt(rows, lookups).items():
+        marked = join_lookup(marked, lookups[key], key, hot=hot)
         faults.append(f"if({key} IS NOT NULL AND _has_{key} IS NULL, '{key}', '')")
     return marked.selectExpr(*rows.columns, f"array_remove(array({', '.join(faults)}), '') AS broken")

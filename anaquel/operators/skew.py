@@ -1,7 +1,7 @@
 """Joins and rankings that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,11 @@ from anaquel.functions.sql import identifier
 from anaquel.operators.reports import summarize
 from anaquel.scratch import checkpoint
 
-# A key is hot from 1% of the rows, so there are at most 100 such keys. Adaptive execution splits milder skew.
-MAX_HOT_KEYS = 100
+# A key is hot once it alone would fill a shuffle partition, or from 1% of the rows if partitions are fewer.
 MIN_HOT_ROWS = 100
+_MIN_SHARES = 100
+_COUNTERS_PER_SHARE = 10
+_MAX_COUNTERS = 1_000_000
 
 # Salts are hashed to partitions, so a few partitions fill evenly only if there are many more salts.
 _MIN_SALTS = 256
@@ -36,7 +38,7 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a column that hold 1% or more of a table's rows, known by their hashes. Null can be one."""
+    """The values of a column that are too frequent for one partition, known by their hashes. Null can be one."""
 
     key: str
     sql_type: str
@@ -47,6 +49,9 @@ class HotKeys:
     def condition(self) -> str:
         return f"xxhash64(try_cast({self.key} AS {self.sql_type})) IN ({', '.join(map(str, self.hashes))})"
 
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row of a hot key one of the salts, and all other rows salt 0."""
         # Ids tell different rows apart and the partition tells copies apart; both are the same on a retry.
@@ -60,25 +65,45 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {last_salt})) AS {salt}")
 
 
+_NO_HOT_KEYS = HotKeys("", "", (), 1)
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """The hot values of each of `keys`. Finding them all takes one pass, with sketches of fixed size."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = min(max(n_partitions, _MIN_SHARES), _MAX_COUNTERS // _COUNTERS_PER_SHARE)
+    sketches = [f"approx_top_k(xxhash64({key}), {n_shares}, {_COUNTERS_PER_SHARE * n_shares})" for key in keys]
+    total, *tops = rows.selectExpr("count(*)", *sketches).first() if keys else [0]
+    least, types = max(MIN_HOT_ROWS, total / n_shares), dict(rows.dtypes)
+    hashes = (tuple(entry["item"] for entry in top if entry["count"] >= least) for top in tops)
+    return {key: HotKeys(key, types[key], hot, max(n_partitions, _MIN_SALTS)) for key, hot in zip(keys, hashes)}
+
+
 def hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
-    """The hot values of `key`, if it has any. Finding them takes one pass with a sketch of fixed size."""
-    sketch = f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    total, top = rows.selectExpr("count(*)", sketch).first()
-    hashes = tuple(entry["item"] for entry in top if entry["count"] >= max(MIN_HOT_ROWS, total / MAX_HOT_KEYS))
-    n_salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
-    return HotKeys(key, dict(rows.dtypes)[key], hashes, n_salts) if hashes else None
+    """The hot values of `key`, if it has any."""
+    return hot_keys_of(rows, [key])[key] or None
+
 
+def keys_to_salt(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
+    """What `join_lookup` needs to know for joining `rows` with each of `lookups`, found in one pass at most."""
+    shuffled = [key for key, lookup in lookups.items() if not is_broadcast(lookup)]
+    return dict.fromkeys(lookups, _NO_HOT_KEYS) | hot_keys_of(rows, shuffled)
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, with `lookup`, which has few rows per key.
 
     Spark broadcasts a lookup that is under its size threshold, and then `rows` don't move. With a larger one,
     the rows of each hot key are salted over all partitions and that key's lookup rows are copied to each.
+
+    Finding those keys computes `rows` once more. In a chain of joins, pass them as `hot`, from `keys_to_salt`.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     added = [] if how in ("semi", "anti") else [column for column in lookup.columns if column != key]
-    if not _is_broadcast(lookup) and (hot := hot_keys(rows, key)):
+    if hot := keys_to_salt(rows, {key: lookup})[key] if hot is None else replace(hot, key=key):
         joined = hot.scatter(rows, "_salt").join(hot.copy(lookup, "_salt"), [key, "_salt"], how)
     else:
         joined = rows.join(lookup, key, how)
@@ -91,7 +116,7 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -
     Such a chain of joins shares one shuffle, which adaptive execution won't split, so hot keys are salted.
     """
     tables, salts = [parents, *children], []
-    shuffled = not all(map(_is_broadcast, tables))
+    shuffled = not all(map(is_broadcast, tables))
     for position, child in enumerate(children, 1):
         if shuffled and (hot := hot_keys(child, key)):
             salts.append(f"_salt{position}")
@@ -120,7 +145,8 @@ def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str)
     return sliced.join(shifts, [key, "_slice"]).selectExpr(*rows.columns, f"_row + _shift AS {name}")
 
 
-def _is_broadcast(rows: DataFrame) -> bool:
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes `rows` for small enough to broadcast."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) <= threshold
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from anaquel.functions import text
 from anaquel.operators.reports import summarize
-from anaquel.operators.skew import join_lookup
+from anaquel.operators.skew import join_lookup, keys_to_salt
 from anaquel.scratch import materialize
 
 
@@ -31,10 +31,10 @@ def restore_accents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace damaged values of `columns` by their intact form, where any of these columns has one."""
     dictionary = accent_dictionary(rows.selectExpr(f"explode(array({', '.join(columns)})) AS value"))
     dictionary = materialize(dictionary.drop("share"))
-    restored = rows
-    for column in columns:
-        keyed = restored.selectExpr("*", f"{text.stripped(column)} AS damaged")
-        restored = join_lookup(keyed, dictionary, "damaged").selectExpr(
-            *(f"coalesce(intact, {name}) AS {name}" if name == column else name for name in rows.columns)
-        )
-    return restored
+    keyed = rows.selectExpr("*", *(f"{text.stripped(column)} AS _{column}" for column in columns))
+    lookups = {f"_{column}": dictionary.toDF(f"_{column}", f"_intact_{column}") for column in columns}
+    for key, hot in keys_to_salt(keyed, lookups).items():
+        keyed = join_lookup(keyed, lookups[key], key, hot=hot)
+    return keyed.selectExpr(
+        *(f"coalesce(_intact_{name}, {name}) AS {name}" if name in columns else name for name in rows.columns)
+    )

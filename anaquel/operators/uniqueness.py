@@ -1,21 +1,22 @@
 """Unique keys: of the valid documents that share a key, the first one wins.
 
 Placeholder emails and absent keys make some keys very frequent, so nothing here partitions whole documents
-by key. The winners come from an aggregation, which combines on the map side, and are joined back by row.
+by key. The winners come from an aggregation, which combines on the map side, and are brought back by row.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from anaquel.functions import json_values
+from anaquel.functions import json_values, lookup_keys
 from anaquel.functions.sql import switch
 from anaquel.model.rules import Shape
-from anaquel.operators.reports import summarize
+from anaquel.operators.reports import stack, summarize
+from anaquel.operators.skew import hot_keys
 from anaquel.operators.validation import is_labelled, once, validate_arrivals
 from anaquel.scratch import materialize
 
-ARRIVAL_COLUMNS = ("id_llegada", "id_lote", "coleccion", "enviado", "documento")
+_IDS_PER_BLOCK = 2**18
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: str, latest: bool = False) -> DataFrame:
@@ -35,38 +36,47 @@ def judge(validated: DataFrame, shape: Shape, order_by: Sequence[str] = ()) -> D
 
     numbered = materialize(validated.selectExpr("*", "monotonically_increasing_id() AS _row"))
     first = f"min_by(_row, struct({', '.join([*order_by, '_row'])})) AS _row"
-    firsts = summarize(numbered.where("size(violations) = 0"), [shape.unique_key], first)
-    winners = firsts.selectExpr("_row", "true AS _wins")
-    status = "CASE WHEN size(violations) > 0 THEN 'invalid' WHEN _wins THEN 'accepted' ELSE 'duplicate' END"
-    return numbered.join(winners, "_row", "left").selectExpr(*validated.columns, f"{status} AS status")
+    valid = numbered.where("size(violations) = 0")
+    losers = valid.selectExpr("_row", "true AS _loses").join(summarize(valid, [shape.unique_key], first), "_row", "anti")
+    status = "CASE WHEN size(violations) > 0 THEN 'invalid' WHEN _loses THEN 'duplicate' ELSE 'accepted' END"
+    return numbered.join(materialize(losers), "_row", "left").selectExpr(*validated.columns, f"{status} AS status")
 
 
 def claim_keys(arrivals: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """Arrivals with their ``violations`` and the ``unique_key`` that they claim, which is null if none.
+    """Arrivals with their ``violations`` and, if valid, the ``unique_key`` that they claim and their ``lookup_keys``.
 
-    The key is the value's JSON text, so 7 and 7.00 agree, and an absent value is the one key ``null``.
+    The unique key is the value's JSON text, so 7 and 7.00 agree, and an absent value is the one key ``null``.
     """
-    keys = {shape.name: _key_text(shape) for shape in shapes if shape.unique_key}
-    claimed = f"cast(if(size(violations) = 0, {switch('coleccion', keys)}, NULL) AS string) AS unique_key"
-    return validate_arrivals(arrivals, shapes).selectExpr(*ARRIVAL_COLUMNS, "violations", claimed)
+    unique = {shape.name: _key_text(shape) for shape in shapes if shape.unique_key}
+    listed = {shape.name: lookup_keys.of_document(shape, "document") for shape in shapes if shape.lookups}
+    return validate_arrivals(arrivals, shapes).selectExpr(
+        "* EXCEPT (document)",
+        f"cast(if(size(violations) = 0, {switch('coleccion', unique)}, NULL) AS string) AS unique_key",
+        f"cast(if(size(violations) = 0, {switch('coleccion', listed)}, NULL) AS {lookup_keys.KEYS_TYPE}) AS lookup_keys",
+    )
 
 
 def judge_claims(claims: DataFrame, shapes: Sequence[Shape], holders: DataFrame | None = None) -> DataFrame:
     """The distinct rows of `claim_keys` with ``status``: unknown_collection, invalid, duplicate or accepted.
 
-    `holders` are the stored documents that have keys; see `first_claims`. With unique keys, `claims` are read
-    twice, so materialize them.
+    `holders` are the stored documents that have keys; see `first_claims`. `claims` are read several times.
+
+    Documents are shuffled once, in blocks of one label and neighbouring ids, which is also how they are best stored.
+    Winners are found on narrow columns and sent along as marks, each of which sorts just behind its arrival's copies.
     """
-    if any(shape.unique_key for shape in shapes):
-        winners = first_claims(claims, holders).selectExpr("id_llegada", "true AS _wins")
-        decided = once(claims).join(winners, "id_llegada", "left")
-    else:
-        decided = once(claims).selectExpr("*", "true AS _wins")
+    rows = claims
+    if flood := hot_keys(claims, "id_llegada"):
+        rows = claims.where(f"NOT {flood.condition}").union(once(claims.where(flood.condition)))
+    keyed = claims.where(is_labelled([shape for shape in shapes if shape.unique_key]))
+    marks = first_claims(keyed, holders).selectExpr("coleccion", "id_llegada", "true AS _mark")
+    block = f"PARTITION BY coleccion, id_llegada DIV {_IDS_PER_BLOCK} ORDER BY id_llegada, _mark"
+    paired = stack([rows, marks]).selectExpr("*", f"lead(struct(id_llegada, _mark)) OVER ({block}) AS _next")
+    is_last_copy = "_mark IS NULL AND (_next._mark OR NOT _next.id_llegada <=> id_llegada)"
     status = f"""CASE WHEN ({is_labelled(shapes)}) IS NOT TRUE THEN 'unknown_collection'
                       WHEN size(violations) > 0 THEN 'invalid'
-                      WHEN unique_key IS NULL OR _wins THEN 'accepted'
+                      WHEN unique_key IS NULL OR _next._mark THEN 'accepted'
                       ELSE 'duplicate' END"""
-    return decided.selectExpr(*claims.columns, f"{status} AS status")
+    return paired.where(is_last_copy).selectExpr(*claims.columns, f"{status} AS status")
 
 
 def first_claims(claims: DataFrame, holders: DataFrame | None = None) -> DataFrame:

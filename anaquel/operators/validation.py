@@ -9,8 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from anaquel.functions import json_values
-from anaquel.functions.sql import identifier, literals, switch
+from anaquel.functions import json_values, unusual_json
+from anaquel.functions.sql import identifier, literal, literals, switch
 from anaquel.functions.violations import (
     NO_VIOLATIONS,
     declared_members,
@@ -50,11 +50,16 @@ def once(arrivals: DataFrame) -> DataFrame:
 
 
 def parse(arrivals: DataFrame) -> DataFrame:
-    """Add ``document``, the text as a variant, or null if it is not a strict JSON object."""
+    """Add ``document``, the text as a variant, or null if it is not a strict JSON object.
+
+    A text that a variant can't hold exactly is read through its `unusual_json.stand_in`.
+    """
     if "document" in arrivals.columns:
         return arrivals
     sealed = with_computed(arrivals, "_sealed", json_values.parse_sealed("documento"))
-    return with_computed(sealed, "document", json_values.unseal("_sealed", "documento", "{"), using="_sealed")
+    both = sealed.withColumn("_stand_in", unusual_json.stand_in("documento", "_sealed"))
+    document = f"coalesce(try_parse_json(_stand_in), {json_values.unseal('_sealed', 'documento')})"
+    return with_computed(both, "document", document, using="_sealed, _stand_in")
 
 
 def validate_arrivals(arrivals: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
@@ -112,6 +117,17 @@ def message_of(violation: str, shape: Shape) -> str:
     return f"map({literals(text for pair in shape.messages().items() for text in pair)})[{violation}]"
 
 
+def explanation_of(violation: str, shape: Shape) -> str:
+    """An expression for a ``path:rule`` taken apart, with the title and description that `shape` gives the path."""
+    path = f"regexp_replace({violation}, ':[a-z]+$', '')"
+    title, description = (
+        switch(path, {where: literal(texts[n]) for where, texts in shape.annotations().items() if texts[n]}, "string(NULL)")
+        for n in range(2)
+    )
+    rule = f"substring_index({violation}, ':', -1)"
+    return f"struct({path} AS path, {rule} AS rule, {title} AS title, {description} AS description)"
+
+
 def count_violations(validated: DataFrame) -> DataFrame:
     """How many rows have each violation."""
     exploded = validated.selectExpr("explode(violations) AS violation")

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anaquel.concurrency import map_concurrently
 from anaquel.functions import text
 from anaquel.functions.sql import literals
 from anaquel.functions.violations import typed_violations
@@ -12,7 +13,7 @@ from anaquel.model.references import REFERENCES, Reference
 from anaquel.model.rules import Shape
 from anaquel.operators.references import orphans
 from anaquel.operators.reports import stack, summarize, text_table
-from anaquel.operators.skew import join_lookup
+from anaquel.operators.skew import join_lookup, keys_to_salt
 from anaquel.operators.spelling import accent_dictionary
 from anaquel.operators.uniqueness import first_per_key
 from anaquel.operators.validation import valid_documents
@@ -109,15 +110,20 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the rows whose reference points to nothing, for every reference of the model."""
     source = Extracts(spark, source_dir)
 
-    def check(reference: Reference) -> DataFrame:
-        children = source.read(reference.table)
-        pointers = children.selectExpr(f"{children.columns[0]} AS child_id", reference.column)
-        found = without_copies(orphans(pointers, reference.column, source.read(reference.target)), reference.table)
-        return found.selectExpr(
-            f"'{reference.name}' AS reference_name", "child_id", f"{reference.column} AS missing_id"
-        )
+    def check(table: str) -> DataFrame:
+        children, references = source.read(table), [one for one in REFERENCES if one.table == table]
+        targets = {one.column: source.read(one.target).select(one.column) for one in references}
+        hot = keys_to_salt(children, targets)
+
+        def report(reference: Reference) -> DataFrame:
+            key = reference.column
+            pointers = children.selectExpr(f"{children.columns[0]} AS child_id", key)
+            found = without_copies(orphans(pointers, key, targets[key], hot[key]), table)
+            return found.selectExpr(f"'{reference.name}' AS reference_name", "child_id", f"{key} AS missing_id")
+
+        return stack(map(report, references))
 
-    return stack(map(check, REFERENCES))
+    return stack(map_concurrently(spark, check, dict.fromkeys(reference.table for reference in REFERENCES)))
 
 
 def unique_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def suppliers_referenced(rows: DataFrame, addresses: DataFrame) -> DataFrame:
 def suppliers(rows: DataFrame, addresses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Suppliers as their collection declares them: with object ids, and all their addresses in one list.
 
-    ``source_id`` keeps the integer key. An outsize list continues on further pages; see `embed_many`.
+    The last column, ``source_id``, keeps the integer key beside the document.
     """
     elements = addresses.dropDuplicates(["id_direccion_proveedor"]).selectExpr(
         "id_proveedor",
@@ -88,6 +88,7 @@ def suppliers(rows: DataFrame, addresses: DataFrame, page_size: int = PAGE_SIZE)
         *ADDRESS_FIELDS,
         "id_direccion_proveedor AS source_id",
     )
-    embedded = embed_many(rows, "id_proveedor", [Children("direcciones", elements, ["source_id"])], page_size)
+    children = Children("direcciones", elements, ["source_id"], hidden=["source_id"])
+    embedded = embed_many(rows, "id_proveedor", [children], page_size)
     fields = nest({**_SUPPLIER, "id_proveedor": object_id("proveedores", "id_proveedor"), **BUSINESS})
-    return embedded.selectExpr(*fields, "direcciones", "n_direcciones", "page", "id_proveedor AS source_id")
+    return embedded.selectExpr(*fields, "direcciones", "id_proveedor AS source_id")

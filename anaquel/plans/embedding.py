@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from anaquel.functions.documents import day_text
 from anaquel.operators.embedding import PAGE_SIZE, Children, bucket, embed_many, embed_one, embed_top, extract_outer
 from anaquel.operators.lookups import active_on
-from anaquel.operators.references import resolve
-from anaquel.operators.reports import summarize
+from anaquel.operators.references import Link, resolve
+from anaquel.operators.reports import stack, summarize
 from anaquel.operators.skew import join_lookup
 from anaquel.scratch import materialize
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
+from anaquel.sources.long_lists import PagedDocuments
 
 OVERSIZED_LIST = 1_000
 NEWEST_REVIEWS = 3
@@ -75,26 +76,22 @@ def embed_supplier_children(
         Children("direcciones", source.read_distinct("direcciones_proveedores"), ["id_direccion_proveedor"]),
         Children("compras", source.read("compras"), ["id_compra"]),
     ]
-    embedded = embed_many(source.read("proveedores"), "id_proveedor", lists, page_size)
+    stored = PagedDocuments(target or Database.scratch(spark), "proveedores_with_children", "id_proveedor", page_size)
+    stored.store(source.read("proveedores"), lists)
 
-    address = "struct(one.id_direccion_proveedor AS child_id, one.calle, cast(NULL AS decimal(18,2)) AS precio_compra)"
-    purchase = "struct(one.id_compra AS child_id, string(NULL) AS calle, one.precio_compra)"
-    pages = _store(embedded, "proveedores_with_children", target).selectExpr(
-        "id_proveedor",
-        "page",
-        f"""stack(2, 'direcciones', n_direcciones, transform(direcciones, one -> {address}),
-                     'compras', n_compras, transform(compras, one -> {purchase})) AS (list_name, total, items)""",
-    )
-    filled = pages.where("page = 0 OR size(items) > 0")
-    return extract_outer(filled, "items", "id_proveedor", "list_name", "page", "total").selectExpr(
+    def report(children: Children, detail: str) -> DataFrame:
+        columns = f"'{children.name}' AS list_name", f"{children.order_by[0]} AS child_id", detail
+        return stored.elements(children.name).selectExpr("id_proveedor", "pos", "list_length", *columns)
+
+    return stack(map(report, lists, ["calle", "precio_compra"])).selectExpr(
         "id_proveedor",
         "list_name",
-        f"int(page * {page_size} + pos) AS pos",
+        "int(pos) AS pos",
         "child_id",
         "calle",
         "precio_compra",
-        "int(total) AS list_length",
-        f"total > {OVERSIZED_LIST} AS oversized",
+        "int(list_length) AS list_length",
+        f"list_length > {OVERSIZED_LIST} AS oversized",
     )
 
 
@@ -121,8 +118,8 @@ def customer_profile_documents(spark: SparkSession, source_dir: str, target: Dat
 
     addresses = Children("direcciones", source.read("direcciones"), ["id_direccion"])
     profiles = embed_many(summed.selectExpr(*customers.columns, activity), "id_cliente", [addresses])
-    stored = _store(profiles, "clientes_profiles", target).where("page = 0")
-    return stored.selectExpr("id_cliente", "n_direcciones AS n_addresses", "activity.*")
+    stored = _store(profiles, "clientes_profiles", target)
+    return stored.selectExpr("id_cliente", "bigint(size(direcciones.id_direccion)) AS n_addresses", "activity.*")
 
 
 def product_review_documents(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
@@ -158,9 +155,12 @@ def bucket_customer_orders(spark: SparkSession, source_dir: str, target: Databas
 def resolve_return_references(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Follow each return to its type, its order and that order's customer."""
     source = Extracts(spark, source_dir)
-    returns = resolve(source.read("devoluciones"), "id_pedido", source.read("pedidos"), "pedido")
-    returns = resolve(returns, "id_cliente", source.read("clientes"), "cliente", via="pedido")
-    returns = resolve(returns, "id_tipo_devolucion", source.read("tipos_devolucion"), "tipo_devolucion")
+    returns = resolve(
+        source.read("devoluciones"),
+        Link("id_pedido", source.read("pedidos"), "pedido"),
+        Link("id_tipo_devolucion", source.read("tipos_devolucion"), "tipo_devolucion"),
+        Link("id_cliente", source.read("clientes"), "cliente", via="pedido"),
+    )
     return _store(returns, "devoluciones_resolved", target).selectExpr(
         "id_devolucion",
         "tipo_devolucion.descripcion AS tipo",
@@ -179,9 +179,12 @@ def resolve_return_references(spark: SparkSession, source_dir: str, target: Data
 def resolve_review_references(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Follow each distinct review to its customer, its product and that product's category."""
     source = Extracts(spark, source_dir)
-    reviews = resolve(source.read_distinct("resenas"), "id_cliente", source.read("clientes"), "cliente")
-    reviews = resolve(reviews, "id_producto", source.read("productos"), "producto")
-    reviews = resolve(reviews, "id_categoria", source.read("categorias"), "categoria", via="producto")
+    reviews = resolve(
+        source.read_distinct("resenas"),
+        Link("id_cliente", source.read("clientes"), "cliente"),
+        Link("id_producto", source.read("productos"), "producto"),
+        Link("id_categoria", source.read("categorias"), "categoria", via="producto"),
+    )
     return _store(reviews, "resenas_resolved", target).selectExpr(
         "id_resena",
         "id_cliente",

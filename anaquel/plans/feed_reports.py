@@ -5,7 +5,7 @@ They examine each document where it is read and drop redeliveries afterwards, so
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anaquel.functions import json_values
+from anaquel.functions import json_values, unusual_json
 from anaquel.functions.sql import let, literal, switch
 from anaquel.functions.violations import json_violations, undeclared_keys, undeclared_paths
 from anaquel.model.shapes import ALL_SHAPES
@@ -61,11 +61,14 @@ def field_type_census(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A document's paths take more room than its text, so here redeliveries are dropped first.
     """
-    arrivals = parse(spread(once(Extracts(spark, source_dir).read("llegadas"))))
+    arrivals = spread(once(Extracts(spark, source_dir).read("llegadas")))
+    arrivals = with_computed(arrivals, "sealed", json_values.parse_sealed("documento"))
+    arrivals = arrivals.withColumn("unusual", unusual_json.typed_paths("documento", "sealed"))
+    arrivals = with_computed(arrivals, "document", json_values.unseal("sealed", "documento"), using="sealed")
     kind = json_values.json_type("node.value", "node.stored_as")
     entries = f"transform({json_values.all_values('document', 'documento')}, node -> concat({kind}, ' ', node.path))"
     # A document lists its entries twice, once without repeats, so both counts are plain sums.
-    lists = with_computed(arrivals, "entries", entries).selectExpr(
+    lists = with_computed(arrivals, "entries", f"coalesce(unusual, {entries})").selectExpr(
         "coleccion", "stack(2, false, entries, true, array_distinct(entries)) AS (is_distinct, listed)"
     )
     counted = summarize(

@@ -1,19 +1,25 @@
 """Loading the feed of raw, untrusted documents into collections, and reading them back."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.functions import json_values
+from anaquel.functions.sql import literal
 from anaquel.model import shapes
 from anaquel.model.rules import Kind, Shape
 from anaquel.operators.ordered_inserts import with_stops
+from anaquel.operators.reports import stack, text_table
 from anaquel.operators.skew import spread
-from anaquel.operators.validation import VIOLATIONS_AS_TEXT, arrivals_for, declared_fields, once, read_strictly
+from anaquel.operators.validation import VIOLATIONS_AS_TEXT, arrivals_for, declared_fields, once, parse, read_strictly
 from anaquel.plans import documents
-from anaquel.sources import collections
+from anaquel.sources import array_loads, collections, json_files
 from anaquel.sources.collections import Collection
-from anaquel.sources.database import Database
-from anaquel.sources.extracts import Extracts
-from anaquel.sources.inbox import Inbox
+from anaquel.sources.database import Database, Progress
+from anaquel.sources.extracts import BRANCH_FEED, Extracts
+from anaquel.sources.inbox import MAIN_FEED, Inbox
+
+PURCHASES_PER_INSERT = 20
 
 _BULK_STATUS = "if(status = 'accepted', 'stored', status) AS status"
 
@@ -81,7 +87,7 @@ def insert_ordered_batches(spark: SparkSession, source_dir: str, target: Databas
     """Bulk-insert orders so that each batch stops at its first invalid document and keeps those before it."""
     inbox = Inbox(target or Database.scratch(spark), [shapes.ORDERS])
     inbox.insert_ordered(_feed(spark, source_dir))
-    verdicts = with_stops(inbox.verdicts().selectExpr("id_llegada", "id_lote", "status"))
+    verdicts = with_stops(_of_main_feed(inbox.verdicts()).selectExpr("id_llegada", "id_lote", "status"))
     return verdicts.selectExpr("id_llegada", "id_lote", _BULK_STATUS, "stopped_at")
 
 
@@ -89,7 +95,7 @@ def insert_ordered_unique(spark: SparkSession, source_dir: str, target: Database
     """Bulk-insert supplier addresses under their unique id: a stopped batch leaves its later ids to others."""
     inbox = Inbox(target or Database.scratch(spark), [shapes.SUPPLIER_ADDRESSES])
     inbox.insert_ordered(_feed(spark, source_dir))
-    return inbox.verdicts_with_holders().selectExpr("id_llegada", "id_lote", _BULK_STATUS, "held_by")
+    return _of_main_feed(inbox.verdicts_with_holders()).selectExpr("id_llegada", "id_lote", _BULK_STATUS, "held_by")
 
 
 def append_against_stored(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
@@ -98,7 +104,7 @@ def append_against_stored(spark: SparkSession, source_dir: str, target: Database
     inbox = Inbox(target or Database.scratch(spark), [shape])
     inbox.fill(shape, documents.supplier_addresses(source.read("direcciones_proveedores")))
     inbox.insert(source.read("llegadas"))
-    return inbox.verdicts_with_holders().selectExpr(
+    return _of_main_feed(inbox.verdicts_with_holders()).selectExpr(
         "id_llegada",
         "bigint(unique_key) AS id_direccion",
         "if(status = 'duplicate' AND held_by IS NULL, 'already_stored', status) AS status",
@@ -135,6 +141,66 @@ def recreate_collection(spark: SparkSession, source_dir: str, target: Database |
     return _read_fields(database, "clientes").drop("document")
 
 
+def reopen_database(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Load both feeds, retire the first-version collections and read the rest, in four unconnected sittings.
+
+    Each sitting opens the database by its location alone, as a later application would. A collection without
+    documents is listed with an empty feed and the id -1.
+    """
+    source, location = Extracts(spark, source_dir), (target or Database.scratch(spark)).location
+    Inbox(Database.at(spark, location), shapes.ALL_SHAPES, keep_unknown=True).insert(spread(source.read(MAIN_FEED)))
+
+    Inbox.open(Database.at(spark, location)).insert(spread(source.read(BRANCH_FEED)), BRANCH_FEED)
+
+    database = Database.at(spark, location)
+    for shape in (shapes.CUSTOMERS_V1, shapes.SUPPLIERS_V1):
+        collections.drop(database, shape.name)
+
+    remaining = collections.list_collections(Database.at(spark, location))
+    stored = stack(
+        one.documents().selectExpr(f"{literal(one.name)} AS coleccion", "feed", "id_llegada", "documento")
+        for one in remaining
+        if isinstance(one, collections.RawCollection)
+    )
+    names = text_table(spark, ["coleccion"], [[one.name] for one in remaining])
+    unfilled = names.join(stored.select("coleccion").distinct(), "coleccion", "anti")
+    return stack([stored, unfilled.selectExpr("coleccion", "'' AS feed", "-1L AS id_llegada")])
+
+
+def load_array_files(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Export purchases as array files, bulk-insert those in batches of 20, and report every element.
+
+    The files are written once per database, so running it again loads the same ones and adds nothing.
+    """
+    database, shape = target or Database.scratch(spark), shapes.PURCHASES
+    Inbox(database, [shape], names={shape.name: shape.collection})
+    exports = Progress(database, "compras_arrays")
+    if not exports.finished:
+        name, purchases = f"compras_arrays_{uuid.uuid4().hex}", Extracts(spark, source_dir).read("compras")
+        json_files.write_full_arrays(documents.flat(purchases), f"{database.location}/{name}", "id_compra")
+        exports.record([name])
+    folder = f"{database.location}/{min(exports.finished)}"
+    collection = array_loads.load_array_folder(database, shape.collection, folder, PURCHASES_PER_INSERT)
+
+    types = {"fecha_compra": "string", "precio_compra": "decimal(18,2)", "id_proveedor": "bigint"}
+    return parse(collection.verdicts().where(f"contains(origin.file, '{min(exports.finished)}')")).selectExpr(
+        f"{json_values.at_path('document', 'id_compra', 'bigint')} AS id_compra",
+        "int(regexp_extract(origin.file, 'file_no=([0-9]+)/[^/]*$')) AS file_no",
+        "origin.pos",
+        *(f"{json_values.at_path('document', name, sql_type)} AS {name}" for name, sql_type in types.items()),
+        _BULK_STATUS,
+        VIOLATIONS_AS_TEXT,
+    )
+
+
+def explain_rejections(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Load nested customers, and explain each violation with the title and description in the stored rules."""
+    database = target or Database.scratch(spark)
+    Inbox(database, [shapes.CUSTOMERS]).insert(_feed(spark, source_dir))
+    quarantine = Collection.open(database, shapes.CUSTOMERS.name).quarantine()
+    return _of_main_feed(quarantine).selectExpr("id_llegada", "inline(explanations)")
+
+
 def read_typed_orders(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Read untrusted orders into typed columns. A value of the wrong type reads as null and is counted.
 
@@ -149,12 +215,16 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return Extracts(spark, source_dir).read("llegadas")
 
 
+def _of_main_feed(rows: DataFrame) -> DataFrame:
+    return rows.where(f"feed = '{MAIN_FEED}' AND id_llegada IS NOT NULL")
+
+
 def _report(inbox: Inbox, *columns: str) -> DataFrame:
-    arrivals = inbox.verdicts().where("id_llegada IS NOT NULL")
-    return arrivals.selectExpr("id_llegada", *columns, "status", VIOLATIONS_AS_TEXT)
+    return _of_main_feed(inbox.verdicts()).selectExpr("id_llegada", *columns, "status", VIOLATIONS_AS_TEXT)
 
 
 def _read_fields(database: Database, name: str) -> DataFrame:
-    """A stored collection, typed by the rules that the catalog binds it to."""
+    """A stored collection, typed by the rules that it is bound to."""
     collection = Collection.open(database, name)
-    return collection.documents().selectExpr("id_llegada", "document", *declared_fields(collection.shape))
+    exact = parse(_of_main_feed(collection.documents()).drop("document"))
+    return exact.selectExpr("id_llegada", "document", *declared_fields(collection.shape))

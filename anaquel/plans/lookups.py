@@ -4,21 +4,24 @@ import datetime
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from anaquel.concurrency import map_concurrently
 from anaquel.functions.documents import nest
+from anaquel.functions.sql import literal
 from anaquel.model import shapes
 from anaquel.operators import lookups
 from anaquel.operators.lookups import Request
-from anaquel.operators.reports import stack
-from anaquel.operators.skew import partitions_for
-from anaquel.operators.validation import valid_documents
+from anaquel.operators.reports import stack, summarize
+from anaquel.operators.skew import partitions_for, spread
+from anaquel.operators.validation import declared_fields, parse
 from anaquel.plans import documents
-from anaquel.scratch import checkpoint
+from anaquel.scratch import materialize
 from anaquel.sources import layouts
+from anaquel.sources.collections import KEYS_TABLE, Collection, RawCollection, partitions_of
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts, without_copies
+from anaquel.sources.inbox import MAIN_FEED, Inbox
 
 
 class KeyLookup(NamedTuple):
@@ -46,7 +49,7 @@ NAME_REQUESTS = (
     {"nombre_cliente.primer_nombre": "Úrsula"},
 )
 ADDRESS_REQUESTS = ({"estado": "Valdemira", "municipio": "Villa Lumbre"}, {"estado": "Río Zafiro"})
-PLACE_REQUESTS = ({"estado": "Valdemira", "municipio": "Villa Lumbre", "pais": "México"}, *ADDRESS_REQUESTS)
+PLACES = (("Valdemira", "Villa Lumbre", "México"), ("Valdemira", "Villa Lumbre"), ("Río Zafiro",))
 
 _ORDER_SUMMARY = (
     "id_pedido",
@@ -69,7 +72,7 @@ def lookup_by_key(spark: SparkSession, source_dir: str, searches: Sequence[KeyLo
         found = without_copies(lookups.by_keys(keyed, "key_value", wanted), search.table)
         return found.selectExpr(f"'{search.table}.{search.column}' AS lookup_name", "*")
 
-    return stack(map(fetch, searches))
+    return stack(map_concurrently(spark, fetch, searches))
 
 
 def lookup_orders_by_status(
@@ -127,35 +130,52 @@ def lookup_addresses_by_place(
     return lookups.by_requests(addresses.drop("descripcion_adicional"), requests).distinct()
 
 
-def lookup_suppliers_by_phone(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the supplier documents whose phone list holds a phone from the supplier table."""
+def lookup_suppliers_by_phone(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Find the stored supplier documents whose phone list holds a phone from the supplier table."""
     source = Extracts(spark, source_dir)
-    suppliers = checkpoint(_supplier_documents(source, "contacto"))
-    wanted = source.read("proveedores").selectExpr("telefono_proveedor")
-    found = lookups.by_element_keys(suppliers, "contacto.telefono", "telefono", wanted)
-    return found.selectExpr("id_llegada", "telefono", "pos", "object_id", "contacto.correo")
+    found = _suppliers(source, target).matches("phone", source.read("proveedores").select("telefono_proveedor"))
+    return _supplier_fields(found).selectExpr("id_llegada", "parts[0] AS telefono", "pos", "object_id", "contacto.correo")
 
 
 def lookup_suppliers_by_address_id(
-    spark: SparkSession, source_dir: str, sent_since: datetime.datetime = datetime.datetime(2024, 12, 15)
+    spark: SparkSession,
+    source_dir: str,
+    target: Database | None = None,
+    sent_since: datetime.datetime = datetime.datetime(2024, 12, 15),
 ) -> DataFrame:
-    """Find all supplier documents that embed an address which was sent at or after `sent_since` (UTC)."""
-    columns = ("enviado", "direcciones.id_direcciones AS ids", "direcciones.calle AS streets")
-    suppliers = checkpoint(_supplier_documents(Extracts(spark, source_dir), *columns))
-    wanted = suppliers.where(f"enviado >= TIMESTAMP_NTZ '{sent_since}'").selectExpr("explode(ids)")
-    found = lookups.by_element_keys(suppliers, "ids", "id_direcciones", wanted, "streets[pos] AS calle")
-    return found.selectExpr("id_llegada", "id_direcciones", "pos", "calle", "object_id")
+    """Find all stored supplier documents that embed an address which was sent at or after `sent_since` (UTC)."""
+    suppliers = _suppliers(Extracts(spark, source_dir), target)
+    recent = suppliers.documents().where(f"enviado >= TIMESTAMP_NTZ '{sent_since}'")
+    wanted = suppliers.keys().where("lookup = 'address_id'").join(recent, ["feed", "id_llegada"], "semi")
+    found = _supplier_fields(suppliers.matches("address_id", wanted.selectExpr("parts[0] AS id")))
+    firsts = found.where("array_position(direcciones.id_direcciones, parts[0]) = pos + 1")
+    return firsts.selectExpr("id_llegada", "parts[0] AS id_direcciones", "pos", "direcciones[pos].calle AS calle", "object_id")
 
 
 def lookup_suppliers_by_place(
-    spark: SparkSession, source_dir: str, requests: Sequence[Request] = PLACE_REQUESTS
+    spark: SparkSession, source_dir: str, target: Database | None = None, places: Sequence[Sequence[str]] = PLACES
 ) -> DataFrame:
-    """Find the supplier documents with an address that matches all parts of a request on its own."""
-    suppliers = _supplier_documents(Extracts(spark, source_dir), "direcciones", distinct=False)
-    found = lookups.by_element_requests(suppliers, "direcciones", requests)
-    return found.selectExpr(
-        "request_no", "id_llegada", "size(places) AS n_matches", "places[0] AS pos", "object_id"
-    ).distinct()
+    """Find the stored supplier documents with one address in a state, or also a municipality, or also a country."""
+    found = _suppliers(Extracts(spark, source_dir), target).matches("place", places)
+    requests = [{f"parts[{n}]": part for n, part in enumerate(place)} for place in places]
+    answers = lookups.by_requests(_supplier_fields(found).select("id_llegada", "object_id", "parts", "pos"), requests)
+    counted = summarize(answers, ["request_no", "id_llegada", "object_id"], "int(count(*)) AS n", "min(pos) AS pos")
+    return counted.selectExpr("request_no", "id_llegada", "n AS n_matches", "pos", "object_id")
+
+
+def lookup_stored_collections(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Load the feed once, then ask every declared lookup for the keys of its first document and of its last."""
+    inbox = Inbox(target or Database.scratch(spark), shapes.ALL_SHAPES, keep_unknown=True)
+    inbox.insert(spread(Extracts(spark, source_dir).read(MAIN_FEED)))
+    by_name = {collection.name: collection for collection in inbox.collections}
+
+    def answer(request: Row) -> DataFrame:
+        names = {"coleccion": request.target, "lookup_name": request.lookup, "request": request.request}
+        found = by_name[request.target].lookup(request.lookup, request.wanted)
+        return found.selectExpr(*(f"{literal(value)} AS {name}" for name, value in names.items()), "id_llegada", "documento")
+
+    no_rows = spark.sql("SELECT '' AS coleccion, '' AS lookup_name, '' AS request, 0L AS id_llegada, '' AS documento LIMIT 0")
+    return stack([no_rows, *map_concurrently(spark, answer, sorted(_outermost_keys(inbox).collect()))])
 
 
 def write_clustered_reviews(
@@ -178,6 +198,27 @@ def write_clustered_reviews(
     return stack(map_concurrently(spark, layout, ["id_cliente", "id_producto"]))
 
 
-def _supplier_documents(source: Extracts, *columns: str, distinct: bool = True) -> DataFrame:
-    valid = valid_documents(source.read("llegadas"), shapes.SUPPLIERS, distinct=distinct)
-    return valid.selectExpr("id_llegada", "id_proveedor AS object_id", *columns)
+def _suppliers(source: Extracts, target: Database | None) -> RawCollection:
+    """The stored suppliers. Only a database that has none gets them from the feed first."""
+    database = target or Database.scratch(source.spark)
+    stored = Collection.find(database, shapes.SUPPLIERS.name)
+    if stored is None or stored.verdicts().isEmpty():
+        Inbox(database, [shapes.SUPPLIERS]).insert(source.read(MAIN_FEED))
+    return Collection.open(database, shapes.SUPPLIERS.name)
+
+
+def _supplier_fields(found: DataFrame) -> DataFrame:
+    """The fields of the few documents that a lookup found."""
+    return parse(found).selectExpr("*", *declared_fields(shapes.SUPPLIERS)).withColumnRenamed("id_proveedor", "object_id")
+
+
+def _outermost_keys(inbox: Inbox) -> DataFrame:
+    """Two rows for each lookup that has keys: those of its first stored document and of its last, as ``wanted``."""
+    lookup = ["target", "lookup"]
+    keys = inbox.database.read(KEYS_TABLE).where(f"{partitions_of(inbox.collections)} AND feed = '{MAIN_FEED}'")
+    stored = keys.join(inbox.verdicts().where("status = 'accepted'"), ["target", "feed", "id_llegada"], "semi")
+    ends = summarize(stored, lookup, "min(id_llegada) AS lowest", "max(id_llegada) AS highest").selectExpr(
+        *lookup, "stack(2, 'first', lowest, 'last', highest) AS (request, id_llegada)"
+    )
+    chosen = keys.join(materialize(ends), [*lookup, "id_llegada"])
+    return summarize(chosen, ["request", *lookup], "collect_set(parts) AS wanted")

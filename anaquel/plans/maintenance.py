@@ -17,11 +17,12 @@ from anaquel.operators.validation import (
     arrivals_for,
     declared_fields,
     once,
-    valid_documents,
+    split,
     validate,
     validate_arrivals,
 )
 from anaquel.plans import documents
+from anaquel.scratch import checkpoint
 from anaquel.sources.collections import Collection, publish
 from anaquel.sources.database import Database, Progress
 from anaquel.sources.extracts import Extracts
@@ -146,9 +147,13 @@ def upgrade_customer_shapes(spark: SparkSession, source_dir: str, target: Databa
 
     Each document keeps its version and its original text, and with that any field that no shape declares.
     """
-    arrivals = Extracts(spark, source_dir).read("llegadas")
+    versions = list(_CUSTOMER_UPGRADES)
+    valid, _ = split(validate_arrivals(arrivals_for(Extracts(spark, source_dir).read("llegadas"), versions), versions))
+    valid = checkpoint(once(valid))
     upgraded = stack(
-        valid_documents(arrivals, shape).selectExpr("id_llegada", "coleccion", *nest(paths), "documento")
+        arrivals_for(valid, [shape])
+        .selectExpr("*", *declared_fields(shape))
+        .selectExpr("id_llegada", "coleccion", *nest(paths), "documento")
         for shape, paths in _CUSTOMER_UPGRADES.items()
     )
     judged = judge(validate(upgraded, shapes.CUSTOMERS), shapes.CUSTOMERS, ["id_llegada"])

@@ -1,8 +1,8 @@
 """The migration from relational tables to the 13 validated collections.
 
-Every collection takes the same road: build its documents, export them as JSON, read that back by its schema,
-check the rules and the unique key, then publish the accepted documents and quarantine the rest. Running it
-again replaces the collection. The single-collection jobs report every document's status and violations.
+Every collection takes the same steps: build its documents, export them as JSON, check the rules and the unique
+key, publish the accepted documents and quarantine the rest. Running it again replaces the collection. The
+single-collection jobs report every document's status and violations.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,6 @@ from anaquel.concurrency import map_concurrently
 from anaquel.model import shapes
 from anaquel.model.references import REFERENCES
 from anaquel.model.rules import Shape
-from anaquel.operators.embedding import share_violations
 from anaquel.operators.references import mark_broken
 from anaquel.operators.reports import stack
 from anaquel.operators.uniqueness import judge
@@ -30,15 +29,15 @@ from anaquel.sources.extracts import Extracts, without_copies
 class Migration:
     """How one collection is made: `build` turns `tables` into documents that must fit `shape`.
 
-    `order_by` says which document is first to claim a unique key. `paged_list` names an embedded list that may
-    continue over several rows, which are then judged together.
+    `order_by` says which document is first to claim a unique key. The columns in `hidden` tell where a document
+    came from; they stay beside its verdict, and are neither exported nor published.
     """
 
     shape: Shape
     tables: tuple[str, ...]
     build: Callable[..., DataFrame] = documents.flat
     order_by: tuple[str, ...] = ()
-    paged_list: str | None = None
+    hidden: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -48,19 +47,15 @@ class Migration:
         return self.build(*map(source.read, self.tables))
 
     def judge(self, rows: DataFrame) -> DataFrame:
-        validated = validate(rows, self.shape)
-        if self.paged_list:
-            validated = share_violations(validated, "source_id", self.paged_list)
-        return judge(validated, self.shape, self.order_by)
+        return judge(validate(rows, self.shape), self.shape, self.order_by)
 
     def run(self, source: Extracts, database: Database) -> Collection:
-        exported = export(database, self.name, self.read(source))
-        return publish(database, self.name, self.shape, self.judge(exported))
-
-    def reopen(self, source: Extracts, database: Database) -> Collection:
-        """The collection of an earlier run. A catalog without a metastore has to be told of it again."""
-        known = Collection.find(database, self.name)
-        return known or Collection.create(database, self.name, self.shape, self.read(source).schema)
+        rows = self.read(source)
+        if not self.hidden:
+            return publish(database, self.name, self.shape, self.judge(export(database, self.name, rows)))
+        collection = publish(database, self.name, self.shape, self.judge(rows), self.hidden)
+        export(database, self.name, collection.verdicts().drop("violations", "status", *self.hidden))
+        return collection
 
 
 MIGRATIONS = {
@@ -72,9 +67,10 @@ MIGRATIONS = {
             ("clientes", "direcciones", "autenticaciones"),
             documents.customers,
             order_by=("direcciones.id_direccion", "id_autenticacion"),
+            hidden=("id_autenticacion",),
         ),
         Migration(
-            shapes.SUPPLIERS, ("proveedores", "direcciones_proveedores"), documents.suppliers, paged_list="direcciones"
+            shapes.SUPPLIERS, ("proveedores", "direcciones_proveedores"), documents.suppliers, hidden=("source_id",)
         ),
         Migration(shapes.SUPPLIER_ADDRESSES, ("direcciones_proveedores",), documents.supplier_addresses),
         Migration(shapes.CATEGORIES, ("categorias",), order_by=("id_categoria",)),
@@ -112,12 +108,11 @@ def migrate_database(
 
     def migrate_and_count(migration: Migration) -> DataFrame:
         if migration.name in progress.finished:
-            collection = migration.reopen(source, database)
+            collection = Collection.open(database, migration.name)
         else:
             collection = migration.run(source, database)
             progress.record([migration.name])
-        verdicts = collection.verdicts()
-        return (verdicts.where("page = 0") if migration.paged_list else verdicts).selectExpr(
+        return collection.verdicts().selectExpr(
             f"'{migration.name}' AS coleccion",
             "count(*) AS n_documents",
             *(f"count_if(status = '{status}') AS n_{status}" for status in ("accepted", "invalid", "duplicate")),
@@ -134,8 +129,8 @@ def migrate_customers(spark: SparkSession, source_dir: str, target: Database | N
 
 def migrate_suppliers(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Migrate suppliers in the shape that their collection declares: object ids and a list of addresses."""
-    columns = ("source_id AS id_proveedor", "id_proveedor AS object_id", "int(n_direcciones) AS n_addresses")
-    return _report(_migrate("proveedores", spark, source_dir, target).where("page = 0"), *columns)
+    columns = ("source_id AS id_proveedor", "id_proveedor AS object_id", "size(direcciones.pais) AS n_addresses")
+    return _report(_migrate("proveedores", spark, source_dir, target), *columns)
 
 
 def migrate_orders(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
@@ -220,7 +215,8 @@ def cascade_rejections(spark: SparkSession, source_dir: str, target: Database |
             for reference in REFERENCES
             if reference.table == name and reference.target in published
         }
-        return publish(database, name, migration.shape, _hold_back(judged, targets) if targets else judged)
+        judged = _hold_back(judged, targets) if targets else judged
+        return publish(database, name, migration.shape, judged, migration.hidden)
 
     for tier in _REFERENCE_TIERS:
         published.update(zip(tier, map_concurrently(spark, publish_sound, tier)))

@@ -6,6 +6,8 @@ lazily, so nothing here deletes them; the folder's retention policy does.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once for a block that uses them up. No file is left, and a lost part is computed again."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     shared_folder(rows.sparkSession)

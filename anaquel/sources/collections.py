@@ -3,35 +3,46 @@
 A load writes all its documents once, into a table partitioned by ``status``, so that a collection and its
 quarantine always come from the same verdicts. The collection itself is a view of the accepted partition, with
 its rules in the view's comment; plain SQL can read it by name.
+
+A name that is dropped and used again begins a new *generation*, which sees no file of the earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from anaquel.functions.sql import literal, literals, switch
-from anaquel.model.rules import Shape
-from anaquel.operators.validation import message_of
+from anaquel.functions import json_values, lookup_keys
+from anaquel.functions.sql import identifier, literal, literals, switch
+from anaquel.model.rules import Lookup, Shape
+from anaquel.operators.lookups import by_keys, matching, skip_to
+from anaquel.operators.validation import explanation_of, message_of
 from anaquel.sources.database import Database
+from anaquel.sources.layouts import sorted_for_lookups
 
-# The table that all collections of raw documents share.
+# The tables that all collections of raw documents share: the documents, and their keys for the declared lookups.
 ARRIVALS_TABLE = "arrivals"
+KEYS_TABLE = "arrival_keys"
 
-# That table is only appended to. A row with this status takes back the acceptance of the arrival with its id.
+# They are only appended to. A row with this status takes back the acceptance of the arrival with its id.
 DISPLACED = "displaced"
 
+# The values wanted at a lookup's paths, or at the first few of them.
+Key = Sequence[str | int | float]
+
 
 @dataclass(frozen=True)
 class Collection:
-    """A collection of typed documents, which has a table of its own."""
+    """A collection of typed documents. `table` holds the accepted and the quarantined ones."""
 
     database: Database
     name: str
     shape: Shape
+    table: str
+    generation: int
 
     @staticmethod
     def find(database: Database, name: str) -> Collection | None:
@@ -41,8 +52,7 @@ class Collection:
         bound = database.details(_view(name))
         if bound.get("collection") != name:
             raise ValueError(f"{database.name}.{_view(name)} exists but is not a collection called {name}")
-        shape = Shape.from_validator(bound["shape"], bound["validator"], bound["unique_key"])
-        return (RawCollection if bound["table"] == ARRIVALS_TABLE else Collection)(database, name, shape)
+        return _from_details(database, bound)
 
     @staticmethod
     def open(database: Database, name: str) -> Collection:
@@ -59,31 +69,11 @@ class Collection:
 
         With `partition_by`, overwriting its table replaces only the partitions that are written.
         """
-        collection = Collection(database, name, shape)
+        existing = Collection._existing(database, name, shape)
+        collection = existing or _new_typed(database, name, shape)
         judged = StructType([*schema]).add("violations", ArrayType(StringType())).add("status", StringType())
         database.create(collection.table, judged, (*partition_by, "status"), by_partition=bool(partition_by))
-        collection.bind()
-        return collection
-
-    @property
-    def table(self) -> str:
-        """The table of its accepted and its quarantined documents."""
-        return f"{_view(self.name)}_verdicts"
-
-    def bind(self) -> None:
-        """Enter the collection in the catalog if it is new. Raises if its name has other rules or storage."""
-        existing = Collection.find(self.database, self.name)
-        if existing is None:
-            details = {
-                "collection": self.name,
-                "table": self.table,
-                "shape": self.shape.name,
-                "unique_key": self.shape.unique_key,
-                "validator": self.shape.to_validator(),
-            }
-            self.database.define_view(_view(self.name), self._accepted(self.database.qualified(self.table)), details)
-        elif existing != self:
-            raise ValueError(f"collection {self.name} exists as {existing.shape.name} in {existing.table}")
+        return existing or collection._bind()
 
     def documents(self) -> DataFrame:
         """The accepted documents."""
@@ -94,77 +84,173 @@ class Collection:
         return self.database.read(self.table)
 
     def quarantine(self) -> DataFrame:
-        """The documents that were not accepted, with ``reasons`` in words that never show a value."""
+        """The documents that were not accepted, with ``reasons`` in words that never show a value, and as
+        ``explanations`` each violation's path and rule with the title and description that the rules give it."""
+        violated = f"transform(violations, violation -> {message_of('violation', self.shape)})"
         explained = {
-            "invalid": f"transform(violations, violation -> {message_of('violation', self.shape)})",
+            "invalid": violated,
             "duplicate": f"array({literal(f'{self.shape.unique_key} is taken by an earlier document')})",
+            "skipped": f"concat(array('an earlier document stopped its batch'), {violated})",
         }
         reasons = switch("status", explained, "array(replace(status, '_', ' '))")
-        return self.verdicts().where("status != 'accepted'").selectExpr("*", f"{reasons} AS reasons")
+        explanations = f"transform(violations, violation -> {explanation_of('violation', self.shape)})"
+        rejected = self.verdicts().where("status != 'accepted'")
+        return rejected.selectExpr("*", f"{reasons} AS reasons", f"{explanations} AS explanations")
+
+    def lookup(self, name: str, wanted: Iterable[Key]) -> DataFrame:
+        """The documents that hold any of the `wanted` keys of the declared lookup `name`, each once."""
+        lookup = self.shape.lookup(name)
+        return matching(self.documents(), [dict(zip(lookup.paths, key)) for key in wanted], lookup.within)
+
+    @classmethod
+    def _existing(cls, database: Database, name: str, shape: Shape) -> Collection | None:
+        """Like `find`, but raises if the name has other rules or another kind of storage."""
+        existing = Collection.find(database, name)
+        if existing and (type(existing) is not cls or existing.shape != shape):
+            raise ValueError(f"collection {name} exists as {existing.shape.name} in {existing.table}")
+        return existing
+
+    def _bind(self, hidden: Sequence[str] = ()) -> Collection:
+        details = {
+            "collection": self.name,
+            "table": self.table,
+            "generation": self.generation,
+            "shape": self.shape.name,
+            "unique_key": self.shape.unique_key,
+            "lookups": [[lookup.name, lookup.paths, lookup.within] for lookup in self.shape.lookups],
+            "validator": self.shape.to_validator(),
+        }
+        self.database.define_view(_view(self.name), self._accepted(hidden), details)
+        return self
 
-    def _accepted(self, table: str) -> str:
-        return f"SELECT * EXCEPT (violations, status) FROM {table} WHERE status = 'accepted'"
+    def _accepted(self, hidden: Sequence[str]) -> str:
+        others = ", ".join(["violations", "status", *map(identifier, hidden)])
+        return f"SELECT * EXCEPT ({others}) FROM {self.database.qualified(self.table)} WHERE status = 'accepted'"
 
-    def _drop_rows(self, table: str) -> None:
-        self.database.spark.sql(f"DROP TABLE {table}")
+    def _drop_rows(self) -> None:
+        for table in (self.table, Database.spare(self.table)):
+            self.database.drop(table)
 
 
 class RawCollection(Collection):
-    """A collection of raw documents: the partition of `ARRIVALS_TABLE` whose ``target`` is its name."""
+    """A collection of raw documents: the partitions of `ARRIVALS_TABLE` with its name and generation."""
 
-    @property
-    def table(self) -> str:
-        return ARRIVALS_TABLE
+    @staticmethod
+    def declare(database: Database, name: str, shape: Shape) -> RawCollection:
+        """The collection `name`, bound to `shape` if it is new."""
+        existing = RawCollection._existing(database, name, shape)
+        return existing or RawCollection(database, name, shape, ARRIVALS_TABLE, database.generation(_view(name)))._bind()
 
     def verdicts(self) -> DataFrame:
-        return arrival_verdicts(self.database, [self.name])
+        return arrival_verdicts(self.database, [self])
 
-    def _accepted(self, table: str) -> str:
-        with_status = f"FROM {table} WHERE target = {literal(self.name)} AND status ="
-        columns = "id_llegada, id_lote, enviado, documento, try_parse_json(documento) AS document"
-        accepted = f"SELECT {columns} {with_status} 'accepted'"
+    def keys(self) -> DataFrame:
+        """A row per ``lookup``, ``key`` (with its ``parts``) and document, with the key's list position ``pos``.
+
+        Keys are stored ahead of their documents, so some may repeat or belong to no accepted document.
+        """
+        return self.database.read(KEYS_TABLE).where(partitions_of([self]))
+
+    def lookup(self, name: str, wanted: Iterable[Key] | DataFrame) -> DataFrame:
+        """The documents that hold any of the `wanted` keys of the declared lookup `name`, each once.
+
+        `wanted` may also be a table of any size, with a column for each of the lookup's paths. Keys and documents
+        are stored in order, so Parquet skips most of both, and no document is parsed.
+        """
+        return self._with_keys(name, wanted, "semi")
+
+    def matches(self, name: str, wanted: Iterable[Key] | DataFrame) -> DataFrame:
+        """Like `lookup`, with a row for every match, and the matching key's ``parts`` and ``pos``."""
+        return self._with_keys(name, wanted, "inner")
+
+    def _with_keys(self, name: str, wanted: Iterable[Key] | DataFrame, how: str) -> DataFrame:
+        fields, keys = self.shape.key_fields(self.shape.lookup(name)), self.keys().where(f"lookup = {literal(name)}")
+        if isinstance(wanted, DataFrame):
+            wanted = wanted.selectExpr(lookup_keys.of_columns(fields, wanted.columns))
+            keys = by_keys(skip_to(keys, "key", wanted), "key", wanted)
+        else:
+            keys = keys.where(lookup_keys.is_any_of(fields, wanted))
+        order = "unique_key" if self.shape.unique_key else "id_llegada"
+        near = skip_to(self.verdicts().where("status = 'accepted'"), order, keys.select(order))
+        identity = "struct(feed, id_llegada, unique_key) AS _document"
+        found = keys.selectExpr(identity, "parts", "pos").distinct()
+        return near.selectExpr(identity, *_RAW_COLUMNS).join(found, "_document", how).drop("_document")
+
+    def _accepted(self, hidden: Sequence[str]) -> str:
+        with_status = f"FROM {self.database.qualified(self.table)} WHERE {partitions_of([self])} AND status ="
+        document = f"{json_values.parse_roughly('documento')} AS document"
+        accepted = f"SELECT {', '.join(_RAW_COLUMNS)}, {document} {with_status} 'accepted'"
         if self.shape.unique_key is None:
             return accepted
-        displaced = f"SELECT id_llegada {with_status} '{DISPLACED}'"
-        return f"SELECT * FROM ({accepted}) ANTI JOIN ({displaced}) USING (id_llegada)"
+        displaced = f"SELECT feed, id_llegada {with_status} '{DISPLACED}'"
+        return f"SELECT * FROM ({accepted}) ANTI JOIN ({displaced}) USING (feed, id_llegada)"
+
+    def _drop_rows(self) -> None:
+        for table in (ARRIVALS_TABLE, KEYS_TABLE):
+            self.database.drop_partitions(table, {"target": self.name, "generation": str(self.generation)})
 
-    def _drop_rows(self, table: str) -> None:
-        # Not every catalog drops partitions by a part of their name, so each is named in full.
-        spark, own = self.database.spark, f"target = {literal(self.name)}"
-        for (partition,) in spark.sql(f"SHOW PARTITIONS {table} PARTITION ({own})").collect():
-            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({own}, status = {literal(partition.rpartition('=')[2])})")
 
+_RAW_COLUMNS = ("feed", "id_llegada", "id_lote", "enviado", "documento")
 
-def arrival_verdicts(database: Database, targets: Sequence[str]) -> DataFrame:
-    """The raw documents offered to the collections `targets`, each once and with its present status."""
-    rows = database.read(ARRIVALS_TABLE).where(f"target IN ({literals(targets)})")
+
+def list_collections(database: Database) -> list[Collection]:
+    """All collections of `database`, by name."""
+    bound = (details for details in database.all_details() if "collection" in details)
+    return sorted((_from_details(database, details) for details in bound), key=lambda collection: collection.name)
+
+
+def partitions_of(collections: Sequence[Collection], other_targets: Sequence[str] = ()) -> str:
+    """The condition for the rows of raw `collections` in the tables that they share."""
+    own = [f"target = {literal(one.name)} AND generation = {one.generation}" for one in collections]
+    others = [f"target IN ({literals(other_targets)})"] if other_targets else []
+    return f"({' OR '.join([*own, *others]) or 'false'})"
+
+
+def arrival_verdicts(database: Database, of: Sequence[Collection], other_targets: Sequence[str] = ()) -> DataFrame:
+    """The raw documents offered to some collections, each once and with its present status."""
+    rows = database.read(ARRIVALS_TABLE).where(partitions_of(of, other_targets)).drop("generation")
     displaced = rows.where(f"status = '{DISPLACED}'")
     if not displaced.inputFiles():
         return rows
-    taken_back = displaced.selectExpr("target", "id_llegada", "'duplicate' AS _corrected")
-    corrected = rows.where(f"status != '{DISPLACED}'").join(taken_back, ["target", "id_llegada"], "left")
+    arrival = ["target", "feed", "id_llegada"]
+    taken_back = displaced.selectExpr(*arrival, "'duplicate' AS _corrected")
+    corrected = rows.where(f"status != '{DISPLACED}'").join(taken_back, arrival, "left")
     return corrected.selectExpr(*rows.drop("status").columns, "coalesce(_corrected, status) AS status")
 
 
-def publish(database: Database, name: str, shape: Shape, judged: DataFrame) -> Collection:
-    """Make judged typed documents the whole content of a collection and its quarantine."""
-    collection = Collection.create(database, name, shape, judged.drop("violations", "status").schema)
-    database.overwrite(collection.table, judged)
-    return collection
+def publish(database: Database, name: str, shape: Shape, judged: DataFrame, hidden: Sequence[str] = ()) -> Collection:
+    """Make judged typed documents the whole content of a collection and its quarantine.
+
+    Readers see the earlier content until the new one is complete. The `hidden` columns stay with the verdicts and
+    are no part of the documents.
+    """
+    existing = Collection._existing(database, name, shape)
+    collection = replace(existing, table=Database.spare(existing.table)) if existing else _new_typed(database, name, shape)
+    database.save(collection.table, sorted_for_lookups(judged, shape, "status"), ["status"])
+    return collection._bind(hidden)
 
 
 def drop(database: Database, name: str) -> None:
-    """Drop a collection with its documents, quarantine, rules and unique key. A missing one is no error."""
-    collection = Collection.find(database, name)
-    if collection is None:
-        return
-    # The name goes last, so that a drop that stops half-way can be repeated.
-    if database.exists(collection.table):
-        table = database.qualified(collection.table)
-        if database.spark.catalog.getTable(table).tableType != "MANAGED":
-            raise PermissionError(f"the catalog does not own the files of {name}, so dropping it would leave them")
-        collection._drop_rows(table)
-    database.spark.sql(f"DROP VIEW {database.qualified(_view(name))}")
+    """Drop a collection with its documents, quarantine, rules and unique key. A missing one is no error.
+
+    The catalog deletes the files that it owns. Those of an earlier application without a metastore stay in the
+    folder, where no collection will see them again.
+    """
+    if collection := Collection.find(database, name):
+        database.drop(_view(name))
+        collection._drop_rows()
+
+
+def _new_typed(database: Database, name: str, shape: Shape) -> Collection:
+    generation = database.generation(_view(name))
+    return Collection(database, name, shape, f"{_view(name)}_verdicts_{generation}_a", generation)
+
+
+def _from_details(database: Database, bound: dict) -> Collection:
+    lookups = tuple(Lookup(name, tuple(paths), within) for name, paths, within in bound["lookups"])
+    shape = Shape.from_validator(bound["shape"], bound["validator"], bound["unique_key"], lookups)
+    kind = RawCollection if bound["table"] == ARRIVALS_TABLE else Collection
+    return kind(database, bound["collection"], shape, bound["table"], bound["generation"])
 
 
 def _view(name: str) -> str:

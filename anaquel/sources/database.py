@@ -1,7 +1,8 @@
-"""The target database: a catalog namespace of managed tables.
+"""The target database: a folder of tables, and a catalog namespace over it.
 
-All replacing and dropping goes through the catalog, which owns the tables' files. No path is ever deleted or
-overwritten directly, and a folder that holds someone else's files is never taken over.
+The folder also holds the definitions of its tables and views, so any later application can open it, with or without
+a metastore. All replacing and dropping goes through the catalog. No path is ever deleted or overwritten directly,
+and a folder that holds someone else's files is never taken over.
 """
 
 from __future__ import annotations
@@ -9,18 +10,24 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from anaquel.concurrency import concurrently
 from anaquel.functions.sql import identifier, literal, literals
 from anaquel.scratch import shared_folder
+from anaquel.sources.definitions import Definition, Definitions
 
 _FOLDER_SUFFIX = ".anaquel"
 _NOTE = "anaquel: "
+# Stands for the database in a stored view, as the folder may be opened under any name.
+_OWN_NAME = "<database>."
 _OPTIONS = {"parquet": [], "json": ["ignoreNullFields 'true'", "mode 'FAILFAST'"]}
 
 
@@ -34,16 +41,22 @@ class Database:
         self.spark, self.name = spark, name
         place = " LOCATION " + literal(f"{parent}/{name}{_FOLDER_SUFFIX}") if parent else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{place}")
+        self.location = spark.catalog.getDatabase(name).locationUri
+        self._definitions = Definitions(spark, f"{self.location}/_catalog")
+        self._restore()
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Database:
+        """The database in the folder `location`, read from its files alone, under a name that is new to the catalog."""
+        name = f"opened_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {name} LOCATION {literal(location)}")
+        return cls(spark, name)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
         """A new, empty database in the cluster's shared folder, for trial runs."""
         return cls(spark, f"trial_{uuid.uuid4().hex}", shared_folder(spark))
 
-    @property
-    def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.name).locationUri
-
     def qualified(self, name: str) -> str:
         return f"{identifier(self.name)}.{identifier(name)}"
 
@@ -58,6 +71,13 @@ class Database:
         comment = self.spark.catalog.getTable(self.qualified(view)).description or ""
         return json.loads(comment.removeprefix(_NOTE)) if comment.startswith(_NOTE) else {}
 
+    def all_details(self) -> list[dict[str, Any]]:
+        return [definition["details"] for definition in self._definitions.all().values() if "view" in definition]
+
+    def generation(self, name: str) -> int:
+        """How often a table or view of this name has been dropped."""
+        return self._definitions.get(name).get("generation", 0)
+
     def folder(self, table: str) -> str:
         """Where a table's files are."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
@@ -72,22 +92,45 @@ class Database:
         by_partition: bool = False,
     ) -> None:
         """Make sure that `table` exists. With `by_partition`, `overwrite` replaces only the partitions written."""
-        if not self.exists(table):
-            columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-            options = [f"partitionOverwriteMode '{'dynamic' if by_partition else 'static'}'", *_OPTIONS[file_format]]
-            definition = f"CREATE TABLE {self.qualified(table)} ({columns}) USING {file_format}"
-            definition += f" OPTIONS ({', '.join(options)})"
-            definition += f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            try:
-                self.spark.sql(definition)
-                return
-            except SparkRuntimeException as error:
-                if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                    raise
-                self._attach(table, definition)
-        if partition_by:
-            # A job that stopped may have written files that the catalog never heard of.
-            self.spark.catalog.recoverPartitions(self.qualified(table))
+        if self.exists(table):
+            if partition_by:
+                # A job that stopped may have written files that the catalog never heard of.
+                self.spark.catalog.recoverPartitions(self.qualified(table))
+            return
+        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        options = [f"partitionOverwriteMode '{'dynamic' if by_partition else 'static'}'", *_OPTIONS[file_format]]
+        clauses = f"({columns}) USING {file_format} OPTIONS ({', '.join(options)})"
+        clauses += f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        definition = {"table": clauses, "partitioned": bool(partition_by)}
+        try:
+            self.spark.sql(f"CREATE TABLE {self.qualified(table)} {clauses}")
+        except SparkRuntimeException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            if not self.location.endswith(_FOLDER_SUFFIX):
+                raise FileExistsError(f"{self.location}/{table} holds files that may not be this table's") from error
+            self._attach(table, definition)
+        self._record(table, definition)
+
+    def drop(self, name: str) -> None:
+        """Drop a table or view of this database, if it has one of that name."""
+        definition = self._definitions.get(name)
+        if "view" in definition or "table" in definition:
+            self._definitions.put(name, {"generation": definition["generation"] + 1})
+        if self.exists(name):
+            is_view = self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(name)}")
+
+    def drop_partitions(self, table: str, values: Mapping[str, str]) -> None:
+        """Drop the partitions that have these `values`. Not every catalog takes such a part of their names."""
+
+        def named(parts: Iterable[Sequence[str]]) -> str:
+            return "PARTITION (" + ", ".join(f"{column} = {literal(value)}" for column, value in parts) + ")"
+
+        if self.exists(table):
+            for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)} {named(values.items())}").collect():
+                parts = (map(unquote, part.split("=")) for part in path.split("/"))
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP {named(parts)}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         self._insert(table, rows, overwrite=False)
@@ -108,16 +151,21 @@ class Database:
 
         Two tables take turns. Readers see the one in use until the other is complete and the view moves to it.
         """
-        in_use = self.details(view).get("table") if self.exists(view) else None
-        spare = f"{view}_b" if in_use == f"{view}_a" else f"{view}_a"
+        spare = self.spare(self.details(view)["table"]) if self.exists(view) else f"{view}_a"
         self.save(spare, rows)
         self.define_view(view, f"SELECT * FROM {self.qualified(spare)}", {"table": spare})
         return self.read(view)
 
+    @staticmethod
+    def spare(table: str) -> str:
+        """The other one of two tables that take turns, whose names end in ``_a`` and ``_b``."""
+        return table[:-1] + ("b" if table.endswith("a") else "a")
+
     def define_view(self, view: str, query: str, details: Mapping[str, Any]) -> None:
-        """The details go in the comment, as Spark redacts any table property that mentions a password or a URL."""
-        comment = literal(_NOTE + json.dumps(details))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {comment} AS {query}")
+        """Create or replace a view of this database's tables, and note `details` about it."""
+        definition = {"view": query.replace(f"{identifier(self.name)}.", _OWN_NAME), "details": details}
+        self._create_view(view, definition)
+        self._record(view, definition)
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         columns = self.read(table).columns
@@ -128,12 +176,27 @@ class Database:
             # A stream's batches come from a session of their own, with its own cache of file listings.
             self.spark.catalog.refreshTable(self.qualified(table))
 
-    def _attach(self, table: str, definition: str) -> None:
-        """Take up the files of an earlier application, whose catalog ended with it for lack of a metastore."""
-        folder = f"{self.location}/{table}"
-        if not self.location.endswith(f"/{self.name}{_FOLDER_SUFFIX}"):
-            raise FileExistsError(f"{folder} holds files that are not known to be those of table {table}")
-        self.spark.sql(f"{definition} LOCATION {literal(folder)}")
+    def _record(self, name: str, definition: Definition) -> None:
+        self._definitions.put(name, {**definition, "generation": self.generation(name)})
+
+    def _restore(self) -> None:
+        """Tell the catalog of whatever an earlier application defined and it does not know."""
+        missing = {name: definition for name, definition in self._definitions.all().items() if not self.exists(name)}
+        for kind, restore in (("table", self._attach), ("view", self._create_view)):
+            names = [name for name, definition in missing.items() if kind in definition]
+            concurrently(self.spark, *(partial(restore, name, missing[name]) for name in names))
+
+    def _attach(self, table: str, definition: Definition) -> None:
+        folder = literal(f"{self.location}/{table}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {definition['table']} LOCATION {folder}")
+        if definition["partitioned"]:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _create_view(self, view: str, definition: Definition) -> None:
+        """The details go in the comment, as Spark redacts any table property that mentions a password or a URL."""
+        comment = literal(_NOTE + json.dumps(definition["details"]))
+        query = definition["view"].replace(_OWN_NAME, f"{identifier(self.name)}.")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {comment} AS {query}")
 
 
 class Progress:

@@ -1,25 +1,39 @@
 """Collections that are filled from the feed of raw documents."""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from anaquel.concurrency import map_concurrently
 from anaquel.functions.sql import literal, switch
 from anaquel.model.rules import Shape
+from anaquel.operators.lookups import skip_to
 from anaquel.operators.ordered_inserts import judge_in_order
 from anaquel.operators.reports import stack
 from anaquel.operators.skew import join_lookup
-from anaquel.operators.uniqueness import ARRIVAL_COLUMNS, claim_keys, first_claims, judge_claims
+from anaquel.operators.uniqueness import claim_keys, first_claims, judge_claims
 from anaquel.operators.validation import arrivals_for
-from anaquel.scratch import materialize
-from anaquel.sources.collections import ARRIVALS_TABLE, DISPLACED, RawCollection, arrival_verdicts
+from anaquel.scratch import held
+from anaquel.sources.collections import (
+    ARRIVALS_TABLE,
+    DISPLACED,
+    KEYS_TABLE,
+    RawCollection,
+    arrival_verdicts,
+    list_collections,
+)
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
 
 UNKNOWN = "unknown"
+MAIN_FEED = "llegadas"
 
-_SCHEMA = f"{SCHEMAS['llegadas']}, violations array<string>, unique_key string, target string, status string"
+_OWNER = "feed string, unique_key string, target string, generation int"
+_ARRIVALS = f"{SCHEMAS['llegadas']}, origin struct<file: string, pos: int>, violations array<string>, {_OWNER}, status string"
+_KEYS = f"lookup string, key string, parts array<string>, pos int, id_llegada bigint, {_OWNER}"
 
 
 class Inbox:
@@ -27,11 +41,12 @@ class Inbox:
 
     The collections are partitions of one table, so a mixed feed is read, checked and written once. A document
     is kept as the text that was sent, the only form that alters no number and drops no undeclared field; the
-    collection shows it as the variant ``document``. Its unique key is kept beside it, so that later loads
-    check against one narrow column.
+    collection shows it as the variant ``document``. Files are in the order of the unique key, or else of the
+    arrival, and the keys of declared lookups go to a narrow table in their own order.
 
     Loads only append, and skip the arrivals that already have a verdict. Repeating a load, whole or after a
-    failure, therefore adds nothing twice. A database takes one load at a time.
+    failure, therefore adds nothing twice. A database takes one load at a time. Each `feed` has ids of its own,
+    and what another feed has stored counts as earlier.
 
     A collection has the name of its shape unless `names` gives another. With `keep_unknown`, arrivals with any
     other label are quarantined under the target ``unknown``; without, they are left to other inboxes.
@@ -45,41 +60,59 @@ class Inbox:
         keep_unknown: bool = False,
     ):
         self.database, self.shapes, self.keep_unknown = database, shapes, keep_unknown
-        names = names or {}
-        self.collections = [RawCollection(database, names.get(shape.name, shape.name), shape) for shape in shapes]
-        database.create(ARRIVALS_TABLE, _SCHEMA, ("target", "status"))
-        map_concurrently(database.spark, RawCollection.bind, self.collections)
+        database.create(ARRIVALS_TABLE, _ARRIVALS, ("target", "generation", "status"))
+        if any(shape.lookups for shape in shapes):
+            database.create(KEYS_TABLE, _KEYS, ("target", "generation"))
+
+        def declare(shape: Shape) -> RawCollection:
+            return RawCollection.declare(database, (names or {}).get(shape.name, shape.name), shape)
+
+        self.collections = map_concurrently(database.spark, declare, shapes)
+
+    @classmethod
+    def open(cls, database: Database) -> Inbox:
+        """The inbox of all raw collections that `database` has, by their stored rules. It creates none."""
+        stored = [one for one in list_collections(database) if isinstance(one, RawCollection)]
+        names = {collection.shape.name: collection.name for collection in stored}
+        if len(names) < len(stored):
+            raise ValueError("several collections have the same shape, so its label would not say which is meant")
+        return cls(database, [collection.shape for collection in stored], names, keep_unknown=True)
 
     def verdicts(self) -> DataFrame:
         """Every document that was offered, with its ``target`` collection, ``status`` and ``violations``."""
-        targets = [collection.name for collection in self.collections] + [UNKNOWN] * self.keep_unknown
-        return arrival_verdicts(self.database, targets)
+        return arrival_verdicts(self.database, self.collections, [UNKNOWN] * self.keep_unknown)
 
-    def insert(self, arrivals: DataFrame) -> None:
+    def insert(self, arrivals: DataFrame, feed: str = MAIN_FEED) -> None:
         """Store the valid arrivals that are first for their key, and quarantine the others.
 
         The outcome doesn't depend on how a feed is cut into loads, or on their order: if a key's holder turns out
         to have arrived after a document that is loaded only now, the holder moves to the quarantine.
         """
         own = arrivals if self.keep_unknown else arrivals_for(arrivals, self.shapes)
-        earlier = _unless_empty(self.verdicts())
-        overlap = _overlap(own, earlier)
-        claims = claim_keys(_unseen(own, overlap), self.shapes)
-        if any(shape.unique_key for shape in self.shapes):
-            claims = materialize(claims)
-            if overlap is not None:
-                # Taking back comes first, so that no failure can leave a key with two holders.
-                self._take_back(claims, _holders(overlap))
-        self._append(judge_claims(claims, self.shapes, None if earlier is None else _holders(earlier)))
-
-    def insert_ordered(self, arrivals: DataFrame) -> None:
+        earlier, holders = _unless_empty(self.verdicts()), None
+        with _unseen(own, earlier, feed) as (unseen, overlaps), held(claim_keys(unseen, self.shapes)) as claims:
+            self._append_keys(claims, feed)
+            if earlier is not None and any(shape.unique_key for shape in self.shapes):
+                holders = skip_to(_holders(earlier), "unique_key", claims.select("unique_key")).selectExpr(
+                    "coleccion", "unique_key", f"if(feed = {literal(feed)}, id_llegada, NULL) AS id_llegada"
+                )
+                if overlaps:
+                    # Taking back comes first, so that no failure can leave a key with two holders.
+                    self._take_back(claims, holders, feed)
+            self._append(judge_claims(claims.drop("lookup_keys"), self.shapes, holders), feed)
+
+    def insert_ordered(self, arrivals: DataFrame, feed: str = MAIN_FEED) -> None:
         """Insert so that each collection's part of a batch stops at its first bad document.
 
         Loads must come in the order of arrival: what an earlier one decided stands.
         """
         for collection in self.collections:
-            own, earlier = arrivals_for(arrivals, [collection.shape]), _unless_empty(collection.verdicts())
-            self._append(judge_in_order(_unseen(own, _overlap(own, earlier)), collection.shape, earlier))
+            earlier = _unless_empty(collection.verdicts())
+            with _unseen(arrivals_for(arrivals, [collection.shape]), earlier, feed) as (unseen, _):
+                binding = None if earlier is None else earlier.where(f"feed = {literal(feed)} OR status = 'accepted'")
+                judged = judge_in_order(unseen, collection.shape, binding)
+            self._append_keys(judged.where("status = 'accepted'"), feed)
+            self._append(judged, feed)
 
     def fill(self, shape: Shape, documents: DataFrame) -> None:
         """Give a collection with a unique key its first content, from typed documents that have no arrival id.
@@ -88,40 +121,54 @@ class Inbox:
         """
         rows = documents.selectExpr(
             "cast(NULL AS bigint) AS id_llegada",
-            "cast(NULL AS bigint) AS id_lote",
             f"{literal(shape.name)} AS coleccion",
-            "cast(NULL AS timestamp_ntz) AS enviado",
             "to_json(struct(*), map('ignoreNullFields', 'true')) AS documento",
         )
         claims = claim_keys(rows, [shape]).where("unique_key IS NOT NULL").dropDuplicates(["unique_key"])
-        held = _holders(self.verdicts()).where(f"coleccion = {literal(shape.name)}")
-        self._append(claims.join(held, "unique_key", "anti").selectExpr("*", "'accepted' AS status"))
+        taken = _holders(self.verdicts()).where(f"coleccion = {literal(shape.name)}")
+        with held(claims.join(taken, "unique_key", "anti")) as new:
+            self._append_keys(new, MAIN_FEED)
+            self._append(new.selectExpr("*", "'accepted' AS status"), MAIN_FEED)
 
     def verdicts_with_holders(self) -> DataFrame:
         """The arrivals' verdicts without their text, and for a duplicate ``held_by``: the arrival that has its
         key, which is null if a document of the first fill has it."""
         verdicts = self.verdicts().selectExpr(
-            "id_llegada", "id_lote", "target", "status", "unique_key", "concat(target, ':', unique_key) AS _claim"
+            "feed", "id_llegada", "id_lote", "target", "status", "unique_key", "concat(target, ':', unique_key) AS _claim"
         )
         holders = _holders(verdicts).selectExpr("_claim", "id_llegada AS held_by")
         duplicates = join_lookup(verdicts.where("status = 'duplicate'"), holders, "_claim")
         others = verdicts.where("status != 'duplicate' AND id_llegada IS NOT NULL")
         return stack([duplicates, others]).drop("_claim")
 
-    def _take_back(self, claims: DataFrame, holders: DataFrame) -> None:
+    def _take_back(self, claims: DataFrame, holders: DataFrame, feed: str) -> None:
         """Mark the holders that lose their key to one of `claims`."""
-        lost = first_claims(claims, holders).where("displaced IS NOT NULL")
-        marks = lost.selectExpr("displaced AS id_llegada", "coleccion", f"'{DISPLACED}' AS status")
-        self._append(stack([marks, claims.limit(0)]))
-
-    def _append(self, judged: DataFrame) -> None:
-        targets = {collection.shape.name: literal(collection.name) for collection in self.collections}
-        target = switch("coleccion", targets, literal(UNKNOWN))
-        rows = judged.selectExpr(*ARRIVAL_COLUMNS, "violations", "unique_key", f"{target} AS target", "status")
-        if len(self.collections) > 1:
-            # Otherwise every task writes a small file to every partition. Large partitions are split again.
-            rows = rows.hint("rebalance", "target", "status")
-        self.database.append(ARRIVALS_TABLE, rows)
+        with held(first_claims(claims, holders).where("displaced IS NOT NULL")) as lost:
+            if not lost.isEmpty():
+                self._append(lost.selectExpr("displaced AS id_llegada", "coleccion", f"'{DISPLACED}' AS status"), feed)
+
+    def _append(self, judged: DataFrame, feed: str) -> None:
+        self._write(ARRIVALS_TABLE, judged, feed, ["status", "unique_key", "id_llegada"])
+
+    def _append_keys(self, claims: DataFrame, feed: str) -> None:
+        """Keys go ahead of their documents, so that no failure leaves a stored document that lookups miss."""
+        if any(shape.lookups for shape in self.shapes):
+            keys = claims.selectExpr("coleccion", "id_llegada", "unique_key", "inline(lookup_keys)")
+            self._write(KEYS_TABLE, keys, feed, ["lookup", "key"])
+
+    def _write(self, table: str, rows: DataFrame, feed: str, order_by: Sequence[str]) -> None:
+        """Append `rows` to the partitions of their collections. Columns that they lack are null."""
+        owners = {collection.shape.name: collection for collection in self.collections}
+        values = {column: column for column in rows.columns} | {
+            "feed": literal(feed),
+            "target": switch("coleccion", {label: literal(one.name) for label, one in owners.items()}, literal(UNKNOWN)),
+            "generation": switch("coleccion", {label: str(one.generation) for label, one in owners.items()}, "0"),
+        }
+        types = self.database.read(table).dtypes
+        columns = ", ".join(f"cast({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in types)
+        # If Spark sees that a partition column is constant, its writer discards the sort. A generator hides that.
+        rows = rows.selectExpr(f"inline(array(struct({columns})))")
+        self.database.append(table, rows.sortWithinPartitions("target", "generation", *order_by))
 
 
 def _holders(verdicts: DataFrame) -> DataFrame:
@@ -132,18 +179,18 @@ def _unless_empty(stored: DataFrame) -> DataFrame | None:
     return None if stored.isEmpty() else stored
 
 
-def _overlap(load: DataFrame, earlier: DataFrame | None) -> DataFrame | None:
-    """The `earlier` verdicts that did not arrive before all of `load`, if there are any.
+@contextmanager
+def _unseen(load: DataFrame, earlier: DataFrame | None, feed: str) -> Iterator[tuple[DataFrame, bool]]:
+    """The arrivals of `load` without an `earlier` verdict, and whether any such verdict reaches into their ids.
 
     Ids rise with time, so Parquet's statistics rule out nearly all of the history, and usually all of it.
     """
     first = None if earlier is None else load.selectExpr("min(id_llegada)").first()[0]
-    return None if first is None else _unless_empty(earlier.where(f"id_llegada >= {first}"))
-
-
-def _unseen(load: DataFrame, overlap: DataFrame | None) -> DataFrame:
-    if overlap is None:
-        return load
+    if first is None or (overlap := earlier.where(f"feed = {literal(feed)} AND id_llegada >= {first}")).isEmpty():
+        yield load, False
+        return
     # Narrowing the stored ids first keeps one stale redelivery from shuffling all that came after it.
-    seen = overlap.select("id_llegada").join(load.select("id_llegada").distinct(), "id_llegada", "semi")
-    return join_lookup(load, materialize(seen), "id_llegada", "anti")
+    ids = load.select("id_llegada")
+    near = skip_to(overlap.select("id_llegada"), "id_llegada", ids)
+    with held(near.join(ids.distinct(), "id_llegada", "semi")) as seen:
+        yield join_lookup(load, seen, "id_llegada", "anti"), True

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from anaquel.functions import json_values, text
+from anaquel.functions import text, unusual_json
 from anaquel.functions.sql import literal
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import number_within
+from anaquel.operators.validation import parse
 from anaquel.scratch import materialize
 
 DOCUMENTS_PER_FILE = 10_000
@@ -16,6 +17,8 @@ _TASKS_PER_FOLDER = 16
 # The low 33 bits of a monotonically increasing id count a task's rows.
 _ROW_BITS = 2**33 - 1
 _STRICT = {"mode": "FAILFAST"}
+_IN_ORDER = "sort_array(collect_list(struct(place, document))).document"
+_AS_ARRAY = f"to_json({_IN_ORDER}, map('ignoreNullFields', 'true')) AS value"
 
 
 def write_lines(documents: DataFrame, folder: str) -> None:
@@ -40,14 +43,22 @@ def write_arrays(documents: DataFrame, folder: str, order_by: str, per_file: int
     numbered = documents.sortWithinPartitions(order_by).selectExpr(
         "struct(*) AS document", "spark_partition_id() AS task", f"monotonically_increasing_id() & {_ROW_BITS} AS place"
     )
-    in_order = "sort_array(collect_list(struct(place, document))).document"
-    arrays = summarize(
-        numbered, ["task", f"place div {per_file}"], f"to_json({in_order}, map('ignoreNullFields', 'true')) AS value"
-    )
+    arrays = summarize(numbered, ["task", f"place div {per_file}"], _AS_ARRAY)
     shelved = arrays.selectExpr("value", f"task div {_TASKS_PER_FOLDER} AS shelf")
     shelved.write.partitionBy("shelf").option("maxRecordsPerFile", 1).text(folder)
 
 
+def write_full_arrays(documents: DataFrame, folder: str, order_by: str, per_file: int = DOCUMENTS_PER_FILE) -> None:
+    """Like `write_arrays`, with one order through all files and only the last one short, at the cost of a sort.
+
+    The n-th file lies in the subfolder ``file_no=<n>``, with zeros in front so that paths sort in that order.
+    """
+    boxed = documents.selectExpr("struct(*) AS document", "0 AS folder")
+    numbered = number_within(boxed, "folder", [f"document.{order_by}"], "place")
+    arrays = summarize(numbered, [f"lpad(place div {per_file}, 10, '0') AS file_no"], _AS_ARRAY)
+    arrays.write.partitionBy("file_no").text(folder)
+
+
 def read_arrays(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read trusted array files by a declared schema, with each document's ``file_name`` and place ``pos``.
 
@@ -58,28 +69,43 @@ def read_arrays(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return exploded.selectExpr("substring_index(file_path, '/', -2) AS file_name", "pos", "col.*")
 
 
-def read_arrays_as_arrivals(spark: SparkSession, folder: str, label: str, first_batch: int = 0) -> DataFrame:
-    """Read untrusted array files as arrivals for the shape `label`: one batch per file, in the order of their paths.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file in `folder` or below it."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS path")
+
+
+def read_arrays_as_arrivals(
+    spark: SparkSession, folder: str, label: str, numbers: DataFrame | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Read untrusted array files as parsed arrivals for the shape `label`, each element as it was written.
 
-    Batches are numbered from `first_batch`, and an arrival's id is made of its batch and its place, so reading a
-    folder again gives the same ids. Another folder for the same collection needs a higher `first_batch`, or it is
-    taken for a redelivery. A file that is not one strict JSON array arrives as one unreadable document.
+    `numbers` gives each ``path`` its ``file_no``; by default they count from 0 in the order of the paths. An arrival's
+    id is made of that number and its place, which ``origin`` also holds with the path. A batch is `batch_size`
+    elements of a file, or all of them. A file that is no JSON array arrives whole, as one unreadable document.
     """
-    files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS path", "value")
-    paths = spark.read.format("binaryFile").load(folder).selectExpr("0 AS folder", "_metadata.file_path AS path")
-    batches = number_within(paths, "folder", ["path"], "place").selectExpr("path", f"{first_batch} + place AS id_lote")
-    documents = f"transform({json_values.parse_list('value')}, item -> to_json(item))"
-    exploded = files.join(materialize(batches), "path").selectExpr(
-        "id_lote", f"posexplode(coalesce({documents}, array(concat('unreadable file ', path)))) AS (pos, documento)"
+    if numbers is None:
+        paths = list_files(spark, folder).selectExpr("path", "0 AS folder")
+        numbers = materialize(number_within(paths, "folder", ["path"], "file_no"))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = files.selectExpr("_metadata.file_path AS path", "value").join(numbers, "path")
+    elements = files.withColumn("elements", unusual_json.element_texts("value")).selectExpr(
+        "path",
+        "shiftleft(file_no, 32) AS first_id",
+        "elements IS NOT NULL AS is_array",
+        "coalesce(elements, array(make_valid_utf8(value))) AS texts",
     )
-    return _as_arrivals(exploded, "shiftleft(id_lote, 32) + pos", "id_lote", label)
+    elements = parse(elements.selectExpr("* EXCEPT (texts)", "posexplode(texts) AS (pos, documento)"))
+    batch = f"first_id + pos div {batch_size}" if batch_size else "first_id"
+    origin = "struct(path AS file, if(is_array, pos, NULL) AS pos) AS origin"
+    return _as_arrivals(elements, "first_id + pos", batch, label, origin, "if(is_array, document, NULL) AS document")
 
 
 def read_lines_as_arrivals(spark: SparkSession, folder: str, label: str, first_id: int = 0) -> DataFrame:
     """Read untrusted JSON Lines as single inserts for the shape `label`, each line as it was written.
 
     The lines that are not blank are numbered from `first_id`, in the order of their files' paths. Another folder
-    for the same collection needs a higher `first_id`, or it is taken for a redelivery.
+    for the same collection needs a higher `first_id` or a feed of its own, or it is taken for a redelivery.
     """
     lines = spark.read.text(folder).where(f"{text.stripped('value')} != ''")
     placed = lines.selectExpr(
@@ -90,11 +116,12 @@ def read_lines_as_arrivals(spark: SparkSession, folder: str, label: str, first_i
     return _as_arrivals(number_within(placed, "folder", ["place"], "line"), f"{first_id} + line", "NULL", label)
 
 
-def _as_arrivals(documents: DataFrame, arrival: str, batch: str, label: str) -> DataFrame:
+def _as_arrivals(documents: DataFrame, arrival: str, batch: str, label: str, *others: str) -> DataFrame:
     return documents.selectExpr(
         f"{arrival} AS id_llegada",
         f"bigint({batch}) AS id_lote",
         f"{literal(label)} AS coleccion",
         "cast(NULL AS timestamp_ntz) AS enviado",
         "documento",
+        *others,
     )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
+from anaquel.model.rules import Shape
 from anaquel.operators.lookups import by_dates
 from anaquel.operators.reports import summarize
 from anaquel.sources.database import Database
@@ -46,6 +48,22 @@ def store_clustered(
     return database.save(table, ranged.drop("_origin").sortWithinPartitions(*order))
 
 
+def sorted_for_lookups(documents: DataFrame, shape: Shape, *partition_by: str) -> DataFrame:
+    """Typed documents with each task's rows in the order of the shape's lookups, the first one leading.
+
+    That takes no shuffle, and lets Parquet skip pages. Lookups into lists, or on missing columns, have no part in it.
+    """
+
+    def is_sortable(data_type: DataType, name: str = "", *further: str) -> bool:
+        if isinstance(data_type, StructType) and name in data_type.names:
+            return is_sortable(data_type[name].dataType, *further)
+        return not name and isinstance(data_type, (NumericType, StringType))
+
+    paths = [path for lookup in shape.lookups if not lookup.within for path in lookup.paths]
+    paths = [path for path in paths if is_sortable(documents.schema, *path.split("."))]
+    return documents.sortWithinPartitions(*partition_by, *paths) if paths else documents
+
+
 def file_spans(stored: DataFrame, key: str) -> DataFrame:
     """Per value of a clustered table's `key`: ``n_rows``, and the first and last file that hold it.
 

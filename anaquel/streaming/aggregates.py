@@ -4,7 +4,8 @@ The ``start_*`` functions take any stream of arrivals. The ``stream_*`` jobs bac
 feed and report on the final tables.
 
 Every aggregate here is commutative, so neither the order of the stream nor its batch cuts matter. Arrivals
-count however late they are, so there is no watermark, and the state is kept in RocksDB.
+count however late they are, so no watermark could bound a stream's state, and they keep none: each batch stores
+its own summary, and a view combines them.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,11 +17,11 @@ from anaquel.functions import json_values
 from anaquel.model import shapes
 from anaquel.model.rules import UNREADABLE, Shape
 from anaquel.operators.reports import summarize
-from anaquel.operators.validation import arrivals_for, declared_fields, once, split, valid_documents, validate_arrivals
+from anaquel.operators.validation import arrivals_for, declared_fields, split, valid_documents, validate_arrivals
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
 from anaquel.streaming.feed import UNTIL_CAUGHT_UP, Trigger, backfill
-from anaquel.streaming.sinks import start_upserts
+from anaquel.streaming.sinks import RunningTotals
 
 REJECT_RATES = "daily_reject_rates"
 PAIRED_CUSTOMERS = "clientes_paired"
@@ -39,15 +40,16 @@ def start_reject_rates(feed: DataFrame, database: Database, trigger: Trigger = U
         "size(violations) > 0 AS rejected",
         f"array_contains(violations, '{UNREADABLE}') AS unreadable",
     )
-    figures = summarize(
-        once(judged),
-        ["coleccion", "sent_day"],
-        "count(*) AS n_documents",
-        "count_if(unreadable) AS n_unreadable",
-        "count_if(rejected AND NOT unreadable) AS n_invalid",
-        "count_if(rejected) / count(*) AS reject_rate",
+    key = ["coleccion", "sent_day"]
+    counts = {"n_documents": "true", "n_unreadable": "unreadable", "n_invalid": "rejected AND NOT unreadable"}
+    rates = RunningTotals(
+        REJECT_RATES,
+        key,
+        lambda batch: summarize(batch, key, *(f"count_if({test}) AS {name}" for name, test in counts.items())),
+        merges={name: f"sum({name})" for name in counts},
+        shown=["*", "(n_unreadable + n_invalid) / n_documents AS reject_rate"],
     )
-    return start_upserts(figures, database, REJECT_RATES, ["coleccion", "sent_day"], trigger)
+    return rates.start(judged, database, trigger)
 
 
 def stream_daily_reject_rates(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
@@ -58,8 +60,8 @@ def stream_daily_reject_rates(spark: SparkSession, source_dir: str, target: Data
 def start_login_pairing(feed: DataFrame, database: Database, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep one document per customer id, with the first customer and the first login that were sent for it.
 
-    Grouping both kinds by the id pairs them in either order. Unlike a join of two streams it keeps one row of
-    state per id, in which a lone customer or login waits for the other.
+    Grouping both kinds by the id pairs them in either order. Unlike a join of two streams it keeps one row
+    per id, in which a lone customer or login waits for the other.
     """
     valid, _ = split(validate_arrivals(arrivals_for(feed, _PAIRED_SHAPES), _PAIRED_SHAPES))
 
@@ -72,22 +74,23 @@ def start_login_pairing(feed: DataFrame, database: Database, trigger: Trigger =
         f"{side(shapes.CUSTOMERS_V2)} AS customer",
         f"{side(shapes.LOGINS_V2)} AS login",
     )
-    firsts = summarize(
-        once(sides),
+    firsts = ("min(customer) AS customer", "min(login) AS login", "count(login) AS n_logins")
+    outcome = "CASE WHEN customer IS NULL THEN 'no_customer' WHEN n_logins = 0 THEN 'no_login' ELSE 'paired' END"
+    pairs = RunningTotals(
+        PAIRED_CUSTOMERS,
         ["id_cliente"],
-        "min(customer) AS customer",
-        "min(login) AS autenticaciones",
-        "count(login) AS n_logins",
+        lambda batch: summarize(batch, ["id_cliente"], *firsts),
+        merges={"customer": "min(customer)", "login": "min(login)", "n_logins": "sum(n_logins)"},
+        shown=[
+            "id_cliente",
+            "customer.id_llegada",
+            *(f"customer.{field.name}" for field in shapes.CUSTOMERS_V2.fields if field.name != "id_cliente"),
+            "login AS autenticaciones",
+            "n_logins",
+            f"{outcome} AS outcome",
+        ],
     )
-    paired = firsts.selectExpr(
-        "id_cliente",
-        "customer.id_llegada",
-        *(f"customer.{field.name}" for field in shapes.CUSTOMERS_V2.fields if field.name != "id_cliente"),
-        "autenticaciones",
-        "n_logins",
-        "CASE WHEN customer IS NULL THEN 'no_customer' WHEN n_logins = 0 THEN 'no_login' ELSE 'paired' END AS outcome",
-    )
-    return start_upserts(paired, database, PAIRED_CUSTOMERS, ["id_cliente"], trigger)
+    return pairs.start(sides, database, trigger)
 
 
 def stream_pair_logins(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
@@ -110,17 +113,34 @@ def start_delivery_merging(feed: DataFrame, database: Database, trigger: Trigger
     The list holds distinct days, so it grows with the calendar and not with how often an order is sent.
     """
     values = ("fecha_pedido", "total_pedido", "total_descuento")
-    sent = valid_documents(feed, shapes.ORDERS_V2, distinct=False)
-    orders = once(sent.selectExpr("id_llegada", "id_pedido", *values, "tiempos_entrega"))
-    merged = summarize(
-        orders.selectExpr("*", "posexplode_outer(tiempos_entrega) AS (pos, estimate)"),
+    sent = valid_documents(feed, shapes.ORDERS_V2, distinct=False).selectExpr(
+        "id_llegada", "id_pedido", f"struct(id_llegada, {', '.join(values)}) AS latest", "tiempos_entrega"
+    )
+
+    def summarize_batch(batch: DataFrame) -> DataFrame:
+        return summarize(
+            batch.selectExpr("*", "posexplode_outer(tiempos_entrega) AS (pos, estimate)"),
+            ["id_pedido"],
+            "max(latest) AS latest",
+            "collect_set(estimate) AS tiempos_entrega",
+            "count_if(pos IS NULL OR pos = 0) AS n_arrivals",
+        )
+
+    all_dates = "sort_array(array_distinct(flatten(collect_list(tiempos_entrega))))"
+    orders = RunningTotals(
+        MERGED_ORDERS,
         ["id_pedido"],
-        *(f"max_by({value}, id_llegada) AS {value}" for value in values),
-        "sort_array(collect_set(estimate)) AS tiempos_entrega",
-        "count_if(pos IS NULL OR pos = 0) AS n_arrivals",
-        "max(id_llegada) AS last_arrival",
+        summarize_batch,
+        merges={"latest": "max(latest)", "tiempos_entrega": all_dates, "n_arrivals": "sum(n_arrivals)"},
+        shown=[
+            "id_pedido",
+            *(f"latest.{value}" for value in values),
+            "tiempos_entrega",
+            "n_arrivals",
+            "latest.id_llegada AS last_arrival",
+        ],
     )
-    return start_upserts(merged, database, MERGED_ORDERS, ["id_pedido"], trigger)
+    return orders.start(sent, database, trigger)
 
 
 def stream_merge_delivery_dates(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:

@@ -6,8 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.operators.skew import hot_keys, spread
-from anaquel.operators.validation import once
+from anaquel.operators.skew import spread
 from anaquel.session import set_unless_chosen, single_machine_settings
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import SCHEMAS
@@ -16,13 +15,6 @@ from anaquel.sources.extracts import SCHEMAS
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# No state here ever expires, so it would outgrow the executors' heaps.
-_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _STARTING = threading.Lock()
 
 
@@ -35,12 +27,12 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 def start(
     rows: DataFrame, database: Database, name: str, write_batch: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
-    """Start the stream `name`, or resume it. Its progress and state are kept beside the tables that it fills."""
+    """Start the stream `name`, or resume it. Its progress is kept beside the tables that it fills."""
     spark = rows.sparkSession
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they can be put back at once.
     with _STARTING:
-        borrowed = set_unless_chosen(spark, _ROCKSDB | single_machine_settings(spark))
+        borrowed = set_unless_chosen(spark, single_machine_settings(spark))
         try:
             return writer.start(checkpointLocation=f"{database.location}/_streams/{name}")
         finally:
@@ -57,20 +49,21 @@ def backfill(
 ) -> None:
     """Play archived arrivals through a stream, in the order in which they arrived.
 
-    They land in the table ``<name>_landing`` in several deliveries of about equal size. After each, the stream
-    starts from its saved progress, catches up and stops. A live feed can go on in the same table.
+    Those that have not landed yet go to the table ``<name>_landing`` in one write, as partitions of about equal
+    size. The stream is shown one more partition each time: it starts from its saved progress, catches up and stops.
+    A live feed can go on in any partition of that table.
     """
     landing = f"{name}_landing"
-    database.create(landing, SCHEMAS["llegadas"])
-    feed = read_feed(database.spark, database.folder(landing))
+    database.create(landing, f"{SCHEMAS['llegadas']}, delivery int", ["delivery"])
+    if not (landed := database.read(landing)).isEmpty():
+        arrivals = arrivals.join(landed.select("id_llegada").distinct(), "id_llegada", "anti")
 
     shares = ", ".join(str(part / deliveries) for part in range(1, deliveries + 1))
     quantiles = arrivals.selectExpr(f"percentile_approx(id_llegada, array({shares}), 1000)").first()[0]
     cuts = sorted(set((quantiles or [])[:-1]))
-    if hot_keys(arrivals, "id_llegada"):
-        # A stream drops copies only after its shuffle, so a flood of one arrival would all go to one task.
-        arrivals = once(arrivals)
-    for after, through in zip([None, *cuts], [*cuts, None]):
-        bounds = [f"id_llegada {test} {cut}" for test, cut in ((">", after), ("<=", through)) if cut is not None]
-        database.append(landing, spread(arrivals.where(" AND ".join(bounds) or "true")))
-        start_stream(feed).awaitTermination()
+    delivery = " + ".join(["0", *(f"int(id_llegada > {cut})" for cut in cuts)])
+    database.append(landing, spread(arrivals).selectExpr("*", f"{delivery} AS delivery"))
+
+    so_far = ["{" + ",".join(map(str, range(last + 1))) + "}" for last in range(len(cuts))]
+    for pattern in [*so_far, "*"]:
+        start_stream(read_feed(database.spark, f"{database.folder(landing)}/delivery={pattern}")).awaitTermination()

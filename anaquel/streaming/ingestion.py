@@ -12,18 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from anaquel.model import shapes
-from anaquel.operators.lookups import by_keys
-from anaquel.operators.references import resolve
+from anaquel.operators.lookups import by_keys, skip_to
+from anaquel.operators.references import Link, resolve
 from anaquel.operators.reports import summarize
-from anaquel.operators.validation import arrivals_for, declared_fields, once, parse, validate_arrivals
-from anaquel.scratch import materialize
+from anaquel.operators.validation import arrivals_for, declared_fields, parse, validate_arrivals
+from anaquel.scratch import held
 from anaquel.sources.collections import Collection
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
 from anaquel.sources.inbox import Inbox
+from anaquel.sources.layouts import store_clustered
 from anaquel.streaming.feed import UNTIL_CAUGHT_UP, Trigger, backfill, start
+from anaquel.streaming.sinks import start_once_each
 
 RESOLVED_RETURNS = "devoluciones_streamed"
+ORDERS_BY_ID = "pedidos_by_id"
 
 
 def start_ingestion(feed: DataFrame, inbox: Inbox, name: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -68,30 +71,32 @@ def start_return_resolution(
 ) -> StreamingQuery:
     """Store valid returns with their order and type attached; quarantine the invalid and the unresolved.
 
-    Each batch fills its own partitions of the collection, so a batch that is run again replaces itself.
+    Each batch fills its own partitions of the collection, so a batch that is run again replaces itself. With
+    `orders` stored in the order of their ids, it reads only the files and pages that its returns point to.
     """
     validated = validate_arrivals(arrivals_for(feed, [shapes.RETURNS]), [shapes.RETURNS])
-    returns = once(validated.selectExpr("id_llegada", *declared_fields(shapes.RETURNS), "documento", "violations"))
+    returns = validated.selectExpr("id_llegada", *declared_fields(shapes.RETURNS), "documento", "violations")
     schema = StructType([*returns.drop("violations").schema])
     schema = schema.add("pedido", orders.schema).add("tipo_devolucion", return_types.schema).add("batch", "long")
     collection = Collection.create(database, RESOLVED_RETURNS, shapes.RETURNS, schema, ["batch"])
 
+    status = """CASE WHEN size(violations) > 0 THEN 'invalid' WHEN pedido IS NULL THEN 'unknown_order'
+                     WHEN tipo_devolucion IS NULL THEN 'unknown_type' ELSE 'accepted' END AS status"""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        # Picking the batch's orders first spares each batch a shuffle of all orders.
-        resolved = resolve(batch, "id_pedido", by_keys(orders, "id_pedido", batch.selectExpr("id_pedido")), "pedido")
-        resolved = resolve(resolved, "id_tipo_devolucion", return_types, "tipo_devolucion")
-        status = """CASE WHEN size(violations) > 0 THEN 'invalid' WHEN pedido IS NULL THEN 'unknown_order'
-                         WHEN tipo_devolucion IS NULL THEN 'unknown_type' ELSE 'accepted' END"""
-        database.overwrite(collection.table, resolved.selectExpr("*", f"{batch_id}L AS batch", f"{status} AS status"))
+        wanted = batch.select("id_pedido")
+        with held(by_keys(skip_to(orders, "id_pedido", wanted), "id_pedido", wanted)) as own_orders:
+            links = Link("id_pedido", own_orders, "pedido"), Link("id_tipo_devolucion", return_types, "tipo_devolucion")
+            database.overwrite(collection.table, resolve(batch, *links).selectExpr("*", f"{batch_id}L AS batch", status))
 
-    return start(returns, database, RESOLVED_RETURNS, write_batch, trigger)
+    return start_once_each(returns, database, RESOLVED_RETURNS, write_batch, trigger)
 
 
 def stream_resolve_returns(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Validate returns as they arrive, attach their stored order and type, and report each valid one."""
     source, database = Extracts(spark, source_dir), target or Database.scratch(spark)
-    orders, return_types = source.read("pedidos"), source.read("tipos_devolucion")
+    orders = store_clustered(database, ORDERS_BY_ID, source.read("pedidos"), ["id_pedido"])
+    return_types = source.read("tipos_devolucion")
     backfill(
         arrivals_for(source.read("llegadas"), [shapes.RETURNS]),
         database,

@@ -1,51 +1,87 @@
-"""A table that a streaming aggregation keeps up to date."""
+"""What streams write to. Their memory is tables, of which a batch reads only the part that concerns it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from anaquel.operators.lookups import skip_to
+from anaquel.operators.validation import once
+from anaquel.scratch import held
 from anaquel.sources.database import Database
 from anaquel.streaming.feed import Trigger, start
 
+# Batches are folded when there are this many more than a quarter of those folded before. The cost of folding is
+# then a constant share of the stream's work.
+MIN_BATCHES_TO_FOLD = 16
 
-def start_upserts(
-    results: DataFrame, database: Database, name: str, key: Sequence[str], trigger: Trigger
+
+def start_once_each(
+    arrivals: DataFrame, database: Database, name: str, write_batch: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
-    """Keep the view `name` at the latest row per `key` of a streaming aggregation.
+    """Start a stream whose `write_batch` gets every arrival once, however late or often it is delivered.
 
-    A batch writes only the keys that it changed, to a partition of its own, so its cost doesn't grow with the
-    table. A batch that is run again after a failure replaces that partition, and so counts once.
+    Copies within a batch are combined before the shuffle, so a flood of one arrival loads no single task. The ids
+    of earlier batches are in a table. As ids rise with time, Parquet's statistics rule out nearly all of it.
     """
-    updates = f"{name}_updates"
-    database.create(updates, StructType([*results.schema]).add("batch", "long"), ["batch"], by_partition=True)
-    if not database.exists(name):
-        _show_latest(database, name, database.qualified(updates), key)
+    seen = f"{name}_seen"
+    database.create(seen, "id_llegada bigint, batch bigint")
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        database.overwrite(updates, changed.selectExpr("*", f"{batch_id}L AS batch"))
+    def write_unseen(batch: DataFrame, batch_id: int) -> None:
+        with held(once(batch)) as distinct:
+            ids, earlier = distinct.select("id_llegada"), database.read(seen).where(f"batch < {batch_id}")
+            write_batch(distinct.join(skip_to(earlier, "id_llegada", ids), "id_llegada", "anti"), batch_id)
+            database.append(seen, ids.selectExpr("*", f"{batch_id}L AS batch"))
 
-    return start(results, database, name, write_batch, trigger)
+    return start(arrivals, database, name, write_unseen, trigger)
 
 
-def compact(database: Database, name: str) -> None:
-    """Fold the batches behind the view `name` into one partition, to keep reading it cheap. Stop the stream first.
+@dataclass(frozen=True)
+class RunningTotals:
+    """The view `name`, with one row per `key` that sums up all arrivals so far.
 
-    The folded rows get a negative batch number, which ranks below every real one. The view then moves on to them,
-    the newest batch, which the stream may run again, and those to come. The older partitions are left unread.
+    `summarize` reduces a batch to one row per key. `merges` has the aggregate that combines such rows for each of
+    their other columns, and `shown` the view's select expressions on the result.
     """
-    updates = f"{name}_updates"
-    table = database.qualified(updates)
-    partitions = database.spark.sql(f"SHOW PARTITIONS {table}").collect()
-    if batches := [int(row.partition.partition("=")[2]) for row in partitions]:
-        folded = min(0, *batches) - 1
-        database.overwrite(updates, database.read(name).selectExpr("*", f"{folded}L AS batch"))
-        key = database.details(name)["key"]
-        _show_latest(database, name, f"{table} WHERE batch = {folded} OR batch >= {max(batches)}", key)
-
-
-def _show_latest(database: Database, name: str, updates: str, key: Sequence[str]) -> None:
-    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch DESC) AS age"
-    latest = f"SELECT * EXCEPT (batch, age) FROM (SELECT *, {age} FROM {updates}) WHERE age = 1"
-    database.define_view(name, latest, {"key": list(key)})
+
+    name: str
+    key: Sequence[str]
+    summarize: Callable[[DataFrame], DataFrame]
+    merges: Mapping[str, str]
+    shown: Sequence[str]
+
+    def start(self, arrivals: DataFrame, database: Database, trigger: Trigger) -> StreamingQuery:
+        """A batch writes its summary to a partition of its own, which it replaces if it is run again."""
+        schema = self.summarize(database.spark.createDataFrame([], arrivals.schema)).schema
+        database.create(self._table, StructType([*schema]).add("batch", "long"), ["batch"], by_partition=True)
+        if not database.exists(self.name):
+            self._show(database, n_folded=0)
+
+        def write_batch(unseen: DataFrame, batch_id: int) -> None:
+            database.overwrite(self._table, self.summarize(unseen).selectExpr("*", f"{batch_id}L AS batch"))
+            n_folded = database.details(self.name)["n_folded"]
+            if batch_id - n_folded >= MIN_BATCHES_TO_FOLD + n_folded // 4:
+                self._fold(database, n_folded, batch_id)
+
+        return start_once_each(arrivals, database, self.name, write_batch, trigger)
+
+    @property
+    def _table(self) -> str:
+        return f"{self.name}_batches"
+
+    def _fold(self, database: Database, n_folded: int, n_final: int) -> None:
+        """Combine the first `n_final` batches, which can't be run again, in the partition with minus that number."""
+        merged = database.spark.sql(self._merged(database, n_folded, f"AND batch < {n_final}"))
+        database.overwrite(self._table, merged.selectExpr("*", f"{-n_final}L AS batch"))
+        self._show(database, n_final)
+
+    def _show(self, database: Database, n_folded: int) -> None:
+        query = f"SELECT {', '.join(self.shown)} FROM ({self._merged(database, n_folded)})"
+        database.define_view(self.name, query, {"n_folded": n_folded})
+
+    def _merged(self, database: Database, n_folded: int, limit: str = "") -> str:
+        key, merges = ", ".join(self.key), ", ".join(f"{merge} AS {column}" for column, merge in self.merges.items())
+        batches = f"batch = {-n_folded} OR batch >= {n_folded} {limit}"
+        return f"SELECT {key}, {merges} FROM {database.qualified(self._table)} WHERE {batches} GROUP BY {key}"

@@ -7,7 +7,7 @@ import pytest
 from anaquel.concurrency import map_concurrently
 from anaquel.session import build_session
 from anaquel.sources.database import Database
-from anaquel.sources.extracts import SCHEMAS
+from anaquel.sources.extracts import BRANCH_FEED, SCHEMAS
 from tests.support.datasets import Dataset, assert_same_rows
 from tests.support.odd_tables import write_odd_tables
 
@@ -45,12 +45,15 @@ def database(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def table_schemas(data_dir):
-    return {table: pq.read_schema(data_dir / "sf0.001" / f"{table}.parquet").remove_metadata() for table in SCHEMAS}
+    tables = [*SCHEMAS, BRANCH_FEED]
+    return {table: pq.read_schema(data_dir / "sf0.001" / f"{table}.parquet").remove_metadata() for table in tables}
 
 
 @pytest.fixture(scope="session")

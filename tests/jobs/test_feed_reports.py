@@ -6,6 +6,7 @@ from decimal import Decimal
 from anaquel.plans import feed_reports
 from tests.support import rules
 from tests.support.datasets import assert_same_rows, grouped
+from tests.support.frames import arrivals
 
 
 def _breakers(data):
@@ -79,3 +80,12 @@ def test_route_unlabelled_documents(check_job):
                 yield one.id, ",".join(name for _, name in fits), best, n_undeclared
 
     check_job(feed_reports.route_unlabelled_documents, expected)
+
+
+def test_census_counts_values_at_any_depth_and_under_any_key(spark, tmp_path):
+    key = "k" * 50_001
+    documents = ['{"a": ' + "[" * 1_200 + "1e-400, 2.5e1" + "]" * 1_200 + "}", {key: True}]
+    arrivals(spark, "test", documents).write.parquet(str(tmp_path / "llegadas.parquet"))
+    found = {(row.path, row.kind) for row in feed_reports.field_type_census(spark, str(tmp_path)).collect()}
+    innermost = {("a" + "[]" * 1_200, kind) for kind in ("fraction", "integer")}
+    assert found == {("a" + "[]" * depth, "array") for depth in range(1_200)} | innermost | {(key, "boolean")}

@@ -1,8 +1,12 @@
 """The jobs that load raw documents, against inserting them one at a time in Python."""
 
+from decimal import Decimal
+from itertools import batched
+
 import pytest
 
-from anaquel.plans import ingestion
+from anaquel.model.shapes import ALL_SHAPES, CUSTOMERS
+from anaquel.plans import ingestion, lookups
 from tests.support import rules
 from tests.support.datasets import grouped
 
@@ -112,3 +116,57 @@ def test_read_typed_orders(check_job):
             yield one.id, True, *values, missing, mistyped
 
     check_job(ingestion.read_typed_orders, expected)
+
+
+def test_reopen_database(check_job):
+    def expected(data):
+        taken, remaining = set(), rules.SHAPES.keys() - {"clientes.v1", "proveedores.v1"}
+        judged = [(feed, one) for feed in ("llegadas", "llegadas_sucursales") for one in data.judge(feed, taken)]
+        rows = [(one.label, feed, one.id, one.text) for feed, one in judged if one.status == "accepted"]
+        unfilled = [(name, "", -1, None) for name in remaining - {row[0] for row in rows}]
+        return [row for row in rows if row[0] in remaining] + unfilled
+
+    check_job(ingestion.reopen_database, expected)
+
+
+def test_load_array_files(check_job):
+    def expected(data):
+        for batch in batched(enumerate(sorted(data.rows("compras"), key=lambda row: row["id_compra"])), 20):
+            status = "stored"
+            for place, row in batch:
+                row["fecha_compra"] = row["fecha_compra"] and row["fecha_compra"].isoformat()
+                document = {key: one if key == "fecha_compra" else Decimal(one) for key, one in row.items() if one is not None}
+                broken = rules.violations(document, "compras.v3")
+                status = "skipped" if status != "stored" else "invalid" if broken else "stored"
+                yield row.pop("id_compra"), *divmod(place, 10_000), *row.values(), status, ",".join(broken)
+
+    check_job(ingestion.load_array_files, expected)
+
+
+def test_explain_rejections(check_job):
+    def expected(data):
+        for one in data.sent("clientes.v3"):
+            for path, rule in (violation.split(":") for violation in one.violations):
+                top = path.partition(".")[0]
+                title = f"Validación del objeto {top}" if top in ("nombre_cliente", "contacto") else None
+                yield one.id, path, rule, title, None if path == "$" else CUSTOMERS.field(path).description
+
+    check_job(ingestion.explain_rejections, expected)
+
+
+def test_lookup_stored_collections(check_job):
+    declared = [(shape.name, lookup) for shape in ALL_SHAPES for lookup in shape.lookups]
+
+    def keys_of(one, lookup):
+        holders = one[lookup.within] if lookup.within else [one.document]
+        keys = {tuple(rules.at(holder, path) if path else holder for path in lookup.paths) for holder in holders}
+        return {key for key in keys if None not in key}
+
+    def expected(data):
+        for name, lookup in declared:
+            keyed = [(one, keys) for one in data.accepted(name) if (keys := keys_of(one, lookup))]
+            for request, (_, wanted) in zip(("first", "last"), keyed[:1] + keyed[-1:]):
+                yield from ((name, lookup.name, request, one.id, one.text) for one, keys in keyed if keys & wanted)
+
+    assert len(declared) == 17
+    check_job(lookups.lookup_stored_collections, expected)

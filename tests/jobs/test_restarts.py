@@ -8,14 +8,15 @@ import pytest
 
 from anaquel.model import shapes
 from anaquel.plans import maintenance, migration
+from anaquel.plans.ingestion import recreate_collection
 from anaquel.plans.sql import reference_sql
+from anaquel.scratch import shared_folder
 from anaquel.sources.collections import Collection
 from anaquel.sources.database import Database, Progress
 from anaquel.sources.extracts import Extracts, SourceSchemaError
 from anaquel.sources.inbox import Inbox
-from anaquel.streaming import aggregates, ingestion
+from anaquel.streaming import aggregates, ingestion, sinks
 from anaquel.streaming.feed import backfill, read_feed
-from anaquel.streaming.sinks import compact
 from tests.support.datasets import assert_same_rows, grouped
 from tests.support.frames import column
 
@@ -103,6 +104,19 @@ def test_a_failed_merge_leaves_the_orders_readable_and_merging_again_changes_not
     assert column(Collection.open(database, "pedidos_changes").quarantine(), "id_llegada") == unusable
 
 
+def test_a_new_application_keeps_earlier_merges(small, empty, database, tmp_path):
+    merged = maintenance.upsert_orders(small.spark, str(small.folder), database).collect()
+    again = maintenance.upsert_orders(small.spark, str(empty.folder), _forget_tables(database, tmp_path))
+    assert_same_rows(again.collect(), merged)
+    assert {row.action for row in merged} > {"kept"}
+
+
+def test_a_new_application_recreates_a_collection_with_the_same_rows(small, database, tmp_path):
+    first = recreate_collection(small.spark, str(small.folder), database).collect()
+    again = recreate_collection(small.spark, str(small.folder), _forget_tables(database, tmp_path))
+    assert_same_rows(again.collect(), first)
+
+
 def _stream_roughly(data, folder, monkeypatch, start):
     """Deliver the feed in no order, die after writing the first batch, restart, and deliver a file once more."""
     files = sorted((data.folder / "llegadas.parquet").glob("*.parquet"))
@@ -137,19 +151,24 @@ def test_aggregating_stream_survives_disorder_failure_and_redelivery(odd, tmp_pa
     assert_same_rows(merged.collect(), [(order, len(found), found[-1].id) for order, found in orders.items()])
 
 
-def test_compacting_between_runs_of_a_stream_changes_nothing(small, database):
+def test_a_stream_folds_its_batches_and_a_rerun_lands_nothing(small, database, monkeypatch):
     name, feed = aggregates.MERGED_ORDERS, Extracts(small.spark, str(small.folder)).read("llegadas")
-
-    def compact_then_start(stream):
-        if database.exists(name):
-            compact(database, name)
-        return aggregates.start_delivery_merging(stream, database)
-
-    backfill(feed, database, name, compact_then_start, deliveries=4)
+    monkeypatch.setattr(sinks, "MIN_BATCHES_TO_FOLD", 1)
+    for _ in range(2):
+        backfill(feed, database, name, lambda stream: aggregates.start_delivery_merging(stream, database), deliveries=4)
+        assert database.read(f"{name}_landing").count() == feed.count()
     orders = grouped(small.valid("pedidos.v2"), lambda one: one["id_pedido"])
     merged = database.read(name).select("id_pedido", "n_arrivals")
     assert_same_rows(merged.collect(), [(order, len(found)) for order, found in orders.items()])
-    assert {file.split("/")[-2] for file in merged.inputFiles()} == {"batch=-3", "batch=2", "batch=3"}
+    assert {file.split("/")[-2] for file in merged.inputFiles()} == {"batch=-3", "batch=3"}
+
+
+@pytest.mark.parametrize("job", [ingestion.stream_ingest_customers, ingestion.stream_resolve_returns])
+def test_batches_leave_nothing_in_the_shared_folder(small, database, job):
+    folder = Path(shared_folder(small.spark).removeprefix("file:"))
+    before = set(folder.glob("*"))
+    job(small.spark, str(small.folder), database)
+    assert set(folder.glob("*")) == before
 
 
 def test_resolving_stream_survives_disorder_failure_and_redelivery(odd, tmp_path, monkeypatch):

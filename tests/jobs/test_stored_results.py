@@ -1,5 +1,6 @@
 """What jobs leave in their database besides the report that they return."""
 
+import hashlib
 import json
 from pathlib import Path
 
@@ -22,7 +23,9 @@ def test_exported_suppliers_have_the_violations_that_the_migration_reports(small
 
     found = [(one["id_proveedor"], ",".join(rules.violations(one, "proveedores.v3"))) for one in exported]
     assert_same_rows(found, [(row.object_id, row.violations) for row in report])
-    address_ids = [[address["source_id"] for address in one["direcciones"]] for one in exported]
+    numbers = (row["id_direccion_proveedor"] for row in small.rows("direcciones_proveedores"))
+    source_ids = {hashlib.md5(f"direcciones_proveedores:{n}".encode()).hexdigest()[:24]: n for n in numbers}
+    address_ids = [[source_ids[address["id_direcciones"]] for address in one["direcciones"]] for one in exported]
     assert all(ids == sorted(set(ids)) for ids in address_ids)
 
 
@@ -31,6 +34,7 @@ def test_migrating_again_never_doubles_a_collection(small, database):
         accepted = _run(migration.migrate_customers, small, database).where("status = 'accepted'")
         emails = column(Collection.open(database, "clientes").documents(), "contacto.correo")
         assert emails == sorted(set(column(accepted, "correo"))) != []
+    assert "id_autenticacion" not in database.read("clientes").columns + database.read("clientes_json").columns
 
 
 def test_nothing_published_by_the_cascade_points_to_nothing(small, database):

@@ -55,8 +55,12 @@ class Dataset:
 
     @cached_property
     def arrivals(self) -> list[Arrival]:
-        distinct = {row["id_llegada"]: Arrival(*row.values()) for row in self.rows("llegadas")}
-        arrivals, taken = [distinct[number] for number in sorted(distinct)], set()
+        return self.judge("llegadas", set())
+
+    def judge(self, feed: str, taken: set) -> list[Arrival]:
+        """The arrivals of a feed, which add their unique keys to those already `taken`."""
+        distinct = {row["id_llegada"]: Arrival(*row.values()) for row in self.rows(feed)}
+        arrivals = [distinct[number] for number in sorted(distinct)]
         for arrival in arrivals:
             arrival.document = rules.read(arrival.text)
             if arrival.label not in rules.SHAPES:

@@ -33,3 +33,9 @@ def largest_share(rows: DataFrame) -> float:
     """The share of `rows` that their fullest partition holds."""
     sizes = column(rows.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count")
     return max(sizes) / sum(sizes)
+
+
+def rows_scanned(filtered: DataFrame) -> int:
+    """How many rows Parquet hands to a filter on one table, after skipping what it can."""
+    filtered.collect()
+    return filtered._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

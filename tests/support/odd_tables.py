@@ -63,6 +63,7 @@ STRAYS = [
     *["101", "-1", "100.5", "100.0000000000000001", "9223372036854775808", "-2147483649", "1" + "0" * 45, "1e400"],
     *map(json.dumps, [PHONES, PHONES[:1] * 2, BAD_PHONES[:2], *BAD_EMAILS, "a" * 23, "a" * 24 + "\n", "Vendido"]),
     *map(json.dumps, ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00Z\n", "2024-1-1T0:0:0Z"]),
+    *["1e-400", "1.25E+3", "1.00000000000000001e0", "9.223372036854775808e18", "7." + "0" * 40 + "1"],
     '{"id_direccion": 7.0}',
     '{"id_direccion": "7"}',
     '{"a": {"b": [[{"c": [1.5, null, {"d": {"e": [[[true]]]}}]}]]}, "a.b": [], "": 0}',
@@ -110,6 +111,7 @@ class _Builder:
             "devoluciones": [(n, self.day(), pick([0, -1, 2]), pick(IDS), reference()) for n in range(350)],
             "resenas": self.copied([(n, self.day(), pick(PROSE), reference(), reference()) for n in range(350)]),
             "llegadas": self.copied([self.arrival(n * 3) for n in range(-5, 2_400)]),
+            "llegadas_sucursales": self.copied([self.arrival(n * 2) for n in range(-20, 600)]),
         }
 
     def pick(self, values, missing=0.1):

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from anaquel import cli
@@ -22,6 +24,28 @@ def test_run_writes_to_the_given_database_and_report_folder(small, tmp_path):
     assert list((tmp_path / "from_cli.anaquel" / "margen_ganancia_json").glob("*.json"))
 
 
+def test_each_step_of_a_collection_runs_alone(spark, tmp_path, capsys):
+    def run(*arguments):
+        # Each step gets a name that the catalog has not seen, for the same folder.
+        name = f"step_{len(list(tmp_path.glob('*.anaquel')))}"
+        (tmp_path / f"{name}.anaquel").symlink_to(tmp_path / "store")
+        cli.main([*map(str, arguments), "--database", name, "--location", str(tmp_path)])
+        return capsys.readouterr().out
+
+    for folder in ("store", "lines"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "rules.json").write_text(json.dumps({"bsonType": "object", "properties": {"n": {"bsonType": "int"}}}))
+    (tmp_path / "lines" / "a.json").write_text('{"n": 11}\n{"n": 22}\n{"n": 11.0}\n')
+    run("create", "things", "--validator", tmp_path / "rules.json", "--unique-key", "n", "--lookup", "n")
+    run("load", "things", tmp_path / "lines", "--lines")
+    assert run("collections").split() == ["things", "things"]
+    assert "taken by an earlier document" in run("read", "things", "--quarantine")
+    run("read", "things", "--lookup", "n", "22", "--output", tmp_path / "out")
+    assert spark.read.json(str(tmp_path / "out")).select("documento").collect() == [('{"n": 22}',)]
+    run("drop", "things")
+    assert run("collections") == ""
+
+
 @pytest.mark.parametrize(
     "arguments", [["no_such_job"], ["check_order_totals", "--database", "x"], ["export_orders", "--refresh"]]
 )

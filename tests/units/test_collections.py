@@ -5,17 +5,19 @@ import json
 import pytest
 
 from anaquel.model import shapes
-from anaquel.model.rules import Shape, required
+from anaquel.model.rules import Kind, Shape, required
 from anaquel.model.shapes import CATEGORIES, MARGINS
 from anaquel.operators.uniqueness import judge
 from anaquel.operators.validation import validate
 from anaquel.plans import documents
 from anaquel.sources import collections, json_files
+from anaquel.sources import inbox as inbox_module
+from anaquel.sources.array_loads import load_array_folder
 from anaquel.sources.collections import Collection, publish
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
 from anaquel.sources.inbox import Inbox
-from tests.support.frames import arrivals, column
+from tests.support.frames import arrivals, column, plan, rows_scanned
 
 
 def _categories(spark, names, ids=None):
@@ -45,6 +47,14 @@ def test_publishing_again_replaces_the_collection_and_its_quarantine(database):
     assert collection.quarantine().isEmpty()
 
 
+def test_a_failed_publication_leaves_the_collection_as_it_was(database):
+    failing = _publish_categories(database, ["a"]).verdicts().where("assert_true(id_categoria < 0) IS NULL")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        publish(database, "categorias", CATEGORIES, failing)
+    reopened = Collection.open(Database.at(database.spark, database.location), "categorias")
+    assert column(reopened.documents(), "nombre_categoria") == ["a"]
+
+
 def test_rules_come_back_from_the_catalog_whatever_they_mention(database):
     shape = Shape("secrets", (required("password"), required("url", pattern=r"^it's \d{2}$")), unique_key="url")
     Inbox(database, [shape])
@@ -82,6 +92,71 @@ def test_only_one_document_may_lack_an_optional_unique_key(spark, database):
     assert column(inbox.verdicts(), "status", "id_llegada") == ["invalid", "accepted", "duplicate"]
 
 
+def test_unique_numbers_are_compared_by_their_exact_value(spark, database):
+    inbox = Inbox(database, [Shape("test", (required("n", Kind.LONG),), unique_key="n")])
+    numbers = ["9007199254740992", "9007199254740993e0", "900719925474099.30e1"]
+    inbox.insert(arrivals(spark, "test", [f'{{"n": {number}}}' for number in numbers]))
+    assert column(inbox.verdicts(), "status", "id_llegada") == ["accepted", "accepted", "duplicate"]
+
+
+def test_a_small_load_reads_few_of_the_stored_keys(spark, database, monkeypatch):
+    inbox, judge_claims, n_read = Inbox(database, [CATEGORIES]), inbox_module.judge_claims, []
+    many = spark.range(0, 50_000, numPartitions=2).selectExpr(
+        "id AS id_llegada", "'categorias.v3' AS coleccion", "to_json(map('nombre_categoria', md5(string(id)))) AS documento"
+    )
+    inbox.insert(many)
+
+    def measuring(claims, shapes, holders):
+        n_read.append(rows_scanned(holders))
+        return judge_claims(claims, shapes, holders)
+
+    monkeypatch.setattr(inbox_module, "judge_claims", measuring)
+    inbox.insert(many.where("id_llegada = 7").selectExpr("50000L AS id_llegada", "coleccion", "documento"))
+    assert n_read[0] <= 20_000 and column(inbox.collections[0].quarantine(), "id_llegada") == [50_000]
+
+
+def test_lookups_see_later_loads_push_their_keys_down_and_parse_nothing(spark, database):
+    address = dict.fromkeys(["localidad", "calle", "codigo_postal"], "")
+    places = [(1, "a", "${env:HOME}"), (2, "a", "y"), (3, "ay", ""), (1, "a", "y")]
+    sent = [address | dict(zip(["id_direccion", "estado", "municipio"], place)) for place in places]
+    for n_sent in (1, 4):
+        Inbox(database, [shapes.SUPPLIER_ADDRESSES]).insert(arrivals(spark, shapes.SUPPLIER_ADDRESSES.name, sent[:n_sent]))
+    collection = Collection.open(Database.at(spark, database.location), shapes.SUPPLIER_ADDRESSES.name)
+
+    for wanted, ids in [([("a", "y")], [2]), ([("a",)], [1, 2]), ([("a", "${env:HOME}"), ("ay", "")], [1, 3]), ([], [])]:
+        assert column(collection.lookup("place", wanted), "id_llegada") == ids
+    found = collection.lookup("place", spark.sql("VALUES ('a', 'y'), ('b', NULL)"))
+    text = plan(found, "formatted")
+    assert column(found, "id_llegada") == [2]
+    assert "(key,1:a1:y)" in text and "In(unique_key, [1,2])" in text and "parseJson" not in text
+
+
+def test_typed_documents_are_looked_up_by_a_pushed_filter(spark, database):
+    rows = spark.range(0, 9, numPartitions=1).selectExpr("id % 3 AS id_margen", "id AS porcentaje")
+    found = publish(database, "margins", MARGINS, judge(validate(rows, MARGINS), MARGINS)).lookup("id_margen", [(1,)])
+    assert column(found, "porcentaje") == [1, 4, 7] and "EqualTo(id_margen,1)" in plan(found, "formatted")
+    assert [row.id_margen for row in database.read("margins").collect()] == sorted([0, 1, 2] * 3)
+
+
+def test_a_bad_element_stops_only_its_batch_and_loading_a_folder_again_adds_only_new_files(database, tmp_path):
+    good, twice = '{"porcentaje": 5}', '{"porcentaje": 1, "porcentaje": 2}'
+    Inbox(database, [MARGINS])
+    (tmp_path / "b.json").write_text(f"[{good}, {twice}, {good}, {good}]")
+    (tmp_path / "c.json").write_text(good)
+    load_array_folder(database, MARGINS.name, str(tmp_path), batch_size=3)
+    (tmp_path / "a.json").write_text(f"[{good}]")
+    collection = load_array_folder(database, MARGINS.name, str(tmp_path), batch_size=3)
+
+    assert collection.documents().count() == 3
+    rejected = collection.quarantine().selectExpr("right(origin.file, 6)", "origin.pos", "documento", "reasons")
+    unreadable = ["must be one JSON object without repeated keys"]
+    assert sorted(rejected.collect()) == [
+        ("b.json", 1, twice, unreadable),
+        ("b.json", 2, good, ["an earlier document stopped its batch"]),
+        ("c.json", None, good, unreadable),
+    ]
+
+
 def test_storing_alters_nothing(spark, database):
     text = '{"nombre_categoria": "\\u00e9",\n "extra": [null, 1.50, 123456789012345678901234567890123456789012345]}'
     Inbox(database, [CATEGORIES]).insert(arrivals(spark, CATEGORIES.name, [text]))

@@ -1,17 +1,19 @@
-"""Embedding and extracting children, with lists that need several pages."""
+"""Embedding and extracting children, with lists that are built in several pages."""
 
 import json
 from decimal import Decimal
 
-from anaquel.model import shapes
-from anaquel.operators.embedding import Children, embed_many, embed_top, extract, share_violations
-from anaquel.operators.validation import parse, validate
-from anaquel.plans import documents
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from anaquel.operators.embedding import PAGE_SIZE, Children, embed_many, embed_top, extract
+from anaquel.operators.validation import parse
 from anaquel.plans.embedding import embed_supplier_children
 from anaquel.plans.extraction import refresh_discount_copies
 from anaquel.plans.migration import migrate_suppliers
 from anaquel.plans.sql import reference_sql
-from anaquel.sources.extracts import Extracts
+from anaquel.sources.database import Database
+from anaquel.sources.long_lists import PagedDocuments
 from tests.support.datasets import assert_same_rows
 from tests.support.frames import plan
 
@@ -21,22 +23,19 @@ def _children(spark, name, counts):
     return Children(name, spark.createDataFrame(rows, "parent long, number long"), ["number"])
 
 
-def test_long_lists_continue_on_further_pages_and_never_multiply(large_spark):
+def test_long_lists_are_whole_and_never_multiply(large_spark):
     lists = [
         _children(large_spark, "left", {0: 2, 1: 7, 2: 3, 99: 8, None: 5}),
         _children(large_spark, "right", {0: 3, 1: 1, 2: 6}),
     ]
-    embedded = embed_many(large_spark.range(4).toDF("parent"), "parent", lists, page_size=3)
-    pages = embedded.selectExpr("parent", "page", "left.number", "n_left", "right.number", "n_right")
-    assert sorted(pages.collect()) == [
-        (0, 0, [0, 1], 2, [0, 1, 2], 3),
-        (1, 0, [0, 1, 2], 7, [0], 1),
-        (1, 1, [3, 4, 5], 7, [], 1),
-        (1, 2, [6], 7, [], 1),
-        (2, 0, [0, 1, 2], 3, [0, 1, 2], 6),
-        (2, 1, [], 3, [3, 4, 5], 6),
-        (3, 0, [], 0, [], 0),
-    ]
+    parents = large_spark.range(4).toDF("parent")
+    stored = PagedDocuments(Database.scratch(large_spark), "whole", "parent", page_size=3)
+    stored.store(parents, lists)
+    lengths = [(2, 3), (7, 1), (3, 6), (0, 0)]
+    expected = [(parent, [*range(left)], [*range(right)]) for parent, (left, right) in enumerate(lengths)]
+    for embedded in (embed_many(parents, "parent", lists, page_size=3), stored.documents()):
+        assert embedded.columns == ["parent", "left", "right"]
+        assert sorted(embedded.selectExpr("parent", "left.number", "right.number").collect()) == expected
 
 
 def test_extract_undoes_embed(spark):
@@ -50,13 +49,18 @@ def test_page_size_does_not_show_in_the_supplier_report(odd):
     assert_same_rows(rows, odd.query(reference_sql(embed_supplier_children))[1])
 
 
-def test_all_pages_of_a_supplier_share_one_verdict(odd):
-    tables = map(Extracts(odd.spark, str(odd.folder)).read, ("proveedores", "direcciones_proveedores"))
-    paged = documents.suppliers(*tables, page_size=2)
-    rows = share_violations(validate(paged, shapes.SUPPLIERS), "source_id", "direcciones").collect()
-    assert max(row.page for row in rows) > 5
-    _, expected = odd.query(f"SELECT id_proveedor, n_addresses, violations FROM ({reference_sql(migrate_suppliers)})")
-    assert {(row.source_id, row.n_direcciones, ",".join(row.violations)) for row in rows} == set(expected)
+def test_a_supplier_with_more_addresses_than_a_page_is_one_document(spark, database, table_schemas, tmp_path):
+    contact = {"telefono_proveedor": "5500000001", "correo_proveedor": "made.up@example.test"}
+    addresses = [{"id_direccion_proveedor": n, "calle": str(n)} for n in reversed(range(PAGE_SIZE + 1))]
+    for table, rows in {"proveedores": [contact], "direcciones_proveedores": addresses}.items():
+        filled = [dict.fromkeys(table_schemas[table].names, "x") | row | {"id_proveedor": 1} for row in rows]
+        pq.write_table(pa.Table.from_pylist(filled, table_schemas[table]), tmp_path / f"{table}.parquet")
+    (report,) = migrate_suppliers(spark, str(tmp_path), database).collect()
+    (published,) = database.read("proveedores").toJSON().collect()
+    ((exported,),) = spark.read.text(database.folder("proveedores_json")).collect()
+    assert (report.n_addresses, report.status) == (PAGE_SIZE + 1, "accepted") and published == exported
+    assert [address["calle"] for address in json.loads(exported)["direcciones"]] == list(map(str, range(PAGE_SIZE + 1)))
+    assert not any(helper in exported for helper in ("page", "n_direcciones", "source_id"))
 
 
 def test_newest_children_are_picked_before_the_shuffle(spark):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from anaquel.operators import lookups
 from anaquel.plans import lookups as jobs
 from anaquel.sources import layouts
-from tests.support.frames import column, plan
+from tests.support.frames import column, plan, rows_scanned
 
 
 def _filters(kind, rows):
@@ -63,5 +63,11 @@ def test_all_parts_of_a_request_must_hold_on_one_element(spark):
         [(1, [("a", "x"), ("b", "y")]), (2, [("b", "x"), ("a", "y"), ("a", "y")]), (3, [])],
         "id long, homes array<struct<state: string, town: string>>",
     )
-    found = lookups.by_element_requests(suppliers, "homes", [{"state": "a", "town": "y"}])
-    assert found.select("id", "places").collect() == [(2, [1, 2])]
+    assert column(lookups.matching(suppliers, [{"state": "a", "town": "y"}], within="homes"), "id") == [2]
+
+
+def test_few_keys_or_a_narrow_range_skip_most_of_a_clustered_table(spark, database):
+    stored = layouts.store_clustered(database, "rows", spark.range(200_000), ["id"], files=2)
+    for wanted in (spark.range(0, 200_000, 199_999), spark.range(50_000, 55_000)):
+        near = lookups.skip_to(stored, "id", wanted)
+        assert column(near, "id") == column(wanted, "id") and rows_scanned(near) <= 50_000

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from anaquel.functions.json_values import MAX_DEPTH, all_values
+from anaquel.functions.json_values import MAX_DEPTH, all_values, is_unusual, parse_sealed
 from anaquel.model import shapes
 from anaquel.model.rules import Field, Kind, Shape, objects, optional, required
 from anaquel.operators.validation import parse, split, validate, validate_arrivals
@@ -33,7 +33,13 @@ RAW_CASES = {
             "x:type": ["7.5", "1e-1", "2147483648", "3e9", '"7"', "true", "null", "[7]", "7.0000000000000000001"],
         },
     ),
-    "long": (optional("x", Kind.LONG), {"": [str(2**63 - 1), f"{-(2**63)}.0"], "x:type": [str(2**63), "1e19"]}),
+    "long": (
+        optional("x", Kind.LONG),
+        {
+            "": [str(2**63 - 1), f"{-(2**63)}.0", "9.223372036854775807e18", "7." + "0" * 2_000, "0e" + "9" * 30],
+            "x:type": [str(2**63), "1e19", "1e-400", "1.00000000000000001e0", f"{2**63}e0", "7." + "0" * 40 + "1"],
+        },
+    ),
     "number": (optional("x", Kind.NUMBER), {"": ["7", "7.5", "1e400"], "x:type": ['"7"', "false"]}),
     "boolean": (optional("x", Kind.BOOLEAN), {"": ["false"], "x:type": ['"true"', "1"]}),
     "instant": (
@@ -84,7 +90,7 @@ RAW_CASES = {
             "": ["0", "100"],
             "x:range": ["-1", "101"],
             "x:type": ["7.5", '"500"'],
-            "x:range,x:type": ["150.5", "100.00000000000000001", "1e40"],
+            "x:range,x:type": ["150.5", "100.00000000000000001", "1e40", "-1e-400", "100." + "0" * 60 + "1"],
         },
     ),
     "phone": (
@@ -157,11 +163,15 @@ def test_only_one_strict_object_is_readable(spark):
     assert column(parsed, "documento", "id_llegada") == readable
 
 
-def test_a_document_too_deep_to_check_is_unreadable_rather_than_fatal(spark):
-    nested = ['{"x":' * depth + "1" + "}" * depth for depth in (MAX_DEPTH, MAX_DEPTH + 1, 990, 5_000)]
-    wide = json.dumps({"x": "[{" * 2_000, "list": [{}] * 2_000})
-    validated = validate_arrivals(arrivals(spark, "test", [wide, *nested]), [Shape("test", (required("x"),))])
-    assert column(validated, "violations", "id_llegada") == [[], ["x:type"], *[["$:parse"]] * 3]
+def test_documents_of_any_depth_and_length_get_their_own_verdict(spark):
+    depths = MAX_DEPTH, MAX_DEPTH + 1, 990, 50_000
+    nested = ['{"x":' * depth + "1" + "}" * depth for depth in depths]
+    valid = ['{"x": "", "extra": ' + "[" * depth + "]" * depth + "}" for depth in depths]
+    valid += [{"x": "[{" * 2_000, "list": [{}] * 2_000}, {"x": "", "k" * 50_001: 1}]
+    unreadable = [nested[2][:-1], nested[2] + "x", nested[2].replace("1", '{"a": 1, "a": 2}'), '{"x": "", "n": 1e0,}']
+    sent = arrivals(spark, "test", nested + valid + unreadable)
+    found = column(validate_arrivals(sent, [Shape("test", (required("x"),))]), "violations", "id_llegada")
+    assert found == [["x:type"]] * len(nested) + [[]] * len(valid) + [["$:parse"]] * len(unreadable)
 
 
 def test_all_values_are_found_at_any_depth_and_in_long_lists(spark):
@@ -210,15 +220,23 @@ def test_validation_is_one_pass_in_the_jvm(small):
     feed = small.spark.read.parquet(str(small.folder / "llegadas.parquet"))
     valid, _ = split(validate_arrivals(feed, shapes.ALL_SHAPES))
     text = plan(valid.where("coleccion = 'pedidos.v3'"), "formatted")
-    assert "Exchange" not in text and "Python" not in text
-    assert text.count("parseJson") == 1
+    assert "Exchange" not in text and text.count(") Scan parquet") == 1
+    # One parse is for the text, and one for the stand-in that only an unusual text gets from Python.
+    assert text.count("parseJson") == 2
+    assert feed.where(is_unusual("documento", parse_sealed("documento"))).count() <= feed.count() / 100
     assert "EqualTo(coleccion,pedidos.v3)" in text
 
 
 @pytest.mark.parametrize("shape", shapes.ALL_SHAPES, ids=lambda shape: shape.name)
 def test_shape_survives_being_written_as_a_validator(shape):
     validator = json.loads(json.dumps({"$jsonSchema": shape.to_validator()}))
-    assert Shape.from_validator(shape.name, validator, shape.unique_key) == shape
+    assert Shape.from_validator(shape.name, validator, shape.unique_key, shape.lookups) == shape
+
+
+def test_titles_cover_what_lies_inside_and_descriptions_do_not():
+    items = {"bsonType": "object", "description": "one", "properties": {"y": {"bsonType": "int"}}}
+    validator = {"bsonType": "object", "properties": {"x": {"bsonType": "array", "title": "All", "items": items}}}
+    assert Shape.from_validator("test", validator).annotations() == {"x": ("All", "one"), "x.y": ("All", None)}
 
 
 @pytest.mark.parametrize(

@@ -69,14 +69,16 @@ def test_no_array_file_is_empty(large_spark, tmp_path, n_rows):
 
 
 def test_untrusted_array_files_become_batches_in_path_order(spark, tmp_path):
-    (tmp_path / "b.json").write_text('[\n {"a": 1},\n 7\n]')
-    (tmp_path / "a.json").write_text('[{"a": "é"}]')
-    (tmp_path / "c.json").write_text('[{"a": 1}')
-    read = json_files.read_arrays_as_arrivals(spark, str(tmp_path), "test", first_batch=5)
-    assert column(read, "id_lote", "id_llegada") == [5, 6, 6, 7]
-    *documents, broken = column(read, "documento", "id_llegada")
-    assert documents == ['{"a":"é"}', '{"a":1}', "7"]
-    assert broken.endswith("c.json")
+    elements = ['{"z": "é],",\n "a": 12345678901234567890e0}', '{"a": 2, "a": 3}', "7", "[" * 20_000 + "]" * 20_000]
+    no_arrays = ['[{"a": 1}', '{"a": 1}', "[1,]", "[,]", "[] x", "[1] [2]", "[NaN]", " "]
+    for name, text in enumerate([f"[\n {' , '.join(elements)}\n]\n", " [ ] ", *no_arrays]):
+        (tmp_path / f"{name}.json").write_text(text)
+    read = json_files.read_arrays_as_arrivals(spark, str(tmp_path), "test", batch_size=3).orderBy("id_llegada")
+    rows = read.selectExpr("documento", "id_lote", "origin.pos", "document IS NOT NULL AS readable").collect()
+    assert [row.documento for row in rows] == elements + no_arrays
+    assert [row.pos for row in rows] == [0, 1, 2, 3] + [None] * len(no_arrays)
+    assert [row.id_lote for row in rows[:5]] == [0, 0, 0, 1, 2 << 32]
+    assert [row.documento for row in rows if row.readable] == elements[:1]
 
 
 def test_untrusted_lines_keep_their_text_and_order_across_splits(spark, tmp_path):

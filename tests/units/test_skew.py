@@ -2,6 +2,7 @@
 
 import pytest
 
+from anaquel.operators.references import Link, resolve
 from anaquel.operators.skew import hot_keys, join_children, join_lookup, number_within
 from tests.support.datasets import assert_same_rows
 from tests.support.frames import largest_share, plan
@@ -31,6 +32,28 @@ def test_hot_keys_include_null(session):
     assert hot_keys(children, "child") is None
 
 
+def test_more_partitions_make_a_smaller_share_hot(spark):
+    session = spark.newSession()
+    rows = session.range(100_000).selectExpr("if(id % 200 = 0, -1, id) AS key")
+    assert hot_keys(rows, "key") is None
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    assert rows.where(hot_keys(rows, "key").condition).count() == 500
+
+
+def test_a_chain_of_references_reads_no_table_more_than_twice(session):
+    def counted(rows):
+        n_read = session.sparkContext.accumulator(0)
+        return rows.mapInArrow(lambda batches: (n_read.add(len(one)) or one for one in batches), rows.schema), n_read
+
+    children, of_children = counted(_children(session).selectExpr("*", "child % 9 AS kind"))
+    parents, of_parents = counted(_parents(session))
+    kinds, values = session.range(5).toDF("kind"), session.range(-9, 0).toDF("value")
+    links = Link("key", parents, "parent"), Link("kind", kinds, "type"), Link("value", values, "far", via="parent")
+    resolved = resolve(children, *links).collect()
+    assert (of_children.value, of_parents.value) == (2 * 6_000, 400)
+    assert len(resolved) == 6_000 and {row.key for row in resolved if row.far} == set(range(1, 10))
+
+
 def test_hot_keys_are_recognised_in_a_lookup_of_another_type(session):
     children, parents = _children(session), _parents(session).selectExpr("int(key) AS key", "value")
     assert join_lookup(children, parents, "key", "inner").count() == children.join(parents, "key").count()
