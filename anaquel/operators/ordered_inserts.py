@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from anaquel.model.rules import Shape
-from anaquel.operators.reports import summarize
+from anaquel.operators.reports import stack, summarize
 from anaquel.operators.skew import join_lookup
 from anaquel.operators.uniqueness import claim_keys
 from anaquel.operators.validation import arrivals_for, once
@@ -71,7 +71,8 @@ def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
     A refusal stops a batch, which frees its later keys, which lets other batches run on: the dependencies can
     chain through the whole feed, but always point back in time. So the claims are cut into bounded slices of
     time, and all slices are replayed in parallel, each assuming what the earlier ones did in the last pass.
-    After k passes the first k slices are exact, and once no assumption changes, all are.
+    Only slices whose assumptions turn out wrong are replayed. Those before the first such slice are final: they
+    leave the loop, and the keys and batches that they settled are flagged on the later claims.
     """
     n_slices = max(1, math.ceil(contested.count() / claims_per_slice))
     if n_slices > 1:
@@ -80,22 +81,38 @@ def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
     else:
         sliced = contested.selectExpr("*", "0 AS slice")
 
-    replayed = _replay(sliced.selectExpr("*", "false AS key_taken", "false AS batch_stopped"))
+    flags = ("key_gone", "batch_over", "key_taken", "batch_stopped")
+    replayed, final = _replay(sliced.selectExpr("*", *(f"false AS {flag}" for flag in flags))), []
     for _ in range(n_slices - 1):
-        taken = _happened_before(replayed, "unique_key", "accepted", "taken")
-        stopped = _happened_before(replayed, "batch", "duplicate", "stopped")
+        taken = _first_slice_with(replayed, "unique_key", "accepted", "taken_in")
+        stopped = _first_slice_with(replayed, "batch", "duplicate", "stopped_in")
         informed = materialize(replayed.join(taken, ["unique_key", "slice"]).join(stopped, ["batch", "slice"]))
-        if informed.where("key_taken != taken OR batch_stopped != stopped").isEmpty():
+        key_taken, batch_stopped = _settled_before("slice")
+        mistaken = informed.where(f"key_taken != {key_taken} OR batch_stopped != {batch_stopped}")
+        if not (stale := [row.slice for row in mistaken.select("slice").distinct().collect()]):
             break
-        replayed = _replay(informed.selectExpr(*sliced.columns, "taken AS key_taken", "stopped AS batch_stopped"))
-    return replayed.where("outcome = 'duplicate'").select("batch", "id_llegada")
+        final.append(informed.where(f"slice < {min(stale)}"))
+        values = (*_settled_before(str(min(stale))), key_taken, batch_stopped)
+        corrected = informed.where(f"slice >= {min(stale)}").selectExpr(
+            *sliced.columns, *(f"{value} AS {flag}" for value, flag in zip(values, flags)), "outcome"
+        )
+        is_stale = f"slice IN ({', '.join(map(str, stale))})"
+        replayed = _replay(corrected.where(is_stale).drop("outcome")).union(corrected.where(f"NOT {is_stale}"))
+    return stack([*final, replayed]).where("outcome = 'duplicate'").select("batch", "id_llegada")
+
+
+def _first_slice_with(replayed: DataFrame, subject: str, outcome: str, name: str) -> DataFrame:
+    """Per key or batch and slice, the first of all slices in which it had `outcome`."""
+    per_slice = summarize(replayed, [subject, "slice"], f"bool_or(outcome = '{outcome}') AS happened")
+    return per_slice.selectExpr(subject, "slice", f"min(if(happened, slice, NULL)) OVER (PARTITION BY {subject}) AS {name}")
 
 
-def _happened_before(replayed: DataFrame, subject: str, outcome: str, name: str) -> DataFrame:
-    """Per key or batch and slice, whether it had `outcome` in an earlier slice."""
-    earlier_slices = f"PARTITION BY {subject} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    per_slice = summarize(replayed, [subject, "slice"], f"bool_or(outcome = '{outcome}') AS happened")
-    return per_slice.selectExpr(subject, "slice", f"coalesce(max(happened) OVER ({earlier_slices}), false) AS {name}")
+def _settled_before(slice_number: str) -> tuple[str, str]:
+    """Whether a claim's key was taken, and whether its batch was stopped, in an earlier slice than that one."""
+    return tuple(
+        f"({flag} OR ({first} < {slice_number}) IS TRUE)"
+        for flag, first in (("key_gone", "taken_in"), ("batch_over", "stopped_in"))
+    )
 
 
 def _replay(claims: DataFrame) -> DataFrame:
