@@ -1,23 +1,27 @@
 """Finding the customers who registered more than once."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 
+from anaquel.concurrency import concurrently, map_concurrently
 from anaquel.functions import text
 from anaquel.operators.components import connected_groups, link_holders
-from anaquel.operators.reports import summarize
-from anaquel.operators.skew import join_lookup, spread
-from anaquel.operators.spelling import restore_accents
+from anaquel.operators.people import CONTACTS, match_people
+from anaquel.operators.reports import stack, summarize
+from anaquel.operators.skew import join_lookup
 from anaquel.scratch import materialize
-from anaquel.sources.extracts import Extracts
+from anaquel.sources.database import Database
+from anaquel.sources.extracts import Extracts, without_copies
 
-# A contact value that more customers than this share is a placeholder, and identifies nobody.
+# Where names play no part, a contact value that more customers than this share is taken for a placeholder.
 MAX_HOLDERS = 20
 
-_CONTACTS = ("correo", "telefono", "rfc")
-_NAME_PARTS = ("nombre", "apellido_paterno", "apellido_materno")
-_PHONE_DIGITS = 10
+# The tables that refer to a customer, each with the name of its count in the report of a merge.
+_CHILD_COUNTS = {
+    "direcciones": "n_addresses",
+    "autenticaciones": "n_logins",
+    "pedidos": "n_orders",
+    "resenas": "n_reviews",
+}
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     Values are compared without surrounding white space and whatever their ASCII case.
     """
     customers = Extracts(spark, source_dir).read("clientes")
-    values = ", ".join(text.ascii_upper(text.stripped(column)) for column in _CONTACTS)
+    values = ", ".join(text.ascii_upper(text.stripped(column)) for column in CONTACTS)
     holdings = customers.selectExpr("id_cliente AS holder", f"posexplode(array({values})) AS (clue, value)")
     groups = connected_groups(link_holders(holdings.where("value != ''"), MAX_HOLDERS))
     return customers.join(groups.withColumnRenamed("node", "id_cliente"), "id_cliente", "left").selectExpr(
@@ -44,78 +48,32 @@ def match_similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_people(source.read("clientes"), source.read("direcciones"))
 
 
-def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The matching behind `match_similar_customers`.
+def merge_duplicate_customers(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Merge each identity group into one customer, move its children to it, and count what each customer then has.
 
-    Two customers match if they agree on a clue, and matches chain. Every clue is an equality on a normalised
-    key, so the matches are found by grouping, and no pairs of customers are compared.
+    Every column takes the value of the first member that has one. The map of ids is stored as ``clientes_merged_ids``,
+    and each table as ``<table>_merged``; the sources stay as they are.
     """
-    people = _without_placeholders(materialize(_normalised(restore_accents(spread(customers), _NAME_PARTS))))
-    clues = _clues()
-    keys = ", ".join(f"'{clue}', {key}" for clue, key in clues)
-    by_contact = people.selectExpr("id_cliente AS holder", f"stack({len(clues)}, {keys}) AS (clue, value)")
-
-    postal_code = f"ltrim('0', {text.folded('codigo_postal')})"
-    homes = addresses.selectExpr("id_cliente", f"{_key(text.folded('calle'), postal_code)} AS home")
-    by_home = join_lookup(homes, people.select("id_cliente", "short_name"), "id_cliente", "inner").selectExpr(
-        "id_cliente AS holder", "'name+address' AS clue", f"{_key('short_name', 'home')} AS value"
-    )
-
-    holdings = by_contact.union(by_home.distinct()).where("value IS NOT NULL")
-    links = materialize(link_holders(holdings, MAX_HOLDERS))
-    evidence = summarize(
-        links.selectExpr("explode(array(a, b)) AS id_cliente", "clue"),
-        ["id_cliente"],
-        "array_join(sort_array(collect_set(clue)), ',') AS matched_on",
-    )
-    persons = connected_groups(links).toDF("id_cliente", "person_id", "n_registrations")
-    return persons.join(people.select("id_cliente", "name"), "id_cliente").join(evidence, "id_cliente")
-
-
-def _clues() -> list[tuple[str, str]]:
-    """The named keys on which customers match, besides a name with an address.
-
-    A name alone is no evidence, nor is one contact value, as households share them.
-    """
-    # A mailbox without digits is usually just the name again.
-    mailbox = "regexp_substr(correo, '^[^@]*[0-9][^@]*')"
-    near_phones = (f"overlay(telefono PLACING '_' FROM {place + 1})" for place in range(_PHONE_DIGITS))
-    return [
-        *((f"name+{contact}", _key("short_name", contact)) for contact in _CONTACTS),
-        *((f"{one}+{other}", _key(one, other)) for one, other in combinations(_CONTACTS, 2)),
-        ("name+mailbox", _key("full_name", mailbox)),
-        *(("name+near_telefono", _key("full_name", phone)) for phone in near_phones),
-    ]
-
-
-def _normalised(customers: DataFrame) -> DataFrame:
-    """Names and contact values in the form in which they are compared, or null if too little is left of them."""
-    digits = text.replaced(text.folded("telefono"), r"(ext|x).*|\D")
-    email = text.replaced(text.folded("correo"), r"\s|\+[^@]*(?=@)|[._-](?=[^@]*@)|\.+\z")
-    as_given = f"concat_ws(' ', {', '.join(_NAME_PARTS)})"
-    cleaned = customers.selectExpr(
-        "id_cliente",
-        f"{as_given} AS name",
-        *(f"nullif({text.as_pronounced(text.folded(part))}, '') AS {part}" for part in _NAME_PARTS),
-        f"regexp_substr({email}, '^[^@]+@[^@]+$') AS correo",
-        f"regexp_substr({digits}, '[0-9]{{{_PHONE_DIGITS}}}$') AS telefono",
-        f"regexp_substr({text.without(text.folded('rfc'), ' -')}, '^.{{10,}}$') AS rfc",
-    )
-    # First name and first surname suffice. Whoever lacks one of them is compared by the parts that are there.
-    short_name = f"coalesce({_key(*_NAME_PARTS[:2])}, {as_given}) AS short_name"
-    return cleaned.selectExpr("id_cliente", "name", short_name, f"{_key(*_NAME_PARTS)} AS full_name", *_CONTACTS)
-
-
-def _without_placeholders(people: DataFrame) -> DataFrame:
-    values = people.selectExpr(f"explode(array({', '.join(_CONTACTS)})) AS value")
-    placeholders = materialize(values.groupBy("value").count().where(f"count > {MAX_HOLDERS}"))
-    for contact in _CONTACTS:
-        people = join_lookup(people, placeholders.toDF(contact, "n_holders"), contact).selectExpr(
-            f"* EXCEPT ({contact}, n_holders)", f"if(n_holders IS NULL, {contact}, NULL) AS {contact}"
-        )
-    return people
-
-
-def _key(*parts: str) -> str:
-    """The parts as one text, or null if any is missing or empty."""
-    return "concat(" + ", '|', ".join(f"nullif({part}, '')" for part in parts) + ")"
+    source, database = Extracts(spark, source_dir), target or Database.scratch(spark)
+    groups = customer_identity_groups(spark, source_dir).selectExpr("id_cliente", "group_id AS merged_id")
+    moved = materialize(database.save("clientes_merged_ids", groups).where("id_cliente != merged_id"))
+
+    def redirected(table: str) -> DataFrame:
+        rows, new_id = source.read(table), "coalesce(merged_id, id_cliente) AS id_cliente"
+        columns = (new_id if column == "id_cliente" else column for column in rows.columns)
+        return join_lookup(rows, moved, "id_cliente").selectExpr(*columns)
+
+    def merge_customers() -> DataFrame:
+        rows = source.read("clientes")
+        firsts = (f"min_by({one}, if({text.stripped(one)} != '', member, NULL)) AS {one}" for one in rows.columns[1:])
+        members = join_lookup(rows, moved, "id_cliente").withColumnRenamed("id_cliente", "member")
+        merged = summarize(members, ["coalesce(merged_id, member) AS id_cliente"], *firsts, "count(*) AS n_merged")
+        return database.save("clientes_merged", merged)
+
+    def move_children(table: str) -> DataFrame:
+        stored = without_copies(database.save(f"{table}_merged", redirected(table)), table)
+        return stored.selectExpr("id_cliente", f"1 AS {_CHILD_COUNTS[table]}")
+
+    customers, children = concurrently(spark, merge_customers, lambda: map_concurrently(spark, move_children, _CHILD_COUNTS))
+    counts = summarize(stack(children), ["id_cliente"], *(f"count({name}) AS {name}" for name in _CHILD_COUNTS.values()))
+    return customers.join(counts, "id_cliente", "left").fillna(0, list(_CHILD_COUNTS.values()))

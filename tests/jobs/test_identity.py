@@ -1,5 +1,8 @@
 """Finding repeated registrations. All people here are made up, and the damage to their data is deliberate."""
 
+from collections import Counter
+
+from anaquel.operators.people import match_people
 from anaquel.plans import identity
 from anaquel.sources.extracts import SCHEMAS
 from tests.support.datasets import grouped
@@ -27,6 +30,23 @@ def test_customer_identity_groups(check_job):
     check_job(identity.customer_identity_groups, expected)
 
 
+def test_merge_duplicate_customers(check_job):
+    def expected(data):
+        groups = _exact_groups(data)
+
+        def merged_id(row):
+            return min(groups.get(row["id_cliente"], [row["id_cliente"]]))
+
+        distinct = ({tuple(row.values()): row for row in data.rows(table)} for table in identity._CHILD_COUNTS)
+        counts = [Counter(map(merged_id, rows.values())) for rows in distinct]
+        for number, members in grouped(sorted(data.rows("clientes"), key=lambda row: row["id_cliente"]), merged_id).items():
+            _, *columns = zip(*(row.values() for row in members))
+            values = (next((one for one in column if (one or "").strip(" \t\r\n")), None) for column in columns)
+            yield number, *values, len(members), *(count[number] for count in counts)
+
+    check_job(identity.merge_duplicate_customers, expected)
+
+
 def test_similar_customers_agree_with_the_exact_groups_of_the_samples(run_everywhere):
     for data, rows in run_everywhere(identity.match_similar_customers):
         assert len({row.id_cliente for row in rows}) == len(rows)
@@ -61,7 +81,22 @@ def test_variants_of_one_person_match_and_look_alikes_do_not(spark):
     ]
     rows = [(number, *person, None) for number, person in enumerate(variants + look_alikes)]
     homes = [(1, 0, *[None] * 3, "Calle Ñandú 5", "01234", None), (2, 7, *[None] * 3, "CALLE NANDU  5", "1234", None)]
-    matched = identity.match_people(
+    matched = match_people(
         spark.createDataFrame(rows, SCHEMAS["clientes"]), spark.createDataFrame(homes, SCHEMAS["direcciones"])
     )
     assert sorted(matched.select("id_cliente", "person_id").collect()) == [(n, 0) for n in range(len(variants))]
+
+
+def test_typing_errors_and_many_registrations_match_while_households_stay_apart(spark):
+    home = "5520000002", "casa@example.test"
+    persons = [
+        [("Roberto", "Olmiño", "Tarvélez", *home), ("Robetro", "Olmiño", "Tarvélez", home[0], None)],
+        [("Ana", surname, "Ruiz", None, "ana@example.test") for surname in ("Fernandez", "Fernadez")],
+        [("Luis", "Prado", "Vega", "5530000003", None)] * 500,
+        *([(name, "Olmiño", "Tarvélez", *home)] for name in ("Roberta", "Mario", "María", "Ana", "Ada")),
+        [("Roberto", "Olmiño", "Cuevas", *home)],
+    ]
+    labelled = [(person, row) for person, rows in enumerate(persons) for row in rows]
+    customers = spark.createDataFrame([(n, *row, None, None) for n, (_, row) in enumerate(labelled)], SCHEMAS["clientes"])
+    matched = match_people(customers, spark.createDataFrame([], SCHEMAS["direcciones"])).collect()
+    assert Counter((labelled[row.id_cliente][0], row.person_id) for row in matched) == {(0, 0): 2, (1, 2): 2, (2, 4): 500}
