@@ -7,16 +7,16 @@ is small whatever the feed's size. A rule is then proposed wherever nearly all v
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, Row
 
 from anaquel.functions import json_values, text
-from anaquel.model import shapes
 from anaquel.model.rules import Field, Kind, Shape
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup
@@ -25,7 +25,7 @@ from anaquel.scratch import materialize
 
 # A field is declared from this share of its parents, and required from that one.
 DECLARED_SHARE = 0.1
-REQUIRED_SHARE = 0.9
+REQUIRED_SHARE = 0.94
 
 # A reading with less than this share of a field's values is taken for a fault.
 COMMON_SHARE = 0.05
@@ -37,20 +37,20 @@ MIN_VALUES = 30
 # Money is mostly whole too, so whole numbers are demanded only if fractions are rarer than other faults.
 WHOLE_SHARE = 0.93
 
-MAX_ENUM_VALUES = 6
-MAX_SCALE = 100
-_MAX_LIST_SIZE = 100
-_MAX_CODE_LENGTH = 32
+# A text is a member of an enumeration, and a mask part of a pattern, if it has this share of a field's values. An
+# enumeration's members must also be seen so often that a missing one would be unlikely.
+MEMBER_SHARE = 0.002
+MIN_SIGHTINGS = 5
 
-_FORMATS = {"day": shapes.DAY, "phone": shapes.PHONE, "email": shapes.EMAIL, "tax_id": shapes.TAX_ID}
+_WORD_CHARACTERS = r"[\w.-]+"
 _FORMAT_KINDS = {"instant": Kind.INSTANT, "object_id": Kind.OBJECT_ID}
-_MASK_CLASSES = {"9": r"\d", "A": "[A-Z]", "a": "[a-z]"}
+_MASK_CLASSES = {"9": r"\d", "A": "A-Z", "a": "a-z"}
 
 
 def profile_paths(arrivals: DataFrame) -> DataFrame:
     """Rows of ``coleccion``, ``parent``, ``path``, ``trait``, ``reading`` and ``n_values``, the common ones only.
 
-    The root has the path ``$``; the paths below it start with ``$.``.
+    The root has the path ``$``; the paths below it start with ``$.``. Labels with too few documents are left out.
     """
     root = "array(struct(NULL AS parent, NULL AS path, 'OBJECT' AS stored_as, NULL AS value))"
     readable = parse(arrivals).where("document IS NOT NULL")
@@ -76,32 +76,37 @@ def profile_paths(arrivals: DataFrame) -> DataFrame:
     counted = summarize(observed, [*place, "trait", "reading"], "sum(n) AS n_values")
     counted = materialize(counted.selectExpr("*", "to_json(array(coleccion, parent, path)) AS place"))
     places = summarize(counted.where("trait = 'kind'"), ["coleccion", "place"], "sum(n_values) AS n_place")
-    roots = counted.where("path = '$'").selectExpr("coleccion", "n_values AS n_documents")
+    roots = counted.where(f"path = '$' AND n_values >= {MIN_VALUES}").selectExpr("coleccion", "n_values AS n_documents")
     common = join_lookup(places, roots, "coleccion").where(f"n_place >= {DECLARED_SHARE**2:.4f} * n_documents")
     kept = join_lookup(counted, materialize(common.select("place", "n_place")), "place", "inner")
-    # Texts and masks are the traits with unbounded readings. Their field's type has at least half of the values.
-    is_common = f"trait NOT IN ('text', 'mask') OR n_values >= {COMMON_SHARE / 2} * n_place"
+    is_common = f"trait NOT IN ('text', 'mask', 'outline') OR n_values >= {MEMBER_SHARE} * n_place"
     return kept.where(is_common).drop("place", "n_place")
 
 
 def _format() -> str:
     tests = {"instant": text.is_instant("text"), "object_id": text.is_object_id("text")}
-    tests |= {name: text.matches("text", pattern) for name, pattern in _FORMATS.items()}
     return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items()) + " END"
 
 
 def _traits() -> dict[str, str]:
-    """What is observed of each value. A short text of no known format may be an enumerated word or a code."""
+    """What is observed of each value.
+
+    A text's mask has the class of each character, and its outline only the marks between its words. A number's
+    ceiling is the next one with a single significant digit.
+    """
     digits, capitals = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     mask = f"translate(text, '{digits}{capitals}{capitals.lower()}', '{'9' * 10}{'A' * 26}{'a' * 26}')"
-    is_code = f"format IS NULL AND length(text) <= {_MAX_CODE_LENGTH}"
+    outline = text.replaced("text", _WORD_CHARACTERS, "w")
+    magnitude = "pow(10, floor(log10(number)))"
+    rounded_up = f"nanvl(ceil(number / {magnitude}) * {magnitude}, number)"
     return {
         "kind": "kind",
         "format": "format",
-        "text": f"if({is_code}, text, NULL)",
-        "mask": f"if({is_code}, {mask}, NULL)",
-        "ceiling": "CASE WHEN number < 0 THEN -1 WHEN number <= 1 THEN 1 ELSE pow(10, ceil(log10(number))) END",
-        "size": f"if(array_size(items) > {_MAX_LIST_SIZE}, {_MAX_LIST_SIZE + 1}, array_size(items))",
+        "text": "if(format IS NULL, text, NULL)",
+        "mask": f"if(format IS NULL AND text RLIKE '[0-9]', {mask}, NULL)",
+        "outline": f"if(format IS NULL AND NOT contains(text, ' '), {outline}, NULL)",
+        "ceiling": f"CASE WHEN number < 0 THEN -1 WHEN number <= 1 THEN 1 ELSE {rounded_up} END",
+        "size": "array_size(items)",
         "distinct": "if(array_size(items) > 1, size(array_distinct(items)) = size(items), NULL)",
     }
 
@@ -160,26 +165,46 @@ def _propose(name: str, place: _Place, required: bool = False) -> Field | None:
 def _text_rules(place: _Place, count: int) -> dict:
     if count < MIN_VALUES:
         return {}
-    if found := _covering(place.readings["format"], count, 1):
-        return {"kind": _FORMAT_KINDS[found[0]]} if found[0] in _FORMAT_KINDS else {"pattern": _FORMATS[found[0]]}
-    if len(found := _covering(place.readings["text"], count, MAX_ENUM_VALUES)) > 1:
-        return {"enum": tuple(sorted(found))}
-    masks = _covering(place.readings["mask"], count, 2)
-    if masks and all("9" in mask for mask in masks):
-        return {"pattern": f"^(?:{'|'.join(map(_mask_pattern, sorted(masks)))})$"}
+    if found := _dominant(place.readings["format"], count):
+        return {"kind": _FORMAT_KINDS[found]}
+    # Masks of one length are merged place by place. A code has a usual length; other common ones are alternatives.
+    by_length = defaultdict(Counter)
+    for mask, n_values in place.readings["mask"].items():
+        by_length[len(mask)][mask] = n_values
+    layouts = [masks for _, masks in sorted(by_length.items()) if masks.total() >= COMMON_SHARE * count]
+    totals = [masks.total() for masks in layouts]
+    if sum(totals) >= RULE_SHARE * count and max(totals) > count / 2:
+        if all(patterns := [_mask_pattern(masks) for masks in layouts]):
+            return {"pattern": f"^(?:{'|'.join(patterns)})$"}
+    if len(members := _members_of_enum(place.readings["text"], count)) > 1:
+        return {"enum": tuple(sorted(members))}
+    if (outline := _dominant(place.readings["outline"], count)) and outline != "w" and outline.isascii():
+        return {"pattern": f"^{_WORD_CHARACTERS.join(map(re.escape, outline.split('w')))}$"}
     return {}
 
 
+def _members_of_enum(texts: Counter, count: int) -> list[str]:
+    """The commonest texts up to a sharp drop, if they cover nearly all values. A tail that thins out is no list."""
+    ranked, covered = texts.most_common(), 0
+    for n_members, ((_, n_values), (_, n_next)) in enumerate(pairwise([*ranked, (None, MEMBER_SHARE * count)]), 1):
+        covered += n_values
+        if covered >= RULE_SHARE * count and n_values >= max(MIN_SIGHTINGS, 3 * n_next):
+            return [member for member, _ in ranked[:n_members]]
+    return []
+
+
 def _number_rules(name: str, place: _Place, count: int) -> dict:
     is_whole = place.readings["kind"]["integer"] >= WHOLE_SHARE * count
     if is_whole and name.startswith("id_"):
         return {"kind": Kind.LONG}
     ceilings = Counter({float(reading): n_values for reading, n_values in place.readings["ceiling"].items()})
-    fits_int = all(ceiling <= 10**9 for ceiling, n_values in ceilings.items() if n_values >= COMMON_SHARE * count)
+    fits_int = sum(n_values for ceiling, n_values in ceilings.items() if ceiling >= 2**31) < COMMON_SHARE * count
     rules = {"kind": (Kind.INT if fits_int else Kind.LONG) if is_whole else Kind.NUMBER}
     if count >= MIN_VALUES and ceilings.pop(-1, 0) < COMMON_SHARE * count:
-        # Percentages and scores have a top of their scale. Amounts only have a largest value so far.
-        rules |= {"minimum": 0, "maximum": _cliff(ceilings, count, MAX_SCALE)}
+        # Percentages and scores run up to the round top of their scale. Amounts only have a largest value so far.
+        top = _cliff(ceilings, count)
+        if top and math.log10(top).is_integer():
+            rules |= {"minimum": 0, "maximum": top}
     return rules
 
 
@@ -191,26 +216,40 @@ def _list_rules(place: _Place, count: int) -> dict:
         sizes = Counter({int(reading): n_values for reading, n_values in place.readings["size"].items()})
         distinct = place.readings["distinct"]
         rules["min_items"] = 1 if sizes[0] < COMMON_SHARE * count else None
-        rules["max_items"] = _cliff(sizes, count, _MAX_LIST_SIZE)
-        rules["distinct_items"] = True if _covering(distinct, distinct.total(), 1) == ["true"] else None
+        rules["max_items"] = _cliff(sizes, count)
+        rules["distinct_items"] = True if _dominant(distinct, distinct.total()) == "true" else None
     return rules
 
 
-def _covering(readings: Counter, count: int, at_most: int) -> list[str]:
-    """Up to `at_most` readings, each of them common, that together cover nearly all values; else none."""
-    common = {reading: n for reading, n in readings.most_common(at_most) if n >= COMMON_SHARE * count}
-    return list(common) if sum(common.values()) >= RULE_SHARE * count else []
+def _dominant(readings: Counter, count: int) -> str | None:
+    """The reading that nearly all values have, if there is one."""
+    return next((reading for reading, n_values in readings.items() if n_values >= RULE_SHARE * count), None)
+
+
+def _cliff(steps: Counter, count: int) -> int | None:
+    """The step up to which nearly all values lie, if they drop off sharply after it. A thinning tail has no bound."""
+    beyond = steps.total()
+    for step, n_values in sorted(steps.items()):
+        beyond -= n_values
+        is_sharp = beyond <= min(n_values / 3, (1 - RULE_SHARE) * count) and n_values >= count / len(steps) / 2
+        if is_sharp and math.isfinite(step):
+            return int(step)
+    return None
 
 
-def _cliff(steps: Counter, count: int, at_most: int) -> int | None:
-    """The highest common step, if the values drop off sharply after it. A tail that thins out has no bound."""
-    highest = max((step for step, n_values in steps.items() if n_values >= COMMON_SHARE * count), default=None)
-    if highest is None or highest > at_most:
+def _mask_pattern(masks: Counter) -> str | None:
+    """The pattern for masks of one length, or none if they differ as free text does, in where its spaces lie."""
+    places = [Counter() for _ in next(iter(masks))]
+    for mask, n_values in masks.items():
+        for seen, symbol in zip(places, mask):
+            seen[symbol] += n_values
+    usual = [sorted(symbol for symbol, n in seen.items() if n >= COMMON_SHARE * seen.total()) for seen in places]
+    if not all(usual) or any({" ", "a"} <= set(symbols) for symbols in usual):
         return None
-    beyond = sum(n_values for step, n_values in steps.items() if step > highest)
-    return int(highest) if beyond <= min(steps[highest] / 3, (1 - RULE_SHARE) * count) else None
 
+    def any_of(symbols: list[str]) -> str:
+        members = "".join(_MASK_CLASSES.get(symbol, re.escape(symbol)) for symbol in symbols)
+        return members if len(symbols) == 1 and symbols[0] not in "Aa" else f"[{members}]"
 
-def _mask_pattern(mask: str) -> str:
-    runs = ((_MASK_CLASSES.get(symbol, re.escape(symbol)), len(list(run))) for symbol, run in groupby(mask))
+    runs = ((any_of(symbols), len(list(run))) for symbols, run in groupby(usual))
     return "".join(symbol if length == 1 else f"{symbol}{{{length}}}" for symbol, length in runs)

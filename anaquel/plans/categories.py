@@ -1,25 +1,22 @@
 """Suggesting categories for the products that can't be loaded, or resolved, without one."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.functions import text
-from anaquel.operators.skew import join_lookup
-from anaquel.scratch import checkpoint
+from anaquel.operators.reports import summarize
+from anaquel.operators.skew import join_lookup, spread
+from anaquel.scratch import checkpoint, materialize
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
 
 # One product in this many is held out, so that the report shows how far the suggestions can be trusted.
 HOLD_OUT_EVERY = 5
 
-# The model has one weight per category and hashed word, and goes to every executor: at most 32 MB.
-_MAX_WEIGHTS = 2**22
-_MAX_FEATURES = 2**13
-_MAX_CATEGORIES = 2**14
-
 _SMOOTHING = 0.3
 
+# Weights are whole numbers of this many parts, so that their sums do not depend on the order of adding.
+_PARTS = 10**9
+
 
 def learn_product_category(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Learn categories from product texts, and predict one for every product, labelled or not.
@@ -30,9 +27,10 @@ def learn_product_category(spark: SparkSession, source_dir: str, target: Databas
     known = source.read("categorias").selectExpr("id_categoria", "true AS labelled")
     split = f"""CASE WHEN labelled IS NULL THEN 'unlabelled'
                      WHEN id_producto % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
-    products = join_lookup(source.read("productos"), known, "id_categoria").selectExpr(
+    products = join_lookup(spread(source.read("productos")), known, "id_categoria").selectExpr(
         "id_producto", f"{split} AS split", "id_categoria", f"{_words()} AS words"
     )
+    products = materialize(products)
     predicted = checkpoint(classify(products, products.where("split = 'train'")).drop("words"))
     suggestions = predicted.where("split = 'unlabelled'").drop("split")
     (target or Database.scratch(spark)).save("productos_suggested_categories", suggestions)
@@ -42,23 +40,35 @@ def learn_product_category(spark: SparkSession, source_dir: str, target: Databas
 def classify(products: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``predicted_category`` from ``words``, by a naive Bayes model of the examples' ``id_categoria``.
 
-    The model is sums of word counts, so it takes one pass and doesn't depend on the partitioning. Its
-    complement form (Rennie et al., 2003) keeps a few large categories from swallowing the small ones.
+    Its complement form (Rennie et al., 2003) keeps a few large categories from swallowing the small ones. The model
+    is a table with a row for each word and category that occur together, so it holds any number of either, and a
+    product meets only the categories of its own words. One without a known word gets the commonest category.
     """
-    categories = examples.select("id_categoria").distinct().take(_MAX_CATEGORIES + 1)
-    if len(categories) > _MAX_CATEGORIES:
-        raise ValueError("there are too many categories for a model that every executor can hold")
-    if not categories:
+    commonest = examples.groupBy("id_categoria").count().selectExpr("max_by(id_categoria, struct(count, id_categoria))")
+    if (fallback := commonest.first()[0]) is None:
         return products.selectExpr("*", "bigint(NULL) AS predicted_category")
 
-    ids = "array(" + ", ".join(f"{row.id_categoria}L" for row in sorted(categories)) + ")"
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=min(_MAX_FEATURES, _MAX_WEIGHTS // len(categories))
+    occurrences = examples.selectExpr("id_categoria", "explode(words) AS word")
+    counts = materialize(occurrences.groupBy("id_categoria", "word").count())
+    per_word = summarize(counts, ["word"], f"sum(count) + {_SMOOTHING}D AS of_word")
+    (total,) = per_word.selectExpr("coalesce(sum(of_word), 0)").first()
+    per_category = summarize(counts, ["id_categoria"], f"bigint({_PARTS} * ln({total}D - sum(count))) AS per_word")
+    weights = join_lookup(counts.join(per_word, "word"), materialize(per_category), "id_categoria").selectExpr(
+        "word", "id_categoria", "per_word", f"bigint({_PARTS} * ln(of_word / (of_word - count))) AS weight"
+    )
+    # A row without a category counts the words of a text that the model knows.
+    weights = materialize(weights.unionByName(per_word.selectExpr("word", "1L AS weight"), allowMissingColumns=True))
+
+    keyed = products.selectExpr("*", "unhex(md5(to_json(words))) AS _text")
+    texts = spread(materialize(keyed.select("_text", "words").dropDuplicates(["_text"])))
+    evidence = join_lookup(texts.selectExpr("_text", "explode(words) AS word"), weights, "word", "inner")
+    sums = summarize(evidence, ["_text", "id_categoria", "per_word"], "sum(weight) AS weight")
+    n_known = "sum(if(id_categoria IS NULL, weight, 0)) OVER (PARTITION BY _text)"
+    scores = sums.selectExpr("_text", "id_categoria", f"weight + per_word * {n_known} AS score")
+    best = summarize(scores, ["_text"], "max_by(id_categoria, struct(score, id_categoria)) AS _best")
+    return join_lookup(keyed, materialize(best), "_text").selectExpr(
+        *products.columns, f"coalesce(_best, {fallback}L) AS predicted_category"
     )
-    labelled = examples.selectExpr("words", f"double(array_position({ids}, id_categoria) - 1) AS label")
-    model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(hashing.transform(labelled))
-    predicted = model.transform(hashing.transform(products))
-    return predicted.selectExpr(*products.columns, f"{ids}[int(prediction)] AS predicted_category")
 
 
 def _words() -> str:

@@ -5,27 +5,26 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.model.rules import Shape
-from anaquel.model.shapes import ALL_SHAPES
 from anaquel.operators.reports import text_table
 from anaquel.operators.rule_mining import profile_paths, propose_shapes
 from anaquel.operators.skew import spread
-from anaquel.operators.validation import arrivals_for, once, rule_outcomes
+from anaquel.operators.validation import once, rule_outcomes
 from anaquel.sources.database import Database
 from anaquel.sources.extracts import Extracts
 
 
 def learn_shapes(arrivals: DataFrame) -> list[Shape]:
-    """A shape for each label of `arrivals`, learned from their documents alone."""
-    return propose_shapes(profile_paths(spread(once(arrivals))).collect())
+    """A shape for each label of `arrivals` that has enough documents, learned from those alone."""
+    return propose_shapes(profile_paths(spread(once(arrivals.where("coleccion IS NOT NULL")))).collect())
 
 
 def learn_collection_rules(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
-    """Propose rules for each collection from its dirty documents, and show what each rule would reject.
+    """Propose rules for each label, declared or not, from its dirty documents, and show what each rule would reject.
 
     One row per proposed rule, with its wording and the number of the collection's documents that break it.
     The proposals are also stored as JSON Schema validators, which `Shape.from_validator` reads.
     """
-    arrivals = arrivals_for(Extracts(spark, source_dir).read("llegadas"), ALL_SHAPES)
+    arrivals = Extracts(spark, source_dir).read("llegadas")
     learned = learn_shapes(arrivals)
     validators = [(shape.name, json.dumps(shape.to_validator(), ensure_ascii=False)) for shape in learned]
     stored = text_table(spark, ["coleccion", "validator"], validators)

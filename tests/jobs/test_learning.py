@@ -2,10 +2,12 @@
 
 import json
 import random
+from collections import Counter
 
-from anaquel.model import shapes
 from anaquel.model.rules import Field, Kind, Shape, objects, optional, required
+from anaquel.operators.validation import validate_arrivals
 from anaquel.plans import categories, proposals
+from anaquel.sources.extracts import Extracts
 from tests.support import rules
 from tests.support.frames import arrivals, column
 
@@ -37,8 +39,15 @@ def test_predictions_follow_the_words_and_not_the_partitioning(spark):
     assert predictions(products.limit(0)) == [None] * 5
 
 
+def test_any_number_of_categories_is_told_apart(spark):
+    products = spark.range(20_000).selectExpr("id", "array(string(id)) AS words", "id AS id_categoria")
+    assert categories.classify(products, products).where("predicted_category = id").count() == 20_000
+
+
 def test_planted_rules_are_found_under_noise(spark):
     chance = random.Random(5)
+    terms = tuple(f"{answer} the terms and conditions of this store" for answer in ("accepts", "declines"))
+    units = tuple(f"unit_{letter}" for letter in "abcdefghijkl")
 
     def made_up_document(number):
         document = {
@@ -49,6 +58,10 @@ def test_planted_rules_are_found_under_noise(spark):
             "parts": [{"weight": chance.random() * 1e6 - 5e5} for _ in range(chance.randrange(4))],
             "phones": [f"55{chance.randrange(10**8):08}" for _ in range(chance.randint(1, 3))],
             "score": chance.randint(0, 100),
+            "terms": chance.choice(terms),
+            "unit": chance.choice(units),
+            "votes": chance.randint(0, 10_000),
+            "writer": f"{chance.choice(units)}.{number * 'x'}@example.test",
             "seen": "2024-05-06T07:08:09Z",
         }
         if chance.random() < 0.5:
@@ -57,7 +70,7 @@ def test_planted_rules_are_found_under_noise(spark):
             document[chance.choice([*document, "stray"])] = chance.choice([None, "?", 1234.5, []])
         return document if chance.random() < 0.98 else json.dumps(document)[:-3]
 
-    phones = {"items": Field(pattern=shapes.PHONE), "min_items": 1, "max_items": 3, "distinct_items": True}
+    phones = {"items": Field(pattern=r"^(?:\d{10})$"), "min_items": 1, "max_items": 3, "distinct_items": True}
     expected = (
         required("code", pattern=r"^(?:[A-Z]{2}\-\d{3})$"),
         required("colour", enum=("blue", "green", "red")),
@@ -67,8 +80,13 @@ def test_planted_rules_are_found_under_noise(spark):
         required("phones", Kind.LIST, **phones),
         required("score", Kind.INT, minimum=0, maximum=100),
         required("seen", Kind.INSTANT),
+        required("terms", enum=terms),
+        required("unit", enum=units),
+        required("votes", Kind.INT, minimum=0, maximum=10_000),
+        required("writer", pattern=r"^[\w.-]+@[\w.-]+$"),
     )
     feed = arrivals(spark, "things", map(made_up_document, range(600)))
+    feed = feed.union(arrivals(spark, "too few", [{"a": 1}], ids=[-1]))
     assert proposals.learn_shapes(feed) == [Shape("things", expected)]
 
 
@@ -80,3 +98,16 @@ def test_proposals_recover_most_required_fields_of_the_samples(run_everywhere):
         if data.name.startswith("sf"):
             proposed = {(row.coleccion, row.path) for row in rows if row.rule == "required"}
             assert len(proposed & declared) >= 0.85 * len(declared)
+
+
+def test_learned_rules_judge_held_out_documents_like_the_declared_ones(spark, data_dir):
+    feed = Extracts(spark, str(data_dir / "sf0.01")).read("llegadas")
+    feed = feed.where(feed.coleccion.isin(list(rules.SHAPES)))
+    learned = proposals.learn_shapes(feed.where("id_llegada % 3 != 0"))
+    held_out = feed.where("id_llegada % 3 = 0").where(feed.coleccion.isin([shape.name for shape in learned]))
+    judged = validate_arrivals(held_out, learned).select("coleccion", "documento", "violations").collect()
+    verdicts = Counter((bool(rules.violations(rules.read(text), label)), bool(found)) for label, text, found in judged)
+    assert len(learned) >= 0.8 * len(rules.SHAPES)
+    # The data can't tell a required field from an optional one that is nearly always sent, which limits precision.
+    assert verdicts[True, True] >= 0.7 * (verdicts[True, True] + verdicts[False, True]), "precision"
+    assert verdicts[True, True] >= 0.9 * (verdicts[True, True] + verdicts[True, False]), "recall"
