@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in positional:
             own.add_argument(name)
         if command is not _list:
-            own.add_argument("--database", required=command is not _run, help="its name; a job's default is a fresh one")
+            own.add_argument("--database", required=command is not _run, help="for a job, by default a fresh one")
             own.add_argument("--location", help="folder that the database lies in, instead of the warehouse")
             own.add_argument("--master", help="Spark master, when not run through spark-submit")
         return own

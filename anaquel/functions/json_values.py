@@ -8,7 +8,7 @@ type first and give null for a value of another type. Every function takes and r
 from collections.abc import Iterable, Mapping
 
 from anaquel.functions import text
-from anaquel.functions.sql import let, literal, literals
+from anaquel.functions.sql import literal, literals
 from anaquel.model.rules import Kind
 
 # What a variant holds exactly; `anaquel.functions.unusual_json` reads the texts that go beyond it. Spark's variant

@@ -17,10 +17,14 @@ def of_document(shape: Shape, document: str) -> str:
     """All keys of a valid document, as a list of `KEYS_TYPE`."""
 
     def keys(lookup: Lookup) -> str:
-        holders = json_values.at_path(document, lookup.within, "array<variant>") if lookup.within else f"array({document})"
-        values = [json_values.at_path("holder", path) if path else "holder" for path in lookup.paths]
-        parts = [f"string(try_cast({value} AS {one.sql_type()}))" for value, one in zip(values, shape.key_fields(lookup))]
-        entry = f"struct({literal(lookup.name)} AS lookup, {_joined(parts)} AS key, array({', '.join(parts)}) AS parts, pos)"
+        holders = f"array({document})"
+        if lookup.within:
+            holders = json_values.at_path(document, lookup.within, "array<variant>")
+        parts = [
+            f"string(try_cast({json_values.at_path('holder', path) if path else 'holder'} AS {field.sql_type()}))"
+            for path, field in zip(lookup.paths, shape.key_fields(lookup))
+        ]
+        entry = f"struct({literal(lookup.name)}, {_joined(parts)} AS key, array({', '.join(parts)}), pos)"
         return f"filter(coalesce(transform({holders}, (holder, pos) -> {entry}), array()), one -> one.key IS NOT NULL)"
 
     return f"cast(concat({', '.join(map(keys, shape.lookups))}) AS {KEYS_TYPE})"

@@ -104,7 +104,8 @@ def _duplicates(contested: DataFrame, claims_per_slice: int) -> DataFrame:
 def _first_slice_with(replayed: DataFrame, subject: str, outcome: str, name: str) -> DataFrame:
     """Per key or batch and slice, the first of all slices in which it had `outcome`."""
     per_slice = summarize(replayed, [subject, "slice"], f"bool_or(outcome = '{outcome}') AS happened")
-    return per_slice.selectExpr(subject, "slice", f"min(if(happened, slice, NULL)) OVER (PARTITION BY {subject}) AS {name}")
+    first = f"min(if(happened, slice, NULL)) OVER (PARTITION BY {subject})"
+    return per_slice.selectExpr(subject, "slice", f"{first} AS {name}")
 
 
 def _settled_before(slice_number: str) -> tuple[str, str]:

@@ -81,7 +81,8 @@ def _derived_clues(holdings: DataFrame) -> DataFrame:
     loose = holdings.where("clue IN ('correo', 'telefono')").selectExpr(
         "*", f"explode(if(clue = 'correo', {mailbox}, {near_phones})) AS loose"
     )
-    near = loose.selectExpr("holder", "spelling", "concat('near_', clue) AS clue", f"{_key(whole_name, 'loose')} AS value")
+    value = _key(whole_name, "loose")
+    near = loose.selectExpr("holder", "spelling", "concat('near_', clue) AS clue", f"{value} AS value")
 
     cards = summarize(holdings, ["holder"], *(f"max(if(clue = '{one}', value, NULL)) AS {one}" for one in CONTACTS))
     pairs = ", ".join(f"'rfc+{other}', {_key('rfc', other)}" for other in ("correo", "telefono"))
@@ -97,7 +98,8 @@ def _link_alike(holdings: DataFrame) -> DataFrame:
     same = join_lookup(keyed, variants.where("n > 1").select("variant", "a"), "variant", "inner")
 
     ranked = variants.selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY n DESC, a) AS place")
-    leaders = summarize(ranked.where(f"place <= {MAX_NAMES}"), ["block"], "collect_list(struct(a, spelling)) AS leaders")
+    commonest = ranked.where(f"place <= {MAX_NAMES}")
+    leaders = summarize(commonest, ["block"], "collect_list(struct(a, spelling)) AS leaders")
     compared = join_lookup(variants, materialize(leaders.where("size(leaders) > 1")), "block", "inner")
     alike = f"filter(leaders, other -> {_are_alike('spelling', 'other.spelling')}).a"
     links = same.selectExpr("a", "holder AS b", "clue").union(compared.selectExpr("a", f"explode({alike})", "clue"))
@@ -112,7 +114,8 @@ def _are_alike(one: str, other: str) -> str:
     in_order = "sort_array(split({}, ''))".format
     slipped = f"levenshtein(x, y) = 1 AND greatest(length(x), length(y)) >= {_MIN_LETTERS_FOR_TYPO}"
     swapped = f"levenshtein(x, y) = 2 AND {in_order('x')} = {in_order('y')}"
-    errors = f"zip_with({one}, {other}, (x, y) -> CASE WHEN (x = y) IS NOT FALSE THEN 0 WHEN {slipped} OR {swapped} THEN 1 ELSE 2 END)"
+    weight = f"CASE WHEN (x = y) IS NOT FALSE THEN 0 WHEN {slipped} OR {swapped} THEN 1 ELSE 2 END"
+    errors = f"zip_with({one}, {other}, (x, y) -> {weight})"
     stems = " = ".join(text.replaced(f"{name}[0]", "[ao]$") for name in (one, other))
     in_both = [f"concat({one}[{n}], {other}[{n}]) IS NOT NULL" for n in range(len(_NAME_PARTS))]
     return (

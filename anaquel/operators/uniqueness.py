@@ -37,7 +37,8 @@ def judge(validated: DataFrame, shape: Shape, order_by: Sequence[str] = ()) -> D
     numbered = materialize(validated.selectExpr("*", "monotonically_increasing_id() AS _row"))
     first = f"min_by(_row, struct({', '.join([*order_by, '_row'])})) AS _row"
     valid = numbered.where("size(violations) = 0")
-    losers = valid.selectExpr("_row", "true AS _loses").join(summarize(valid, [shape.unique_key], first), "_row", "anti")
+    winners = summarize(valid, [shape.unique_key], first)
+    losers = valid.selectExpr("_row", "true AS _loses").join(winners, "_row", "anti")
     status = "CASE WHEN size(violations) > 0 THEN 'invalid' WHEN _loses THEN 'duplicate' ELSE 'accepted' END"
     return numbered.join(materialize(losers), "_row", "left").selectExpr(*validated.columns, f"{status} AS status")
 
@@ -49,11 +50,12 @@ def claim_keys(arrivals: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """
     unique = {shape.name: _key_text(shape) for shape in shapes if shape.unique_key}
     listed = {shape.name: lookup_keys.of_document(shape, "document") for shape in shapes if shape.lookups}
-    return validate_arrivals(arrivals, shapes).selectExpr(
-        "* EXCEPT (document)",
-        f"cast(if(size(violations) = 0, {switch('coleccion', unique)}, NULL) AS string) AS unique_key",
-        f"cast(if(size(violations) = 0, {switch('coleccion', listed)}, NULL) AS {lookup_keys.KEYS_TYPE}) AS lookup_keys",
-    )
+
+    def if_valid(by_label: dict[str, str], sql_type: str) -> str:
+        return f"cast(if(size(violations) = 0, {switch('coleccion', by_label)}, NULL) AS {sql_type})"
+
+    keys = f"{if_valid(unique, 'string')} AS unique_key", f"{if_valid(listed, lookup_keys.KEYS_TYPE)} AS lookup_keys"
+    return validate_arrivals(arrivals, shapes).selectExpr("* EXCEPT (document)", *keys)
 
 
 def judge_claims(claims: DataFrame, shapes: Sequence[Shape], holders: DataFrame | None = None) -> DataFrame:

@@ -120,10 +120,8 @@ def message_of(violation: str, shape: Shape) -> str:
 def explanation_of(violation: str, shape: Shape) -> str:
     """An expression for a ``path:rule`` taken apart, with the title and description that `shape` gives the path."""
     path = f"regexp_replace({violation}, ':[a-z]+$', '')"
-    title, description = (
-        switch(path, {where: literal(texts[n]) for where, texts in shape.annotations().items() if texts[n]}, "string(NULL)")
-        for n in range(2)
-    )
+    declared = ({where: literal(texts[n]) for where, texts in shape.annotations().items() if texts[n]} for n in (0, 1))
+    title, description = (switch(path, texts, "string(NULL)") for texts in declared)
     rule = f"substring_index({violation}, ':', -1)"
     return f"struct({path} AS path, {rule} AS rule, {title} AS title, {description} AS description)"
 

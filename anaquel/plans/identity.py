@@ -1,8 +1,10 @@
 """Finding the customers who registered more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from anaquel.concurrency import concurrently, map_concurrently
+from anaquel.concurrency import concurrently
 from anaquel.functions import text
 from anaquel.operators.components import connected_groups, link_holders
 from anaquel.operators.people import CONTACTS, match_people
@@ -74,6 +76,8 @@ def merge_duplicate_customers(spark: SparkSession, source_dir: str, target: Data
         stored = without_copies(database.save(f"{table}_merged", redirected(table)), table)
         return stored.selectExpr("id_cliente", f"1 AS {_CHILD_COUNTS[table]}")
 
-    customers, children = concurrently(spark, merge_customers, lambda: map_concurrently(spark, move_children, _CHILD_COUNTS))
-    counts = summarize(stack(children), ["id_cliente"], *(f"count({name}) AS {name}" for name in _CHILD_COUNTS.values()))
-    return customers.join(counts, "id_cliente", "left").fillna(0, list(_CHILD_COUNTS.values()))
+    steps = (partial(move_children, table) for table in _CHILD_COUNTS)
+    customers, *children = concurrently(spark, merge_customers, *steps)
+    names = list(_CHILD_COUNTS.values())
+    counts = summarize(stack(children), ["id_cliente"], *(f"count({name}) AS {name}" for name in names))
+    return customers.join(counts, "id_cliente", "left").fillna(0, names)

@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -134,7 +135,8 @@ def lookup_suppliers_by_phone(spark: SparkSession, source_dir: str, target: Data
     """Find the stored supplier documents whose phone list holds a phone from the supplier table."""
     source = Extracts(spark, source_dir)
     found = _suppliers(source, target).matches("phone", source.read("proveedores").select("telefono_proveedor"))
-    return _supplier_fields(found).selectExpr("id_llegada", "parts[0] AS telefono", "pos", "object_id", "contacto.correo")
+    columns = "id_llegada", "parts[0] AS telefono", "pos", "object_id", "contacto.correo"
+    return _supplier_fields(found).selectExpr(*columns)
 
 
 def lookup_suppliers_by_address_id(
@@ -149,7 +151,8 @@ def lookup_suppliers_by_address_id(
     wanted = suppliers.keys().where("lookup = 'address_id'").join(recent, ["feed", "id_llegada"], "semi")
     found = _supplier_fields(suppliers.matches("address_id", wanted.selectExpr("parts[0] AS id")))
     firsts = found.where("array_position(direcciones.id_direcciones, parts[0]) = pos + 1")
-    return firsts.selectExpr("id_llegada", "parts[0] AS id_direcciones", "pos", "direcciones[pos].calle AS calle", "object_id")
+    street = "direcciones[pos].calle AS calle"
+    return firsts.selectExpr("id_llegada", "parts[0] AS id_direcciones", "pos", street, "object_id")
 
 
 def lookup_suppliers_by_place(
@@ -170,12 +173,13 @@ def lookup_stored_collections(spark: SparkSession, source_dir: str, target: Data
     by_name = {collection.name: collection for collection in inbox.collections}
 
     def answer(request: Row) -> DataFrame:
-        names = {"coleccion": request.target, "lookup_name": request.lookup, "request": request.request}
         found = by_name[request.target].lookup(request.lookup, request.wanted)
-        return found.selectExpr(*(f"{literal(value)} AS {name}" for name, value in names.items()), "id_llegada", "documento")
+        names = map(literal, (request.target, request.lookup, request.request))
+        return found.selectExpr(*names, "id_llegada", "documento")
 
-    no_rows = spark.sql("SELECT '' AS coleccion, '' AS lookup_name, '' AS request, 0L AS id_llegada, '' AS documento LIMIT 0")
-    return stack([no_rows, *map_concurrently(spark, answer, sorted(_outermost_keys(inbox).collect()))])
+    columns = "'' AS coleccion", "'' AS lookup_name", "'' AS request", "id AS id_llegada", "'' AS documento"
+    answers = map_concurrently(spark, answer, sorted(_outermost_keys(inbox).collect()))
+    return reduce(DataFrame.union, answers, spark.range(0).selectExpr(*columns))
 
 
 def write_clustered_reviews(
@@ -209,7 +213,8 @@ def _suppliers(source: Extracts, target: Database | None) -> RawCollection:
 
 def _supplier_fields(found: DataFrame) -> DataFrame:
     """The fields of the few documents that a lookup found."""
-    return parse(found).selectExpr("*", *declared_fields(shapes.SUPPLIERS)).withColumnRenamed("id_proveedor", "object_id")
+    typed = parse(found).selectExpr("*", *declared_fields(shapes.SUPPLIERS))
+    return typed.withColumnRenamed("id_proveedor", "object_id")
 
 
 def _outermost_keys(inbox: Inbox) -> DataFrame:

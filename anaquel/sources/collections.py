@@ -33,6 +33,8 @@ DISPLACED = "displaced"
 # The values wanted at a lookup's paths, or at the first few of them.
 Key = Sequence[str | int | float]
 
+_RAW_COLUMNS = ("feed", "id_llegada", "id_lote", "enviado", "documento")
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -138,8 +140,9 @@ class RawCollection(Collection):
     @staticmethod
     def declare(database: Database, name: str, shape: Shape) -> RawCollection:
         """The collection `name`, bound to `shape` if it is new."""
-        existing = RawCollection._existing(database, name, shape)
-        return existing or RawCollection(database, name, shape, ARRIVALS_TABLE, database.generation(_view(name)))._bind()
+        if existing := RawCollection._existing(database, name, shape):
+            return existing
+        return RawCollection(database, name, shape, ARRIVALS_TABLE, database.generation(_view(name)))._bind()
 
     def verdicts(self) -> DataFrame:
         return arrival_verdicts(self.database, [self])
@@ -190,9 +193,6 @@ class RawCollection(Collection):
             self.database.drop_partitions(table, {"target": self.name, "generation": str(self.generation)})
 
 
-_RAW_COLUMNS = ("feed", "id_llegada", "id_lote", "enviado", "documento")
-
-
 def list_collections(database: Database) -> list[Collection]:
     """All collections of `database`, by name."""
     bound = (details for details in database.all_details() if "collection" in details)
@@ -224,8 +224,10 @@ def publish(database: Database, name: str, shape: Shape, judged: DataFrame, hidd
     Readers see the earlier content until the new one is complete. The `hidden` columns stay with the verdicts and
     are no part of the documents.
     """
-    existing = Collection._existing(database, name, shape)
-    collection = replace(existing, table=Database.spare(existing.table)) if existing else _new_typed(database, name, shape)
+    if existing := Collection._existing(database, name, shape):
+        collection = replace(existing, table=Database.spare(existing.table))
+    else:
+        collection = _new_typed(database, name, shape)
     database.save(collection.table, sorted_for_lookups(judged, shape, "status"), ["status"])
     return collection._bind(hidden)
 

@@ -32,7 +32,8 @@ UNKNOWN = "unknown"
 MAIN_FEED = "llegadas"
 
 _OWNER = "feed string, unique_key string, target string, generation int"
-_ARRIVALS = f"{SCHEMAS['llegadas']}, origin struct<file: string, pos: int>, violations array<string>, {_OWNER}, status string"
+_VERDICT = "origin struct<file: string, pos: int>, violations array<string>, status string"
+_ARRIVALS = f"{SCHEMAS['llegadas']}, {_VERDICT}, {_OWNER}"
 _KEYS = f"lookup string, key string, parts array<string>, pos int, id_llegada bigint, {_OWNER}"
 
 
@@ -133,9 +134,8 @@ class Inbox:
     def verdicts_with_holders(self) -> DataFrame:
         """The arrivals' verdicts without their text, and for a duplicate ``held_by``: the arrival that has its
         key, which is null if a document of the first fill has it."""
-        verdicts = self.verdicts().selectExpr(
-            "feed", "id_llegada", "id_lote", "target", "status", "unique_key", "concat(target, ':', unique_key) AS _claim"
-        )
+        claim = "concat(target, ':', unique_key) AS _claim"
+        verdicts = self.verdicts().selectExpr("feed", "id_llegada", "id_lote", "target", "status", "unique_key", claim)
         holders = _holders(verdicts).selectExpr("_claim", "id_llegada AS held_by")
         duplicates = join_lookup(verdicts.where("status = 'duplicate'"), holders, "_claim")
         others = verdicts.where("status != 'duplicate' AND id_llegada IS NOT NULL")
@@ -158,11 +158,12 @@ class Inbox:
 
     def _write(self, table: str, rows: DataFrame, feed: str, order_by: Sequence[str]) -> None:
         """Append `rows` to the partitions of their collections. Columns that they lack are null."""
-        owners = {collection.shape.name: collection for collection in self.collections}
+        targets = {one.shape.name: literal(one.name) for one in self.collections}
+        generations = {one.shape.name: str(one.generation) for one in self.collections}
         values = {column: column for column in rows.columns} | {
             "feed": literal(feed),
-            "target": switch("coleccion", {label: literal(one.name) for label, one in owners.items()}, literal(UNKNOWN)),
-            "generation": switch("coleccion", {label: str(one.generation) for label, one in owners.items()}, "0"),
+            "target": switch("coleccion", targets, literal(UNKNOWN)),
+            "generation": switch("coleccion", generations, "0"),
         }
         types = self.database.read(table).dtypes
         columns = ", ".join(f"cast({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in types)

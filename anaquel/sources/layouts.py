@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, NumericType, StringType, StructType
 from anaquel.model.rules import Shape
 from anaquel.operators.lookups import by_dates
 from anaquel.operators.reports import summarize
+from anaquel.operators.skew import number_within
 from anaquel.sources.database import Database
 
 MAX_FOLDERS = 1_000
@@ -71,10 +72,10 @@ def file_spans(stored: DataFrame, key: str) -> DataFrame:
     """
     per_file = stored.selectExpr(key, "_metadata.file_name").groupBy(key, "file_name").count()
     # Names start with the number of the task that wrote the file, in five digits or more.
-    in_order = "sort_array(collect_list(struct(int(split_part(file_name, '-', 2)), file_name))).file_name"
-    listing = summarize(per_file, ["file_name"], "sum(count) AS n_rows").selectExpr(
-        f"{in_order} AS names", "sum(n_rows) AS n_stored"
+    in_order = "int(split_part(file_name, '-', 2))", "file_name"
+    listing = stored.selectExpr("0 AS folder", "_metadata.file_name").distinct()
+    files = number_within(listing, "folder", in_order, "place").selectExpr(
+        "file_name", "int(place) AS file_no", f"{stored.count()}L AS n_stored"
     )
-    files = listing.selectExpr("posexplode(names) AS (file_no, file_name)", "n_stored")
     aggregates = ("sum(count) AS n_rows", "min(file_no) AS first_file", "max(file_no) AS last_file")
     return summarize(per_file.join(files, "file_name"), [key, "n_stored"], *aggregates)

@@ -87,7 +87,8 @@ def start_return_resolution(
         wanted = batch.select("id_pedido")
         with held(by_keys(skip_to(orders, "id_pedido", wanted), "id_pedido", wanted)) as own_orders:
             links = Link("id_pedido", own_orders, "pedido"), Link("id_tipo_devolucion", return_types, "tipo_devolucion")
-            database.overwrite(collection.table, resolve(batch, *links).selectExpr("*", f"{batch_id}L AS batch", status))
+            resolved = resolve(batch, *links).selectExpr("*", f"{batch_id}L AS batch", status)
+            database.overwrite(collection.table, resolved)
 
     return start_once_each(returns, database, RESOLVED_RETURNS, write_batch, trigger)
 

@@ -39,7 +39,8 @@ def test_merge_duplicate_customers(check_job):
 
         distinct = ({tuple(row.values()): row for row in data.rows(table)} for table in identity._CHILD_COUNTS)
         counts = [Counter(map(merged_id, rows.values())) for rows in distinct]
-        for number, members in grouped(sorted(data.rows("clientes"), key=lambda row: row["id_cliente"]), merged_id).items():
+        customers = sorted(data.rows("clientes"), key=lambda row: row["id_cliente"])
+        for number, members in grouped(customers, merged_id).items():
             _, *columns = zip(*(row.values() for row in members))
             values = (next((one for one in column if (one or "").strip(" \t\r\n")), None) for column in columns)
             yield number, *values, len(members), *(count[number] for count in counts)
@@ -97,6 +98,8 @@ def test_typing_errors_and_many_registrations_match_while_households_stay_apart(
         [("Roberto", "Olmiño", "Cuevas", *home)],
     ]
     labelled = [(person, row) for person, rows in enumerate(persons) for row in rows]
-    customers = spark.createDataFrame([(n, *row, None, None) for n, (_, row) in enumerate(labelled)], SCHEMAS["clientes"])
+    rows = [(number, *row, None, None) for number, (_, row) in enumerate(labelled)]
+    customers = spark.createDataFrame(rows, SCHEMAS["clientes"])
     matched = match_people(customers, spark.createDataFrame([], SCHEMAS["direcciones"])).collect()
-    assert Counter((labelled[row.id_cliente][0], row.person_id) for row in matched) == {(0, 0): 2, (1, 2): 2, (2, 4): 500}
+    found = Counter((labelled[row.id_cliente][0], row.person_id) for row in matched)
+    assert found == {(0, 0): 2, (1, 2): 2, (2, 4): 500}

@@ -135,7 +135,8 @@ def test_load_array_files(check_job):
             status = "stored"
             for place, row in batch:
                 row["fecha_compra"] = row["fecha_compra"] and row["fecha_compra"].isoformat()
-                document = {key: one if key == "fecha_compra" else Decimal(one) for key, one in row.items() if one is not None}
+                present = {key: one for key, one in row.items() if one is not None}
+                document = {key: one if key == "fecha_compra" else Decimal(one) for key, one in present.items()}
                 broken = rules.violations(document, "compras.v3")
                 status = "skipped" if status != "stored" else "invalid" if broken else "stored"
                 yield row.pop("id_compra"), *divmod(place, 10_000), *row.values(), status, ",".join(broken)

@@ -102,7 +102,9 @@ def test_unique_numbers_are_compared_by_their_exact_value(spark, database):
 def test_a_small_load_reads_few_of_the_stored_keys(spark, database, monkeypatch):
     inbox, judge_claims, n_read = Inbox(database, [CATEGORIES]), inbox_module.judge_claims, []
     many = spark.range(0, 50_000, numPartitions=2).selectExpr(
-        "id AS id_llegada", "'categorias.v3' AS coleccion", "to_json(map('nombre_categoria', md5(string(id)))) AS documento"
+        "id AS id_llegada",
+        "'categorias.v3' AS coleccion",
+        "to_json(map('nombre_categoria', md5(string(id)))) AS documento",
     )
     inbox.insert(many)
 
@@ -119,11 +121,13 @@ def test_lookups_see_later_loads_push_their_keys_down_and_parse_nothing(spark, d
     address = dict.fromkeys(["localidad", "calle", "codigo_postal"], "")
     places = [(1, "a", "${env:HOME}"), (2, "a", "y"), (3, "ay", ""), (1, "a", "y")]
     sent = [address | dict(zip(["id_direccion", "estado", "municipio"], place)) for place in places]
+    shape = shapes.SUPPLIER_ADDRESSES
     for n_sent in (1, 4):
-        Inbox(database, [shapes.SUPPLIER_ADDRESSES]).insert(arrivals(spark, shapes.SUPPLIER_ADDRESSES.name, sent[:n_sent]))
-    collection = Collection.open(Database.at(spark, database.location), shapes.SUPPLIER_ADDRESSES.name)
+        Inbox(database, [shape]).insert(arrivals(spark, shape.name, sent[:n_sent]))
+    collection = Collection.open(Database.at(spark, database.location), shape.name)
 
-    for wanted, ids in [([("a", "y")], [2]), ([("a",)], [1, 2]), ([("a", "${env:HOME}"), ("ay", "")], [1, 3]), ([], [])]:
+    requests = [("a", "y")], [("a",)], [("a", "${env:HOME}"), ("ay", "")], []
+    for wanted, ids in zip(requests, [[2], [1, 2], [1, 3], []]):
         assert column(collection.lookup("place", wanted), "id_llegada") == ids
     found = collection.lookup("place", spark.sql("VALUES ('a', 'y'), ('b', NULL)"))
     text = plan(found, "formatted")
