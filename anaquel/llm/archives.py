@@ -8,6 +8,7 @@ as many tasks on one archive as its size calls for.
 import base64
 import hashlib
 import json
+import re
 import uuid
 import zipfile
 import zlib
@@ -34,7 +35,7 @@ RECORDS_PER_ARCHIVE = 100_000
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _WARC_NAME = "data.warc.gz"
-_INDEX_SUFFIXES = ".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz"
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 # Records that start in the same stretch of an archive go to one task, which reads across small gaps between them.
@@ -67,7 +68,8 @@ def write_archives(
     content = f"if(octet_length(html) >= {min_revisit_bytes}, unhex(sha2(html, 256)), NULL) AS content"
     pages = spread(pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(html, '') AS html"))
     pages = pages.selectExpr("page_id", "url", "binary(html) AS payload", content)
-    copies = summarize(pages.where("content IS NOT NULL"), ["content"], "max(struct(page_id, url)) AS original", "count(*) AS n")
+    last = "max(struct(page_id, url)) AS original"
+    copies = summarize(pages.where("content IS NOT NULL"), ["content"], last, "count(*) AS n")
     originals = settle(copies.where("n > 1").drop("n"))
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -77,7 +79,8 @@ def write_archives(
             n_records = _write_archive(path, chain([first], islice(rows, records_per_archive - 1)), date)
             yield pa.record_batch({"archive": [path], "n_records": [n_records]})
 
-    written = join_lookup(pages, originals, "content").drop("content").mapInArrow(write, "archive string, n_records bigint")
+    marked = join_lookup(pages, originals, "content").drop("content")
+    written = marked.mapInArrow(write, "archive string, n_records bigint")
     written.write.parquet(f"{folder}/archives.parquet")
     return pages.sparkSession.read.schema(written.schema).parquet(f"{folder}/archives.parquet")
 
@@ -206,17 +209,19 @@ def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
 def _read_indexes(archive: str) -> Iterator[dict]:
     with open_for_ranges(archive) as file:
         members, starts = read_directory(file), {}
-        indexes = [one for name, one in members.items() if name.startswith("indexes/") and name.endswith(_INDEX_SUFFIXES)]
+        indexes = [member for name, member in members.items() if _INDEX_NAME.fullmatch(name)]
         if not indexes:
             raise ValueError("it has no index")
         lines = chain.from_iterable(read_lines(file, index) for index in indexes)
         for fields in filter(None, map(parse_index_line, lines)):
-            member, offset, length = members[f"archive/{fields['filename']}"], int(fields["offset"]), int(fields["length"])
+            member = members[f"archive/{fields['filename']}"]
+            offset, length = int(fields["offset"]), int(fields["length"])
             if member.method != STORED or not 0 <= offset < offset + length <= member.size:
                 raise ValueError(f"{member.name} is compressed or lacks the indexed bytes")
             if member.name not in starts:
                 starts[member.name] = data_offset(file, member)
-            yield {"archive": archive, "url": fields.get("url"), "start": starts[member.name] + offset, "length": length}
+            start = starts[member.name] + offset
+            yield {"archive": archive, "url": fields.get("url"), "start": start, "length": length}
 
 
 def _adjacent(ranges: Iterable[range]) -> Iterator[list[range]]:

@@ -49,7 +49,8 @@ def fit_examples(
     """
     marked = summarize(labels.where("label IS NOT NULL"), ["doc_id"], "float(avg(label)) AS label")
     chosen = marked.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = summarize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), chosen.columns, "min(text) AS text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = summarize(texts, ["bigint(doc_id) AS doc_id", "label"], "min(text) AS text")
 
     def count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -57,7 +58,6 @@ def fit_examples(
             packed = binary_column(terms.ravel(), np.arange(len(batch) + 1) * _N_TERMS)
             yield batch.drop_columns("text").append_column("terms", packed).filter(has_words)
 
-    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "label", "text")
     table = texts.mapInArrow(count_terms, "doc_id bigint, label float, terms binary").toArrow().sort_by("doc_id")
     terms = column_bytes(table["terms"].combine_chunks())[0].view(np.float32).reshape(-1, _N_TERMS)
 

@@ -36,7 +36,8 @@ def read_directory(file: pa.NativeFile) -> dict[str, Member]:
     size, offset = _locate_directory(file)
     directory, members, at = file.read_at(size, offset), {}, 0
     while at < size:
-        flags, method, stored_size, full_size, n_name, n_extra, n_comment, header = _unpack(_CENTRAL_HEADER, directory, at)
+        entry = _unpack(_CENTRAL_HEADER, directory, at)
+        flags, method, stored_size, full_size, n_name, n_extra, n_comment, header = entry
         at += _size(_CENTRAL_HEADER)
         name = directory[at : at + n_name].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
         if flags & _ENCRYPTED_FLAG:

@@ -45,7 +45,7 @@ def assert_scores(scored, target, rows, size=None):
     models = Model(target, vocabulary), Model(rows, vocabulary)
     assert sum(models[1].chance(BOUNDARY, word) for word in [*vocabulary, UNKNOWN]) == pytest.approx(1)
     distinct = {(doc_id, text or "") for doc_id, text, _ in rows}
-    expected = [(str(doc_id), len(pairs_of(text)), *(model.loss(text) for model in models)) for doc_id, text in distinct]
+    expected = [(str(doc_id), len(pairs_of(text)), *(one.loss(text) for one in models)) for doc_id, text in distinct]
     found = sorted((str(row.doc_id), *row[1:]) for row in scored)
     for row, wanted in zip(found, sorted(expected), strict=True):
         assert row == pytest.approx((*wanted, wanted[2] - wanted[3]), abs=1e-6)
@@ -59,7 +59,8 @@ def test_corpus_agrees_with_the_formula_and_junk_scores_worse(spark, corpus_dir,
 
 
 def test_odd_rows_with_a_small_vocabulary_and_nearly_all_pairs_joined(odd_docs):
-    models = train_models(odd_docs.selectExpr("*", "doc_id % 2 = 0 AS in_target"), vocabulary_size=500, max_broadcast=50)
+    marked = odd_docs.selectExpr("*", "doc_id % 2 = 0 AS in_target")
+    models = train_models(marked, vocabulary_size=500, max_broadcast=50)
     assert 0 < models.common_pairs.count() <= 50 and 100 < len(models.vocabulary) <= 500
     target = [row for row in ODD_ROWS if row[0] is not None and row[0] % 2 == 0]
     assert_scores(score_documents(odd_docs, models).collect(), target, ODD_ROWS, len(models.vocabulary))

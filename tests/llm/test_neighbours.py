@@ -22,7 +22,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, corpus_di
     for label in (0, 1):
         assert mean(row.predicted == label for row in rows if row.held_out and quality.get(row.doc_id) == label) >= 0.9
 
-    flipped = [{"doc_id": row.doc_id, "quality": quality[row.doc_id] ^ row.held_out} for row in rows if row.doc_id in quality]
+    held_out = {row.doc_id for row in rows if row.held_out}
+    flipped = [{"doc_id": doc_id, "quality": label ^ (doc_id in held_out)} for doc_id, label in quality.items()]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     texts = pq.read_table(f"{corpus_dir}/documents.parquet", columns=["doc_id", "text"])
     pq.write_table(texts, tmp_path / "documents.parquet")

@@ -57,8 +57,9 @@ def test_each_rule_rejects_its_own_kind_of_junk(make_docs):
 def test_order_follows_rejections_per_cost_of_what_is_left():
     rules = {name: RULES[name] for name in ("repeated_passages", "stuttering", "too_short", "symbols")}
     costs = dict.fromkeys(MEASURES, 0) | {"words": 100, "n_repeat_words": 900, "n_echoes": 50, "n_symbols": 10}
-    rejections = {("symbols",): 5, ("stuttering", "repeated_passages"): 30, ("repeated_passages",): 4, ("too_short",): 1}
-    profile = Profile(rules, costs, dict.fromkeys(rules, 0), {frozenset(key): n for key, n in rejections.items()})
+    rejections = {"symbols": 5, "stuttering repeated_passages": 30, "repeated_passages": 4, "too_short": 1}
+    rejections = {frozenset(names.split()): n for names, n in rejections.items()}
+    profile = Profile(rules, costs, dict.fromkeys(rules, 0), rejections)
     assert list(profile.best_order()) == ["symbols", "stuttering", "too_short", "repeated_passages"]
     assert next(iter(profile.best_order(["n_repeat_words"]))) == "repeated_passages"
 

@@ -66,7 +66,8 @@ def test_later_copies_are_cut_and_all_else_stays(make_docs):
     passage = prose(1, 50)
     docs = make_docs(numbered([passage, f"Head\n\n{passage}\ntail  é ", passage, None, " clean "]))
     cleaned = remove_repeats(docs)
-    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [passage, "Head\n\ntail  é ", "", None, " clean "]
+    texts = [row.text for row in cleaned.orderBy("doc_id").collect()]
+    assert texts == [passage, "Head\n\ntail  é ", "", None, " clean "]
     assert cleaned.columns == docs.columns
 
 
