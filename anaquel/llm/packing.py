@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from anaquel.llm.arrays import Batches, binary_column, enumerate_runs, offsets_of, text_slices
-from anaquel.llm.tokens import BYTES_AT_ONCE, Encoder, Vocabulary
+from anaquel.llm.arrays import Batches, binary_column, enumerate_runs, offsets_of
+from anaquel.llm.tokens import Encoder, Vocabulary
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import spread
 
@@ -33,9 +33,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
     """
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in text_slices(batches, BYTES_AT_ONCE):
-            ids, n_ids = encoder.encode(batch["text"])
+        for batch, ids, n_ids in Encoder(vocabulary).encode(batches):
             n_pieces = -(-n_ids // capacity)
             rows, pieces = enumerate_runs(n_pieces)
             ends = n_ids[rows] - (n_pieces[rows] - 1 - pieces) * capacity

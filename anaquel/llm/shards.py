@@ -21,10 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anaquel.llm.arrays import Batches, binary_column, column_bytes, enumerate_runs, mix, offsets_of, text_slices
+from anaquel.llm.arrays import Batches, binary_column, column_bytes, enumerate_runs, mix, offsets_of
 from anaquel.llm.corpus import join_narrow, settle
 from anaquel.llm.files import create_whole, open_for_ranges
-from anaquel.llm.tokens import BYTES_AT_ONCE, Encoder, Vocabulary
+from anaquel.llm.tokens import Encoder, Vocabulary
 from anaquel.operators.reports import stack, summarize
 from anaquel.operators.skew import spread
 
@@ -183,9 +183,8 @@ def _token_stream(docs: DataFrame, vocabulary: Vocabulary, bytes_per_id: int) ->
     only the tasks' totals are summed up."""
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, so_far = Encoder(vocabulary), 0
-        for batch in text_slices(batches, BYTES_AT_ONCE):
-            ids, n_ids = encoder.encode(batch["text"])
+        so_far = 0
+        for batch, ids, n_ids in Encoder(vocabulary).encode(batches):
             offsets = offsets_of(n_ids)
             yield pa.record_batch(
                 {

@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -12,13 +14,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from anaquel.llm.arrays import binary_column, column_bytes, offsets_of
+from anaquel.llm.arrays import Batches, binary_column, column_bytes, offsets_of, text_slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# The more text is encoded at once, the more often its words repeat.
-BYTES_AT_ONCE = 16 * 2**20
+# The more text shares one list of stretches, the more often they repeat. That takes about four times its size.
+_BYTES_AT_ONCE = 40 * 2**20
 _WORDS_PER_CALL = 200
 
 # First bytes in UTF-8 of all white space, which is all of ASCII up to the space and four leading bytes beyond.
@@ -40,18 +42,20 @@ class Vocabulary:
         definition = json.loads(text)
         splitter = definition["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-        strips = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        added = definition["added_tokens"]
+        strips = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
         if not plain or strips or any(definition[step] for step in ("normalizer", "truncation", "padding")):
             raise ValueError("the tokenizer must be a byte-level BPE that keeps every byte of a text")
-        ids = [*definition["model"]["vocab"].values(), *(token["id"] for token in definition["added_tokens"]), end_id]
+        ids = [*definition["model"]["vocab"].values(), *(token["id"] for token in added), end_id]
         return cls(spark.sparkContext.broadcast(text), max(ids) + 1, end_id)
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, several times faster.
 
-    No token spans a space that is followed by something other than white space. So texts are cut there, each
-    distinct stretch is encoded once, and the ids are copied to wherever it occurs.
+    A token always starts at a space that is followed by something other than white space, and at a punctuation mark
+    or line feed after a letter. So texts are cut there, each distinct stretch is encoded once, and the ids are
+    copied to wherever it occurs.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -62,28 +66,40 @@ class Encoder:
         tokens = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(vocabulary.size, np.int32)
         self.token_bytes[list(tokens.values())] = list(map(len, tokens))
-        self.may_follow_cut = np.ones(256, bool)
-        self.may_follow_cut[list(_MAY_BE_SPACE)] = False
+        self.may_follow_cut = ~np.isin(np.arange(256), _MAY_BE_SPACE)
+        self.ends_word = np.isin(np.arange(256), list(f"{string.punctuation}\n".encode()))
         for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
             content = token.content.encode()
-            self.token_bytes[token_id], self.may_follow_cut[content[0]] = len(content), False
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts` in a row, each text followed by the end id, and how many each text has."""
+            self.token_bytes[token_id] = len(content)
+            self.may_follow_cut[content[0]] = self.ends_word[list(content)] = False
+
+    def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slices of `batches`, each with the ids of its texts in a row, every ``text`` followed by the end id, and
+        with how many each text has."""
+        for batch in text_slices(batches, _BYTES_AT_ONCE):
+            parts = list(text_slices([batch]))
+            stretches, text_ends = zip(*(self._cut(part["text"]) for part in parts))
+            numbered = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+            ids, offsets = self._encode_each(numbered.dictionary)
+            known = pa.ListArray.from_arrays(np.append(offsets, len(ids) + 1), np.append(ids, np.uint32(self.end_id)))
+            by_part = np.split(numbered.indices.to_numpy(), offsets_of([len(some) for some in stretches])[1:-1])
+            for part, numbers, ends in zip(parts, by_part, text_ends):
+                encoded = known.take(np.insert(numbers, ends, len(known) - 1))
+                id_ends = encoded.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
+                yield part, encoded.values.to_numpy(), np.diff(id_ends, prepend=0).astype(np.int64)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The stretches of all `texts`, and how many there are up to the end of each text."""
         data, text_offsets = column_bytes(texts)
-        is_cut = self._cuts(data)
+        is_cut = self._cuts_at_spaces(data)
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        after_words = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] != 0x20)) + 1
+        is_cut[after_words] = self.ends_word[data[after_words]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = binary_column(data, cuts).dictionary_encode()
-
-        ids, id_offsets = self._encode_each(stretches.dictionary)
-        known = pa.ListArray.from_arrays(np.append(id_offsets, len(ids) + 1), np.append(ids, np.uint32(self.end_id)))
-        ends = np.searchsorted(cuts, text_offsets[1:])
-        encoded = known.take(np.insert(stretches.indices.to_numpy(), ends, len(known) - 1))
-        text_ends = encoded.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
-        return encoded.values.to_numpy(), np.diff(text_ends, prepend=0).astype(np.int64)
+        return binary_column(data, cuts), np.searchsorted(cuts, text_offsets[1:])
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def _cuts_at_spaces(self, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == 0x20)
         is_cut[spaces] = self.may_follow_cut[data[spaces + 1]]
@@ -92,7 +108,7 @@ class Encoder:
     def _encode_each(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their offsets. A stretch that starts at a cut shares a call with the one before it."""
         data, offsets = column_bytes(stretches)
-        shares_call = self._cuts(data)[offsets] & (np.diff(offsets, append=offsets[-1]) > 1)
+        shares_call = self._cuts_at_spaces(data)[offsets] & (np.diff(offsets, append=offsets[-1]) > 1)
         shares_call[::_WORDS_PER_CALL] = False
         calls = binary_column(data, offsets[~shares_call]).cast(pa.string()).to_pylist()
         encoded = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in calls)

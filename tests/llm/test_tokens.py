@@ -19,7 +19,7 @@ def encoder(vocabulary):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1))
 def test_ids_are_those_of_the_whole_text(encoder, ids_of, texts):
-    ids, counts = encoder.encode(pa.array(texts, pa.string()))
+    ((_, ids, counts),) = encoder.encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
     assert ids.tolist() == [one for text in texts for one in ids_of(text)]
     assert counts.tolist() == [len(ids_of(text)) for text in texts]
 
