@@ -157,10 +157,12 @@ def reopen_database(spark: SparkSession, source_dir: str, target: Database | Non
         collections.drop(database, shape.name)
 
     remaining = collections.list_collections(Database.at(spark, location))
+    remaining = [one for one in remaining if isinstance(one, collections.RawCollection)]
+    if target:
+        target.refresh()
     stored = stack(
         one.documents().selectExpr(f"{literal(one.name)} AS coleccion", "feed", "id_llegada", "documento")
         for one in remaining
-        if isinstance(one, collections.RawCollection)
     )
     names = text_table(spark, ["coleccion"], [[one.name] for one in remaining])
     unfilled = names.join(stored.select("coleccion").distinct(), "coleccion", "anti")

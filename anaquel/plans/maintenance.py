@@ -12,7 +12,6 @@ from anaquel.model import shapes
 from anaquel.operators.reports import stack, summarize
 from anaquel.operators.skew import join_lookup
 from anaquel.operators.uniqueness import first_per_key, judge
-from anaquel.operators.upserts import upsert
 from anaquel.operators.validation import (
     arrivals_for,
     declared_fields,
@@ -22,10 +21,11 @@ from anaquel.operators.validation import (
     validate_arrivals,
 )
 from anaquel.plans import documents
-from anaquel.scratch import checkpoint
+from anaquel.scratch import checkpoint, materialize
 from anaquel.sources.collections import Collection, publish
 from anaquel.sources.database import Database, Progress
 from anaquel.sources.extracts import Extracts
+from anaquel.sources.patched import PatchedTable
 
 CURRENT_ORDERS = "pedidos_current"
 
@@ -95,18 +95,17 @@ def resume_order_load(spark: SparkSession, source_dir: str, target: Database | N
 def upsert_orders(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Merge arriving orders into the stored ones: the latest valid document replaces or inserts its order.
 
-    The stored orders start as the order table. Changes that are invalid or lack an id are quarantined. Until
-    a merge is complete, readers go on seeing the orders as they were.
+    The stored orders start as the order table. Changes that are invalid or lack an id are quarantined. A merge
+    writes only the orders that have changed, and until it is complete, readers go on seeing them as they were.
     """
     source, database = Extracts(spark, source_dir), target or Database.scratch(spark)
+    current = PatchedTable(database, CURRENT_ORDERS, "id_pedido")
 
-    def current_orders() -> DataFrame:
-        if database.exists(CURRENT_ORDERS):
-            return database.read(CURRENT_ORDERS)
-        orders = documents.orders(source.read("pedidos"))
-        widened = (f"bigint({name}) AS {name}" if kind == "int" else name for name, kind in orders.dtypes)
-        first = orders.selectExpr(*widened, "'kept' AS action", "bigint(NULL) AS id_llegada")
-        return database.swap_in(CURRENT_ORDERS, first)
+    def store_first_orders() -> None:
+        if not current.exists():
+            orders = documents.orders(source.read("pedidos"))
+            widened = (f"bigint({name}) AS {name}" if kind == "int" else name for name, kind in orders.dtypes)
+            current.replace(orders.selectExpr(*widened, "'kept' AS action", "bigint(NULL) AS id_llegada"))
 
     def accepted_changes() -> DataFrame:
         validated = validate_arrivals(arrivals_for(source.read("llegadas"), [shapes.ORDERS]), [shapes.ORDERS])
@@ -115,9 +114,9 @@ def upsert_orders(spark: SparkSession, source_dir: str, target: Database | None
         changes = publish(database, "pedidos_changes", shapes.ORDERS, typed.selectExpr("*", f"{status} AS status"))
         return changes.documents().drop("documento")
 
-    current, changes = concurrently(spark, current_orders, accepted_changes)
-    latest = first_per_key(changes, "id_pedido", "id_llegada", latest=True)
-    return database.swap_in(CURRENT_ORDERS, upsert(current, latest, "id_pedido", "id_llegada"))
+    _, changes = concurrently(spark, store_first_orders, accepted_changes)
+    current.merge(materialize(first_per_key(changes, "id_pedido", "id_llegada", latest=True)), "id_llegada")
+    return current.read()
 
 
 def replay_quarantined_contacts(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:

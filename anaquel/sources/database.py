@@ -43,7 +43,7 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{place}")
         self.location = spark.catalog.getDatabase(name).locationUri
         self._definitions = Definitions(spark, f"{self.location}/_catalog")
-        self._restore()
+        self.refresh()
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Database:
@@ -57,6 +57,15 @@ class Database:
         """A new, empty database in the cluster's shared folder, for trial runs."""
         return cls(spark, f"trial_{uuid.uuid4().hex}", shared_folder(spark))
 
+    def refresh(self) -> None:
+        """Bring the catalog up to date with whatever other applications have defined, written or dropped."""
+        definitions = self._definitions.all()
+        for kind, restore in (("table", self._restore_table), ("view", self._create_view)):
+            concurrently(self.spark, *(partial(restore, *entry) for entry in definitions.items() if kind in entry[1]))
+        for name, definition in definitions.items():
+            if definition.keys() == {"generation"} and self.exists(name) and self.details(name):
+                self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+
     def qualified(self, name: str) -> str:
         return f"{identifier(self.name)}.{identifier(name)}"
 
@@ -146,16 +155,6 @@ class Database:
         self.overwrite(table, rows)
         return self.read(table)
 
-    def swap_in(self, view: str, rows: DataFrame) -> DataFrame:
-        """Make `rows`, which may be computed from `view` itself, the new content of `view`.
-
-        Two tables take turns. Readers see the one in use until the other is complete and the view moves to it.
-        """
-        spare = self.spare(self.details(view)["table"]) if self.exists(view) else f"{view}_a"
-        self.save(spare, rows)
-        self.define_view(view, f"SELECT * FROM {self.qualified(spare)}", {"table": spare})
-        return self.read(view)
-
     @staticmethod
     def spare(table: str) -> str:
         """The other one of two tables that take turns, whose names end in ``_a`` and ``_b``."""
@@ -179,12 +178,13 @@ class Database:
     def _record(self, name: str, definition: Definition) -> None:
         self._definitions.put(name, {**definition, "generation": self.generation(name)})
 
-    def _restore(self) -> None:
-        """Tell the catalog of whatever an earlier application defined and it does not know."""
-        missing = {name: definition for name, definition in self._definitions.all().items() if not self.exists(name)}
-        for kind, restore in (("table", self._attach), ("view", self._create_view)):
-            names = [name for name, definition in missing.items() if kind in definition]
-            concurrently(self.spark, *(partial(restore, name, missing[name]) for name in names))
+    def _restore_table(self, table: str, definition: Definition) -> None:
+        if not self.exists(table):
+            self._attach(table, definition)
+        elif definition["partitioned"]:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+        else:
+            self.spark.catalog.refreshTable(self.qualified(table))
 
     def _attach(self, table: str, definition: Definition) -> None:
         folder = literal(f"{self.location}/{table}")

@@ -15,6 +15,7 @@ from anaquel.sources.collections import Collection
 from anaquel.sources.database import Database, Progress
 from anaquel.sources.extracts import Extracts, SourceSchemaError
 from anaquel.sources.inbox import Inbox
+from anaquel.sources.patched import PatchedTable
 from anaquel.streaming import aggregates, ingestion, sinks
 from anaquel.streaming.feed import backfill, read_feed
 from tests.support.datasets import assert_same_rows, grouped
@@ -94,9 +95,11 @@ def test_monthly_load_keeps_finished_months_and_replaces_a_half_written_one(odd,
 
 def test_a_failed_merge_leaves_the_orders_readable_and_merging_again_changes_nothing(small, database):
     merged = maintenance.upsert_orders(small.spark, str(small.folder), database).collect()
-    failing = database.read(maintenance.CURRENT_ORDERS).where("assert_true(action = 'kept') IS NULL")
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        database.swap_in(maintenance.CURRENT_ORDERS, failing)
+    orders = PatchedTable(database, maintenance.CURRENT_ORDERS, "id_pedido")
+    failing = orders.read().selectExpr("* EXCEPT (id_cliente)", "bigint(assert_true(action = 'kept')) AS id_cliente")
+    for write in (orders.replace, lambda changes: orders.merge(changes.drop("action"), "id_llegada")):
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            write(failing)
 
     assert_same_rows(database.read(maintenance.CURRENT_ORDERS).collect(), merged)
     assert_same_rows(maintenance.upsert_orders(small.spark, str(small.folder), database).collect(), merged)
@@ -104,6 +107,17 @@ def test_a_failed_merge_leaves_the_orders_readable_and_merging_again_changes_not
     assert column(Collection.open(database, "pedidos_changes").quarantine(), "id_llegada") == unusable
 
 
+def test_merges_leave_the_base_alone_until_the_patch_is_large(spark, database):
+    table = PatchedTable(database, "numbers", "id")
+    table.replace(spark.range(20).selectExpr("id", "bigint(NULL) AS version", "'kept' AS action"))
+    base_files, expected = _file_names(table.read()), dict.fromkeys(range(20))
+    for version, ids in [(2, [1, 20]), (1, [1, 2]), (3, [2, 3, 4, 5]), (4, [20])]:
+        table.merge(spark.createDataFrame([(n, version) for n in ids], "id long, version long"), "version")
+        expected |= {n: max(version, expected.get(n) or 0) for n in ids}
+        assert_same_rows(table.read().select("id", "version").collect(), expected.items())
+        assert (base_files <= _file_names(table.read())) == (version < 3)
+
+
 def test_a_new_application_keeps_earlier_merges(small, empty, database, tmp_path):
     merged = maintenance.upsert_orders(small.spark, str(small.folder), database).collect()
     again = maintenance.upsert_orders(small.spark, str(empty.folder), _forget_tables(database, tmp_path))

@@ -203,6 +203,16 @@ def test_dropping_takes_data_rules_and_key_but_leaves_other_collections(spark, d
     assert column(again.verdicts(), "status") == ["accepted"]
 
 
+def test_a_catalog_catches_up_with_another_application(spark, database):
+    Inbox(database, [CATEGORIES, MARGINS])
+    other = Database.at(spark, database.location)
+    Inbox.open(other).insert(_categories(spark, ["a"]))
+    collections.drop(other, MARGINS.name)
+    database.refresh()
+    assert Collection.find(database, MARGINS.name) is None
+    assert Collection.open(database, CATEGORIES.name).documents().count() == 1
+
+
 def test_a_table_that_is_no_collection_is_not_dropped(spark, database):
     database.save("mine", spark.range(3))
     with pytest.raises(ValueError, match="not a collection"):
