@@ -15,7 +15,7 @@ from anaquel.scratch import materialize
 
 CONTACTS = ("correo", "telefono", "rfc")
 
-# A value held under more names than this, none of them on half of its rows, is a placeholder and identifies nobody.
+# A value held under more spellings than this is a placeholder, unless half of its rows bear the same name or nearly.
 MAX_NAMES = 20
 
 _NAME_PARTS = ("nombre", "apellido_paterno", "apellido_materno")
@@ -67,22 +67,22 @@ def _in_blocks(holdings: DataFrame) -> DataFrame:
 def _without_placeholders(holdings: DataFrame) -> DataFrame:
     holdings = materialize(holdings)
     per_name = summarize(holdings, ["block", "spelling"], "count(*) AS n")
-    blocks = summarize(per_name, ["block"], f"count(*) > {MAX_NAMES} AND 2 * max(n) < sum(n) AS is_placeholder")
-    return materialize(join_lookup(holdings, materialize(blocks.where("is_placeholder")), "block", "anti"))
+    blocks = summarize(per_name, ["block"], "count(*) AS n_names", "max_by(spelling, struct(n, spelling)) AS usual")
+    crowded = join_lookup(holdings, materialize(blocks.where(f"n_names > {MAX_NAMES}")), "block", "inner")
+    votes = summarize(crowded, ["block"], f"avg(int({_are_alike('spelling', 'usual')})) AS share")
+    return materialize(join_lookup(holdings, materialize(votes.where("share < 0.5")), "block", "anti"))
 
 
 def _derived_clues(holdings: DataFrame) -> DataFrame:
-    """Blocks for a mailbox at another provider and a phone with one wrong digit, each under exactly the same whole
+    """Blocks for a mailbox at another provider and a phone with one wrong digit, which count only under a whole
     name; and for a tax id together with another contact value, which holds under any name."""
-    whole_name = _key(*(f"spelling[{n}]" for n in range(len(_NAME_PARTS))))
     # A mailbox without digits is usually just the name again.
     mailbox = "array(regexp_substr(value, '^[^@]*[0-9][^@]*'))"
     near_phones = f"transform(sequence(1, {_PHONE_DIGITS}), place -> overlay(value PLACING '_' FROM place))"
-    loose = holdings.where("clue IN ('correo', 'telefono')").selectExpr(
+    loose = holdings.where("clue IN ('correo', 'telefono') AND forall(spelling, part -> part IS NOT NULL)").selectExpr(
         "*", f"explode(if(clue = 'correo', {mailbox}, {near_phones})) AS loose"
     )
-    value = _key(whole_name, "loose")
-    near = loose.selectExpr("holder", "spelling", "concat('near_', clue) AS clue", f"{value} AS value")
+    near = loose.selectExpr("holder", "spelling", "concat('near_', clue) AS clue", "loose AS value")
 
     cards = summarize(holdings, ["holder"], *(f"max(if(clue = '{one}', value, NULL)) AS {one}" for one in CONTACTS))
     pairs = ", ".join(f"'rfc+{other}', {_key('rfc', other)}" for other in ("correo", "telefono"))

@@ -50,6 +50,30 @@ def match_similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_people(source.read("clientes"), source.read("direcciones"))
 
 
+def match_sign_ups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell for each sign-up whether it comes from a customer, repeats an earlier sign-up, or is somebody new.
+
+    People are matched as in `match_similar_customers`. Columns: ``id_alta``, ``outcome`` (customer, repeat or new),
+    the person's lowest ``id_cliente``, if any, their ``first_alta``, and the clues that this one ``matched_on``.
+    """
+    source = Extracts(spark, source_dir)
+    # The two tables use the same ids for different people.
+    everyone = stack([source.read("clientes"), source.read("altas")])
+    everyone = materialize(everyone.selectExpr("*", "monotonically_increasing_id() AS record"))
+    of_customers = everyone.where("id_cliente IS NOT NULL").select("id_cliente", "record")
+    homes = stack([everyone, join_lookup(source.read("direcciones"), of_customers, "id_cliente", "inner")])
+    renamed = (rows.drop("id_cliente").withColumnRenamed("record", "id_cliente") for rows in (everyone, homes))
+    matches = match_people(*renamed).selectExpr("id_cliente AS record", "person_id", "matched_on")
+
+    records = everyone.join(matches, "record", "left")
+    records = records.selectExpr("id_cliente", "id_alta", "matched_on", "coalesce(person_id, record) AS person_id")
+    records = materialize(records)
+    firsts = summarize(records, ["person_id"], "min(id_cliente) AS id_cliente", "min(id_alta) AS first_alta")
+    sign_ups = join_lookup(records.where("id_alta IS NOT NULL").drop("id_cliente"), firsts, "person_id")
+    outcome = "CASE WHEN id_cliente IS NOT NULL THEN 'customer' WHEN first_alta < id_alta THEN 'repeat' ELSE 'new' END"
+    return sign_ups.selectExpr("id_alta", f"{outcome} AS outcome", "id_cliente", "first_alta", "matched_on")
+
+
 def merge_duplicate_customers(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
     """Merge each identity group into one customer, move its children to it, and count what each customer then has.
 

@@ -5,12 +5,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.model.rules import Shape
+from anaquel.model.shapes import ALL_SHAPES
 from anaquel.operators.reports import text_table
 from anaquel.operators.rule_mining import profile_paths, propose_shapes
 from anaquel.operators.skew import spread
-from anaquel.operators.validation import once, rule_outcomes
+from anaquel.operators.validation import is_labelled, once, rule_outcomes
 from anaquel.sources.database import Database
-from anaquel.sources.extracts import Extracts
+from anaquel.sources.extracts import BRANCH_FEED, Extracts
 
 
 def learn_shapes(arrivals: DataFrame) -> list[Shape]:
@@ -24,9 +25,18 @@ def learn_collection_rules(spark: SparkSession, source_dir: str, target: Databas
     One row per proposed rule, with its wording and the number of the collection's documents that break it.
     The proposals are also stored as JSON Schema validators, which `Shape.from_validator` reads.
     """
-    arrivals = Extracts(spark, source_dir).read("llegadas")
-    learned = learn_shapes(arrivals)
+    return _propose(Extracts(spark, source_dir).read("llegadas"), "proposed_validators", target)
+
+
+def learn_branch_rules(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:
+    """Propose first rules for the collections that branches send to although nobody has declared them."""
+    undeclared = Extracts(spark, source_dir).read(BRANCH_FEED).where(f"NOT {is_labelled(ALL_SHAPES)}")
+    return _propose(undeclared, "proposed_branch_validators", target)
+
+
+def _propose(arrivals: DataFrame, table: str, target: Database | None) -> DataFrame:
+    spark, learned = arrivals.sparkSession, learn_shapes(arrivals)
     validators = [(shape.name, json.dumps(shape.to_validator(), ensure_ascii=False)) for shape in learned]
     stored = text_table(spark, ["coleccion", "validator"], validators)
-    (target or Database.scratch(spark)).save("proposed_validators", stored)
+    (target or Database.scratch(spark)).save(table, stored)
     return rule_outcomes(spread(arrivals), learned).where("rule != 'parse'")

@@ -47,8 +47,15 @@ SCHEMAS = {
     "llegadas": "id_llegada bigint, id_lote bigint, coleccion string, enviado timestamp_ntz, documento string",
 }
 
-# A second feed, which not every store has. It has the columns of `llegadas`, and ids of its own.
+# Tables that not every store has: sign-ups that are not customers yet, and a second feed with ids of its own.
 BRANCH_FEED = "llegadas_sucursales"
+FURTHER_SCHEMAS = {
+    "altas": (
+        f"id_alta bigint, nombre string, {_SURNAMES}, telefono string, correo string, rfc string, calle string,"
+        " codigo_postal string"
+    ),
+    BRANCH_FEED: SCHEMAS["llegadas"],
+}
 
 # Overlapping extracts and redelivery repeat whole rows of these tables. In the others the id is unique.
 TABLES_WITH_COPIES = frozenset({"direcciones_proveedores", "resenas", "llegadas"})
@@ -84,7 +91,7 @@ class Extracts:
         """All rows of a table, or of one list of `catalogos`."""
         if name in LISTS:
             return self.read("catalogos").where(f"lista = '{name}'").selectExpr(*LISTS[name])
-        return self.spark.read.schema(SCHEMAS["llegadas" if name == BRANCH_FEED else name]).parquet(self._path(name))
+        return self.spark.read.schema((SCHEMAS | FURTHER_SCHEMAS)[name]).parquet(self._path(name))
 
     def read_distinct(self, name: str) -> DataFrame:
         """Like `read`, with repeated rows once."""

@@ -7,7 +7,7 @@ import pytest
 from anaquel.concurrency import map_concurrently
 from anaquel.session import build_session
 from anaquel.sources.database import Database
-from anaquel.sources.extracts import BRANCH_FEED, SCHEMAS
+from anaquel.sources.extracts import FURTHER_SCHEMAS, SCHEMAS
 from tests.support.datasets import Dataset, assert_same_rows
 from tests.support.odd_tables import write_odd_tables
 
@@ -52,7 +52,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def table_schemas(data_dir):
-    tables = [*SCHEMAS, BRANCH_FEED]
+    tables = SCHEMAS | FURTHER_SCHEMAS
     return {table: pq.read_schema(data_dir / "sf0.001" / f"{table}.parquet").remove_metadata() for table in tables}
 
 

@@ -60,6 +60,20 @@ def test_similar_customers_agree_with_the_exact_groups_of_the_samples(run_everyw
             assert agreeing >= 0.95 * max(len(rows), len(exact))
 
 
+def test_sign_ups_that_respace_a_customer_s_tax_id_are_recognised(run_everywhere):
+    for data, rows in run_everywhere(identity.match_sign_ups):
+        found = {row.id_alta: row for row in rows}
+        assert sorted(row.id_alta for row in rows) == sorted(row["id_alta"] for row in data.rows("altas"))
+        for row in rows:
+            assert found[row.first_alta][2:4] == row[2:4] and row.first_alta <= row.id_alta
+            assert (row.outcome == "new") == (row.id_cliente is None and row.first_alta == row.id_alta)
+        if data.name.startswith("sf"):
+            holders = Counter(row["rfc"] for row in data.rows("clientes"))
+            respaced = [row for row in data.rows("altas") if " " in (row["rfc"] or "").strip()]
+            outcomes = [found[row["id_alta"]].outcome for row in respaced if holders[row["rfc"].replace(" ", "")] == 1]
+            assert outcomes.count("customer") >= 0.9 * len(outcomes) > 0
+
+
 def test_variants_of_one_person_match_and_look_alikes_do_not(spark):
     name = ("Inés", "Olmiño", "Tarvélez")
     variants = [

@@ -111,3 +111,11 @@ def test_learned_rules_judge_held_out_documents_like_the_declared_ones(spark, da
     # The data can't tell a required field from an optional one that is nearly always sent, which limits precision.
     assert verdicts[True, True] >= 0.7 * (verdicts[True, True] + verdicts[False, True]), "precision"
     assert verdicts[True, True] >= 0.9 * (verdicts[True, True] + verdicts[True, False]), "recall"
+
+
+def test_collections_without_declared_rules_get_a_proposal(run_everywhere):
+    for data, rows in run_everywhere(proposals.learn_branch_rules):
+        readable = Counter(one.label for one in data.judge("llegadas_sucursales", set()) if one.document is not None)
+        new = {label for label, n in readable.items() if n >= 30 and label is not None and label not in rules.SHAPES}
+        assert {row.coleccion for row in rows} == new
+        assert all(row.n_breaking <= row.n_documents / 3 for row in rows)

@@ -112,6 +112,7 @@ class _Builder:
             "resenas": self.copied([(n, self.day(), pick(PROSE), reference(), reference()) for n in range(350)]),
             "llegadas": self.copied([self.arrival(n * 3) for n in range(-5, 2_400)]),
             "llegadas_sucursales": self.copied([self.arrival(n * 2) for n in range(-20, 600)]),
+            "altas": [(n, *self.person()[:6], *self.address()[3:5]) for n in IDS],
         }
 
     def pick(self, values, missing=0.1):
