@@ -10,6 +10,9 @@
    and ordered by position, so a probe skips a block from the first entry that lies too late.
 5. For two such tiles, only the pivots are intersected. All other overlaps are derived from that answer and the
    differences. A task returns link counts and a spanning forest, never the pairs.
+
+In a crowd of near copies, the sets that lie close enough to its centre must all link with each other. That *core*
+gets its answers from the centre alone, and has one place in the index. Only the sets around it are compared.
 """
 
 from collections.abc import Iterator
@@ -54,13 +57,15 @@ def link_documents(
         raise ValueError("min_percent must be between 1 and 100")
     texts = docs.select("doc_id", "text").selectExpr(ROW_KEY, "text")
     rows = settle(_sketch(spread(texts), shingle_words, min_percent))
-    copies = summarize(rows.where("size > 0"), ["digest", "owner", "size"], "count(*) AS weight", "min(row_key) AS first")
+    by_set = ["digest", "owner", "size"]
+    copies = summarize(rows.where("size > 0"), by_set, "count(*) AS weight", "min(row_key) AS first")
     sets = settle(copies.withColumn("set_id", F.monotonically_increasing_id()))
 
     hopeful = settle(_with_few_own_shingles(sets, rows, min_percent))
-    members = _deal_into_tiles(_shared_shingles(texts, hopeful, shingle_words, min_percent), tile_size)
+    members = _deal_into_tiles(_shared_shingles(texts, hopeful, shingle_words, min_percent), min_percent, tile_size)
     tiles = settle(_differences_from_pivots(members))
-    answers = settle(_compare_tiles(_probe_index(members, min_percent), tiles, min_percent))
+    compared = _compare_tiles(_probe_index(members, min_percent), tiles, min_percent)
+    answers = settle(compared.union(_answers_within_cores(members)))
 
     return join_lookup(rows.select("row_key", "size", "digest"), _components(sets, answers), "digest").selectExpr(
         "row_key.doc_id",
@@ -132,7 +137,8 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, shingle_words: int, min_
 
     Two sets can link only if they meet within the first ``n_prefix`` of these. ``family`` is the lowest hash among
     the shingles about as frequent as the last of that prefix. Near copies mostly agree on it, whatever boilerplate
-    or accidents they share with others. It decides how fast the join is, never what it finds.
+    or accidents they share with others. ``kin`` is the same under another hash. Both decide how fast the join is,
+    never what it finds.
     """
 
     def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -150,48 +156,84 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, shingle_words: int, min_
     n_prefix = F.expr(f"int(size(ordered) - ({min_percent} * size + 99) DIV 100 + 1)")
     linkable = ordered.join(sets, "set_id").withColumn("n_prefix", n_prefix).where("n_prefix > 0")
     alike = "filter(ordered, one -> 2 * one.frequency >= typical AND one.frequency <= 2 * typical)"
-    family = let("typical", "ordered[n_prefix - 1].frequency", f"array_min({alike}.shingle)")
-    columns = "set_id", "size", "weight", "n_prefix", "ordered.shingle AS shared", f"{family} AS family"
-    return settle(linkable.selectExpr(*columns))
+    alike = let("typical", "ordered[n_prefix - 1].frequency", f"{alike}.shingle")
+    lowest = "array_min(alike) AS family", "array_min(transform(alike, shingle -> xxhash64(shingle))) AS kin"
+    columns = "set_id", "size", "weight", "n_prefix", "ordered.shingle AS shared", *lowest
+    return settle(linkable.withColumn("alike", F.expr(alike)).selectExpr(*columns))
+
 
+def _deal_into_tiles(sets: DataFrame, min_percent: int, tile_size: int) -> DataFrame:
+    """Add each set's ``tile``, whether it is ``in_core``, and the ``unit`` that stands for it in the index.
 
-def _deal_into_tiles(sets: DataFrame, tile_size: int) -> DataFrame:
-    parts = split_groups(sets, ["family"], "set_id", f"1 + size DIV {_SHINGLES_PER_PLACE}", tile_size)
-    return parts.withColumn("tile", F.xxhash64("family", "part"))
+    Families with the same usual kin belong together, and are a crowd if they would overfill a tile.
+    """
+    places = f"1 + size DIV {_SHINGLES_PER_PLACE}"
+    votes = summarize(sets, ["family", "kin"], f"sum({places}) AS n")
+    families = summarize(votes, ["family"], "max_by(kin, struct(n, kin)) AS crowd", "sum(n) AS n")
+    sized = families.selectExpr("family", "crowd", "sum(n) OVER (PARTITION BY crowd) AS n_places")
+    crowds = settle(sized.where(f"n_places > {tile_size}"))
+
+    columns = "set_id", "size", "weight", "n_prefix", "shared"
+    single_tiles = "false AS in_core", "family AS tile", "family AS unit"
+    if crowds.isEmpty():
+        return sets.selectExpr(*columns, *single_tiles)
+    crowded = _mark_cores(settle(join_lookup(sets, crowds, "family", "inner")), places, min_percent)
+    tile = "xxhash64(crowd, in_core, part)"
+    many_tiles = "in_core", f"{tile} AS tile", f"if(in_core, crowd, {tile}) AS unit"
+    dealt = split_groups(crowded, ["crowd", "in_core"], "set_id", places, tile_size).selectExpr(*columns, *many_tiles)
+    return sets.join(crowds, "family", "anti").selectExpr(*columns, *single_tiles).union(dealt)
+
+
+def _mark_cores(crowded: DataFrame, places: str, min_percent: int) -> DataFrame:
+    """A crowd's centre is the shingles that most of it has. Two sets have at least all of it in common that neither
+    lacks, so they link if each, for its size, lacks no more than half of what a link allows."""
+    postings = crowded.selectExpr("crowd", "n_places", f"{places} AS places", "explode(shared) AS shingle")
+    support = summarize(postings, ["crowd", "n_places", "shingle"], "sum(places) AS n")
+    centres = settle(summarize(support.where("2 * n > n_places"), ["crowd"], "collect_list(shingle) AS centre"))
+    certain = "2 * size(array_intersect(shared, centre)) - size(centre)"
+    in_core = f"centre IS NOT NULL AND {100 + min_percent}L * ({certain}) >= {2 * min_percent} * size AS in_core"
+    return settle(join_lookup(crowded, centres, "crowd").selectExpr(*crowded.columns, in_core))
+
+
+def _answers_within_cores(members: DataFrame) -> DataFrame:
+    core = members.where("in_core").select("unit", "set_id", "weight")
+    totals = settle(summarize(core, ["unit"], "min(set_id) AS root", "sum(weight) AS total"))
+    return join_lookup(core, totals, "unit").selectExpr("set_id", "root", "total - weight AS n_links")
 
 
 def _differences_from_pivots(members: DataFrame) -> DataFrame:
     """One row per tile. Its pivot is the member with the most shared shingles."""
-    gathered = summarize(members, ["tile"], "collect_list(struct(size(shared), set_id, size, weight, shared)) AS sets")
+    sets = "collect_list(struct(size(shared), set_id, size, weight, shared)) AS sets"
+    gathered = summarize(members, ["tile", "unit", "in_core"], sets)
     difference = (
         "named_struct('set_id', one.set_id, 'size', one.size, 'weight', one.weight,"
         " 'added', array_except(one.shared, base), 'dropped', array_except(base, one.shared))"
     )
     content = f"named_struct('pivot', base, 'members', transform(sets, one -> {difference}))"
     content = let("base", "array_max(sets).shared", content)
-    return gathered.selectExpr("tile", "size(sets) AS n_members", f"{content} AS content")
+    return gathered.selectExpr("unit", "size(sets) > 1 AND NOT in_core AS has_open_pairs", f"{content} AS content")
 
 
 def _probe_index(members: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of different tiles, ``a`` and ``b``, that pass the prefix, length and position filters.
+    """The pairs of different units, ``a`` and ``b``, that pass the prefix, length and position filters.
 
     If two sets first meet at some position, only the shingles from there on can be common. That limits the size
     of the partner; the limit is the entry's ``reach``, and it falls as the position grows. The smaller set of a
     pair is the one looked up, so only entries that reach their own size are indexed.
     """
     postings = members.selectExpr(
-        "tile", "size", "size(shared) AS n_shared", "posexplode(slice(shared, 1, n_prefix)) AS (position, shingle)"
+        "unit", "size", "size(shared) AS n_shared", "posexplode(slice(shared, 1, n_prefix)) AS (position, shingle)"
     )
     # Linked sets are in the same size class or in neighbouring ones; the margin covers rounding.
     size_class = f"floor(log({100.1 / min_percent}D, size)) AS size_class"
     reach = f"max((n_shared - position) * {100 + min_percent}L DIV {min_percent} - size) AS reach"
     entries = settle(
-        summarize(postings, ["shingle", size_class, "tile"], reach, "min(size) AS smallest", "max(size) AS largest")
+        summarize(postings, ["shingle", size_class, "unit"], reach, "min(size) AS smallest", "max(size) AS largest")
     )
 
     by_list = ["shingle", "size_class"]
-    indexed = split_groups(entries.where("reach >= smallest"), by_list, "tile", "1", _ENTRIES_PER_BLOCK)
-    by_position = "sort_array(collect_list(struct(reach, smallest, tile)), false) AS block"
+    indexed = split_groups(entries.where("reach >= smallest"), by_list, "unit", "1", _ENTRIES_PER_BLOCK)
+    by_position = "sort_array(collect_list(struct(reach, smallest, unit)), false) AS block"
     blocks = settle(summarize(indexed, [*by_list, "part"], by_position))
 
     probes = entries.withColumn("size_class", F.expr("explode(array(size_class - 1, size_class))"))
@@ -199,8 +241,8 @@ def _probe_index(members: DataFrame, min_percent: int) -> DataFrame:
     bisect = f"(n, step) -> if(get(block, {further} - 1).reach >= smallest, {further}, n)"
     n_in_reach = f"aggregate(sequence(int(ceil(log2(size(block)))), 0, -1), 0, {bisect})"
     found = probes.join(blocks, by_list).withColumn("other", F.expr(f"explode(slice(block, 1, {n_in_reach}))"))
-    found = found.where("other.tile != tile AND other.smallest <= least(reach, largest)")
-    return found.selectExpr("least(tile, other.tile) AS a", "greatest(tile, other.tile) AS b").distinct()
+    found = found.where("other.unit != unit AND other.smallest <= least(reach, largest)")
+    return found.selectExpr("least(unit, other.unit) AS a", "greatest(unit, other.unit) AS b").distinct()
 
 
 class _Tile(NamedTuple):
@@ -225,8 +267,8 @@ def _read_tile(content: pa.StructScalar) -> _Tile:
 
 
 def _compare_tiles(pairs: DataFrame, tiles: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each tile with itself and the `pairs` with each other. For each comparison and each ``set_id`` that
-    links in it: the rows behind its partners as ``n_links``, and a ``root`` that connected sets share."""
+    """Compare each tile with itself, and the tiles of `pairs` with each other. For each comparison and ``set_id``
+    that links in it: the rows behind its partners as ``n_links``, and a ``root`` that connected sets share."""
 
     def answers(left: _Tile, right: _Tile) -> np.ndarray:
         overlaps = _derive_overlaps(left, right)
@@ -250,9 +292,9 @@ def _compare_tiles(pairs: DataFrame, tiles: DataFrame, min_percent: int) -> Data
                 found.append(answers(left, _read_tile(other) if other.is_valid else left))
             yield pa.record_batch(list(np.hstack(found)), ["set_id", "root", "n_links"])
 
-    ones, others = tiles.selectExpr("tile AS a", "content AS one"), tiles.selectExpr("tile AS b", "content AS other")
+    ones, others = tiles.selectExpr("unit AS a", "content AS one"), tiles.selectExpr("unit AS b", "content AS other")
     across = pairs.join(ones, "a").join(others, "b").select("one", "other")
-    within = tiles.where("n_members > 1").selectExpr("content AS one", "NULL AS other")
+    within = tiles.where("has_open_pairs").selectExpr("content AS one", "NULL AS other")
     return across.union(within).mapInArrow(compare, "set_id bigint, root bigint, n_links bigint")
 
 

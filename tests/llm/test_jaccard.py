@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from anaquel.llm import jobs
+from anaquel.llm import jaccard, jobs
 from anaquel.llm.jaccard import drop_near_copies, link_documents
 from tests.llm.samples import ODD_ROWS, edited, numbered, prose, words_of
 from tests.support.datasets import assert_same_rows
@@ -54,10 +54,25 @@ def test_dense_random_sets(make_docs, width, percent, tile_size):
     assert_same_rows((row[:4] for row in linked), brute_force(rows, width, percent))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them(make_docs, monkeypatch):
+    probe_index, n_pairs = jaccard._probe_index, []
+
+    def counting(*arguments):
+        pairs = probe_index(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_probe_index", counting)
+    rows = numbered(f"{edited(prose(1, 200), n, 1)} copy{n}" for n in range(3_000))
+    linked = link_documents(make_docs(rows), tile_size=32).collect()
+    assert {(row.component_id, row.n_links) for row in linked} == {(0, len(rows) - 1)} and n_pairs[0] <= 3
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 6, 7, 8, 9, 11, 12, 13, 13, None, None, -(2**63)])
+    expected = [1, 4, 6, 7, 8, 9, 11, 12, 13, 13, None, None, -(2**63)]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
 def test_empty_table(no_docs):
