@@ -32,6 +32,7 @@ class Mix:
 
     sizes: DataFrame
     quotas: DataFrame
+    budgets: Sequence[float]
     seed: int
 
     def report(self) -> DataFrame:
@@ -43,6 +44,8 @@ class Mix:
 
     def apply(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:
         """Each row of `docs`, whole, as often as the mix for `budget` takes it."""
+        if budget not in self.budgets:
+            raise ValueError(f"the mix was planned for the budgets {self.budgets}")
         quotas = self.quotas.where(F.col("budget") == budget).select("source_key", "epochs", "threshold")
         keyed = join_lookup(docs.selectExpr("struct(*) AS row", _SOURCE_KEY, _hash(self.seed)), quotas, "source_key")
         return keyed.selectExpr("row", f"explode(array_repeat(true, int({_COPIES})))").select("row.*")
@@ -61,9 +64,8 @@ def plan_mix(
     count as one document for that bound. An empty table gives an empty mix.
     """
     size = f"bigint(regexp_count(coalesce(text, ''), {WORD})) AS size"
-    sizes = settle(spread(docs.select("doc_id", "source", "text")).selectExpr(
-        "doc_id", "source", _SOURCE_KEY, size, _hash(seed)
-    ))
+    texts = spread(docs.select("doc_id", "source", "text"))
+    sizes = settle(texts.selectExpr("doc_id", "source", _SOURCE_KEY, size, _hash(seed)))
     sources = settle(summarize(sizes, ["source_key", "source"], "sum(size) AS source_size"))
     sources = settle(_weigh(sources, weights))
 
@@ -71,7 +73,7 @@ def plan_mix(
     targets = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
     rests = targets.selectExpr("source_key", "budget", "target - epochs * source_size AS rest").where("rest > 0")
     quotas = targets.join(_thresholds(sizes, rests), ["source_key", "budget"], "left").fillna({"threshold": 0})
-    return Mix(sizes, settle(quotas), seed)
+    return Mix(sizes, settle(quotas), budgets, seed)
 
 
 def _hash(seed: int) -> str:
