@@ -137,7 +137,8 @@ def _match_neighbours(candidates: DataFrame, minimisers: _Minimisers) -> DataFra
             yield from _extend_matches(batch, minimisers)
 
     schema = f"seed bigint, after binary, before binary, {ROW_KEY_FIELD}, position bigint"
-    suffix_array = candidates.mapInArrow(list_suffixes, schema).orderBy("seed", "after", "before", "row_key.doc_id")
+    suffixes = candidates.mapInArrow(list_suffixes, schema)
+    suffix_array = suffixes.orderBy("seed", "after", "before", "row_key.doc_id", "position")
     schema = f"{ROW_KEY_FIELD}, start bigint, end bigint, is_copy boolean, content bigint, last_holder bigint"
     return suffix_array.mapInArrow(compare, schema)
 
@@ -208,7 +209,7 @@ def _settle_across_batches(found: DataFrame) -> DataFrame:
     """The matches in `found`, and those that its windows with a ``content`` make with each other."""
     windows = found.where("content IS NOT NULL")
     holders = summarize(windows, ["content"], "min(row_key.doc_id) AS lowest", "max(last_holder) AS highest")
-    repeated = windows.join(holders.where("lowest < highest"), "content")
+    repeated = join_lookup(windows, settle(holders.where("lowest < highest")), "content", "inner")
     across = repeated.selectExpr("row_key", "start", "end", "lowest < row_key.doc_id AS is_copy")
     return found.where("content IS NULL").select(across.columns).union(across)
 
