@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from anaquel.concurrency import map_concurrently
+from anaquel.concurrency import concurrently, map_concurrently
 from anaquel.functions.sql import literal, switch
 from anaquel.model.rules import Shape
 from anaquel.operators.lookups import skip_to
@@ -90,17 +90,22 @@ class Inbox:
         to have arrived after a document that is loaded only now, the holder moves to the quarantine.
         """
         own = arrivals if self.keep_unknown else arrivals_for(arrivals, self.shapes)
-        earlier, holders = _unless_empty(self.verdicts()), None
+        earlier = _unless_empty(self.verdicts())
         with _unseen(own, earlier, feed) as (unseen, overlaps), held(claim_keys(unseen, self.shapes)) as claims:
-            self._append_keys(claims, feed)
+            holders = None
             if earlier is not None and any(shape.unique_key for shape in self.shapes):
                 holders = skip_to(_holders(earlier), "unique_key", claims.select("unique_key")).selectExpr(
                     "coleccion", "unique_key", f"if(feed = {literal(feed)}, id_llegada, NULL) AS id_llegada"
                 )
-                if overlaps:
-                    # Taking back comes first, so that no failure can leave a key with two holders.
-                    self._take_back(claims, holders, feed)
-            self._append(judge_claims(claims.drop("lookup_keys"), self.shapes, holders), feed)
+            judged, _ = concurrently(
+                self.database.spark,
+                lambda: judge_claims(claims.drop("lookup_keys"), self.shapes, holders),
+                lambda: self._append_keys(claims, feed),
+            )
+            if overlaps and holders is not None:
+                # Taking back comes first, so that no failure can leave a key with two holders.
+                self._take_back(claims, holders, feed)
+            self._append(judged, feed)
 
     def insert_ordered(self, arrivals: DataFrame, feed: str = MAIN_FEED) -> None:
         """Insert so that each collection's part of a batch stops at its first bad document.
