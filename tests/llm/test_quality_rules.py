@@ -60,7 +60,7 @@ def test_order_follows_rejections_per_cost_of_what_is_left():
     rejections = {"symbols": 5, "stuttering repeated_passages": 30, "repeated_passages": 4, "too_short": 1}
     rejections = {frozenset(names.split()): n for names, n in rejections.items()}
     profile = Profile(rules, costs, dict.fromkeys(rules, 0), rejections)
-    assert list(profile.best_order()) == ["symbols", "stuttering", "too_short", "repeated_passages"]
+    assert list(profile.best_order()) == ["stuttering", "too_short", "symbols", "repeated_passages"]
     assert next(iter(profile.best_order(["n_repeat_words"]))) == "repeated_passages"
 
 
