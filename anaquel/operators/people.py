@@ -101,7 +101,10 @@ def _link_alike(holdings: DataFrame) -> DataFrame:
     commonest = ranked.where(f"place <= {MAX_NAMES}")
     leaders = summarize(commonest, ["block"], "collect_list(struct(a, spelling)) AS leaders")
     compared = join_lookup(variants, materialize(leaders.where("size(leaders) > 1")), "block", "inner")
-    alike = f"filter(leaders, other -> {_are_alike('spelling', 'other.spelling')}).a"
+    # Relatives don't share a tax id, so under one, a name may be wrong in up to a quarter of its letters.
+    own, others = "array_join(spelling, ' ')", "array_join(other.spelling, ' ')"
+    roughly = f"clue = 'rfc' AND 4 * levenshtein({own}, {others}) <= length({own})"
+    alike = f"filter(leaders, other -> {roughly} OR {_are_alike('spelling', 'other.spelling')}).a"
     links = same.selectExpr("a", "holder AS b", "clue").union(compared.selectExpr("a", f"explode({alike})", "clue"))
     return links.where("a != b")
 
