@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.llm.arrays import Batches, Words, binary_column, column_bytes, mix, text_slices
+from anaquel.llm.corpus import settle
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import spread
 
@@ -48,7 +49,10 @@ def fit_examples(
     mean, and one with several texts the first in code point order.
     """
     marked = summarize(labels.where("label IS NOT NULL"), ["doc_id"], "float(avg(label)) AS label")
-    chosen = marked.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    marked = settle(marked.join(docs.select("doc_id"), "doc_id", "semi"))
+    # The filter leaves about twice as many as are wanted, so that the sort stays small.
+    draw = F.expr("xxhash64(doc_id) / pow(2, 64) + 0.5")
+    chosen = marked.where(draw * marked.count() <= 2 * max_examples + 100).orderBy(draw).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = summarize(texts, ["bigint(doc_id) AS doc_id", "label"], "min(text) AS text")
 
