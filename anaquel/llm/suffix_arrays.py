@@ -138,7 +138,10 @@ def _match_neighbours(candidates: DataFrame, minimisers: _Minimisers) -> DataFra
 
     schema = f"seed bigint, after binary, before binary, {ROW_KEY_FIELD}, position bigint"
     suffixes = candidates.mapInArrow(list_suffixes, schema)
-    suffix_array = suffixes.orderBy("seed", "after", "before", "row_key.doc_id", "position")
+    # Equal suffixes compress to almost nothing, so the number of tasks must not follow the size of the shuffle.
+    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = "seed", "after", "before", "row_key.doc_id", "position"
+    suffix_array = suffixes.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     schema = f"{ROW_KEY_FIELD}, start bigint, end bigint, is_copy boolean, content bigint, last_holder bigint"
     return suffix_array.mapInArrow(compare, schema)
 
