@@ -1,16 +1,16 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two bigram models are built in the same way over one vocabulary, the target's common words: one from the target
-texts, one from the whole corpus. Both use absolute discounting, interpolated with add-one unigrams:
+Two bigram models are built in the same way over one vocabulary, all words that the target repeats: one from the
+target texts, one from the whole corpus. Both use absolute discounting, interpolated with add-one unigrams:
 
     p(w | v) = (count(v, w) - discount) / count(v) + backoff(v) * p(w)
 
-The first term counts for pairs of known words seen at least twice; the rest of the mass is in ``backoff(v)``. All
+The first part counts for pairs of known words seen at least twice; the rest of the mass is in ``backoff(v)``. All
 other words are one unknown word, which predicts by the unigrams alone. A boundary token ends each text and is the
 context of its first word.
 
-In logarithms that is one term per token and one per known pair. The terms of words are broadcast. Those of pairs
-grow with the corpus, so they stay in a table that scoring joins with.
+In logarithms that is one *term* per token and one per known pair. Words and pairs both grow with the corpus, so they
+stay in a table that scoring joins with. The commonest are broadcast, which saves shuffling and changes no score.
 """
 
 from collections.abc import Iterator
@@ -19,76 +19,92 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from anaquel.llm.arrays import Batches, Words, text_slices
 from anaquel.llm.corpus import settle
 from anaquel.operators.reports import summarize
-from anaquel.operators.skew import spread
+from anaquel.operators.skew import join_lookup, spread
 
 DISCOUNT = 0.75
 MIN_COUNT = 2
-VOCABULARY_SIZE = 2**17
 
-# This many of the commonest pairs are scored where the text lies, so no hot pair reaches the join. 24 bytes each.
-MAX_BROADCAST_PAIRS = 2**19
+# So many words and further terms are scored where the text lies, so no hot one reaches the join. 24 bytes each.
+MAX_BROADCAST_WORDS = 2**19
+MAX_BROADCAST_TERMS = 2**19
 
 _MODELS = "target", "background"
 _BOUNDARY = 0x5DEECE66D1CE4E5B
+_SIGN = np.int64(-(2**63))
 _BYTES_COUNTED_AT_ONCE = 16 * 2**20
 
-# A pair is its context's number in the vocabulary, shifted, and its word's. Unknown words have the number 0, and
-# a word counted alone has the context 0.
-_SHIFT = 32
+# One number for a pair of word ids. A word alone has the context 0, so its id is its term.
+_TERM = "shiftleft(context, 32) ^ shiftleft(context, 1) ^ word AS term"
+
+
+@dataclass(frozen=True)
+class WordIds:
+    """The vocabulary's commonest words, whose hashes are in `common`, have ids from 1.
+
+    Any other word goes by its hash, which is negative, until a join tells whether it is known. If `common`
+    `is_complete`, such a word gets the unknown word's id 0 at once.
+    """
+
+    common: Broadcast
+    is_complete: bool
+
+    def index(self) -> pd.Index:
+        return pd.Index(self.common.value)
+
+    def of_tokens(self, texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: its text, the id of its context, which is 0 beside an unknown word, and its own id."""
+        rows, hashes = _tokens(texts)
+        words = index.get_indexer(hashes).astype(np.int64) + 1
+        if not self.is_complete:
+            words = np.where(words > 0, words, hashes)
+        return rows, np.roll(words, 1) * (words != 0), words
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """The `vocabulary` as word hashes, each model's loss in bits by word number, and the table of what each
-    ``pair`` adds to that. `common_pairs` is the bounded part of the table that is broadcast."""
+    """Each model's loss in bits for the word `ids` from 0, and what each other ``term`` adds to that: a pair, or a
+    word that is first scored as unknown. Of those, `common_terms` are the bounded part that is broadcast."""
 
-    vocabulary: np.ndarray
+    ids: WordIds
     word_losses: np.ndarray
-    pair_losses: DataFrame
-    common_pairs: DataFrame
+    common_terms: DataFrame
+    rare_terms: DataFrame
 
 
 def train_models(
-    corpus: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, max_broadcast: int = MAX_BROADCAST_PAIRS
+    corpus: DataFrame, broadcast_words: int = MAX_BROADCAST_WORDS, broadcast_terms: int = MAX_BROADCAST_TERMS
 ) -> ModelPair:
     """Build the background model from every ``text``, and the target model from those that are ``in_target``.
 
-    A to Z count as lower case. The vocabulary is the words that the target has twice or more, or as often as it
-    takes to leave at most `vocabulary_size`. Repeated rows count repeatedly, a null or empty text is one boundary
-    token, and a null ``in_target`` is false. An empty target leaves no vocabulary, so that every score is 0.
+    A to Z count as lower case. The vocabulary is every word that the target has twice or more. `broadcast_words` and
+    `broadcast_terms` bound what is collected and broadcast; the scores are the same for any bounds.
+
+    Repeated rows count repeatedly, a null or empty text is one boundary token, and a null ``in_target`` is false. An
+    empty target leaves no vocabulary, so that every score is 0.
     """
     corpus = corpus.selectExpr("text", "in_target IS TRUE AS in_target")
-    vocabulary = _choose_vocabulary(corpus.where("in_target"), vocabulary_size)
-    counts = _count_ngrams(corpus, vocabulary)
-    pairs = counts.where(f"pair >= {2**_SHIFT}")
-
-    def by_word(rows: DataFrame) -> np.ndarray:
-        table, values = rows.toArrow(), np.zeros((len(_MODELS), len(vocabulary) + 1))
-        values[:, table[0].to_numpy()] = [table[model].to_numpy() for model in _MODELS]
-        return values
-
-    seen = by_word(counts.where(f"pair < {2**_SHIFT}"))
-    discounted = (f"sum(greatest({model} - {DISCOUNT}D, 0)) AS {model}" for model in _MODELS)
-    unspent = seen - by_word(summarize(pairs, [f"shiftright(pair, {_SHIFT})"], *discounted))
-    chances = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
-    backoffs = np.divide(unspent, seen, out=np.ones_like(seen), where=seen > 0)
-    of_words = corpus.sparkSession.sparkContext.broadcast((unspent, chances))
-
-    def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-        unspent, chances = of_words.value
-        for batch in batches:
-            contexts, words = np.divmod(batch["pair"].to_numpy(), 2**_SHIFT)
-            masses = np.maximum(np.stack([batch[model].to_numpy() for model in _MODELS]) - DISCOUNT, 0)
-            losses = -np.log2(1 + masses / (unspent[:, contexts] * chances[:, words]))
-            yield pa.record_batch({"pair": batch["pair"], "n": batch["background"], **dict(zip(_MODELS, losses))})
-
-    losses = settle(pairs.mapInArrow(weigh, "pair bigint, n bigint, target double, background double"))
-    return ModelPair(vocabulary, -np.log2(chances * backoffs), losses.drop("n"), _commonest(losses, max_broadcast))
+    common, rare = _split_off_commonest(_count_vocabulary(corpus.where("in_target")), broadcast_words)
+    hashes = np.sort(common.toArrow()["word"].to_numpy())
+    ids = WordIds(corpus.sparkSession.sparkContext.broadcast(hashes), rare.isEmpty())
+    counts = _count_ngrams(corpus, ids)
+    unigrams, pairs = counts.where("context = 0"), counts.where("context != 0")
+
+    words = _weigh_words(unigrams, pairs, rare)
+    numbered = words.where("word >= 0").selectExpr("word", *_for_both("{0}_loss AS {0}")).toArrow().sort_by("word")
+    word_losses = np.stack([numbered[model].to_numpy() for model in _MODELS])
+
+    # Terms with an unknown word add nothing. They stay in the table so that the frequent ones are broadcast.
+    gains = (f"coalesce({one}_loss - {float(loss)!r}D, 0) AS {one}" for one, loss in zip(_MODELS, word_losses[:, 0]))
+    of_words = unigrams.where("word < 0").join(words, "word", "left").selectExpr(_TERM, "background AS n", *gains)
+    terms = settle(_weigh_pairs(pairs, words).union(of_words))
+    common_terms, rare_terms = _split_off_commonest(terms, broadcast_terms)
+    return ModelPair(ids, word_losses, common_terms, rare_terms.where("target != 0 OR background != 0"))
 
 
 def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
@@ -98,95 +114,126 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     A null or empty text is scored by its boundary token. Rows that repeat both id and text give one row; a null id
     is an id like any other. An empty table gives an empty one.
     """
-    common = [column.to_numpy() for column in models.common_pairs.toArrow().columns]
-    shared = docs.sparkSession.sparkContext.broadcast((models.vocabulary, models.word_losses, *common))
+    ids, common = models.ids, [column.to_numpy() for column in models.common_terms.toArrow().columns]
+    shared = docs.sparkSession.sparkContext.broadcast((models.word_losses, *common))
 
     def score_in_place(batches: Batches) -> Iterator[pa.RecordBatch]:
-        """A row per text with the ``sums`` over its words and common pairs, and one for each of its other pairs."""
-        vocabulary, word_losses, common, *pair_losses = shared.value
-        vocabulary, common = pd.Index(vocabulary), pd.Index(common)
+        """A row per text with the ``sums`` over its words and common terms, and one for each of its other terms."""
+        word_losses, common, *term_losses = shared.value
+        index, common = ids.index(), pd.Index(common)
         for batch in text_slices(batches):
-            rows, words, pair_rows, pairs = _ngrams(batch["text"], vocabulary)
-            places = common.get_indexer(pairs)
+            rows, contexts, words = ids.of_tokens(batch["text"], index)
+            term_rows = np.concatenate([rows[contexts != 0], rows[words < 0]])
+            terms = np.concatenate([(contexts << 32 ^ contexts << 1 ^ words)[contexts != 0], words[words < 0]])
+            places, words = common.get_indexer(terms), np.maximum(words, 0)
             found = places >= 0
             sums = [
-                np.bincount(rows, of_words[words]) + np.bincount(pair_rows[found], of_pairs[places[found]], len(batch))
-                for of_words, of_pairs in zip(word_losses, pair_losses)
+                np.bincount(rows, of_words[words]) + np.bincount(term_rows[found], of_terms[places[found]], len(batch))
+                for of_words, of_terms in zip(word_losses, term_losses)
             ]
             sums = pa.StructArray.from_arrays([np.bincount(rows), *sums], ["n_tokens", *_MODELS])
             keys = batch.drop_columns("text")
-            no_pair = pa.array(keys["text_hash"].to_numpy() | np.int64(-(2**63)))
-            yield keys.append_column("pair", no_pair).append_column("sums", sums)
-            rare = keys.take(pair_rows[~found]).append_column("pair", pa.array(pairs[~found]))
+            yield keys.append_column("term", keys["text_hash"]).append_column("sums", sums)
+            rare = keys.take(term_rows[~found]).append_column("term", pa.array(terms[~found]))
             yield rare.append_column("sums", pa.nulls(len(rare), sums.type))
 
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     texts = texts.selectExpr("doc_id", "xxhash64(doc_id, coalesce(text, '')) AS text_hash", "text")
     sums = "sums struct<n_tokens: bigint, target: double, background: double>"
-    terms = texts.mapInArrow(score_in_place, f"doc_id bigint, text_hash bigint, pair bigint, {sums}")
-    terms = terms.join(models.pair_losses.hint("shuffle_hash"), "pair", "left")
+    terms = texts.mapInArrow(score_in_place, f"doc_id bigint, text_hash bigint, term bigint, {sums}")
+    terms = terms.join(models.rare_terms.hint("shuffle_hash"), "term", "left")
     # Rounding hides the order in which the terms were added.
-    losses = (f"round(sum(coalesce(sums.{one}, {one})) / sum(sums.n_tokens), 8) AS {one}_loss" for one in _MODELS)
+    losses = _for_both("round(sum(coalesce(sums.{0}, {0})) / sum(sums.n_tokens), 8) AS {0}_loss")
     known = terms.where("sums IS NOT NULL OR target IS NOT NULL")
     scored = summarize(known, ["doc_id", "text_hash"], "max(sums.n_tokens) AS n_tokens", *losses)
     return scored.selectExpr("* EXCEPT (text_hash)", "round(target_loss - background_loss, 8) AS score")
 
 
+def _for_both(*templates: str) -> list[str]:
+    return [template.format(model) for template in templates for model in _MODELS]
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each token."""
+    """The text and the negative hash of each token."""
     words = Words(texts, lower=True)
-    hashes = np.insert(words.hashes.view(np.int64), words.offsets[1:], _BOUNDARY)
+    hashes = np.insert(words.hashes.view(np.int64), words.offsets[1:], _BOUNDARY) | _SIGN
     return np.repeat(np.arange(len(texts)), words.counts + 1), hashes
 
 
-def _ngrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the number of each token, then the text and the number of each pair of known words."""
-    rows, hashes = _tokens(texts)
-    words = vocabulary.get_indexer(hashes).astype(np.int64) + 1
-    contexts = np.roll(words, 1)
-    known = (contexts > 0) & (words > 0)
-    return rows, words, rows[known], (contexts[known] << _SHIFT) | words[known]
-
-
-def _choose_vocabulary(target: DataFrame, size: int) -> np.ndarray:
+def _count_vocabulary(target: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _BYTES_COUNTED_AT_ONCE):
             hashes = np.concatenate([_tokens(part["text"])[1] for part in text_slices([batch])])
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
     partial = spread(target.select("text")).mapInArrow(count, "word bigint, n bigint")
-    counts = settle(summarize(partial, ["word"], "sum(n) AS n").where(f"n >= {MIN_COUNT}"))
-    return np.sort(_commonest(counts, size).toArrow()["word"].to_numpy())
+    return settle(summarize(partial, ["word"], "sum(n) AS n").where(f"n >= {MIN_COUNT}"))
 
 
-def _count_ngrams(corpus: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Each model's count of every word, and of every pair that it has `MIN_COUNT` times, in one pass."""
-    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
+def _count_ngrams(corpus: DataFrame, ids: WordIds) -> DataFrame:
+    """Each model's count of every ``word`` alone, and after each ``context`` that it follows `MIN_COUNT` times."""
+    columns = ["context", "word", *_MODELS]
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value)
+        index = ids.index()
         for batch in text_slices(batches, _BYTES_COUNTED_AT_ONCE):
-            marked = []
+            packed = []
             for part in text_slices([batch]):
-                in_target = np.asarray(part["in_target"])
-                rows, words, pair_rows, pairs = _ngrams(part["text"], index)
-                marked += [2 * words + in_target[rows], 2 * pairs + in_target[pair_rows]]
-            ngrams, in_target = np.divmod(np.sort(np.concatenate(marked)), 2)
-            firsts = np.flatnonzero(np.diff(ngrams, prepend=-1))
-            counts = np.add.reduceat(in_target, firsts), np.diff(firsts, append=len(ngrams))
-            yield pa.record_batch([ngrams[firsts], *counts], ["pair", *_MODELS])
+                rows, contexts, words = ids.of_tokens(part["text"], index)
+                tokens = np.stack([contexts, words, np.asarray(part["in_target"])[rows]])
+                ngrams = np.hstack([tokens, tokens[:, contexts != 0]])
+                ngrams[0, : len(rows)] = 0
+                has_hash = (ngrams < 0).any(axis=0)
+                by_hash = pa.table(list(ngrams[:, has_hash]), columns[:3]).group_by(columns[:2], use_threads=False)
+                counted = by_hash.aggregate([("target", "sum"), ([], "count_all")])
+                yield from counted.rename_columns(columns).to_batches()
+                # Two short ids and the mark fit in one number, and sorting those is much faster than grouping.
+                packed.append((ngrams[0] << 32 | ngrams[1] << 1 | ngrams[2])[~has_hash])
+            packed = np.concatenate(packed)
+            packed.sort()
+            firsts = np.flatnonzero(np.diff(packed >> 1, prepend=-1))
+            counts = np.add.reduceat(packed & 1, firsts), np.diff(firsts, append=len(packed))
+            yield pa.record_batch([*np.divmod(packed[firsts] >> 1, 2**31), *counts], columns)
 
     # The tasks have combined their counts already, so Spark need not try again before the shuffle.
-    partial = spread(corpus).mapInArrow(count, "pair bigint, target bigint, background bigint").repartition("pair")
-    kept = (f"if(pair < {2**_SHIFT} OR sum({model}) >= {MIN_COUNT}, sum({model}), 0) AS {model}" for model in _MODELS)
-    return settle(summarize(partial, ["pair"], *kept).where("background > 0"))
-
-
-def _commonest(counted: DataFrame, at_most: int) -> DataFrame:
-    """The rows with the highest ``n``, cut off by a histogram so that nothing is sorted and ties stay together."""
+    partial = spread(corpus).mapInArrow(count, ", ".join(f"{column} bigint" for column in columns))
+    kept = _for_both(f"if(context = 0 OR sum({{0}}) >= {MIN_COUNT}, sum({{0}}), 0) AS {{0}}")
+    return settle(summarize(partial.repartition("context", "word"), columns[:2], *kept).where("background > 0"))
+
+
+def _weigh_words(unigrams: DataFrame, pairs: DataFrame, rare_vocabulary: DataFrame) -> DataFrame:
+    """For each known ``word`` and the unknown one, in both models: its ``chance`` alone, the count that its pairs
+    leave ``unspent``, and its ``loss``, which includes backing off from it to the next word."""
+    marked = unigrams.join(rare_vocabulary.selectExpr("word", "true AS is_known"), "word", "left")
+    merged = marked.selectExpr("if(word > 0 OR is_known, word, 0) AS word", *_MODELS)
+    merged = merged.union(unigrams.sparkSession.sql("SELECT 0L, 0L, 0L"))
+    seen = settle(summarize(merged, ["word"], *_for_both("sum({0}) AS {0}")))
+    totals = seen.selectExpr(*_for_both("sum({0} + 1)")).first()
+
+    known_pairs = join_lookup(pairs, seen.select("word"), "word", "semi")
+    spent = summarize(known_pairs, ["context"], *_for_both(f"sum(greatest({{0}} - {DISCOUNT}D, 0)) AS {{0}}_spent"))
+    shares = seen.join(spent.withColumnRenamed("context", "word"), "word", "left").selectExpr(
+        "*",
+        *(f"({model} + 1) / {total} AS {model}_chance" for model, total in zip(_MODELS, totals)),
+        *_for_both("{0} - coalesce({0}_spent, 0) AS {0}_unspent"),
+    )
+    loss = "-log2({0}_chance * coalesce(try_divide({0}_unspent, {0}), 1)) AS {0}_loss"
+    return settle(shares.selectExpr("word", *_for_both("{0}_chance", "{0}_unspent", loss)))
+
+
+def _weigh_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """For each pair: its ``term``, its count ``n``, and what it adds to each model's loss for backing off."""
+    pairs = join_lookup(pairs, words.select("word", *_for_both("{0}_chance")), "word")
+    pairs = join_lookup(pairs, words.selectExpr("word AS context", *_for_both("{0}_unspent")), "context")
+    gain = f"coalesce(-log2(1 + greatest({{0}} - {DISCOUNT}D, 0) / ({{0}}_unspent * {{0}}_chance)), 0) AS {{0}}"
+    return pairs.selectExpr(_TERM, "background AS n", *_for_both(gain))
+
+
+def _split_off_commonest(counted: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the highest ``n``, and the others. A histogram finds the cut, so ties stay together."""
     level, lowest, taken = "int(16 * log2(n))", 2**31 - 1, 0
     for value, n_rows in sorted(summarize(counted, [level], "count(*)").collect(), reverse=True):
         if (taken := taken + n_rows) > at_most:
             break
         lowest = value
-    return counted.where(f"{level} >= {lowest}").drop("n")
+    return counted.where(f"{level} >= {lowest}").drop("n"), counted.where(f"{level} < {lowest}").drop("n")

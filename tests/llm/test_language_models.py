@@ -39,9 +39,9 @@ class Model:
         return -math.fsum(math.log2(self.chance(*pair)) for pair in pairs_of(text)) / len(pairs_of(text))
 
 
-def assert_scores(scored, target, rows, size=None):
+def assert_scores(scored, target, rows):
     counts = Counter(word for _, text, _ in target for _, word in pairs_of(text))
-    vocabulary = {word for word, n in counts.most_common(size) if n >= 2}
+    vocabulary = {word for word, n in counts.items() if n >= 2}
     models = Model(target, vocabulary), Model(rows, vocabulary)
     assert sum(models[1].chance(BOUNDARY, word) for word in [*vocabulary, UNKNOWN]) == pytest.approx(1)
     distinct = {(doc_id, text or "") for doc_id, text, _ in rows}
@@ -58,12 +58,14 @@ def test_corpus_agrees_with_the_formula_and_junk_scores_worse(spark, corpus_dir,
     assert good < junk
 
 
-def test_odd_rows_with_a_small_vocabulary_and_nearly_all_pairs_joined(odd_docs):
+@pytest.mark.parametrize(("n_words", "n_terms"), [(500, 50), (0, 0)])
+def test_odd_rows_score_by_the_whole_vocabulary_however_little_is_broadcast(odd_docs, n_words, n_terms):
     marked = odd_docs.selectExpr("*", "doc_id % 2 = 0 AS in_target")
-    models = train_models(marked, vocabulary_size=500, max_broadcast=50)
-    assert 0 < models.common_pairs.count() <= 50 and 100 < len(models.vocabulary) <= 500
+    models = train_models(marked, broadcast_words=n_words, broadcast_terms=n_terms)
+    assert n_terms // 50 <= models.common_terms.count() <= n_terms
+    assert n_words // 5 <= len(models.ids.common.value) <= n_words and not models.ids.is_complete
     target = [row for row in ODD_ROWS if row[0] is not None and row[0] % 2 == 0]
-    assert_scores(score_documents(odd_docs, models).collect(), target, ODD_ROWS, len(models.vocabulary))
+    assert_scores(score_documents(odd_docs, models).collect(), target, ODD_ROWS)
 
 
 def test_empty_tables(no_docs, odd_docs):
