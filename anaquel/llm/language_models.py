@@ -38,6 +38,7 @@ _MODELS = "target", "background"
 _BOUNDARY = 0x5DEECE66D1CE4E5B
 _SIGN = np.int64(-(2**63))
 _BYTES_COUNTED_AT_ONCE = 16 * 2**20
+_FILTER_SLOTS = 2**20
 
 # One number for a pair of word ids. A word alone has the context 0, so its id is its term.
 _TERM = "shiftleft(context, 32) ^ shiftleft(context, 1) ^ word AS term"
@@ -47,12 +48,21 @@ _TERM = "shiftleft(context, 32) ^ shiftleft(context, 1) ^ word AS term"
 class WordIds:
     """The vocabulary's commonest words, whose hashes are in `common`, have ids from 1.
 
-    Any other word goes by its hash, which is negative, until a join tells whether it is known. If `common`
-    `is_complete`, such a word gets the unknown word's id 0 at once.
+    Each of its other words sets a bit in `rare_filter`. A word whose bit is set goes by its hash, which is negative,
+    until a join tells whether it is known. All others are certainly unknown and have the id 0.
     """
 
     common: Broadcast
-    is_complete: bool
+    rare_filter: Broadcast
+
+    @classmethod
+    def of_vocabulary(cls, common: DataFrame, rare: DataFrame) -> "WordIds":
+        slot = f"pmod(shiftright(word, 6), {_FILTER_SLOTS})"
+        slots, bits = summarize(rare, [slot], "bit_or(shiftleft(1L, int(word & 63)))").toArrow().columns
+        rare_filter = np.zeros(_FILTER_SLOTS, np.int64)
+        rare_filter[slots.to_numpy()] = bits.to_numpy()
+        share = common.sparkSession.sparkContext.broadcast
+        return cls(share(np.sort(common.toArrow()["word"].to_numpy())), share(rare_filter))
 
     def index(self) -> pd.Index:
         return pd.Index(self.common.value)
@@ -61,8 +71,8 @@ class WordIds:
         """For each token: its text, the id of its context, which is 0 beside an unknown word, and its own id."""
         rows, hashes = _tokens(texts)
         words = index.get_indexer(hashes).astype(np.int64) + 1
-        if not self.is_complete:
-            words = np.where(words > 0, words, hashes)
+        others = hashes[words == 0]
+        words[words == 0] = others * (self.rare_filter.value[(others >> 6) % _FILTER_SLOTS] >> (others & 63) & 1)
         return rows, np.roll(words, 1) * (words != 0), words
 
 
@@ -90,8 +100,7 @@ def train_models(
     """
     corpus = corpus.selectExpr("text", "in_target IS TRUE AS in_target")
     common, rare = _split_off_commonest(_count_vocabulary(corpus.where("in_target")), broadcast_words)
-    hashes = np.sort(common.toArrow()["word"].to_numpy())
-    ids = WordIds(corpus.sparkSession.sparkContext.broadcast(hashes), rare.isEmpty())
+    ids = WordIds.of_vocabulary(common, rare)
     counts = _count_ngrams(corpus, ids)
     unigrams, pairs = counts.where("context = 0"), counts.where("context != 0")
 
@@ -210,7 +219,7 @@ def _weigh_words(unigrams: DataFrame, pairs: DataFrame, rare_vocabulary: DataFra
     seen = settle(summarize(merged, ["word"], *_for_both("sum({0}) AS {0}")))
     totals = seen.selectExpr(*_for_both("sum({0} + 1)")).first()
 
-    known_pairs = join_lookup(pairs, seen.select("word"), "word", "semi")
+    known_pairs = pairs.where("word > 0").union(join_lookup(pairs.where("word < 0"), rare_vocabulary, "word", "semi"))
     spent = summarize(known_pairs, ["context"], *_for_both(f"sum(greatest({{0}} - {DISCOUNT}D, 0)) AS {{0}}_spent"))
     shares = seen.join(spent.withColumnRenamed("context", "word"), "word", "left").selectExpr(
         "*",

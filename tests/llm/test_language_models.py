@@ -58,12 +58,14 @@ def test_corpus_agrees_with_the_formula_and_junk_scores_worse(spark, corpus_dir,
     assert good < junk
 
 
-@pytest.mark.parametrize(("n_words", "n_terms"), [(500, 50), (0, 0)])
-def test_odd_rows_score_by_the_whole_vocabulary_however_little_is_broadcast(odd_docs, n_words, n_terms):
+@pytest.mark.parametrize(("n_words", "n_terms", "n_slots"), [(500, 50, 2**20), (0, 0, 1)])
+def test_odd_rows_score_alike_however_little_is_broadcast(odd_docs, monkeypatch, n_words, n_terms, n_slots):
+    # A filter of one slot lets every unknown word through to the join.
+    monkeypatch.setattr("anaquel.llm.language_models._FILTER_SLOTS", n_slots)
     marked = odd_docs.selectExpr("*", "doc_id % 2 = 0 AS in_target")
     models = train_models(marked, broadcast_words=n_words, broadcast_terms=n_terms)
     assert n_terms // 50 <= models.common_terms.count() <= n_terms
-    assert n_words // 5 <= len(models.ids.common.value) <= n_words and not models.ids.is_complete
+    assert n_words // 5 <= len(models.ids.common.value) <= n_words and models.ids.rare_filter.value.any()
     target = [row for row in ODD_ROWS if row[0] is not None and row[0] % 2 == 0]
     assert_scores(score_documents(odd_docs, models).collect(), target, ODD_ROWS)
 
