@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from anaquel.llm.arrays import Batches, Words, text_slices
 from anaquel.llm.corpus import settle
 from anaquel.operators.reports import summarize
-from anaquel.operators.skew import join_lookup, spread
+from anaquel.operators.skew import join_lookup, keys_to_salt, spread
 
 DISCOUNT = 0.75
 MIN_COUNT = 2
@@ -105,8 +105,7 @@ def train_models(
     unigrams, pairs = counts.where("context = 0"), counts.where("context != 0")
 
     words = _weigh_words(unigrams, pairs, rare)
-    numbered = words.where("word >= 0").selectExpr("word", *_for_both("{0}_loss AS {0}")).toArrow().sort_by("word")
-    word_losses = np.stack([numbered[model].to_numpy() for model in _MODELS])
+    word_losses = _by_id(words, "loss")
 
     # Terms with an unknown word add nothing. They stay in the table so that the frequent ones are broadcast.
     gains = (f"coalesce({one}_loss - {float(loss)!r}D, 0) AS {one}" for one, loss in zip(_MODELS, word_losses[:, 0]))
@@ -230,12 +229,33 @@ def _weigh_words(unigrams: DataFrame, pairs: DataFrame, rare_vocabulary: DataFra
     return settle(shares.selectExpr("word", *_for_both("{0}_chance", "{0}_unspent", loss)))
 
 
+def _by_id(words: DataFrame, value: str) -> np.ndarray:
+    """Each model's `value` for the unknown word and the common ones."""
+    numbered = words.where("word >= 0").select("word", *_for_both(f"{{0}}_{value}")).toArrow().sort_by("word")
+    return np.stack([column.to_numpy() for column in numbered.columns[1:]])
+
+
 def _weigh_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """For each pair: its ``term``, its count ``n``, and what it adds to each model's loss for backing off."""
-    pairs = join_lookup(pairs, words.select("word", *_for_both("{0}_chance")), "word")
-    pairs = join_lookup(pairs, words.selectExpr("word AS context", *_for_both("{0}_unspent")), "context")
+    """For each pair: its ``term``, its count ``n``, and what it adds to each model's loss for backing off.
+
+    Pairs of common words get their words' values in place. Only the others are joined.
+    """
+    chance, unspent = _for_both("{0}_chance"), _for_both("{0}_unspent")
+    shared = pairs.sparkSession.sparkContext.broadcast((_by_id(words, "chance"), _by_id(words, "unspent")))
+
+    def look_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        of_words, of_contexts = shared.value
+        for batch in batches:
+            values = *of_words[:, batch["word"].to_numpy()], *of_contexts[:, batch["context"].to_numpy()]
+            yield pa.record_batch([*batch.columns, *values], [*batch.column_names, *chance, *unspent])
+
+    lookups = {"word": words.select("word", *chance), "context": words.selectExpr("word AS context", *unspent)}
+    others = pairs.where("context < 0 OR word < 0")
+    for key, hot in keys_to_salt(others, lookups).items():
+        others = join_lookup(others, lookups[key], key, hot=hot)
+    common = pairs.where("context > 0 AND word > 0").mapInArrow(look_up, others.schema)
     gain = f"coalesce(-log2(1 + greatest({{0}} - {DISCOUNT}D, 0) / ({{0}}_unspent * {{0}}_chance)), 0) AS {{0}}"
-    return pairs.selectExpr(_TERM, "background AS n", *_for_both(gain))
+    return common.union(others).selectExpr(_TERM, "background AS n", *_for_both(gain))
 
 
 def _split_off_commonest(counted: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
