@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 
 from anaquel.llm.arrays import Batches, Words, text_slices
 from anaquel.llm.corpus import settle
-from anaquel.operators.reports import summarize
+from anaquel.operators.reports import stack, summarize
 from anaquel.operators.skew import join_lookup, keys_to_salt, spread
 
 DISCOUNT = 0.75
 MIN_COUNT = 2
+WAVES = 2
 
 # So many words and further terms are scored where the text lies, so no hot one reaches the join. 24 bytes each.
 MAX_BROADCAST_WORDS = 2**19
@@ -115,9 +116,10 @@ def train_models(
     return ModelPair(ids, word_losses, common_terms, rare_terms.where("target != 0 OR background != 0"))
 
 
-def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
+def score_documents(docs: DataFrame, models: ModelPair, n_waves: int = WAVES) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and their
-    difference as ``score``. The lower it is, the more the document is like the target.
+    difference as ``score``. The lower it is, the more the document is like the target. Documents are scored in
+    `n_waves` waves, and only one wave's terms are in shuffle files at a time.
 
     A null or empty text is scored by its boundary token. Rows that repeat both id and text give one row; a null id
     is an id like any other. An empty table gives an empty one.
@@ -145,15 +147,17 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
             rare = keys.take(term_rows[~found]).append_column("term", pa.array(terms[~found]))
             yield rare.append_column("sums", pa.nulls(len(rare), sums.type))
 
-    texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    texts = texts.selectExpr("doc_id", "xxhash64(doc_id, coalesce(text, '')) AS text_hash", "text")
-    sums = "sums struct<n_tokens: bigint, target: double, background: double>"
-    terms = texts.mapInArrow(score_in_place, f"doc_id bigint, text_hash bigint, term bigint, {sums}")
-    terms = terms.join(models.rare_terms.hint("shuffle_hash"), "term", "left")
-    # Rounding hides the order in which the terms were added.
-    losses = _for_both("round(sum(coalesce(sums.{0}, {0})) / sum(sums.n_tokens), 8) AS {0}_loss")
-    known = terms.where("sums IS NOT NULL OR target IS NOT NULL")
-    scored = summarize(known, ["doc_id", "text_hash"], "max(sums.n_tokens) AS n_tokens", *losses)
+    def score(texts: DataFrame) -> DataFrame:
+        sums = "sums struct<n_tokens: bigint, target: double, background: double>"
+        terms = spread(texts).mapInArrow(score_in_place, f"doc_id bigint, text_hash bigint, term bigint, {sums}")
+        terms = terms.join(models.rare_terms.hint("shuffle_hash"), "term", "left")
+        # Rounding hides the order in which the terms were added.
+        losses = _for_both("round(sum(coalesce(sums.{0}, {0})) / sum(sums.n_tokens), 8) AS {0}_loss")
+        known = terms.where("sums IS NOT NULL OR target IS NOT NULL")
+        return settle(summarize(known, ["doc_id", "text_hash"], "max(sums.n_tokens) AS n_tokens", *losses))
+
+    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(doc_id, coalesce(text, '')) AS text_hash", "text")
+    scored = stack(score(keyed.where(f"pmod(text_hash, {n_waves}) = {wave}")) for wave in range(n_waves))
     return scored.selectExpr("* EXCEPT (text_hash)", "round(target_loss - background_loss, 8) AS score")
 
 
