@@ -56,15 +56,6 @@ class WordIds:
     common: Broadcast
     rare_filter: Broadcast
 
-    @classmethod
-    def of_vocabulary(cls, common: DataFrame, rare: DataFrame) -> "WordIds":
-        slot = f"pmod(shiftright(word, 6), {_FILTER_SLOTS})"
-        slots, bits = summarize(rare, [slot], "bit_or(shiftleft(1L, int(word & 63)))").toArrow().columns
-        rare_filter = np.zeros(_FILTER_SLOTS, np.int64)
-        rare_filter[slots.to_numpy()] = bits.to_numpy()
-        share = common.sparkSession.sparkContext.broadcast
-        return cls(share(np.sort(common.toArrow()["word"].to_numpy())), share(rare_filter))
-
     def index(self) -> pd.Index:
         return pd.Index(self.common.value)
 
@@ -101,7 +92,7 @@ def train_models(
     """
     corpus = corpus.selectExpr("text", "in_target IS TRUE AS in_target")
     common, rare = _split_off_commonest(_count_vocabulary(corpus.where("in_target")), broadcast_words)
-    ids = WordIds.of_vocabulary(common, rare)
+    ids = _number_words(common, rare)
     counts = _count_ngrams(corpus, ids)
     unigrams, pairs = counts.where("context = 0"), counts.where("context != 0")
 
@@ -182,6 +173,15 @@ def _count_vocabulary(target: DataFrame) -> DataFrame:
     return settle(summarize(partial, ["word"], "sum(n) AS n").where(f"n >= {MIN_COUNT}"))
 
 
+def _number_words(common: DataFrame, rare: DataFrame) -> WordIds:
+    slot = f"pmod(shiftright(word, 6), {_FILTER_SLOTS})"
+    slots, bits = summarize(rare, [slot], "bit_or(shiftleft(1L, int(word & 63)))").toArrow().columns
+    rare_filter = np.zeros(_FILTER_SLOTS, np.int64)
+    rare_filter[slots.to_numpy()] = bits.to_numpy()
+    share = common.sparkSession.sparkContext.broadcast
+    return WordIds(share(np.sort(common.toArrow()["word"].to_numpy())), share(rare_filter))
+
+
 def _count_ngrams(corpus: DataFrame, ids: WordIds) -> DataFrame:
     """Each model's count of every ``word`` alone, and after each ``context`` that it follows `MIN_COUNT` times."""
     columns = ["context", "word", *_MODELS]

@@ -1,12 +1,15 @@
 import math
+import subprocess
+import sys
 from collections import Counter
 from itertools import pairwise
 from statistics import mean
 
 import pytest
+from pyspark import cloudpickle
 
 from anaquel.llm import jobs
-from anaquel.llm.language_models import DISCOUNT, score_documents, train_models
+from anaquel.llm.language_models import DISCOUNT, WordIds, score_documents, train_models
 from tests.llm.samples import ODD_ROWS, words_of
 
 BOUNDARY, UNKNOWN = " boundary", " unknown"
@@ -74,3 +77,8 @@ def test_empty_tables(no_docs, odd_docs):
     models = train_models(no_docs.selectExpr("*", "true AS in_target"))
     assert {row.score for row in score_documents(odd_docs, models).collect()} == {0}
     assert score_documents(no_docs, models).isEmpty()
+
+
+def test_tasks_can_load_word_ids_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['anaquel'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(WordIds), check=True)
