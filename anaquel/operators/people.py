@@ -22,6 +22,9 @@ _NAME_PARTS = ("nombre", "apellido_paterno", "apellido_materno")
 _PHONE_DIGITS = 10
 _MIN_LETTERS_FOR_TYPO = 5
 
+# Spellings are compared in tiles of about this many. It divides the work and has no bearing on the matches.
+_NAMES_PER_TILE = 64
+
 
 def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per customer who matches another, directly or through a chain: ``person_id`` (the lowest id among
@@ -91,24 +94,50 @@ def _derived_clues(holdings: DataFrame) -> DataFrame:
 
 def _link_alike(holdings: DataFrame) -> DataFrame:
     """Link each holder with the first of its block and spelling, however many there are, and those firsts with
-    each other where their names are alike. In a block of very many spellings, each is held against the commonest."""
+    each other where their names are alike."""
     keyed = holdings.selectExpr("*", "concat(block, to_json(spelling)) AS variant")
     variants = summarize(keyed, ["variant", "block", "clue", "spelling"], "min(holder) AS a", "count(*) AS n")
     variants = materialize(variants)
     same = join_lookup(keyed, variants.where("n > 1").select("variant", "a"), "variant", "inner")
 
-    ranked = variants.selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY n DESC, a) AS place")
-    commonest = ranked.where(f"place <= {MAX_NAMES}")
-    leaders = summarize(commonest, ["block"], "collect_list(struct(a, spelling)) AS leaders")
-    compared = join_lookup(variants, materialize(leaders.where("size(leaders) > 1")), "block", "inner")
     # Relatives don't share a tax id, so under one, a name may be wrong in up to a quarter of its letters.
     own, others = "array_join(spelling, ' ')", "array_join(other.spelling, ' ')"
     roughly = f"clue = 'rfc' AND 4 * levenshtein({own}, {others}) <= length({own})"
-    alike = f"filter(leaders, other -> {roughly} OR {_are_alike('spelling', 'other.spelling')}).a"
+    alike = f"filter(partners, other -> other.a != a AND ({roughly} OR {_are_alike('spelling', 'other.spelling')})).a"
+    compared = _with_partners(_in_pools(variants))
     links = same.selectExpr("a", "holder AS b", "clue").union(compared.selectExpr("a", f"explode({alike})", "clue"))
     return links.where("a != b")
 
 
+def _in_pools(variants: DataFrame) -> DataFrame:
+    """Put the spellings of each block into pools, so that any two that can match share a ``pool``.
+
+    Alike names have two parts to compare and differ in one at most, so a large block has a pool for each value of
+    each part. Under a tax id every part may differ, so its block stays one pool.
+    """
+    sizes = summarize(variants, ["block"], "count(*) AS n_names").where("n_names > 1")
+    shared = join_lookup(variants.select("block", "clue", "a", "spelling"), materialize(sizes), "block", "inner")
+    parts = "array_compact(transform(spelling, (part, place) -> concat(place, ':', part)))"
+    in_common = f"explode(if(clue = 'rfc' OR n_names <= {_NAMES_PER_TILE}, array(''), {parts})) AS in_common"
+    pooled = shared.selectExpr("*", in_common)
+    return materialize(pooled.selectExpr("to_json(array(block, in_common)) AS pool", "clue", "a", "spelling"))
+
+
+def _with_partners(pooled: DataFrame) -> DataFrame:
+    """Each spelling with all those of its pool, one tile of ``partners`` to a row.
+
+    Every pair of tiles has a join key of its own, so the work on a large pool can be shared among tasks.
+    """
+    sizes = summarize(pooled, ["pool"], f"ceil(count(*) / {_NAMES_PER_TILE}) AS n_tiles").where("n_tiles > 1")
+    counted = join_lookup(pooled, materialize(sizes), "pool").fillna(1, ["n_tiles"])
+    keys = ["pool", "clue", "n_tiles", "pmod(xxhash64(spelling), n_tiles) AS tile"]
+    tiles = summarize(counted, keys, "collect_list(struct(a, spelling)) AS members")
+    paired = tiles.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS facing")
+    mirrored = paired.selectExpr("pool", "facing AS tile", "tile AS facing", "members AS partners")
+    joined = paired.join(mirrored.hint("merge"), ["pool", "tile", "facing"])
+    return joined.selectExpr("clue", "inline(members)", "partners")
+
+
 def _are_alike(one: str, other: str) -> str:
     """Whether two names share the first name and a surname, and differ in nothing but one typing error.
 

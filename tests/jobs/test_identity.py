@@ -1,5 +1,6 @@
 """Finding repeated registrations. All people here are made up, and the damage to their data is deliberate."""
 
+import random
 from collections import Counter
 
 from anaquel.operators.people import match_people
@@ -117,3 +118,38 @@ def test_typing_errors_and_many_registrations_match_while_households_stay_apart(
     matched = match_people(customers, spark.createDataFrame([], SCHEMAS["direcciones"])).collect()
     found = Counter((labelled[row.id_cliente][0], row.person_id) for row in matched)
     assert found == {(0, 0): 2, (1, 2): 2, (2, 4): 500}
+
+
+def test_rare_spellings_match_however_many_share_their_block(large_spark):
+    # The names are made up, most of them from random letters, and their typing errors are deliberate.
+    chance, surnames = random.Random(3), ("Lemivino", "Coromeno")
+
+    def word():
+        return "".join(chance.choices("bdfmnprtaeiou", k=12))
+
+    def block(n_others, rare, phone=None, tax_id=None):
+        others = [[(word(), *((word(), word()) if tax_id else surnames))] for _ in range(n_others)]
+        everyone = [[(word(), word(), word())] * 200, *others, *rare]
+        return [[(*name, phone, None, tax_id) for name in names] for names in everyone]
+
+    slipped = [("Octavio", *surnames), ("Octavio", "Lemivno", "Coromeno")]
+    one_part_in_common = [
+        [("Fermina", "Tarvelo", None), ("Fermina", "Tarvlo", "Coromeno")],
+        [("Roberto", "Lemivino", None), ("Robetro", *surnames)],
+        [("Natalia", None, "Coromeno"), ("Natlia", *surnames)],
+    ]
+    siblings = [[("Mario", *surnames)], [("Maria", *surnames)]]
+    no_part_in_common = [("Octavio", *surnames), ("Octabo", "Lemivno", "Cormeno")]
+    namesakes = [*([(word(), *surnames)] for _ in range(150)), slipped]
+    persons = [
+        *block(19, [slipped], phone="5540000004"),
+        *block(150, [slipped, *one_part_in_common, *siblings], phone="3351112225"),
+        *block(150, [no_part_in_common], tax_id="LECO900101AAA"),
+        *([(*name, None, f"casa77@{word()}.test", None) for name in names] for names in namesakes),
+    ]
+    labelled = list(enumerate((person, row) for person, rows in enumerate(persons) for row in rows))
+    customers = large_spark.createDataFrame([(n, *row, None) for n, (_, row) in labelled], SCHEMAS["clientes"])
+    matched = match_people(customers, large_spark.createDataFrame([], SCHEMAS["direcciones"]))
+    repeated = (found for found in grouped(labelled, lambda one: one[1][0]).values() if len(found) > 1)
+    expected = [(number, found[0][0]) for found in repeated for number, _ in found]
+    assert sorted(matched.select("id_cliente", "person_id").collect()) == expected
