@@ -1,19 +1,23 @@
 """Inferring shapes from dirty documents.
 
 Spark reduces the documents to a profile: for each common path, how often its values show each common reading
-of a few traits, such as their type or format. Only readings with a share of the values survive, so the profile
-is small whatever the feed's size. A rule is then proposed wherever nearly all values agree.
+of a few traits, such as their type or format. Only readings with a share of the values survive, so a label's
+profile is small however many documents it has. The executors then propose a rule wherever nearly all values agree.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from itertools import groupby, pairwise
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 
 from anaquel.functions import json_values, text
@@ -23,6 +27,10 @@ from anaquel.operators.skew import join_lookup
 from anaquel.operators.validation import parse, with_computed
 from anaquel.scratch import materialize
 
+# Tasks carry this code and the classes of the rules, so executors run without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[Shape.__module__])
+
 # A field is declared from this share of its parents, and required from that one.
 DECLARED_SHARE = 0.1
 REQUIRED_SHARE = 0.94
@@ -123,6 +131,18 @@ class _Place:
         return self.readings["kind"].total()
 
 
+def propose_validators(profile: DataFrame) -> DataFrame:
+    """Each ``coleccion`` of `profile_paths` with its ``validator`` as JSON text, worked out one label at a time."""
+
+    def propose(readings: pa.Table) -> pa.Table:
+        shapes = propose_shapes(Row(**reading) for reading in readings.to_pylist())
+        names = pa.array([shape.name for shape in shapes], pa.string())
+        validators = pa.array([json.dumps(shape.to_validator()) for shape in shapes], pa.string())
+        return pa.table({"coleccion": names, "validator": validators})
+
+    return profile.groupBy("coleccion").applyInArrow(propose, "coleccion string, validator string")
+
+
 def propose_shapes(profile: Iterable[Row]) -> list[Shape]:
     """One shape per collection in the rows of `profile_paths`."""
     places: defaultdict[tuple[str, str], _Place] = defaultdict(_Place)

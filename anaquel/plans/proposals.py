@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anaquel.model.rules import Shape
 from anaquel.model.shapes import ALL_SHAPES
 from anaquel.operators.reports import text_table
-from anaquel.operators.rule_mining import profile_paths, propose_shapes
+from anaquel.operators.rule_mining import profile_paths, propose_validators
 from anaquel.operators.skew import spread
 from anaquel.operators.validation import is_labelled, once, rule_outcomes
 from anaquel.sources.database import Database
@@ -16,7 +16,8 @@ from anaquel.sources.extracts import BRANCH_FEED, Extracts
 
 def learn_shapes(arrivals: DataFrame) -> list[Shape]:
     """A shape for each label of `arrivals` that has enough documents, learned from those alone."""
-    return propose_shapes(profile_paths(spread(once(arrivals.where("coleccion IS NOT NULL")))).collect())
+    proposed = propose_validators(profile_paths(spread(once(arrivals.where("coleccion IS NOT NULL")))))
+    return [Shape.from_validator(name, json.loads(validator)) for name, validator in sorted(proposed.collect())]
 
 
 def learn_collection_rules(spark: SparkSession, source_dir: str, target: Database | None = None) -> DataFrame:

@@ -90,6 +90,21 @@ def test_planted_rules_are_found_under_noise(spark):
     assert proposals.learn_shapes(feed) == [Shape("things", expected)]
 
 
+def test_only_finished_rules_are_collected_from_a_feed_of_many_labels(spark, monkeypatch):
+    # Made-up documents, 40 to a label, each with a long text of its own.
+    document = "to_json(named_struct('note', concat(repeat('free text ', 50 + int(id / 50)), id)))"
+    feed = spark.range(2000).selectExpr("id AS id_llegada", "string(id % 50) AS coleccion", f"{document} AS documento")
+    collect, collected = type(feed).collect, []
+
+    def recording(rows):
+        collected.extend(found := collect(rows))
+        return found
+
+    monkeypatch.setattr(type(feed), "collect", recording)
+    assert proposals.learn_shapes(feed) == [Shape(name, (required("note"),)) for name in sorted(map(str, range(50)))]
+    assert sum("free text" in str(row) for row in collected) == 0
+
+
 def test_proposals_recover_most_required_fields_of_the_samples(run_everywhere):
     declared = {(name, key[:-1]) for name, shape in rules.SHAPES.items() for key in shape if key.endswith("!")}
     for data, rows in run_everywhere(proposals.learn_collection_rules):
