@@ -34,10 +34,10 @@ def enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(lengths)[runs]
 
 
-def text_slices(batches: Batches, max_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut `batches` between rows into slices with about `max_bytes` in their ``text`` column."""
+def text_slices(batches: Batches, max_bytes: int = 2**20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut `batches` between rows into slices with about `max_bytes` in their `column`."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         firsts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.sql import let
-from anaquel.llm.arrays import Batches, Words, enumerate_runs, list_column, offsets_of, text_slices
+from anaquel.llm.arrays import Batches, Words, binary_column, enumerate_runs, list_column, mix, offsets_of, text_slices
 from anaquel.llm.corpus import ROW_KEY, ROW_KEY_FIELD, join_narrow, keep_rows, settle, split_groups
+from anaquel.llm.shingle_counts import count_own, count_shared, groups_for, unpack
 from anaquel.operators.components import connected_groups
 from anaquel.operators.reports import summarize
 from anaquel.operators.skew import join_lookup, spread
@@ -95,16 +96,18 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return np.split(hashes[is_new], offsets_of(np.bincount(rows[is_new], minlength=len(texts)))[1:-1])
 
 
-def _as_lists(sets: list[np.ndarray]) -> pa.Array:
-    return list_column(np.concatenate(sets), np.array([len(one) for one in sets]))
+def _packed(sets: list[np.ndarray]) -> pa.Array:
+    return binary_column(np.concatenate(sets), offsets_of(np.array([len(one) for one in sets])))
 
 
-def _sketch(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Per row: its set's ``size``, ``digest`` and shorter hash ``owner``, and its shingles in the counted slice.
+def _slice_span(min_percent: int) -> int:
+    """How many hashes the counted slice has: half as many again as the share that a set may have to itself."""
+    return min(3 * (100 - min_percent) * 2**64 // 200, 2**64 - 1)
 
-    The slice is half as large again as the share of shingles that a set may have to itself.
-    """
-    slice_end = min(3 * (100 - min_percent) * 2**64 // 200, 2**64 - 1) - 2**63
+
+def _sketch(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Per row: its set's ``size``, ``digest`` and shorter hash ``owner``, and its shingles in the counted slice."""
+    slice_end = _slice_span(min_percent) - 2**63
 
     def sketch(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -116,18 +119,17 @@ def _sketch(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
                     "size": [len(one) for one in sets],
                     "digest": digests,
                     "owner": np.frombuffer(b"".join(digests), np.int64)[::2],
-                    "sliced": _as_lists([one[: one.searchsorted(slice_end)] for one in sets]),
+                    "sliced": _packed([one[: one.searchsorted(slice_end)] for one in sets]),
                 }
             )
 
-    return texts.mapInArrow(sketch, f"{ROW_KEY_FIELD}, size bigint, digest binary, owner bigint, sliced array<bigint>")
+    return texts.mapInArrow(sketch, f"{ROW_KEY_FIELD}, size bigint, digest binary, owner bigint, sliced binary")
 
 
 def _with_few_own_shingles(sets: DataFrame, rows: DataFrame, min_percent: int) -> DataFrame:
     """Leave out the sets whose own shingles in the slice already rule out every link. No link is lost."""
-    postings = rows.selectExpr("owner", "explode(sliced) AS shingle")
-    holders = summarize(postings, ["shingle"], "min(owner) AS owner", "max(owner) AS last_owner")
-    own = summarize(holders.where("owner = last_owner"), ["owner"], "count(*) AS n_own")
+    span, (n_shingles,) = _slice_span(min_percent), sets.selectExpr("coalesce(sum(size * weight), 0)").first()
+    own = count_own(rows.selectExpr("owner", "sliced AS shingles"), n_shingles * span // 2**64, span)
     hopeful = sets.join(own, "owner", "left").where(f"100 * (size - coalesce(n_own, 0)) >= {min_percent} * size")
     return hopeful.selectExpr("set_id", "size", "weight", "first AS row_key")
 
@@ -143,23 +145,56 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, shingle_words: int, min_
 
     def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shingles = _as_lists(_shingle_sets(batch["text"], shingle_words))
-            yield pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
-
-    chosen = join_narrow(texts, sets.select("row_key", "set_id"), "row_key").select("set_id", "text")
-    whole_sets = settle(chosen.dropDuplicates(["set_id"]).mapInArrow(shingle, "set_id bigint, shingles array<bigint>"))
-    postings = whole_sets.selectExpr("set_id", "explode(shingles) AS shingle")
-    frequencies = settle(summarize(postings, ["shingle"], "count(*) AS frequency").where("frequency > 1"))
-    rarest_first = "sort_array(collect_list(struct(frequency, shingle))) AS ordered"
-    ordered = summarize(postings.join(frequencies, "shingle").repartition("set_id"), ["set_id"], rarest_first)
-
-    n_prefix = F.expr(f"int(size(ordered) - ({min_percent} * size + 99) DIV 100 + 1)")
-    linkable = ordered.join(sets, "set_id").withColumn("n_prefix", n_prefix).where("n_prefix > 0")
-    alike = "filter(ordered, one -> 2 * one.frequency >= typical AND one.frequency <= 2 * typical)"
-    alike = let("typical", "ordered[n_prefix - 1].frequency", f"{alike}.shingle")
-    lowest = "array_min(alike) AS family", "array_min(transform(alike, shingle -> xxhash64(shingle))) AS kin"
-    columns = "set_id", "size", "weight", "n_prefix", "ordered.shingle AS shared", *lowest
-    return settle(linkable.withColumn("alike", F.expr(alike)).selectExpr(*columns))
+            shingles = _packed(_shingle_sets(batch["text"], shingle_words))
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    def order(block: pa.Table, counted: pa.Table) -> pa.Table:
+        return _rarest_first(block, counted, min_percent)
+
+    n_sets, n_shingles = sets.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    sets_per_block = n_sets // groups_for(sets.sparkSession, n_shingles) + 1
+    numbers = "set_id bigint, size bigint, weight bigint"
+    chosen = join_narrow(texts, sets, "row_key").select("set_id", "size", "weight", "text")
+    whole_sets = chosen.dropDuplicates(["set_id"]).mapInArrow(shingle, f"{numbers}, shingles binary")
+    whole_sets = settle(whole_sets.selectExpr("*", f"monotonically_increasing_id() DIV {sets_per_block} AS block"))
+    blocks = whole_sets.groupBy("block").cogroup(count_shared(whole_sets, n_shingles).groupBy("block"))
+    schema = f"{numbers}, n_prefix int, shared array<bigint>, family bigint, kin bigint"
+    return settle(blocks.applyInArrow(order, schema))
+
+
+def _rarest_first(block: pa.Table, counted: pa.Table, min_percent: int) -> pa.Table:
+    """The rows of `_shared_shingles` for one `block` of sets, from what `count_shared` has `counted` for it."""
+    (shingles, sizes), (known, _) = unpack(block["shingles"]), unpack(counted["shingles"])
+    distinct, numbers = np.unique(np.concatenate([known, shingles]), return_inverse=True)
+    frequencies = np.zeros(len(distinct), np.int64)
+    frequencies[numbers[: len(known)]] = unpack(counted["frequencies"])[0]
+    rows, frequencies = np.repeat(np.arange(len(sizes)), sizes), frequencies[numbers[len(known) :]]
+
+    n_shared = np.bincount(rows[frequencies > 0], minlength=len(sizes))
+    n_prefix = n_shared - (min_percent * sizes + 99) // 100 + 1
+    linkable = n_prefix > 0
+    kept = np.flatnonzero(linkable[rows] & (frequencies > 0))
+    # The sort is stable, so equally frequent shingles stay in the order of their hashes.
+    kept = kept[np.argsort(rows[kept] * (frequencies.max() + 1) + frequencies[kept], kind="stable")]
+    shingles, frequencies = shingles[kept], frequencies[kept]
+    n_shared, n_prefix = n_shared[linkable], n_prefix[linkable]
+
+    firsts = offsets_of(n_shared)[:-1]
+    typical = np.repeat(frequencies[firsts + n_prefix - 1], n_shared)
+    alike = (2 * frequencies >= typical) & (frequencies <= 2 * typical)
+
+    def lowest(hashes: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(np.where(alike, hashes, np.iinfo(np.int64).max), firsts)
+
+    return pa.table(
+        {
+            **{name: block[name].to_numpy()[linkable] for name in ("set_id", "size", "weight")},
+            "n_prefix": n_prefix.astype(np.int32),
+            "shared": list_column(shingles, n_shared),
+            "family": lowest(shingles),
+            "kin": lowest(mix(shingles.view(np.uint64)).view(np.int64)),
+        }
+    )
 
 
 def _deal_into_tiles(sets: DataFrame, min_percent: int, tile_size: int) -> DataFrame:

@@ -8,6 +8,7 @@ from anaquel.llm import jaccard, jobs
 from anaquel.llm.jaccard import drop_near_copies, link_documents
 from tests.llm.samples import ODD_ROWS, edited, numbered, prose, words_of
 from tests.support.datasets import assert_same_rows
+from tests.support.frames import plan
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -68,6 +69,22 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_them(make_docs, mo
     assert {(row.component_id, row.n_links) for row in linked} == {(0, len(rows) - 1)} and n_pairs[0] <= 3
 
 
+def test_shingles_are_counted_without_a_row_for_each(make_docs, monkeypatch):
+    settle, n_rows, plans = jaccard.settle, [], []
+
+    def watching(rows):
+        plans.append(plan(rows))
+        n_rows.append((stored := settle(rows)).count())
+        return stored
+
+    monkeypatch.setattr(jaccard, "settle", watching)
+    rows = numbered(f"{prose(n // 2, 1_000)} copy{n}" for n in range(20))
+    linked = link_documents(make_docs(rows)).collect()
+    assert_same_rows((row[:4] for row in linked), brute_force(rows))
+    assert max(n_rows) < sum(row.n_shingles for row in linked) / 5
+    assert not any(f"explode({name}#" in one for one in plans for name in ("sliced", "shingles"))
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
