@@ -25,6 +25,8 @@ _MIN_LETTERS_FOR_TYPO = 5
 # Spellings are compared in tiles of about this many. It divides the work and has no bearing on the matches.
 _NAMES_PER_TILE = 64
 
+_BLOCK_HASH = "xxhash64(block) AS hash"
+
 
 def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per customer who matches another, directly or through a chain: ``person_id`` (the lowest id among
@@ -34,9 +36,9 @@ def match_people(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     home = _key(text.folded("calle"), f"ltrim('0', {text.folded('codigo_postal')})")
     homes = addresses.selectExpr("id_cliente AS holder", "'address' AS clue", f"{home} AS value")
     homes = join_lookup(homes, people.select("holder", "spelling"), "holder", "inner")
-    holdings = _without_placeholders(_in_blocks(contacts.unionByName(homes)))
+    holdings = _without_placeholders(contacts.unionByName(homes))
 
-    links = materialize(_link_alike(materialize(holdings.union(_in_blocks(_derived_clues(holdings))))))
+    links = materialize(_link_alike(_in_shared_blocks(holdings)))
     evidence = summarize(
         links.selectExpr("explode(array(a, b)) AS id_cliente", "clue"),
         ["id_cliente"],
@@ -62,43 +64,66 @@ def _normalised(customers: DataFrame) -> DataFrame:
 
 
 def _in_blocks(holdings: DataFrame) -> DataFrame:
-    return holdings.where("value IS NOT NULL").selectExpr(
-        "holder", "spelling", "clue", "value", "concat(clue, ':', value) AS block"
-    )
+    return holdings.where("value IS NOT NULL").selectExpr("*", "concat(clue, ':', value) AS block")
+
+
+def _with_frequent_hash(hashed: DataFrame, more_than: int) -> DataFrame:
+    frequent = summarize(hashed, ["hash"], "count(*) AS n").where(f"n > {more_than}").drop("n")
+    return join_lookup(hashed, materialize(frequent), "hash", "semi")
 
 
 def _without_placeholders(holdings: DataFrame) -> DataFrame:
-    holdings = materialize(holdings)
-    per_name = summarize(holdings, ["block", "spelling"], "count(*) AS n")
+    holdings = _in_blocks(materialize(holdings))
+    frequent = materialize(_with_frequent_hash(holdings.selectExpr("block", "spelling", _BLOCK_HASH), MAX_NAMES))
+    per_name = summarize(frequent, ["block", "spelling"], "count(*) AS n")
     blocks = summarize(per_name, ["block"], "count(*) AS n_names", "max_by(spelling, struct(n, spelling)) AS usual")
-    crowded = join_lookup(holdings, materialize(blocks.where(f"n_names > {MAX_NAMES}")), "block", "inner")
+    crowded = join_lookup(frequent, materialize(blocks.where(f"n_names > {MAX_NAMES}")), "block", "inner")
     votes = summarize(crowded, ["block"], f"avg(int({_are_alike('spelling', 'usual')})) AS share")
-    return materialize(join_lookup(holdings, materialize(votes.where("share < 0.5")), "block", "anti"))
+    return materialize(join_lookup(holdings, materialize(votes.where("share < 0.5")), "block", "anti").drop("block"))
+
 
+def _in_shared_blocks(holdings: DataFrame) -> DataFrame:
+    """`holdings` and the clues derived from them, without most of those that are alone in their block.
 
-def _derived_clues(holdings: DataFrame) -> DataFrame:
-    """Blocks for a mailbox at another provider and a phone with one wrong digit, which count only under a whole
-    name; and for a tax id together with another contact value, which holds under any name."""
+    Those link nothing and are the great majority, so they are found by hashes, before any name is moved. Each holder
+    learns of its shared blocks as ``bits`` of one number. Where hashes or bits coincide, a row stays needlessly.
+    """
+    bit = "shiftleft(1L, int(hash & 63))"
+    hashed = materialize(_in_blocks(_with_derived_clues(holdings)).selectExpr("holder", _BLOCK_HASH))
+    bits = materialize(summarize(_with_frequent_hash(hashed, 1), ["holder"], f"bit_or({bit}) AS bits"))
+    marked = materialize(join_lookup(holdings, bits, "holder", "inner"))
+    blocks = _in_blocks(_with_derived_clues(marked, "bits")).selectExpr("*", _BLOCK_HASH)
+    return materialize(blocks.where(f"(bits & {bit}) != 0").select("holder", "spelling", "clue", "block"))
+
+
+def _with_derived_clues(holdings: DataFrame, *of_holder: str) -> DataFrame:
+    """Add clues for a mailbox at another provider and a phone with one wrong digit, which count only under a whole
+    name; and for a tax id together with another contact value, which holds under any name.
+
+    `of_holder` are further columns, which have one value per holder.
+    """
+    holder = ["holder", *of_holder]
     # A mailbox without digits is usually just the name again.
     mailbox = "array(regexp_substr(value, '^[^@]*[0-9][^@]*'))"
     near_phones = f"transform(sequence(1, {_PHONE_DIGITS}), place -> overlay(value PLACING '_' FROM place))"
     loose = holdings.where("clue IN ('correo', 'telefono') AND forall(spelling, part -> part IS NOT NULL)").selectExpr(
         "*", f"explode(if(clue = 'correo', {mailbox}, {near_phones})) AS loose"
     )
-    near = loose.selectExpr("holder", "spelling", "concat('near_', clue) AS clue", "loose AS value")
+    near = loose.selectExpr(*holder, "spelling", "concat('near_', clue) AS clue", "loose AS value")
 
-    cards = summarize(holdings, ["holder"], *(f"max(if(clue = '{one}', value, NULL)) AS {one}" for one in CONTACTS))
+    cards = summarize(holdings, holder, *(f"max(if(clue = '{one}', value, NULL)) AS {one}" for one in CONTACTS))
     pairs = ", ".join(f"'rfc+{other}', {_key('rfc', other)}" for other in ("correo", "telefono"))
-    return near.union(cards.selectExpr("holder", "array('anyone') AS spelling", f"stack(2, {pairs})"))
+    paired = cards.selectExpr(*holder, "array('anyone') AS spelling", f"stack(2, {pairs}) AS (clue, value)")
+    return holdings.unionByName(near).unionByName(paired)
 
 
 def _link_alike(holdings: DataFrame) -> DataFrame:
     """Link each holder with the first of its block and spelling, however many there are, and those firsts with
     each other where their names are alike."""
-    keyed = holdings.selectExpr("*", "concat(block, to_json(spelling)) AS variant")
-    variants = summarize(keyed, ["variant", "block", "clue", "spelling"], "min(holder) AS a", "count(*) AS n")
-    variants = materialize(variants)
-    same = join_lookup(keyed, variants.where("n > 1").select("variant", "a"), "variant", "inner")
+    variant = "concat(block, to_json(spelling)) AS variant"
+    variants = materialize(summarize(holdings, ["block", "clue", "spelling"], "min(holder) AS a", "count(*) AS n"))
+    keyed = holdings.selectExpr("holder", "clue", variant)
+    same = join_lookup(keyed, variants.where("n > 1").selectExpr(variant, "a"), "variant", "inner")
 
     # Relatives don't share a tax id, so under one, a name may be wrong in up to a quarter of its letters.
     own, others = "array_join(spelling, ' ')", "array_join(other.spelling, ' ')"

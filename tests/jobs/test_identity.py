@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from anaquel.operators import people
 from anaquel.operators.people import match_people
 from anaquel.plans import identity
 from anaquel.sources.extracts import SCHEMAS
@@ -120,6 +121,22 @@ def test_typing_errors_and_many_registrations_match_while_households_stay_apart(
     assert found == {(0, 0): 2, (1, 2): 2, (2, 4): 500}
 
 
+def test_people_who_share_no_clue_are_left_out_before_names_are_grouped(large_spark, monkeypatch):
+    link_alike, compared, chance = people._link_alike, set(), random.Random(5)
+
+    def watching(holdings):
+        compared.update(row.holder for row in holdings.collect())
+        return link_alike(holdings)
+
+    monkeypatch.setattr(people, "_link_alike", watching)
+    phones = [5510000001, 5510000091, *(chance.randrange(10**9, 10**10) for _ in range(300))]
+    rows = [(n, "Ana", "Prado", "Vega", str(one), f"ana{n}@example.test", None, None) for n, one in enumerate(phones)]
+    customers = large_spark.createDataFrame(rows, SCHEMAS["clientes"])
+    matched = match_people(customers, large_spark.createDataFrame([], SCHEMAS["direcciones"]))
+    assert sorted(matched.select("id_cliente", "matched_on").collect()) == [(0, "near_telefono"), (1, "near_telefono")]
+    assert compared == {0, 1}
+
+
 def test_rare_spellings_match_however_many_share_their_block(large_spark):
     # The names are made up, most of them from random letters, and their typing errors are deliberate.
     chance, surnames = random.Random(3), ("Lemivino", "Coromeno")
