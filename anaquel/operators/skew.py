@@ -36,6 +36,20 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // bytes_each)
 
 
+def in_bounded_partitions(rows: DataFrame, key: str, size: str, budget: int) -> DataFrame:
+    """All `rows`, in partitions in which the expression `size` adds up to about `budget` at most.
+
+    The size of a file says little about what it unpacks to, so the rows are measured in a pass of their own. They are
+    shuffled only if a partition is too large: by `key`, an id, of which copies from different partitions stay apart.
+    """
+    sizes = summarize(rows, ["spark_partition_id()"], f"sum({size}) AS size")
+    largest, total = sizes.selectExpr("max(size)", "sum(size)").first()
+    if (largest or 0) <= budget:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * (total // (cores * budget) + 1), key, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a column that are too frequent for one partition, known by their hashes. Null can be one."""
