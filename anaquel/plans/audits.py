@@ -13,13 +13,16 @@ from anaquel.model.references import REFERENCES, Reference
 from anaquel.model.rules import Shape
 from anaquel.operators.references import orphans
 from anaquel.operators.reports import stack, summarize, text_table
-from anaquel.operators.skew import join_lookup, keys_to_salt
+from anaquel.operators.skew import hot_keys, join_lookup, keys_to_salt
 from anaquel.operators.spelling import accent_dictionary
 from anaquel.operators.uniqueness import first_per_key
 from anaquel.operators.validation import valid_documents
 from anaquel.scratch import materialize
 from anaquel.sources.extracts import SCHEMAS, TABLES_WITH_COPIES, Extracts, without_copies
 
+# A task that checks ids keeps an entry for each of its rows in memory.
+ROWS_PER_TASK = 250_000
+
 # The source columns that become unique keys.
 _UNIQUE_COLUMNS = {
     "clientes": "correo",
@@ -62,14 +65,13 @@ def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         cells = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
         return rows.selectExpr(f"'{table}' AS table_name", f"{rows.columns[0]} AS id", f"xxhash64({cells}) AS content")
 
-    different = summarize(stack(map(fingerprints, SCHEMAS)), ["table_name", "id", "content"], "count(*) AS n")
     counts = summarize(
-        different,
+        _rows_per_id(stack(map(fingerprints, SCHEMAS))),
         ["table_name"],
         "sum(n) AS n_rows",
         "sum(if(id IS NULL, n, 0)) AS n_without_id",
-        "sum(if(id IS NULL, 0, n - 1)) AS n_copies",
-        "count(id) - count(DISTINCT id) AS n_conflicts",
+        "sum(if(id IS NULL, 0, n - n_different)) AS n_copies",
+        "sum(if(id IS NULL, 0, n_different - 1)) AS n_conflicts",
     )
     tables = text_table(spark, ["table_name"], [[table] for table in SCHEMAS])
     may_have_copies = f"table_name IN ({literals(sorted(TABLES_WITH_COPIES))})"
@@ -77,6 +79,23 @@ def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.join(counts, "table_name", "left").fillna(0).selectExpr("*", f"{sound} AS sound")
 
 
+def _rows_per_id(rows: DataFrame) -> DataFrame:
+    """For each ``table_name`` and ``id``: its ``n`` rows, and ``n_different`` values of ``content`` among them.
+
+    Most ids occur once, so combining rows ahead of the shuffle would only fill the memory. They are dealt to as many
+    tasks as their number needs. Only the ids that would flood a task are combined first.
+    """
+
+    def count(part: DataFrame) -> DataFrame:
+        different = summarize(part, ["table_name", "id", "content"], "count(*) AS n")
+        return summarize(different, ["table_name", "id"], "sum(n) AS n", "count(*) AS n_different")
+
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+    flood = hot_keys(rows, "id")
+    usual = count((rows.where(f"NOT {flood.condition}") if flood else rows).repartition(n_tasks, "table_name", "id"))
+    return usual.union(count(rows.where(flood.condition))) if flood else usual
+
+
 def check_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find orders whose net total is not the gross total less the discount, or that lack one of the three."""
     orders = Extracts(spark, source_dir).read("pedidos")
