@@ -46,3 +46,10 @@ def test_a_stream_divides_its_large_batches(spark, cached_bytes):
     backfill(load, inbox.database, "feed", lambda feed: start_ingestion(feed.coalesce(1), inbox, "feed"))
     assert max(cached_bytes) <= BUDGET
     assert _accepted(inbox) == list(range(1, 701)) and inbox.verdicts().count() == 1_000
+
+
+def test_a_divided_load_judges_redelivered_arrivals_once(spark, database, cached_bytes):
+    inbox, load = Inbox(database, [CATEGORIES]), _load(spark, CATEGORIES, [n % 700 for n in range(1_000)])
+    inbox.insert(load.union(load))
+    assert max(cached_bytes) <= BUDGET
+    assert _accepted(inbox) == list(range(1, 701)) and inbox.verdicts().count() == 1_000
