@@ -53,3 +53,10 @@ def test_a_divided_load_judges_redelivered_arrivals_once(spark, database, cached
     inbox.insert(load.union(load))
     assert max(cached_bytes) <= BUDGET
     assert _accepted(inbox) == list(range(1, 701)) and inbox.verdicts().count() == 1_000
+
+
+def test_lookups_find_the_documents_of_every_part_of_a_divided_load(spark, database, cached_bytes):
+    inbox = Inbox(database, [MARGINS])
+    inbox.insert(_load(spark, MARGINS, [n % 10 for n in range(600)]))
+    assert max(cached_bytes) <= BUDGET
+    assert column(inbox.collections[0].lookup("id_margen", [(3,)]), "id_llegada") == list(range(4, 601, 10))
