@@ -60,3 +60,12 @@ def test_lookups_find_the_documents_of_every_part_of_a_divided_load(spark, datab
     inbox.insert(_load(spark, MARGINS, [n % 10 for n in range(600)]))
     assert max(cached_bytes) <= BUDGET
     assert column(inbox.collections[0].lookup("id_margen", [(3,)]), "id_llegada") == list(range(4, 601, 10))
+
+
+def test_a_reopened_database_divides_a_second_feed_and_keeps_its_keys_taken(spark, database, cached_bytes):
+    Inbox(database, [CATEGORIES]).insert(_load(spark, CATEGORIES, range(50)))
+    assert len(cached_bytes) == 1
+    reopened = Inbox.open(Database.at(spark, database.location))
+    reopened.insert(_load(spark, CATEGORIES, range(600)), "branches")
+    assert max(cached_bytes) <= BUDGET
+    assert _accepted(reopened, "feed = 'branches'") == list(range(51, 601))
