@@ -9,6 +9,7 @@ Lists of 64-bit numbers travel as binary values, which Spark moves without looki
 """
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,19 @@ SHINGLES_PER_GROUP = 2**20
 
 # Groups are hashed to partitions, which fill evenly only if there are several for each.
 _GROUPS_PER_PARTITION = 4
+_SHINGLES_PER_ROW = 256
 _SEVERAL_OWNERS = 0
 
 
 def groups_for(spark: SparkSession, n_shingles: int) -> int:
-    """Into how many groups so many shingles are dealt."""
+    """Into how many groups so many shingles are dealt.
+
+    Each group sends a row to each group of the next step, so rows grow with the square of this number. Groups beyond
+    those that memory calls for are therefore added only while there are enough shingles to fill their rows.
+    """
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_GROUPS_PER_PARTITION * n_partitions, n_shingles // SHINGLES_PER_GROUP + 1)
+    n_filled = min(_GROUPS_PER_PARTITION * n_partitions, isqrt(n_shingles // _SHINGLES_PER_ROW))
+    return max(_GROUPS_PER_PARTITION, n_filled, n_shingles // SHINGLES_PER_GROUP + 1)
 
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import pytest
 
 from anaquel.llm import jaccard, jobs
 from anaquel.llm.jaccard import drop_near_copies, link_documents
-from tests.llm.samples import ODD_ROWS, edited, numbered, prose, words_of
+from tests.llm.samples import ODD_ROWS, SCHEMA, edited, numbered, prose, words_of
 from tests.support.datasets import assert_same_rows
 from tests.support.frames import plan
 
@@ -85,6 +85,22 @@ def test_shingles_are_counted_without_a_row_for_each(make_docs, monkeypatch):
     assert not any(f"explode({name}#" in one for one in plans for name in ("sliced", "shingles"))
 
 
+def test_near_copies_send_packed_frequencies_however_many_partitions_there_are(spark, monkeypatch):
+    count_shared, n_rows = jaccard.count_shared, []
+
+    def counting(*arguments):
+        counted = count_shared(*arguments)
+        n_rows.append(counted.count())
+        return counted
+
+    monkeypatch.setattr(jaccard, "count_shared", counting)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "100")
+    rows = numbered(f"{prose(1, 200)} copy{n}" for n in range(300))
+    assert [row.doc_id for row in drop_near_copies(wide.createDataFrame(rows, SCHEMA)).collect()] == [0]
+    assert n_rows[0] < 200 * len(rows) / 50
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -39,3 +39,9 @@ def test_each_block_learns_the_frequencies_of_its_shared_shingles(spark, sets):
 
 def test_a_larger_corpus_gets_more_groups_rather_than_larger_ones(spark):
     assert all(n / groups_for(spark, n) <= shingle_counts.SHINGLES_PER_GROUP for n in (0, 10**6, 10**9, 10**12))
+
+
+def test_many_shuffle_partitions_leave_the_rows_between_groups_filled(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    assert all(groups_for(wide, n) ** 2 <= n / 100 for n in (10**4, 10**6, 10**9))
