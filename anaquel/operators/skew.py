@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ _MIN_SALTS = 256
 # Below this, Parquet files tend to have fewer row groups than there are cores.
 _BYTES_PER_CORE = 16 * 2**20
 
+# So many sampled rows tell the size of a range to about a tenth.
+_SAMPLES_PER_RANGE = 100
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core work ahead of a costly projection. A scan with enough splits is left unshuffled."""
@@ -46,8 +50,43 @@ def in_bounded_partitions(rows: DataFrame, key: str, size: str, budget: int) ->
     largest, total = sizes.selectExpr("max(size)", "sum(size)").first()
     if (largest or 0) <= budget:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * (total // (cores * budget) + 1), key, F.spark_partition_id())
+    return rows.repartition(_tasks_for(rows, total, budget), key, F.spark_partition_id())
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Adjoining ranges that cover all values of some `keys`. Each of the `cuts` is where a further one begins."""
+
+    keys: tuple[str, ...]
+    cuts: tuple[tuple[int, ...], ...]
+
+    def __bool__(self) -> bool:
+        return bool(self.cuts)
+
+    def deal(self, rows: DataFrame, name: str) -> DataFrame:
+        """All `rows`, in one partition per range, whose number is the further column `name`."""
+        cuts = ", ".join(f"array({', '.join(f'{value}L' for value in cut)})" for cut in self.cuts)
+        steps = ", ".join(str(2**power) for power in reversed(range(len(self.cuts).bit_length())))
+        is_passed = f"get(array({cuts}), _n + _step - 1) <= array({', '.join(self.keys)})"
+        number = f"aggregate(array({steps}), 0, (_n, _step) -> if({is_passed}, _n + _step, _n))"
+        return rows.selectExpr("*", f"{number} AS {name}").repartitionById(len(self.cuts) + 1, name)
+
+
+def bounded_ranges(rows: DataFrame, keys: Sequence[str], size: str, budget: int) -> Ranges:
+    """Ranges of `keys`, whole numbers that are never null, in which `size` adds up to about `budget` at most.
+
+    Spark's own range partitioning evens out rows, so it would give the large ones to a few tasks. Here the chance
+    that a row is sampled for placing the cuts is in proportion to its size.
+    """
+    step = budget // _SAMPLES_PER_RANGE + 1
+    sized = rows.selectExpr(f"array({', '.join(keys)}) AS key", f"{size} AS size")
+    sampled = summarize(sized.where(f"pmod(xxhash64(key), {step}) < size"), ["key"], f"sum(greatest(size, {step}))")
+    sample = sorted(sampled.collect())
+    *starts, total = accumulate((weight for _, weight in sample), initial=0)
+    n_ranges = _tasks_for(rows, total, budget) if total > budget else 1
+    neighbours = pairwise(start * n_ranges // total for start in starts)
+    cuts = (tuple(key) for (key, _), (before, own) in zip(sample[1:], neighbours) if own > before)
+    return Ranges(tuple(keys), tuple(cuts))
 
 
 @dataclass(frozen=True)
@@ -165,6 +204,12 @@ def is_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= threshold
 
 
+def _tasks_for(rows: DataFrame, total: int, budget: int) -> int:
+    """How many tasks share `total` so that each gets less than `budget`, and all cores get equally many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * (total // (cores * budget) + 1)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which it derives from file sizes. PySpark has no accessor for it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
