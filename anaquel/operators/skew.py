@@ -163,6 +163,22 @@ def join_lookup(
     return joined.selectExpr(*map(identifier, [*rows.columns, *added]))
 
 
+def join_measured(rows: DataFrame, lookup: DataFrame, key: str, sizes: tuple[str, str], budget: int) -> DataFrame:
+    """Inner join of wide `rows` and a narrow `lookup` without hot keys. `sizes` give the bytes of a row of each.
+
+    The planner takes a filtered table for as large as its files, and would shuffle all `rows` to meet a few others. So
+    the lookup is measured. If it really is too large to broadcast, the join gets a task for each `budget` of bytes.
+    A semi join can't be sized in this way, as Catalyst moves it ahead of the repartitioning.
+    """
+    row_size, lookup_size = sizes
+    if is_broadcast(lookup) or (lookup_bytes := _total(lookup, lookup_size)) <= _broadcast_limit(lookup):
+        lookup = lookup.hint("broadcast")
+    elif (total := _total(rows, row_size) + lookup_bytes) > budget:
+        n_tasks = _tasks_for(rows, total, budget)
+        rows, lookup = rows.repartition(n_tasks, key), lookup.repartition(n_tasks, key)
+    return rows.join(lookup, key)
+
+
 def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
     """Inner join of `parents` with several child tables on the parent's key, so that the children multiply.
 
@@ -200,8 +216,15 @@ def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str)
 
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark takes `rows` for small enough to broadcast."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _total(rows: DataFrame, size: str) -> int:
+    return rows.selectExpr(f"sum({size})").first()[0] or 0
 
 
 def _tasks_for(rows: DataFrame, total: int, budget: int) -> int:

@@ -19,6 +19,8 @@ from anaquel.functions import json_values, lookup_keys
 from anaquel.functions.sql import identifier, literal, literals, switch
 from anaquel.model.rules import Lookup, Shape
 from anaquel.operators.lookups import by_keys, matching, skip_to
+from anaquel.operators.skew import join_measured
+from anaquel.operators.uniqueness import BYTES_PER_TASK, CLAIM_BYTES
 from anaquel.operators.validation import explanation_of, message_of
 from anaquel.sources.database import Database
 from anaquel.sources.layouts import sorted_for_lookups
@@ -35,6 +37,9 @@ Key = Sequence[str | int | float]
 
 _RAW_COLUMNS = ("feed", "id_llegada", "id_lote", "enviado", "documento")
 
+# A row of a few short values takes about as much memory as its JSON text.
+_MATCH_BYTES = "octet_length(to_json(struct(*)))"
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -160,13 +165,13 @@ class RawCollection(Collection):
         `wanted` may also be a table of any size, with a column for each of the lookup's paths. Keys and documents
         are stored in order, so Parquet skips most of both, and no document is parsed.
         """
-        return self._with_keys(name, wanted, "semi")
+        return self._with_keys(name, wanted)
 
     def matches(self, name: str, wanted: Iterable[Key] | DataFrame) -> DataFrame:
         """Like `lookup`, with a row for every match, and the matching key's ``parts`` and ``pos``."""
-        return self._with_keys(name, wanted, "inner")
+        return self._with_keys(name, wanted, "parts", "pos")
 
-    def _with_keys(self, name: str, wanted: Iterable[Key] | DataFrame, how: str) -> DataFrame:
+    def _with_keys(self, name: str, wanted: Iterable[Key] | DataFrame, *key_columns: str) -> DataFrame:
         fields, keys = self.shape.key_fields(self.shape.lookup(name)), self.keys().where(f"lookup = {literal(name)}")
         if isinstance(wanted, DataFrame):
             wanted = wanted.selectExpr(lookup_keys.of_columns(fields, wanted.columns))
@@ -176,8 +181,9 @@ class RawCollection(Collection):
         order = "unique_key" if self.shape.unique_key else "id_llegada"
         near = skip_to(self.verdicts().where("status = 'accepted'"), order, keys.select(order))
         identity = "struct(feed, id_llegada, unique_key) AS _document"
-        found = keys.selectExpr(identity, "parts", "pos").distinct()
-        return near.selectExpr(identity, *_RAW_COLUMNS).join(found, "_document", how).drop("_document")
+        found = keys.selectExpr(identity, *key_columns).distinct()
+        stored = near.selectExpr(identity, *_RAW_COLUMNS)
+        return join_measured(stored, found, "_document", (CLAIM_BYTES, _MATCH_BYTES), BYTES_PER_TASK).drop("_document")
 
     def _accepted(self, hidden: Sequence[str]) -> str:
         with_status = f"FROM {self.database.qualified(self.table)} WHERE {partitions_of([self])} AND status ="

@@ -6,12 +6,13 @@ import pytest
 
 from anaquel.model.shapes import CATEGORIES, MARGINS
 from anaquel.operators import uniqueness
+from anaquel.sources import collections
 from anaquel.sources import inbox as inbox_module
 from anaquel.sources.database import Database
 from anaquel.sources.inbox import Inbox
 from anaquel.streaming.feed import backfill
 from anaquel.streaming.ingestion import start_ingestion
-from tests.support.frames import arrivals, column
+from tests.support.frames import arrivals, column, plan
 
 BUDGET = 100_000
 PADDING = "x" * 500
@@ -115,3 +116,28 @@ def test_a_reopened_database_judges_a_second_feed_in_parts_of_bounded_bytes(spar
     reopened.insert(_load(spark, CATEGORIES, range(2_000)), "branches")
     assert max(judged_bytes) <= 1.5 * BUDGET
     assert _accepted(reopened, "feed = 'branches'") == list(range(2, 2_001, 2))
+
+
+def _margins_opened_with(spark, database, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    return collections.Collection.open(Database.at(session, database.location), MARGINS.name)
+
+
+@pytest.mark.parametrize("method", ["lookup", "matches"])
+def test_a_lookup_with_many_matches_fetches_them_in_parts_of_bounded_bytes(spark, database, monkeypatch, method):
+    monkeypatch.setattr(collections, "BYTES_PER_TASK", BUDGET, raising=False)
+    Inbox(database, [MARGINS]).insert(_load(spark, MARGINS, [n % 2 for n in range(4_000)]))
+    found = getattr(_margins_opened_with(spark, database, -1), method)("id_margen", [(1,)])
+    lengths = found.selectExpr("spark_partition_id() AS part", "octet_length(documento) AS n")
+    assert max(size for _, size in lengths.groupBy("part").sum("n").collect()) <= BUDGET
+    assert "Exchange" not in plan(found).partition("Join")[0], "these parts must be the join's own"
+    assert column(found, "id_llegada") == list(range(2, 4_001, 2))
+
+
+@pytest.mark.parametrize("method", ["lookup", "matches"])
+def test_a_few_matches_among_many_keys_are_sent_to_the_documents(spark, database, method):
+    Inbox(database, [MARGINS]).insert(_load(spark, MARGINS, [n % 1_000 for n in range(4_000)]))
+    found = getattr(_margins_opened_with(spark, database, 2_000), method)("id_margen", [(3,)])
+    assert "BroadcastHashJoin" in plan(found)
+    assert column(found, "id_llegada") == [4, 1_004, 2_004, 3_004]
