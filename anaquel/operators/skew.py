@@ -45,12 +45,18 @@ def in_bounded_partitions(rows: DataFrame, key: str, size: str, budget: int) ->
 
     The size of a file says little about what it unpacks to, so the rows are measured in a pass of their own. They are
     shuffled only if a partition is too large: by `key`, an id, of which copies from different partitions stay apart.
+    No hash divides the copies of a hot id, so those are dealt in turn. That takes a sort, which the others are spared.
     """
     sizes = summarize(rows, ["spark_partition_id()"], f"sum({size}) AS size")
     largest, total = sizes.selectExpr("max(size)", "sum(size)").first()
     if (largest or 0) <= budget:
         return rows
-    return rows.repartition(_tasks_for(rows, total, budget), key, F.spark_partition_id())
+    if not (flood := hot_keys(rows, key)):
+        return rows.repartition(_tasks_for(rows, total, budget), key, F.spark_partition_id())
+    copies, others = rows.where(flood.condition), rows.where(f"NOT {flood.condition}")
+    copied = _total(copies, size)
+    others = others.repartition(_tasks_for(rows, total - copied, budget), key, F.spark_partition_id())
+    return others.union(copies.repartition(_tasks_for(rows, copied, budget)))
 
 
 @dataclass(frozen=True)

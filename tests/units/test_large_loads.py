@@ -141,3 +141,12 @@ def test_a_few_matches_among_many_keys_are_sent_to_the_documents(spark, database
     found = getattr(_margins_opened_with(spark, database, 2_000), method)("id_margen", [(3,)])
     assert "BroadcastHashJoin" in plan(found)
     assert column(found, "id_llegada") == [4, 1_004, 2_004, 3_004]
+
+
+def test_a_reopened_database_divides_the_copies_of_one_much_redelivered_arrival(spark, database, cached_bytes):
+    Inbox(database, [CATEGORIES]).insert(_load(spark, CATEGORIES, range(50)))
+    reopened, load = Inbox.open(Database.at(spark, database.location)), _load(spark, CATEGORIES, range(300))
+    copies = load.selectExpr("*", "explode(sequence(1, if(id_llegada = 70, 600, 1))) AS copy").drop("copy")
+    reopened.insert(copies, "branches")
+    assert max(cached_bytes) <= BUDGET
+    assert _accepted(reopened, "feed = 'branches'") == list(range(51, 301)) and reopened.verdicts().count() == 350
